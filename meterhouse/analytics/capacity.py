@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits, has_finite_amount
-from meterhouse.functions.dates import operation_hour
+from meterhouse.functions.dates import hour_of
 from meterhouse.operators.series import daily_series, holt_smoothing
 
 _SERIES = ("region", "currency")
@@ -61,7 +61,7 @@ def peak_load(raw: DataFrame) -> DataFrame:
     keys = ["region", "resource_type"]
     hours = (
         raw.dropna(subset=["timestamp", "resource_id"])
-        .groupBy(*keys, operation_hour().alias("hour"))
+        .groupBy(*keys, hour_of("timestamp").alias("hour"))
         .agg(F.count_distinct("resource_id").alias("resources"), F.count("*").alias("operations"))
     )
     busiest_first = F.struct(-F.col("resources"), "hour", "resources", "operations")

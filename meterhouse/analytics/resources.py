@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.runs import state_runs
+from meterhouse.operators.skew import hot_keys
 
 
 def failure_runs(raw: DataFrame, min_failures: int = 2) -> DataFrame:
@@ -16,7 +17,7 @@ def failure_runs(raw: DataFrame, min_failures: int = 2) -> DataFrame:
     keys = ["resource_id", "operation_type"]
     attempts = raw.select(*keys, "timestamp", F.col("success").alias("state")).dropna().distinct()
     return (
-        state_runs(attempts.withColumn("weight", F.lit(1)), keys)
+        state_runs(attempts.withColumn("weight", F.lit(1)), keys, hot_keys(raw, keys))
         .where(~F.col("state") & (F.col("weight") >= min_failures))
         .select(
             *keys,
@@ -38,7 +39,7 @@ def tier_history(raw: DataFrame) -> DataFrame:
         .groupBy("resource_id", "timestamp")
         .agg(F.max("service_tier").alias("state"), F.count("*").alias("weight"))
     )
-    return state_runs(instants, ["resource_id"]).select(
+    return state_runs(instants, ["resource_id"], hot_keys(raw, ["resource_id"])).select(
         "resource_id",
         F.col("started_at").alias("valid_from"),
         F.col("next_started_at").alias("valid_to"),

@@ -35,6 +35,11 @@ def is_one_of(column: str, days: Collection[date | None]) -> Column:
     return F.expr(f"`{column}` IS NULL OR {among_listed}" if None in days else among_listed)
 
 
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """The values of a date column. The calendar bounds their number, whatever the rows'."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
 def operation_date() -> Column:
     return F.col("timestamp").cast("date")
 
@@ -44,8 +49,8 @@ def operation_month() -> Column:
     return F.trunc(operation_date(), "month")
 
 
-def operation_hour(column: str = "timestamp") -> Column:
-    """The start of the timestamp's hour.
+def hour_of(column: str) -> Column:
+    """The start of a timestamp's hour.
 
     ``date_trunc`` would go through the session's zone and shift hours when the clocks change.
     """
@@ -60,12 +65,11 @@ def operated_between(start: date, end: date) -> Column:
     return (F.col("timestamp") >= first) & (F.col("timestamp") < after_last)
 
 
-def labels_name(day: Column) -> Column:
-    """Whether all three labels equal the day's year, month and day; false if any is null."""
-    return (
-        F.col("year").eqNullSafe(F.year(day))
-        & F.col("month").eqNullSafe(F.month(day))
-        & F.col("day").eqNullSafe(F.dayofmonth(day))
+def labels_name_partition() -> Column:
+    """Whether the labels are the year, month and day of ``partition_date``; false if any is null."""
+    return F.expr(
+        "year <=> year(partition_date) AND month <=> month(partition_date)"
+        " AND day <=> day(partition_date)"
     )
 
 
@@ -85,7 +89,7 @@ def labels_name_one_of(days: Collection[date]) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-def labels_follow(day: Column) -> Column:
-    """Whether the labels come after the day in calendar order."""
-    parts = (F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
-    return F.struct("year", "month", "day") > F.struct(*parts)
+def labels_name_later(days: Collection[date], than: Column) -> Column:
+    """Whether the labels name one of the days, and it comes after another date."""
+    later = F.make_date("year", "month", "day") > than
+    return F.when(labels_name_one_of(days), later).otherwise(False)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from meterhouse.schema import SOURCE_COLUMNS, ddl
 
 # With these options Spark's parser reads a well-formed line exactly as described above.
-PARSER_OPTIONS = {"quote": '"', "escape": '"'}
+# Left unset, the last one would be the NUL character, which would then vanish from quoted text.
+PARSER_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def _digits_up_to(limit: int) -> str:

@@ -50,16 +50,20 @@ USAGE_TOTALS = Table(
 )
 
 
+def sum_operations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals of rows of the intermediate model."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _TOTALS.items()))
+
+
 def usage_totals(raw: DataFrame, keys: Sequence[str] = tuple(DIMENSIONS)) -> DataFrame:
     """The totals of raw rows by some of the dimensions, and by ``partition_date`` if asked."""
     extra = [key for key in keys if key not in INTERMEDIATE.columns]
-    totals = (F.expr(sql).alias(name) for name, sql in _TOTALS.items())
-    return operations(raw, *extra).groupBy(*keys).agg(*totals)
+    return sum_operations(operations(raw, *extra), keys)
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals by fewer keys."""
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
 
 
 @dataclass(frozen=True)
@@ -130,8 +134,10 @@ MART_TABLES = tuple(mart.table for mart in MARTS)
 
 def per_mart(rows: DataFrame) -> DataFrame:
     """Each row once per ``mart``, with null in the dimensions that this mart does not group by."""
-    rows = rows.withColumn("mart", F.explode(F.array(*(F.lit(mart.label) for mart in MARTS))))
-    used_by = {name: [m.label for m in MARTS if name in m.grain] for name in DIMENSIONS}
-    return rows.withColumns(
-        {name: F.when(F.col("mart").isin(labels), F.col(name)) for name, labels in used_by.items()}
-    )
+    labels = ", ".join(f"'{mart.label}'" for mart in MARTS)
+    blanked = {
+        name: F.expr(f"CASE WHEN mart IN ({', '.join(users)}) THEN {name} END")
+        for name in DIMENSIONS
+        if len(users := [f"'{m.label}'" for m in MARTS if name in m.grain]) < len(MARTS)
+    }
+    return rows.selectExpr("*", f"explode(array({labels})) AS mart").withColumns(blanked)

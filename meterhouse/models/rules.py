@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.models.marts import DIMENSIONS, MARTS, add_up, per_mart
-from meterhouse.models.views import VIEWS
+from meterhouse.models.marts import DIMENSIONS, MARTS, add_up, per_mart, sum_operations
+from meterhouse.models.views import VIEWS, operations
 
 # In the order in which they are built.
 MODELS = (*VIEWS, *MARTS)
 
+_GROUP = ("mart", *DIMENSIONS)
+
 # The raw columns in which a null breaks a rule, each with the first model to fail on it.
 RULED_RAW_COLUMNS = {
     "timestamp": "stg_billing",
@@ -44,10 +46,25 @@ RESULT_COLUMNS = {
 }
 
 
-def count_failures(totals: DataFrame) -> DataFrame:
-    """One row per rule with ``model_rows`` and ``failures``, also when there are no totals.
+def breaks_a_rule() -> Column:
+    """Whether a raw row has a null that some model's rule forbids."""
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in RULED_RAW_COLUMNS))
+
+
+def count_failures(raw: DataFrame) -> DataFrame:
+    """The ``failures`` of every rule over raw rows.
+
+    Rows without a null add to no count. Parquet knows which row groups have none, so clean data
+    is not even read.
+    """
+    with_nulls = operations(raw.where(breaks_a_rule()))
+    return _per_rule(sum_operations(per_mart(with_nulls), _GROUP)).drop("model_rows")
+
+
+def _per_rule(groups: DataFrame) -> DataFrame:
+    """One row per rule with ``model_rows`` and ``failures``, from the totals of the marts' groups.
 
-    A view's rows are operations, and a mart's rows are groups.
+    A view's rows are operations, and a mart's rows are groups. No rule is left out for lack of rows.
     """
 
     def over_operations(total: str) -> str:
@@ -73,13 +90,13 @@ def count_failures(totals: DataFrame) -> DataFrame:
         f"{size} AS model_rows, {failures} AS failures)"
         for model, column, size, failures in rules
     )
-    groups = add_up(per_mart(totals), ["mart", *DIMENSIONS])
     return groups.agg(F.expr(f"array({rows})").alias("rules")).select(F.inline("rules"))
 
 
 def check(totals: DataFrame) -> list[RuleResult]:
     """Judge the models in order. Everything below a model that fails is skipped."""
-    counts = {(row.model, row.column_name): row for row in count_failures(totals).collect()}
+    counted = _per_rule(add_up(per_mart(totals), _GROUP)).collect()
+    counts = {(row.model, row.column_name): row for row in counted}
     results: list[RuleResult] = []
     for model in MODELS:
         blocked = any(r.model == model.upstream and r.status != "pass" for r in results)

@@ -1,27 +1,28 @@
-"""Runs of equal states in each key's timeline, without sorting a whole timeline in one task.
+"""Runs of equal states in each key's timeline, without sorting a long timeline in one task.
 
-Timelines are cut into hours, and runs are found within each hour. A run with neighbours on both
-sides in its hour is final. Only the first and last run of each hour meet again to be joined up,
-so the second step sees two rows per key and hour at most, however many events the key has.
+The timelines of hot keys are cut into hours, and runs are found within each hour. A run with
+neighbours on both sides in its hour is final. Only the first and last run of each hour meet again
+to be joined up, so that step sees two rows per hour at most, however many events the key has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import operation_hour
+from meterhouse.functions.dates import hour_of
 
 
-def state_runs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def state_runs(events: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
     """The longest unbroken runs of one state.
 
     Args:
         events: The keys, ``timestamp``, ``state`` and ``weight``, none of them null, with one
             row per key, time and state. Events at the same time are ordered by state.
         keys: The columns that name a timeline.
+        is_hot: Which keys have too many events for one task, as ``hot_keys`` tells.
 
     Returns:
         The keys, ``state``, ``started_at`` and ``ended_at`` (the run's first and last event),
@@ -29,7 +30,7 @@ def state_runs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     pieces = events.select(
         *keys,
-        operation_hour().alias("_slice"),
+        F.lit(None).cast("timestamp_ntz").alias("_hour"),
         "state",
         F.col("timestamp").alias("started_at"),
         F.col("timestamp").alias("ended_at"),
@@ -37,10 +38,13 @@ def state_runs(events: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.lit(None).cast(events.schema["state"].dataType).alias("previous_state"),
         F.lit(None).cast("timestamp_ntz").alias("next_started_at"),
     )
-    hourly = _join_pieces(pieces, [*keys, "_slice"])
-    is_final = F.col("previous_state").isNotNull() & F.col("next_started_at").isNotNull()
-    edges_together = hourly.withColumn("_slice", F.when(is_final, F.col("_slice")))
-    return _join_pieces(edges_together, [*keys, "_slice"]).drop("_slice")
+    if is_hot is not None:
+        cut = pieces.where(is_hot).withColumn("_hour", hour_of("started_at"))
+        is_final = F.col("previous_state").isNotNull() & F.col("next_started_at").isNotNull()
+        hourly = _join_pieces(cut, [*keys, "_hour"])
+        edges_together = hourly.withColumn("_hour", F.when(is_final, F.col("_hour")))
+        pieces = pieces.where(~is_hot).unionByName(edges_together)
+    return _join_pieces(pieces, [*keys, "_hour"]).drop("_hour")
 
 
 def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -64,7 +68,7 @@ def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
         F.last("next_started_at").over(whole).alias("group_next"),
     ).where(~F.col("previous_state").eqNullSafe(F.col("state")))
 
-    def at_end(from_next_run: str, from_group: str):
+    def at_end(from_next_run: str, from_group: str) -> Column:
         return F.coalesce(F.lead(from_next_run).over(in_order), from_group)
 
     return first_pieces.select(

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.session import parallelism
+from meterhouse.storage import materialize
 
 _COPIES_PER_ARRAY = 10_000
 
@@ -24,26 +25,30 @@ def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int
     # Positions are counted within slices of the hash range, so that no task sorts a stratum.
     # The number of slices follows the cluster and has no effect on the order.
     slice_bits = (8 * parallelism(rows.sparkSession)).bit_length()
-    distinct = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_order", F.xxhash64(F.lit(seed), *columns))
-        .withColumn("_slice", F.shiftright("_order", 64 - slice_bits))
-    )
-    in_slice = Window.partitionBy(*strata, "_slice").orderBy("_order", *columns)
-    placed = distinct.withColumn("_within", _rows_before(in_slice))
+    order = F.xxhash64(F.lit(seed), *columns)
+    slice_number = F.shiftright(order, 64 - slice_bits).alias("_slice")
 
     stratum = Window.partitionBy(*strata)
     slices = (
-        distinct.groupBy(*strata, "_slice")
-        .agg(F.sum("_copies").alias("_copies"))
+        rows.groupBy(*strata, slice_number)
+        .agg(F.count("*").alias("_copies"))
         .select(
             *strata,
             "_slice",
             _rows_before(stratum.orderBy("_slice")).alias("_offset"),
             F.sum("_copies").over(stratum).alias("_size"),
         )
+        .withColumn("_slice_id", F.monotonically_increasing_id())
+    )
+    distinct = (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .select("*", order.alias("_order"), slice_number)
     )
+    in_slice = Window.partitionBy("_slice_id").orderBy("_order", *columns)
+    placed = join_null_safe(
+        distinct, materialize(slices, "strata"), [*strata, "_slice"], "inner"
+    ).withColumn("_within", _rows_before(in_slice))
 
     size = F.col("_size")
     quota = _divide(size + one_in - 1, F.lit(one_in))
@@ -53,7 +58,7 @@ def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int
     def draws_before(place: Column) -> Column:
         return _divide(place, size) * quota + _divide(place % size + one_in - 1, F.lit(one_in))
 
-    drawn = join_null_safe(placed, slices, [*strata, "_slice"], "inner").select(
+    drawn = placed.select(
         *columns,
         (size / quota).alias("weight"),
         (draws_before(position + F.col("_copies")) - draws_before(position)).alias("_draws"),
@@ -61,7 +66,7 @@ def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int
     return _repeat(drawn.where(F.col("_draws") > 0), "_draws")
 
 
-def _rows_before(window) -> Column:
+def _rows_before(window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("_copies").over(so_far) - F.col("_copies")
 

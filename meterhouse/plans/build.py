@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.dates import is_one_of
+from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.models import rules
 from meterhouse.models.marts import DIMENSIONS, MART_TABLES, MARTS, USAGE_TOTALS, Mart, usage_totals
 from meterhouse.models.rules import RuleResult
@@ -127,7 +127,7 @@ def _stage_totals(change: Change, incremental: bool) -> DataFrame:
     if stale is not None and not stale:
         return change.warehouse.read(USAGE_TOTALS)
     fresh = usage_totals(change.warehouse.read(RAW, stale), ["partition_date", *DIMENSIONS])
-    return change.replace(USAGE_TOTALS, fresh, stale)
+    return change.replace(USAGE_TOTALS, fresh, stale).read()
 
 
 def _stage_marts(change: Change, totals: DataFrame, incremental: bool) -> Days | None:
@@ -154,5 +154,5 @@ def _open_dates(change: Change, rows: DataFrame, dates: Days | None) -> Days | N
         every = rows.select("operation_date")
         for table in MART_TABLES:
             every = every.union(change.warehouse.read(table).select("operation_date"))
-        dates = {row.operation_date for row in every.distinct().collect()}
+        dates = distinct_dates(every, "operation_date")
     return {day for day in dates if not change.state.is_frozen(day)}

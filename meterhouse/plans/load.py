@@ -11,7 +11,6 @@ Erased users and the retention cutoffs apply to whatever is loaded.
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
@@ -19,9 +18,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import days_from, is_one_of, labels_follow, labels_name_one_of
+from meterhouse.functions.dates import (
+    days_from,
+    distinct_dates,
+    is_one_of,
+    labels_name_later,
+    labels_name_one_of,
+)
 from meterhouse.operators.joins import KeySet
-from meterhouse.plans.raw import footprint, replace_partitions
+from meterhouse.plans.raw import Footprint, footprint, replace_partitions
 from meterhouse.privacy.retention import apply_cutoffs
 from meterhouse.schema import conform
 from meterhouse.session import local_table
@@ -125,7 +130,7 @@ def receive(
         The partitions that were replaced.
     """
     rows = conform(rows, RAW.columns)
-    days = {row[0] for row in rows.select("partition_date").distinct().collect()}
+    days = distinct_dates(rows, "partition_date")
     with warehouse.change() as change:
         clustered = rows.hint("rebalance", "partition_date")
         _store(change, clustered, days, lambda day: join(origin, daily_path(day)), clock, False)
@@ -174,7 +179,7 @@ def stage_days(
     withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
     for day, cause in report.skipped.items():
         log.info("Skipped %s: %s", day, cause)
-    log.info("Loaded %d days; skipped %s", len(report.loaded), dict(Counter(report.skipped.values())))
+    log.info("Loaded %d days and skipped %d", len(report.loaded), len(report.skipped))
     return replace(report, withheld=withheld)
 
 
@@ -201,31 +206,36 @@ def _store(
     rows, withheld = _withhold_erased(warehouse, rows)
     rows = apply_cutoffs(rows, change.state)
 
-    of_these_days = is_one_of("partition_date", days)
     if by_label:
-        claimed = labels_name_one_of(days)
         # A row labelled with a later day of the same load would be removed when that day loads.
-        rows = rows.where(~(claimed & labels_follow(F.col("partition_date"))))
-        # Two filters, because only apart do they prune partitions and skip row groups.
-        stored = warehouse.read(RAW)
-        removed = footprint(
-            stored.where(of_these_days).unionByName(stored.where(~of_these_days & claimed))
-        )
-        thinned = warehouse.read(RAW, removed.partitions.difference(days))
-        rows = rows.unionByName(thinned.where(~claimed))
-    else:
-        removed = footprint(warehouse.read(RAW, days))
-
-    partitions = removed.partitions.union(days)
-    added = footprint(replace_partitions(change, rows, partitions).where(of_these_days))
+        rows = rows.where(~labels_name_later(days, than=F.col("partition_date")))
+    removed = _rows_to_remove(warehouse, days, by_label)
+    thinned = removed.partitions.difference(days)
+    if thinned:
+        rows = rows.unionByName(warehouse.read(RAW, thinned).where(~labels_name_one_of(days)))
+
+    partitions = thinned.union(days)
+    staged = replace_partitions(change, rows, partitions)
+    added = footprint(staged.read().where(is_one_of("partition_date", days)))
     change.state.mark_stale(partitions, removed.operation_dates | added.operation_dates)
 
     loaded_at = clock or datetime.now()
     entries = [(day, url_of(day), loaded_at, added.labelled_rows.get(day, 0)) for day in days]
-    change.replace(LEDGER, local_table(change.spark, entries, LEDGER.columns), days)
+    change.replace(LEDGER, local_table(change.spark, entries, LEDGER.columns).coalesce(1), days)
     return withheld
 
 
+def _rows_to_remove(warehouse: Warehouse, days: Collection[date], by_label: bool) -> Footprint:
+    if warehouse.folder(RAW).is_empty():
+        return Footprint()
+    if not by_label:
+        return footprint(warehouse.read(RAW, days))
+    # Two filters, because only apart do they prune partitions and skip row groups.
+    stored, of_these_days = warehouse.read(RAW), is_one_of("partition_date", days)
+    labelled = stored.where(~of_these_days & labels_name_one_of(days))
+    return footprint(stored.where(of_these_days).unionByName(labelled))
+
+
 def _withhold_erased(
     warehouse: Warehouse, rows: DataFrame
 ) -> tuple[DataFrame, dict[date, tuple[int, int]]]:

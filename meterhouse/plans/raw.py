@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import labels_name, operation_date
+from meterhouse.functions.dates import labels_name_partition, operation_date
 from meterhouse.operators.bloom import build_filters
 from meterhouse.session import local_table
 from meterhouse.warehouse import LEDGER, RAW, Change
+from meterhouse.warehouse.folders import TableFolder
 from meterhouse.warehouse.tables import USER_INDEX
 
 
@@ -26,9 +27,9 @@ class Footprint:
         operation_dates: Their operation dates, with None for rows that have no timestamp.
     """
 
-    rows: dict[date, int]
-    labelled_rows: dict[date, int]
-    operation_dates: set[date | None]
+    rows: dict[date, int] = field(default_factory=dict)
+    labelled_rows: dict[date, int] = field(default_factory=dict)
+    operation_dates: set[date | None] = field(default_factory=set)
 
     @property
     def partitions(self) -> set[date]:
@@ -37,13 +38,15 @@ class Footprint:
 
 def footprint(rows: DataFrame) -> Footprint:
     """Find the footprint of raw rows, from their date columns alone."""
-    day, labelled = F.col("partition_date"), labels_name(F.col("partition_date"))
-    # One result row per partition and one per operation date.
+    # One result row per partition, and one per operation date.
     margins = (
-        rows.groupBy(day, operation_date().alias("operation_date"))
-        .agg(F.count("*").alias("rows"), F.count_if(labelled).alias("labelled"))
+        rows.select(
+            "partition_date",
+            operation_date().alias("operation_date"),
+            labels_name_partition().alias("is_labelled"),
+        )
         .groupingSets([["partition_date"], ["operation_date"]], "partition_date", "operation_date")
-        .agg(F.sum("rows").alias("rows"), F.sum("labelled").alias("labelled"))
+        .agg(F.count("*").alias("rows"), F.count_if("is_labelled").alias("labelled"))
         .collect()
     )
     partitions = [row for row in margins if row.partition_date]
@@ -54,11 +57,13 @@ def footprint(rows: DataFrame) -> Footprint:
     )
 
 
-def replace_partitions(change: Change, rows: DataFrame, partitions: Collection[date]) -> DataFrame:
+def replace_partitions(
+    change: Change, rows: DataFrame, partitions: Collection[date]
+) -> TableFolder:
     """Stage the new contents of raw partitions, and of their user index if there is one."""
     staged = change.replace(RAW, rows, partitions)
     if change.warehouse.has(USER_INDEX):
-        change.replace(USER_INDEX, index_users(staged), partitions)
+        change.replace(USER_INDEX, index_users(staged.read()), partitions)
     return staged
 
 
@@ -72,6 +77,8 @@ def note_removal(change: Change, removed: Footprint) -> None:
     The days stay recorded, or the next load would bring the rows back.
     """
     change.state.mark_stale(removed.partitions, removed.operation_dates)
+    if change.warehouse.folder(LEDGER).is_empty():
+        return
     fewer = local_table(
         change.spark, removed.labelled_rows.items(), {"partition_date": "date", "fewer": "bigint"}
     )

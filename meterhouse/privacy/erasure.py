@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.operators.bloom import probe_filters
 from meterhouse.operators.joins import KeySet
 from meterhouse.plans.raw import Footprint, footprint, index_users, note_removal, replace_partitions
+from meterhouse.session import together
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.tables import ERASED_USERS, USER_INDEX
 
@@ -32,18 +34,21 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> Footprint:
     """
     with warehouse.change() as change:
         users = KeySet(change.hold(requests.select("user_id").dropna().distinct()))
-        known = warehouse.read(ERASED_USERS)
-        if not users.keys.join(known, "user_id", "left_anti").isEmpty():
-            change.replace(ERASED_USERS, known.unionByName(users.keys).distinct())
-
-        theirs = users.matching(warehouse.read(RAW, _partitions_to_search(warehouse, users.keys)))
-        removed = footprint(theirs)
+        searched = warehouse.read(RAW, _partitions_to_search(warehouse, users.keys))
+        removed, _ = together(
+            change.spark,
+            lambda: footprint(users.matching(searched)),
+            lambda: _remember(change, users.keys),
+        )
         if removed.partitions:
-            affected = warehouse.read(RAW, removed.partitions)
+            affected = searched.where(is_one_of("partition_date", removed.partitions))
             others = users.not_matching(affected, cluster_by="partition_date")
-            replace_partitions(change, others, removed.partitions)
-            note_removal(change, removed)
-            _log_removal(change, users.matching(affected))
+            together(
+                change.spark,
+                lambda: replace_partitions(change, others, removed.partitions),
+                lambda: note_removal(change, removed),
+                lambda: _log_removal(change, users.matching(affected)),
+            )
     log.info("Erased %d rows from %s", sum(removed.rows.values()), sorted(map(str, removed.rows)))
     return removed
 
@@ -72,8 +77,14 @@ def candidate_partitions(warehouse: Warehouse, requests: DataFrame) -> DataFrame
 def _partitions_to_search(warehouse: Warehouse, users: DataFrame) -> set[date] | None:
     if not warehouse.has(USER_INDEX):
         return None
-    days = candidate_partitions(warehouse, users).select("partition_date").distinct()
-    return {row.partition_date for row in days.collect()}
+    return distinct_dates(candidate_partitions(warehouse, users), "partition_date")
+
+
+def _remember(change: Change, users: DataFrame) -> None:
+    known = change.warehouse.read(ERASED_USERS)
+    new = users.join(known, "user_id", "left_anti")
+    if not new.isEmpty():
+        change.replace(ERASED_USERS, known.unionByName(new).hint("rebalance"))
 
 
 def _log_removal(change: Change, rows: DataFrame) -> None:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import date_literal
+from meterhouse.functions.dates import date_literal, distinct_dates
 from meterhouse.plans.raw import footprint, note_removal, replace_partitions
 from meterhouse.privacy.classes import IDENTIFIERS
 from meterhouse.warehouse import RAW, Warehouse
@@ -47,7 +47,7 @@ def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         cutoff = max(cutoff, change.state.anonymized_before or cutoff)
         change.state.anonymized_before = cutoff
         identified = warehouse.read(RAW).where(_before(cutoff) & _has_identifier())
-        days = {row[0] for row in identified.select("partition_date").distinct().collect()}
+        days = distinct_dates(identified, "partition_date")
         if days:
             replace_partitions(change, _anonymized(warehouse.read(RAW, days), cutoff), days)
     return days

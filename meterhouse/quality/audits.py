@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits, sum_where
-from meterhouse.functions.dates import date_literal, labels_name, labels_name_one_of, operation_date
+from meterhouse.functions.dates import (
+    date_literal,
+    labels_name_one_of,
+    labels_name_partition,
+    operation_date,
+)
 from meterhouse.models.marts import MARTS, REGION_MART
 from meterhouse.storage import materialize
 from meterhouse.warehouse import RAW, Warehouse
@@ -38,7 +43,7 @@ def audit_loads(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file date: the rows recorded, stored and mislabelled, and whether those agree."""
     stored = raw.groupBy("partition_date").agg(
         F.count("*").alias("stored_rows"),
-        F.count_if(~labels_name(F.col("partition_date"))).alias("mislabelled_rows"),
+        F.count_if(~labels_name_partition()).alias("mislabelled_rows"),
     )
     recorded = F.col("recorded_rows")
     status = (

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits
-from meterhouse.models.marts import usage_totals
 from meterhouse.models.rules import RULED_RAW_COLUMNS, count_failures
 from meterhouse.operators.joins import possible_repeats
 from meterhouse.schema import CURRENCIES, OPERATION_COLUMNS
@@ -46,9 +45,7 @@ OPERATION_GRAIN = ("timestamp", "resource_id", "operation_type")
 
 def not_null_report(raw: DataFrame) -> DataFrame:
     """The failures of every not-null rule of every model, in one scan and skipping none."""
-    return count_failures(usage_totals(raw)).select(
-        "model", "column_name", "failures", (F.col("failures") == 0).alias("passed")
-    )
+    return count_failures(raw).withColumn("passed", F.col("failures") == 0)
 
 
 def row_rules_report(raw: DataFrame, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:

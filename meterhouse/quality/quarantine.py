@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from meterhouse.models.marts import usage_totals
-from meterhouse.models.rules import RULED_RAW_COLUMNS
+from meterhouse.models.rules import RULED_RAW_COLUMNS, breaks_a_rule
 from meterhouse.plans.build import BuildResult, check_and_publish
 from meterhouse.schema import RAW_COLUMNS
 from meterhouse.warehouse import RAW, Table, Warehouse
@@ -21,7 +21,7 @@ def publish_without_bad_rows(warehouse: Warehouse) -> BuildResult:
 
     The raw table stays as it is.
     """
-    is_bad = F.expr(" OR ".join(f"`{name}` IS NULL" for name in RULED_RAW_COLUMNS))
+    is_bad = breaks_a_rule()
     null_columns = F.array_compact(
         F.array(*(F.when(F.col(name).isNull(), name) for name in RULED_RAW_COLUMNS))
     )

@@ -56,6 +56,8 @@ def ddl(columns: Columns) -> str:
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns, in their order and with their types."""
+    if rows.dtypes == list(columns.items()):
+        return rows
     return rows.selectExpr(
         *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
     )

@@ -71,9 +71,23 @@ def in_parallel(
     items = list(items)
     if len(items) < 2:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(min(len(items), _MAX_THREADS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+    results: list = [None] * len(items)
+    threads = min(len(items), _MAX_THREADS)
+
+    def work_through(first: int) -> None:
+        for place in range(first, len(items), threads):
+            results[place] = work(items[place])
+
+    with ThreadPoolExecutor(threads) as pool:
+        inherit = inheritable_thread_target(spark)
+        for future in [pool.submit(inherit(work_through), first) for first in range(threads)]:
+            future.result()
+    return results
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run different steps side by side, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions import records
-from meterhouse.schema import RAW_COLUMNS, SOURCE_COLUMNS, ddl
+from meterhouse.schema import SOURCE_COLUMNS, ddl
 from meterhouse.session import in_parallel, listing_in_one_wave, local_table
 from meterhouse.sources import layout
 from meterhouse.sources.fetch import fetch, is_web_address
@@ -59,12 +59,13 @@ def read_daily_files(
         reader = spark.read.schema(ddl(SOURCE_COLUMNS)).options(**records.PARSER_OPTIONS)
         with listing_in_one_wave(spark):
             rows = reader.csv(paths, header=True, mode="FAILFAST")
-        location = F.col("_metadata.file_path")
+        location = "_metadata.file_path"
     else:
-        rows, location = local_table(spark, [], SOURCE_COLUMNS), F.lit(None).cast("string")
-    from_path = layout.path_labels(location) if labels_from_path else {}
-    rows = rows.withColumns({**from_path, "partition_date": layout.path_date(location)})
-    return rows.select(*RAW_COLUMNS)
+        rows, location = local_table(spark, [], SOURCE_COLUMNS), "CAST(NULL AS string)"
+    columns = {"partition_date": layout.path_date(location)}
+    if labels_from_path:
+        columns.update({name: F.expr(sql) for name, sql in layout.path_labels(location).items()})
+    return rows.withColumns(columns)
 
 
 class Source:
@@ -204,7 +205,7 @@ class Source:
 
 
 def _file_date() -> Column:
-    return layout.path_date(F.col("location")).alias("partition_date")
+    return layout.path_date("location").alias("partition_date")
 
 
 def _verdict(counts) -> Verdict:

@@ -35,13 +35,15 @@ def profile_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     # The types that fit a column are the bits that all of its values have in common.
     value = F.col("value")
-    fits = (
-        F.when(records.is_spelled_as(value, "boolean"), _TYPE_BITS["boolean"])
-        .when(records.is_spelled_as(value, "bigint"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+    numeric = (
+        F.when(records.is_spelled_as(value, "bigint"), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(records.is_spelled_as(value, "double"), _TYPE_BITS["double"])
         .when(records.is_spelled_as(value, "timestamp_ntz"), _TYPE_BITS["timestamp"])
-        .otherwise(0)
     )
+    # Its first character and its length spare most text the patterns.
+    starts_like_number = (value >= "-") & (value < ":")
+    is_boolean = F.octet_length(value).between(4, 5) & records.is_spelled_as(value, "boolean")
+    fits = F.when(starts_like_number, numeric).when(is_boolean, _TYPE_BITS["boolean"])
     keys = ["partition_date", "width", "place"]
     values = (
         lines.select("partition_date", records.split_fields(F.col("line")).alias("fields"))
@@ -49,7 +51,7 @@ def profile_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .select("partition_date", "width", F.posexplode_outer("fields").alias("place", "value"))
         .where(value != "")
         .groupBy(*keys)
-        .agg(F.count("*").alias("value_count"), F.bit_and(fits).alias("fits"))
+        .agg(F.count("*").alias("value_count"), F.bit_and(F.coalesce(fits, F.lit(0))).alias("fits"))
     )
 
     fitting = (F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())

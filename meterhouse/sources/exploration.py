@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import days_from, labels_name
+from meterhouse.functions.dates import days_from, labels_name_partition
 from meterhouse.functions.records import PARSER_OPTIONS
 from meterhouse.quality.profiles import region_profile
 from meterhouse.schema import LABEL_COLUMNS
@@ -73,7 +73,8 @@ def infer_schemas(source: Source, day: date) -> tuple[dict[str, str], dict[str,
     """A file's names and types as Spark infers them, with its own labels and with the path's."""
     path = source.path(day)
     rows = source.spark.read.options(**PARSER_OPTIONS).csv(path, header=True, inferSchema=True)
-    return dict(rows.dtypes), dict(rows.withColumns(layout.path_labels(F.lit(path))).dtypes)
+    labels = {name: F.expr(sql) for name, sql in layout.path_labels("_metadata.file_path").items()}
+    return dict(rows.dtypes), dict(rows.withColumns(labels).dtypes)
 
 
 def compare_path_with_labels(source: Source, days: Collection[date]) -> DataFrame:
@@ -92,6 +93,6 @@ def compare_path_with_labels(source: Source, days: Collection[date]) -> DataFram
             *(F.format_string(patterns[name], parts[name]).alias(f"path_{name}") for name in parts),
             *LABEL_COLUMNS,
             "row_count",
-            labels_name(day).alias("agrees"),
+            labels_name_partition().alias("agrees"),
         )
     )

@@ -39,19 +39,23 @@ def day_of_column(path: Column) -> Column:
     return F.when(path.rlike(rf"^(?!year=0000){_PATTERN}\z"), iso.try_cast("date"))
 
 
-def path_labels(location: Column) -> dict[str, Column]:
-    """The year, month and day of a daily file's full location, as text with their padding."""
-    example = daily_path(date(1111, 12, 31))
-    tail = F.right(location, F.lit(len(example)))
+def path_labels(location: str) -> dict[str, str]:
+    """SQL for the year, month and day in a daily file's full location, as padded text.
+
+    Each is cut out by its distance in bytes from the end, which takes no search.
+    """
+    example = daily_path(date.min)
     return {
-        name: F.substring(tail, example.index(f"{name}=") + len(name) + 2, width)
+        name: f"CAST(substring(CAST({location} AS binary), {start}, {width}) AS string)"
         for name, width in (("year", 4), ("month", 2), ("day", 2))
+        for start in [example.index(f"{name}=") + len(f"{name}=") - len(example)]
     }
 
 
-def path_date(location: Column) -> Column:
-    """The date of a daily file's full location."""
-    return F.make_date(*(part.cast("int") for part in path_labels(location).values()))
+def path_date(location: str) -> Column:
+    """The date of a daily file, given SQL for its full location."""
+    parts = (f"CAST({part} AS int)" for part in path_labels(location).values())
+    return F.expr(f"make_date({', '.join(parts)})")
 
 
 def manifest(spark: SparkSession, base_url: str, start: date, end: date) -> DataFrame:

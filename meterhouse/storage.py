@@ -76,6 +76,14 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def move_into_place(self, source: str, target: str) -> None:
+        """Move a file or folder, or finish moving it where a store does that file by file."""
+        if not self.exists(target):
+            self.rename(source, target)
+        elif not self.is_file(source):
+            for name in self.names(source):
+                self.move_into_place(join(source, name), join(target, name))
+
     def first_line(self, path: str) -> str:
         """A text file's first line, as Spark's readers see it; empty for an empty file."""
         line = self._java("org.apache.hadoop.io.Text")()

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions import records
 from meterhouse.models.marts import REGION_MART, Mart
-from meterhouse.models.rules import RULED_RAW_COLUMNS
+from meterhouse.models.rules import breaks_a_rule
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import CURRENCIES
 from meterhouse.streaming import runner
@@ -105,17 +105,19 @@ def monitor_lines(
 
     It tells early which files will be rejected, and which will load but fail the build.
     """
-    line, row = F.col("line"), F.col("row")
-    parsed = lines.where(line != "").select(
-        "path", F.when(records.is_well_formed(line), records.parse(line)).alias("row")
+    line = F.col("line")
+    row = F.when(records.is_well_formed(line), records.parse(line))
+    parsed = (
+        lines.where(line != "")
+        .select("path", row.alias("row"))
+        .selectExpr("path", "row IS NULL AS malformed", "row.*")
     )
-    breaks_rule = F.expr(" OR ".join(f"row.`{name}` IS NULL" for name in RULED_RAW_COLUMNS))
     counts = parsed.groupBy("path").agg(
         F.count("*").alias("line_count"),
-        F.count_if(row.isNull()).alias("malformed_lines"),
-        F.count_if(row.isNotNull() & breaks_rule).alias("null_rule_lines"),
-        F.count_if(~row["currency"].isin(*CURRENCIES)).alias("odd_currency_lines"),
-        F.count_if(row["credit_usage"] > 0).alias("refund_lines"),
+        F.count_if("malformed").alias("malformed_lines"),
+        F.count_if(~F.col("malformed") & breaks_a_rule()).alias("null_rule_lines"),
+        F.count_if(~F.col("currency").isin(*CURRENCIES)).alias("odd_currency_lines"),
+        F.count_if(F.col("credit_usage") > 0).alias("refund_lines"),
     )
     return _upsert_groups(warehouse, counts, LINE_QUALITY, ["path"], checkpoint, every)
 

@@ -9,10 +9,10 @@ appended, therefore adds just what is missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.dates import is_one_of, operation_month
-from meterhouse.operators.joins import join_null_safe
+from meterhouse.functions.dates import distinct_dates, is_one_of, operation_month
 from meterhouse.schema import OPERATION_COLUMNS
 from meterhouse.storage import FileSystem, writer
 from meterhouse.streaming import runner
@@ -35,10 +35,18 @@ def deduplicate(
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append those operations of a batch that the table does not hold yet."""
     batch = batch.withColumn("operation_month", operation_month())
-    months = {row[0] for row in batch.select("operation_month").distinct().collect()}
     # Copies share their timestamp, so only the batch's own months can hold any.
-    seen = read_folder(spark, path, _STORED_COLUMNS).where(is_one_of("operation_month", months))
-    new = join_null_safe(batch.distinct(), seen, list(_STORED_COLUMNS), "left_anti")
+    in_reach = is_one_of("operation_month", distinct_dates(batch, "operation_month"))
+    stored = read_folder(spark, path, _STORED_COLUMNS).where(in_reach)
+    # One aggregation does both jobs, and merges the copies of a row before they are shuffled.
+    new = (
+        stored.withColumn("seen", F.lit(True))
+        .unionByName(batch.withColumn("seen", F.lit(False)))
+        .groupBy(*_STORED_COLUMNS)
+        .agg(F.bool_or("seen").alias("seen"))
+        .where(~F.col("seen"))
+        .drop("seen")
+    )
     clustered = new.hint("rebalance", "operation_month")
     writer(clustered).mode("append").partitionBy("operation_month").parquet(path)
 

@@ -11,9 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.dates import is_one_of
-from meterhouse.schema import Columns, ddl
-from meterhouse.session import in_parallel, listing_in_one_wave, local_table, parallelism
+from meterhouse.functions.dates import distinct_dates, is_one_of
+from meterhouse.schema import Columns, conform, ddl
+from meterhouse.session import in_parallel, listing_in_one_wave, local_table, parallelism, together
 from meterhouse.storage import FileSystem, join, writer
 from meterhouse.warehouse.tables import Table
 
@@ -28,24 +28,30 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 def read_folder(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """The rows of a Parquet file or folder, with or without partition folders."""
     with listing_in_one_wave(spark):
-        return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
+        return conform(spark.read.schema(ddl(columns)).parquet(path), columns)
 
 
 def clear_folder(spark: SparkSession, path: str) -> None:
-    """Overwrite a folder with no rows."""
-    writer(spark.range(0, numPartitions=1).selectExpr("id", "id AS part")).partitionBy(
-        "part"
-    ).parquet(path)
+    """Overwrite a folder with no rows. A partitioned write leaves not even an empty file."""
+    nothing = spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+    writer(nothing).partitionBy("part").parquet(path)
 
 
 class TableFolder:
-    """The folder of one table."""
+    """The folder of one table, in the warehouse or in a staging folder."""
 
-    def __init__(self, spark: SparkSession, files: FileSystem, root: str, table: Table) -> None:
+    def __init__(self, spark: SparkSession, files: FileSystem, parent: str, table: Table) -> None:
         self._spark = spark
         self._files = files
         self._table = table
-        self.path = join(root, table.name)
+        self.path = join(parent, table.name)
+
+    def is_empty(self) -> bool:
+        return not self._entries()
+
+    def dates_with_folders(self, dates: Collection[date | None]) -> set[date | None]:
+        entries = self._entries()
+        return {day for day in dates if self._partition_name(day) in entries}
 
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the files of the others."""
@@ -66,14 +72,30 @@ class TableFolder:
 
     def write_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Replace some dates of a partitioned table, also those for which there are no rows."""
-        column = self._table.date_column
-        filled = {row[0] for row in rows.select(column).distinct().collect()}
-        if filled:
+        spark, column = self._spark, self._table.date_column
+
+        def overwrite_filled() -> None:
             dynamic = writer(self._spread(rows)).option("partitionOverwriteMode", "dynamic")
             dynamic.partitionBy(column).parquet(self.path)
+
         # A dynamic overwrite leaves a partition as it was when it has no rows for it.
-        emptied = self._existing(set(dates) - filled)
-        in_parallel(self._spark, lambda path: clear_folder(self._spark, path), emptied)
+        def clear_emptied() -> None:
+            emptied = self._partition_paths(set(dates) - distinct_dates(rows, column))
+            in_parallel(spark, lambda path: clear_folder(spark, path), emptied)
+
+        together(spark, overwrite_filled, clear_emptied)
+
+    def take_files(self, other: TableFolder, but: Collection[date | None]) -> None:
+        """Move in those of another folder's files that have this one's layout, but for some dates."""
+        names = other._entries() - {self._partition_name(day) for day in but}
+        if self._table.partitioned:
+            names = {name for name in names if name.startswith(f"{self._table.date_column}=")}
+
+        def move(name: str) -> None:
+            self._files.move_into_place(join(other.path, name), join(self.path, name))
+
+        self._files.make_folder(self.path)
+        in_parallel(self._spark, move, names)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share the many small files of a summary table among the cores."""
@@ -82,18 +104,19 @@ class TableFolder:
         return rows.repartition(parallelism(self._spark), self._table.date_column)
 
     def _read_partitions(self, dates: Collection[date | None]) -> DataFrame:
-        paths, columns = self._existing(dates), self._table.columns
+        paths, columns = self._partition_paths(dates), self._table.columns
         if not paths:
             return no_rows(self._spark, columns)
         reader = self._spark.read.schema(ddl(columns)).option("basePath", self.path)
         with listing_in_one_wave(self._spark):
-            return reader.parquet(*paths).selectExpr(*columns)
-
-    def _existing(self, dates: Collection[date | None]) -> list[str]:
-        """The partition folders of those dates that have one."""
-        prefix = f"{self._table.date_column}="
-        wanted = {f"{prefix}{day or _NULL_PARTITION}" for day in dates}
-        if not wanted:
-            return []
-        present = wanted.intersection(self._files.names(self.path))
-        return [join(self.path, name) for name in sorted(present)]
+            return conform(reader.parquet(*paths), columns)
+
+    def _entries(self) -> set[str]:
+        """The names of the data files or partition folders."""
+        return {name for name in self._files.names(self.path) if not name.startswith(("_", "."))}
+
+    def _partition_name(self, day: date | None) -> str:
+        return f"{self._table.date_column}={day or _NULL_PARTITION}"
+
+    def _partition_paths(self, dates: Collection[date | None]) -> list[str]:
+        return sorted(join(self.path, self._partition_name(d)) for d in self.dates_with_folders(dates))

@@ -5,7 +5,8 @@ the old files and moving in the new. So a change goes in three steps:
 
 1. *Stage.* The new rows are written to a folder under ``_staging``. The tables are untouched.
 2. *Commit.* One file, moved into that folder, says which tables and dates the rows replace.
-3. *Publish.* The staged rows overwrite the tables, the ledger last, and the folder is removed.
+3. *Publish.* Files of new days and new tables are moved into place, and the other staged rows
+   overwrite the stored ones. The ledger comes last, and the staging folder is removed.
 
 A stop before the commit changes nothing. After it, readers see the staged rows in place of the
 old ones, and the next change begins by publishing them again. There must be one writer at a time.
@@ -24,7 +25,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.dates import is_one_of
+from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import conform
 from meterhouse.session import in_parallel, temporary_settings
@@ -45,7 +46,10 @@ _views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 @dataclass(frozen=True)
 class Replacement:
-    """Staged rows that replace some dates of a table, or all of it if ``dates`` is None."""
+    """What the staged rows of a table overwrite: some dates, or all of it if ``dates`` is None.
+
+    Staged rows of other dates have nothing to overwrite, and are simply added.
+    """
 
     table: Table
     dates: Days | None
@@ -59,9 +63,6 @@ class Journal:
     state: State
     replacements: dict[str, Replacement] = field(default_factory=dict)
 
-    def staged_rows(self, spark: SparkSession, table: Table) -> DataFrame:
-        return read_folder(spark, join(self.folder, table.name), table.columns)
-
     def to_json(self) -> dict:
         tables = [
             {"table": asdict(item.table), "dates": encode_days(item.dates)}
@@ -100,7 +101,7 @@ class Warehouse:
             state = State([table.name for table in partitioned], dict(external or {}))
             for table in (RAW, LEDGER):
                 self._files.make_folder(join(self.root, table.name))
-            self._write_json(join(self.root, _STATE), state.to_json())
+            self._write_state(state)
         return self
 
     def restore(
@@ -118,7 +119,7 @@ class Warehouse:
         # Even a small export has many days, whose files should not all be written by one task.
         small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
         with temporary_settings(self.spark, small_tasks):
-            in_parallel(self.spark, lambda item: self._folder(item[0]).write(item[1]), tables)
+            in_parallel(self.spark, lambda item: self.folder(item[0]).write(item[1]), tables)
         return self.create(partitioned)
 
     def state(self) -> State:
@@ -128,7 +129,7 @@ class Warehouse:
         """Whether the table has ever been written."""
         journal = self._current()
         known = table.name in journal.replacements or table.name in journal.state.external
-        return known or self._files.exists(join(self.root, table.name))
+        return known or self._files.exists(self.folder(table).path)
 
     def read(self, table: Table, dates: Collection[date | None] | None = None) -> DataFrame:
         """A table's rows, or those of some dates, as of the last committed change."""
@@ -162,13 +163,20 @@ class Warehouse:
             self._publish(journal)
         staging.remove()
 
-    def publish_table(self, replacement: Replacement, rows: DataFrame) -> None:
-        """Overwrite one table with its staged rows. Doing so again gives the same table."""
-        folder = self._folder(replacement.table)
-        if replacement.dates is None:
-            folder.write(rows)
-        else:
-            folder.write_dates(rows, replacement.dates)
+    def publish_table(self, replacement: Replacement, staging: str) -> None:
+        """Put one table's staged rows in place. Doing so again gives the same table."""
+        table, dates = replacement.table, replacement.dates
+        stored, staged = self.folder(table), self.folder(_in_one_piece(table), staging)
+        if dates is None:
+            stored.write(staged.read())
+            return
+        stored.take_files(staged, but=dates)
+        if dates:
+            stored.write_dates(staged.read(dates), dates)
+
+    def folder(self, table: Table, parent: str | None = None) -> TableFolder:
+        """A table's folder, in the warehouse or below another parent."""
+        return TableFolder(self.spark, self._files, parent or self.root, table)
 
     def _commit(self, journal: Journal) -> None:
         draft = join(journal.folder, _DRAFT)
@@ -178,15 +186,12 @@ class Warehouse:
         self._files.rename(draft, join(journal.folder, _COMMITTED))
 
     def _publish(self, journal: Journal) -> None:
-        def publish(item: Replacement) -> None:
-            self.publish_table(item, journal.staged_rows(self.spark, item.table))
-
         items = dict(journal.replacements)
         ledger = items.pop(LEDGER.name, None)
-        in_parallel(self.spark, publish, items.values())
+        in_parallel(self.spark, lambda i: self.publish_table(i, journal.folder), items.values())
         if ledger:
-            publish(ledger)
-        self._write_json(join(self.root, _STATE), journal.state.to_json())
+            self.publish_table(ledger, journal.folder)
+        self._write_state(journal.state)
         self._files.rename(join(journal.folder, _COMMITTED), join(journal.folder, _PUBLISHED))
         for name, item in journal.replacements.items():
             if _views.get(self.spark, {}).get(name) == self.root:
@@ -218,23 +223,21 @@ class Warehouse:
     def _read(
         self, journal: Journal, table: Table, dates: Collection[date | None] | None
     ) -> DataFrame:
-        def selected(rows: DataFrame) -> DataFrame:
-            return rows if dates is None else rows.where(is_one_of(table.date_column, dates))
-
         if table.name in journal.state.external:
-            path = journal.state.external[table.name]
-            return selected(read_folder(self.spark, path, table.columns))
+            rows = read_folder(self.spark, journal.state.external[table.name], table.columns)
+            return rows if dates is None else rows.where(is_one_of(table.date_column, dates))
+        table = _laid_out(table, journal.state)
         replacement = journal.replacements.get(table.name)
         if replacement is None:
-            return self._folder(_laid_out(table, journal.state)).read(dates)
-        staged = selected(journal.staged_rows(self.spark, table))
+            return self.folder(table).read(dates)
+        staged = self.folder(_in_one_piece(table), journal.folder).read(dates)
         if replacement.dates is None:
             return staged
-        stored = self._folder(replacement.table).read(dates)
-        return stored.where(~is_one_of(table.date_column, replacement.dates)).unionByName(staged)
+        kept = self.folder(table).read(dates).where(~is_one_of(table.date_column, replacement.dates))
+        return kept.unionByName(staged)
 
-    def _folder(self, table: Table) -> TableFolder:
-        return TableFolder(self.spark, self._files, self.root, table)
+    def _write_state(self, state: State) -> None:
+        self._write_json(join(self.root, _STATE), state.to_json())
 
     def _read_json(self, path: str) -> dict:
         return json.loads(self._files.first_line(path))
@@ -247,6 +250,11 @@ def _laid_out(table: Table, state: State) -> Table:
     return replace(table, partitioned=True) if table.name in state.partitioned else table
 
 
+def _in_one_piece(table: Table) -> Table:
+    """A table that is written without partition folders, and read with or without them."""
+    return replace(table, partitioned=False)
+
+
 class Change:
     """The writes of one ``Warehouse.change`` block. Each table can be written once."""
 
@@ -264,30 +272,40 @@ class Change:
 
     def replace(
         self, table: Table, rows: DataFrame, dates: Collection[date | None] | None = None
-    ) -> DataFrame:
-        """Stage rows to replace a table, or only some of its dates, and return what was staged.
+    ) -> TableFolder:
+        """Stage rows to replace a table, or only some of its dates, and return their folder.
 
         All rows must have one of the dates. A date without rows is emptied. For a table that is
-        not partitioned, the staged rows include those of the other dates.
+        not partitioned, the folder also gets the rows of the other dates.
         """
         if table.name in self.state.external:
             raise PermissionError(f"{table.name} is an external table and cannot be changed")
         if table.name in self._journal.replacements:
             raise ValueError(f"{table.name} is already replaced in this change")
         table = _laid_out(table, self.state)
-        rows = conform(rows, table.columns)
-        if dates is not None and not table.partitioned:
-            others = self.warehouse.read(table).where(~is_one_of(table.date_column, dates))
-            rows, dates = others.unionByName(rows).hint("rebalance"), None
-        writer(rows).parquet(join(self._journal.folder, table.name))
-        replaced = None if dates is None else set(dates)
-        self._journal.replacements[table.name] = Replacement(table, replaced)
-        return self._journal.staged_rows(self.spark, table)
+        rows, stored = conform(rows, table.columns), self.warehouse.folder(table)
+        if stored.is_empty():
+            overwritten, adds_files = set(), True
+        elif dates is None:
+            overwritten, adds_files = None, False
+        elif table.partitioned:
+            overwritten = stored.dates_with_folders(dates)
+            adds_files = len(overwritten) < len(set(dates))
+        else:
+            others = stored.read().where(~is_one_of(table.date_column, dates))
+            rows = others.unionByName(rows).hint("rebalance")
+            overwritten, adds_files = None, False
+        # Files that will be moved need their final layout. Others are cheaper in one piece.
+        layout = table if adds_files else _in_one_piece(table)
+        staged = self.warehouse.folder(layout, self._journal.folder)
+        staged.write(rows)
+        self._journal.replacements[table.name] = Replacement(table, overwritten)
+        return staged
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Stage rows to replace the stored rows that have their keys, null matching null."""
         dates = None
         if _laid_out(table, self.state).partitioned:
-            dates = {row[0] for row in rows.select(table.date_column).distinct().collect()}
+            dates = distinct_dates(rows, table.date_column)
         kept = join_null_safe(self.warehouse.read(table, dates), rows, keys, "left_anti")
         self.replace(table, kept.unionByName(conform(rows, table.columns)).hint("rebalance"), dates)
