@@ -5,7 +5,7 @@ The packages, from the bottom up:
 
 * ``functions``: column expressions for dates, amounts, text and the CSV format.
 * ``operators``: general DataFrame algorithms that stay balanced on skewed keys.
-* ``sources``: finding, fetching, judging and reading the daily files.
+* ``sources``: finding, fetching, checking and reading the daily files.
 * ``warehouse``: the stored tables, changed all together or not at all.
 * ``models``: the staging and intermediate views, the marts and their not-null rules.
 * ``plans``: the jobs that load the warehouse and build the models.

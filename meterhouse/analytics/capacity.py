@@ -19,12 +19,12 @@ def usage_trend(raw: DataFrame, start: date, end: date) -> DataFrame:
     days = daily_series(raw, _SERIES, F.sum(credits()), "total_credits", start, end)
     in_order = Window.partitionBy(*_SERIES).orderBy("operation_date")
     week = in_order.rowsBetween(-6, 0)
-    month = Window.partitionBy(*_SERIES, F.trunc("operation_date", "month")).orderBy("operation_date")
+    month = Window.partitionBy(*_SERIES, F.trunc("operation_date", "month"))
     return days.withColumns(
         {
             "mean_7d": F.when(F.count("*").over(week) == 7, F.avg("total_credits").over(week)),
             "week_before": F.lag("total_credits", 7).over(in_order),
-            "month_to_date": F.sum("total_credits").over(month),
+            "month_to_date": F.sum("total_credits").over(month.orderBy("operation_date")),
         }
     )
 
@@ -44,14 +44,16 @@ def volume_anomalies(raw: DataFrame, start: date, end: date, min_baseline: int =
     The usual is the median of the same weekday in the four weeks before, so one odd week does not
     raise alarms in the following ones. Missing files show as drops and runaway usage as surges.
     """
-    days = daily_series(raw, ["region"], F.count("*"), "operation_count", start - timedelta(28), end)
+    first_compared = start - timedelta(weeks=4)
+    days = daily_series(raw, ["region"], F.count("*"), "operation_count", first_compared, end)
     in_order = Window.partitionBy("region").orderBy("operation_date")
     earlier = [F.lag("operation_count", 7 * weeks).over(in_order) for weeks in (1, 2, 3, 4)]
     middle_two = sum(earlier) - F.least(*earlier) - F.greatest(*earlier)
     count, baseline = F.col("operation_count"), F.col("baseline")
+    kind = F.when(count > 2 * baseline, "surge").when(count < baseline / 2, "drop")
     return (
         days.withColumn("baseline", middle_two / 2)
-        .withColumn("kind", F.when(count > 2 * baseline, "surge").when(count < baseline / 2, "drop"))
+        .withColumn("kind", kind)
         .where((baseline >= min_baseline) & F.col("kind").isNotNull())
     )
 

@@ -18,6 +18,7 @@ _HYPERLOGLOG_BITS = 14
 # Ranks are off by at most one in this many.
 _PERCENTILE_ACCURACY = 1000
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+_MERGE_BRANCHES = 512
 
 
 def daily_user_sketches(raw: DataFrame) -> DataFrame:
@@ -64,15 +65,20 @@ def credit_percentiles(raw: DataFrame) -> DataFrame:
 def heavy_resources(raw: DataFrame, share: float = 0.005) -> DataFrame:
     """The resources with at least a given share of their region's rows, by a Misra-Gries sketch.
 
-    Each task keeps a fixed number of counters per region. A count is off by under a tenth of the
-    share, so reporting from three quarters of it misses none and adds none below half of it.
+    Each task keeps a fixed number of counters per region, and these are merged in two steps so
+    that no task has to merge those of all others. A count is off by under a fifth of the share,
+    so reporting from three quarters of it misses none and adds none below half of it.
     """
-    candidates, counters = math.ceil(2 / share), math.ceil(40 / share)
-    top = F.expr(f"approx_top_k(resource_id, {candidates}, {counters})")
+    candidates, counters = math.ceil(2 / share), math.ceil(15 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(resource_id, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
         raw.dropna(subset=["region", "resource_id"])
+        .withColumn("branch", F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES)))
+        .groupBy("region", "branch")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .groupBy("region")
-        .agg(F.count("*").alias("region_rows"), top.alias("top"))
+        .agg(F.sum("rows").alias("region_rows"), top.alias("top"))
         .select("region", F.inline("top").alias("resource_id", "estimated_rows"), "region_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("region_rows"))
     )

@@ -65,6 +65,11 @@ def invoice_totals(spark: SparkSession, export: str) -> DataFrame:
     return revenue.invoice_totals(read_raw(spark, export))
 
 
+def invoice_late_adjustments(spark: SparkSession, export: str, grace_days: int = 3) -> DataFrame:
+    """What each invoice missed because its rows came after the month was closed."""
+    return revenue.late_adjustments(read_raw(spark, export), grace_days)
+
+
 def top_users_by_credits(spark: SparkSession, export: str, places: int = 10) -> DataFrame:
     """The biggest users of each month and currency, and how much revenue rests on them."""
     return revenue.top_users(read_raw(spark, export), places)

@@ -152,6 +152,27 @@ def invoice_totals(raw: DataFrame) -> DataFrame:
     return totals.join(users, "invoice_id").withColumn("invoice_currencies", currencies)
 
 
+def late_adjustments(raw: DataFrame, grace_days: int = 3) -> DataFrame:
+    """The invoices that grew after their month was closed, and what is left to bill or credit.
+
+    A month closes ``grace_days`` after its last day. Rows in later files missed the invoice run.
+    """
+    closed_on = F.date_add(F.last_day("usage_month"), grace_days)
+    late = F.col("partition_date") > closed_on
+    return (
+        _priced(raw)
+        .where(F.col("invoice_id").isNotNull())
+        .groupBy("invoice_id", "currency", "usage_month")
+        .agg(
+            sum_where(~late, F.col("credits")).alias("invoiced_credits"),
+            sum_where(late, F.col("credits")).alias("adjustment_credits"),
+            F.count_if(late).alias("late_operations"),
+            F.max("partition_date").alias("last_arrival"),
+        )
+        .where(F.col("late_operations") > 0)
+    )
+
+
 def top_users(raw: DataFrame, places: int = 10) -> DataFrame:
     """The biggest users per month and currency, and the share of all credits down to each.
 

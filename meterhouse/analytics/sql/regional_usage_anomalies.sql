@@ -5,7 +5,7 @@ WITH days AS (
   LEFT JOIN (
     SELECT region, "timestamp"::DATE AS operation_date, count(*) AS n FROM raw_billing GROUP BY ALL
   ) USING (region, operation_date)
-), judged AS (
+), checked AS (
   SELECT today.*, median(earlier.operation_count) AS baseline
   FROM days today JOIN days earlier
     ON earlier.region = today.region
@@ -14,5 +14,5 @@ WITH days AS (
   GROUP BY ALL
 )
 SELECT *, CASE WHEN operation_count > baseline THEN 'surge' ELSE 'drop' END AS kind
-FROM judged
+FROM checked
 WHERE baseline >= 2 AND (operation_count > 2 * baseline OR operation_count < baseline / 2)

@@ -1,5 +1,6 @@
 -- with: priced_rows
-SELECT usage_month, currency, row_number() OVER ranking::INTEGER AS position, user_id, total_credits,
+SELECT usage_month, currency, row_number() OVER ranking::INTEGER AS position,
+       user_id, total_credits,
        CASE WHEN sum(total_credits) OVER everyone > 0
             THEN sum(total_credits) OVER ranking / sum(total_credits) OVER everyone
        END AS cumulative_share

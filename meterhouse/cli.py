@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import days_from
-from meterhouse.models import catalog
+from meterhouse.models import catalog, documentation
 from meterhouse.models.marts import MART_TABLES
 from meterhouse.plans import build, load, refresh
 from meterhouse.privacy import erasure, retention, sharing
@@ -31,7 +31,7 @@ from meterhouse.warehouse.folders import read_folder
 QUERY_PACKAGES = ("sources", "plans", "quality", "privacy", "analytics", "learning")
 SECRET_VARIABLE = "METERHOUSE_TOKEN_SECRET"
 
-_SHOWN_ROWS = 40
+_SHOWN_ROWS = 100
 
 # Every option, with its settings for argparse. Commands pick theirs by name.
 _OPTIONS = {
@@ -105,7 +105,8 @@ def _restore(spark, args):
 def _refresh(spark, args):
     """Load the days that are not loaded yet, then build and check the models."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    refresh.refresh(warehouse, source, args.start, args.end, args.incremental).build.raise_if_failed()
+    result = refresh.refresh(warehouse, source, args.start, args.end, args.incremental)
+    result.build.raise_if_failed()
 
 
 @_command("--warehouse", "--source", "--landing", "--start", "--at")
@@ -192,6 +193,12 @@ def _sql(spark, args):
     _deliver(catalog.query(Warehouse(spark, args.warehouse), args.statement), args.output)
 
 
+@_command("--warehouse", "--output")
+def _catalog(spark, args):
+    """Describe every column of the tables and models, with its lineage."""
+    _deliver(documentation.describe(Warehouse(spark, args.warehouse)), args.output)
+
+
 @_command("--export", "--output", "name")
 def _query(spark, args):
     """Run a report, or try out a job, on an export."""

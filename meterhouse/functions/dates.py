@@ -66,7 +66,7 @@ def operated_between(start: date, end: date) -> Column:
 
 
 def labels_name_partition() -> Column:
-    """Whether the labels are the year, month and day of ``partition_date``; false if any is null."""
+    """Whether the labels name ``partition_date``; false if any label is null."""
     return F.expr(
         "year <=> year(partition_date) AND month <=> month(partition_date)"
         " AND day <=> day(partition_date)"
@@ -83,8 +83,8 @@ def labels_name_one_of(days: Collection[date]) -> Column:
     for day in sorted(days):
         months.setdefault((day.year, day.month), []).append(str(day.day))
     tests = [
-        f"year <=> {year} AND month <=> {month} AND day IS NOT NULL AND day IN ({', '.join(listed)})"
-        for (year, month), listed in months.items()
+        f"year <=> {year} AND month <=> {month} AND day IS NOT NULL AND day IN ({', '.join(each)})"
+        for (year, month), each in months.items()
     ]
     return F.expr(" OR ".join(tests) or "false")
 

@@ -4,7 +4,7 @@ Commas separate fields. Double quotes may only enclose a whole field, with inner
 backslash is plain text, nothing is trimmed, and an empty field is null whether quoted or not.
 
 Spark's CSV parser is more forgiving than that: it repairs stray quotes, takes ``1.5d`` for a
-number and checks only the columns that a query reads. So lines are judged here, by pattern, and
+number and checks only the columns that a query reads. So lines are checked here, by pattern, and
 only lines that pass are given to the parser.
 """
 
@@ -72,7 +72,7 @@ _SPLITS = rf"^{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
 
 def is_well_formed(line: Column) -> Column:
     """Whether a line has exactly the source's fields, each empty or spelled as its type demands."""
-    return line.rlike(_WELL_FORMED)
+    return line.rlike(_WELL_FORMED) & F.is_valid_utf8(line)
 
 
 def is_spelled_as(value: Column, kind: str) -> Column:

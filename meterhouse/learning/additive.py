@@ -53,7 +53,9 @@ def fit(cells: DataFrame, features: Sequence[str], family: str) -> DataFrame:
     # The intercept is also a term that no row has, since the solver needs at least one.
     vocabulary = [_INTERCEPT, *sorted(row.term for row in common.collect())]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    solver = GeneralizedLinearRegression(family=family, weightCol="rows", regParam=_PRIOR_ROWS / rows)
+    solver = GeneralizedLinearRegression(
+        family=family, weightCol="rows", regParam=_PRIOR_ROWS / rows
+    )
     model = solver.fit(encoder.transform(examples))
     weights = [model.intercept, *model.coefficients.toArray()[1:]]
     # Rounding drops the last digits, which depend on the order in which the cells were summed.

@@ -26,7 +26,7 @@ _PRIOR_OPERATIONS = 20
 def forecast_operations(raw: DataFrame, start: date, last_known: date, days: int) -> DataFrame:
     """Forecast the days after ``last_known`` from those since ``start``, beside what happened.
 
-    Rows dated after ``last_known`` only fill ``actual_operations``, so the forecast can be judged
+    Rows dated after ``last_known`` only fill ``actual_operations``, so the forecast can be tested
     on days that it has not seen.
     """
     end = last_known + timedelta(days)

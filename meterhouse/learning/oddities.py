@@ -11,7 +11,7 @@ not move it. Each day is scored on four signs, all in standard deviations above
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import has_finite_amount, sum_where
@@ -71,7 +71,7 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
     }
     strongest = F.greatest(
         *(
-            F.struct(F.nanvl(F.coalesce(sign, F.lit(0.0)), F.lit(0.0)).alias("score"), F.lit(name).alias("reason"))
+            F.struct(_or_zero(sign).alias("score"), F.lit(name).alias("reason"))
             for name, sign in signs.items()
         )
     )
@@ -119,7 +119,12 @@ def _user_days(raw: DataFrame) -> DataFrame:
     )
 
 
-def _failure_deviations(user) -> Column:
+def _or_zero(sign: Column) -> Column:
+    """A sign that cannot be worked out, as with a day without charges, counts as normal."""
+    return F.nanvl(F.coalesce(sign, F.lit(0.0)), F.lit(0.0))
+
+
+def _failure_deviations(user: WindowSpec) -> Column:
     """The root of the binomial deviance against the user's rate on all other days."""
     outcomes, failures = F.col("outcomes"), F.col("failure_count")
     rate = (F.sum(failures).over(user) - failures + _PRIOR_FAILURES) / (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits, has_finite_amount
@@ -36,7 +36,7 @@ def _charges(raw: DataFrame) -> DataFrame:
     return raw.where(is_charge).groupBy(*COST_FEATURES)
 
 
-def _bounded_score(limit: float):
+def _bounded_score(limit: float) -> Column:
     return F.greatest(F.least("score", F.lit(limit)), F.lit(-limit))
 
 
@@ -64,5 +64,6 @@ def learn_cost_model(raw: DataFrame) -> DataFrame:
 def score_costs(raw: DataFrame, model: DataFrame) -> DataFrame:
     """Per combination of features: its charged operations, and the model's typical charge."""
     cells = _charges(raw).agg(F.count("*").alias("operation_count"))
+    charge = F.exp(_bounded_score(_MAX_LOG_CHARGE))
     scored = additive.with_score(cells, COST_FEATURES, model)
-    return scored.withColumn("typical_credits", F.exp(_bounded_score(_MAX_LOG_CHARGE))).drop("score")
+    return scored.withColumn("typical_credits", charge).drop("score")

@@ -19,7 +19,7 @@ _RESTARTS = 10
 _MAX_STEPS = 20
 # A step that lowers the squared distances by less than this share is the last.
 _TOLERANCE = 1e-3
-# A profile has one number per resource type, and so has each centre on the driver.
+# A profile has one number per resource type, and so has each centre, which every task is sent.
 _MAX_TYPES = 1000
 
 
@@ -44,16 +44,15 @@ def segment_users(raw: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame
             break
 
     # Users go to the nearest of the centres; the means are those of the segments that this makes.
-    segment = F.col("segment")
-    return _assigned(users, centres).select(
-        "user_id", "operation_count", segment, F.sqrt(_squared_distances(means)[segment]).alias("distance")
-    )
+    distance = F.sqrt(_squared_distances(means)[F.col("segment")]).alias("distance")
+    return _assigned(users, centres).select("user_id", "operation_count", "segment", distance)
 
 
 def _profiles(used: DataFrame, types: list[str]) -> DataFrame:
     shares = (F.count_if(F.col("resource_type") == name) / F.count("*") for name in types)
     return used.groupBy("user_id").agg(
-        F.count("*").alias("operation_count"), F.array(*shares).cast("array<double>").alias("profile")
+        F.count("*").alias("operation_count"),
+        F.array(*shares).cast("array<double>").alias("profile"),
     )
 
 
@@ -93,8 +92,8 @@ def _starting_centres(users: DataFrame, segments: int, seed: int) -> np.ndarray:
     )
     points = np.array([row.profile for row in picked])
     weights = np.array([row.users for row in picked], dtype=float)
-    random = np.random.default_rng(seed)
-    tries = (_cluster(points, weights, min(segments, len(points)), random) for _ in range(_RESTARTS))
+    count, random = min(segments, len(points)), np.random.default_rng(seed)
+    tries = (_cluster(points, weights, count, random) for _ in range(_RESTARTS))
     return min(tries, key=lambda result: result[0])[1]
 
 

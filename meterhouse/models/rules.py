@@ -51,6 +51,12 @@ def breaks_a_rule() -> Column:
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in RULED_RAW_COLUMNS))
 
 
+def rule_breakers(raw: DataFrame) -> DataFrame:
+    """The raw rows that break a rule, whole, with their ``null_columns``."""
+    names = (F.when(F.col(name).isNull(), name) for name in RULED_RAW_COLUMNS)
+    return raw.where(breaks_a_rule()).withColumn("null_columns", F.array_compact(F.array(*names)))
+
+
 def count_failures(raw: DataFrame) -> DataFrame:
     """The ``failures`` of every rule over raw rows.
 
@@ -64,7 +70,7 @@ def count_failures(raw: DataFrame) -> DataFrame:
 def _per_rule(groups: DataFrame) -> DataFrame:
     """One row per rule with ``model_rows`` and ``failures``, from the totals of the marts' groups.
 
-    A view's rows are operations, and a mart's rows are groups. No rule is left out for lack of rows.
+    A view's rows are operations, and a mart's are groups. An empty table still gives every rule.
     """
 
     def over_operations(total: str) -> str:
@@ -94,7 +100,7 @@ def _per_rule(groups: DataFrame) -> DataFrame:
 
 
 def check(totals: DataFrame) -> list[RuleResult]:
-    """Judge the models in order. Everything below a model that fails is skipped."""
+    """Check the models in order. Everything below a model that fails is skipped."""
     counted = _per_rule(add_up(per_mart(totals), _GROUP)).collect()
     counts = {(row.model, row.column_name): row for row in counted}
     results: list[RuleResult] = []

@@ -59,5 +59,5 @@ def probe_filters(filters: DataFrame, keys: DataFrame, group: str, key: str) ->
         .withColumn("word", _word(key))
     )
     wanted = _bits(group, key)
-    hits = lookups.join(filters, ["words", "word"]).where(F.col("bits").bitwiseAND(wanted) == wanted)
-    return hits.select(key, group)
+    all_set = F.col("bits").bitwiseAND(wanted) == wanted
+    return lookups.join(filters, ["words", "word"]).where(all_set).select(key, group)

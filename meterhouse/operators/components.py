@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.skew import for_skewed_join
 from meterhouse.storage import materialize
 
 
@@ -35,7 +36,8 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _smallest_below(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("smallest"))
+    smallest = links.groupBy(F.col("node").alias("hub")).agg(F.min("root").alias("smallest"))
+    return for_skewed_join(smallest)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

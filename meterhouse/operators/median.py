@@ -38,7 +38,8 @@ def exact_median(
         ranges = materialize(_narrow(values, ranges, keys, F.floor(share * _FINER_BINS)), "median")
     middles = _narrow(values, ranges, keys, F.col("_value"))
     low, high = F.min("low"), F.max("low")
-    return middles.groupBy(*keys).agg(F.when(low == high, low).otherwise(low / 2 + high / 2).alias(name))
+    median = F.when(low == high, low).otherwise(low / 2 + high / 2)
+    return middles.groupBy(*keys).agg(median.alias(name))
 
 
 def _first_ranges(values: DataFrame, keys: Sequence[str]) -> DataFrame:

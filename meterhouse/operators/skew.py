@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keys that hold too many rows for one task: finding them, and joining on them."""
 
 from __future__ import annotations
 
@@ -10,20 +10,33 @@ from pyspark.sql import functions as F
 from meterhouse.session import parallelism
 
 # Fewer rows than this never hold a task up.
-MIN_HOT_ROWS = 20_000
-# The most counters that Spark's frequent-items sketch takes.
-_MAX_COUNTERS = 1_000_000
+_MIN_HOT_ROWS = 20_000
+# The rows of a key that is only just hot are expected this often in the sample.
+_SAMPLED_ROWS = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> Column | None:
-    """A condition that holds for every key with over half a core's share of the rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with over half a core's share of the rows, if any.
 
-    It is None if there is no such key. One pass with a sketch of bounded size finds them, and
-    there cannot be more than two per core. Keys with a null are not looked at.
+    They are found in a sample of a few hundred rows per core, so there are only a few per core.
+    The answer is meant for choosing how to process a key, never whether to. Keys with a null are
+    not looked at.
     """
-    most = 2 * parallelism(rows.sparkSession)
+    total = rows.count()
+    hot_rows = max(_MIN_HOT_ROWS, total / (2 * parallelism(rows.sparkSession)))
+    if total < hot_rows:
+        return None
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    top = f"approx_top_k({digest}, {most}, {min(100 * most, _MAX_COUNTERS)})"
-    total, leaders = rows.dropna(subset=list(keys)).selectExpr("count(*)", top).first()
-    hot = [f"{item}L" for item, count in leaders if count >= max(min_rows, total / most)]
-    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
+    sample = rows.dropna(subset=list(keys)).sample(_SAMPLED_ROWS / hot_rows, seed=0)
+    frequent = sample.groupBy(F.expr(digest)).count().where(F.col("count") > _SAMPLED_ROWS / 2)
+    found = [f"{row[0]}L" for row in frequent.collect()]
+    return F.expr(f"{digest} IN ({', '.join(found)})") if found else None
+
+
+def for_skewed_join(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that can be joined on its keys with rows of which many may share one.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a
+    shuffle, and an aggregate that already lies by the join's keys would be joined in place.
+    """
+    return aggregate.hint("rebalance")

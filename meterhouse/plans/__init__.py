@@ -1 +1 @@
-"""The pipeline's jobs: load the source's files, build and check the models, and both in turn."""
+"""The core jobs: load the source's files, build and check the models, and both in turn."""

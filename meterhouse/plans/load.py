@@ -30,7 +30,7 @@ from meterhouse.plans.raw import Footprint, footprint, replace_partitions
 from meterhouse.privacy.retention import apply_cutoffs
 from meterhouse.schema import conform
 from meterhouse.session import local_table
-from meterhouse.sources.daily_files import Source, Verdict
+from meterhouse.sources.daily_files import Source, FileCheck
 from meterhouse.sources.layout import daily_path
 from meterhouse.storage import join
 from meterhouse.warehouse import LEDGER, RAW, Change, Table, Warehouse
@@ -58,14 +58,14 @@ class LoadReport:
     """What a load did with the days that it tried.
 
     Attributes:
-        verdicts: One per tried day. The readable ones were loaded.
+        checks: One per tried day. The readable ones were loaded.
         withheld: For days with rows of erased users, how many rows and users were left out.
         candidate_count: The days of the range, for a load of a range.
         processed_count: The days in the ledger before the load, in the range or not.
         pending_count: The days of the range that the ledger lacked.
     """
 
-    verdicts: list[Verdict]
+    checks: list[FileCheck]
     withheld: dict[date, tuple[int, int]] = field(default_factory=dict)
     candidate_count: int | None = None
     processed_count: int | None = None
@@ -73,23 +73,24 @@ class LoadReport:
 
     @property
     def loaded(self) -> list[date]:
-        return [verdict.day for verdict in self.verdicts if verdict.readable]
+        return [check.day for check in self.checks if check.readable]
 
     @property
     def skipped(self) -> dict[date, str]:
         """The cause for each day that did not load."""
-        return {verdict.day: verdict.problem for verdict in self.verdicts if not verdict.readable}
+        return {check.day: check.problem for check in self.checks if not check.readable}
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         """One row per tried day, whose ``status`` is ``loaded``, ``rejected`` or ``missing``."""
-        return local_table(spark, map(self._outcome, self.verdicts), OUTCOME_COLUMNS)
+        return local_table(spark, map(self._outcome, self.checks), OUTCOME_COLUMNS)
 
-    def _outcome(self, verdict: Verdict) -> tuple:
-        found = (verdict.problem, verdict.data_lines, verdict.malformed_lines)
-        if not verdict.readable:
-            return (verdict.day, "rejected" if verdict.found else "missing", *found, None, None, None)
-        rows, users = self.withheld.get(verdict.day, (0, 0))
-        return (verdict.day, "loaded", *found, verdict.data_lines - rows, rows, users)
+    def _outcome(self, check: FileCheck) -> tuple:
+        found = (check.problem, check.data_lines, check.malformed_lines)
+        if not check.readable:
+            status = "rejected" if check.found else "missing"
+            return (check.day, status, *found, None, None, None)
+        rows, users = self.withheld.get(check.day, (0, 0))
+        return (check.day, "loaded", *found, check.data_lines - rows, rows, users)
 
 
 def load(
@@ -174,7 +175,7 @@ def stage_days(
         by_label: Whether a day's load also removes the rows of other files that are labelled
             with it. Without that, the order in which days load makes no difference.
     """
-    report = LoadReport(source.judge(days))
+    report = LoadReport(source.check(days))
     rows = source.read(report.loaded)
     withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
     for day, cause in report.skipped.items():
@@ -185,7 +186,7 @@ def stage_days(
 
 def log_attempts(change: Change, report: LoadReport, run_at: datetime) -> None:
     """Keep a run's outcomes in the warehouse. Those of a repeated run replace its first."""
-    if report.verdicts:
+    if report.checks:
         at = F.lit(run_at.isoformat()).cast("timestamp_ntz")
         attempts = report.outcomes(change.spark).withColumn("run_at", at)
         change.upsert(LOAD_ATTEMPTS, attempts, ["run_at", "partition_date"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, days_from
@@ -30,5 +30,5 @@ def count_days(ledger: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def _in_range(start: date, end: date):
+def _in_range(start: date, end: date) -> Column:
     return F.col("partition_date").between(date_literal(start), date_literal(end))

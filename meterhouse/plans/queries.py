@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, is_one_of
-from meterhouse.models import catalog
+from meterhouse.models import catalog, documentation
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART
 from meterhouse.models.views import INTERMEDIATE, STAGING
 from meterhouse.plans import pending
@@ -103,6 +103,13 @@ def adhoc_sql_over_models(
     return catalog.query(warehouse, sql)
 
 
+def model_catalog(spark: SparkSession, export: str) -> DataFrame:
+    """Every column of every table and model, with its meaning, lineage, rule and null count."""
+    warehouse = attach(spark, export, (RAW, LEDGER))
+    update_marts(warehouse)
+    return documentation.describe(warehouse)
+
+
 def build_and_test_models(spark: SparkSession, export: str) -> DataFrame:
     """Build the models in order, and report each rule as passed, failed or skipped."""
     return build(attach(spark, export)).report(spark)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import labels_name_partition, operation_date
+from meterhouse.models.rules import rule_breakers
 from meterhouse.operators.bloom import build_filters
 from meterhouse.session import local_table
 from meterhouse.warehouse import LEDGER, RAW, Change
 from meterhouse.warehouse.folders import TableFolder
-from meterhouse.warehouse.tables import USER_INDEX
+from meterhouse.warehouse.tables import QUARANTINE, USER_INDEX
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,11 @@ def footprint(rows: DataFrame) -> Footprint:
 def replace_partitions(
     change: Change, rows: DataFrame, partitions: Collection[date]
 ) -> TableFolder:
-    """Stage the new contents of raw partitions, and of their user index if there is one."""
+    """Stage the new contents of raw partitions, and of the tables that hold traces of them."""
     staged = change.replace(RAW, rows, partitions)
-    if change.warehouse.has(USER_INDEX):
-        change.replace(USER_INDEX, index_users(staged.read()), partitions)
+    for table, derive in ((USER_INDEX, index_users), (QUARANTINE, rule_breakers)):
+        if change.warehouse.has(table):
+            change.replace(table, derive(staged.read()), partitions)
     return staged
 
 

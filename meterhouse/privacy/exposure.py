@@ -9,6 +9,7 @@ from meterhouse.functions.dates import operation_date
 from meterhouse.models.marts import DIMENSIONS, per_mart
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.skew import for_skewed_join
 from meterhouse.storage import materialize
 
 
@@ -41,8 +42,8 @@ def linked_users(raw: DataFrame) -> DataFrame:
         .where(F.col("first_user") < F.col("last_user"))
         .drop("last_user")
     )
-    links = holders.distinct().join(shared, "identifier").select("user_id", "first_user")
-    members = connected_components(links).toDF("user_id", "group_id")
+    links = holders.join(materialize(shared, "shared"), "identifier")
+    members = connected_components(links.drop("identifier")).toDF("user_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     return (
@@ -50,7 +51,7 @@ def linked_users(raw: DataFrame) -> DataFrame:
         .distinct()
         .join(members, "user_id", "left")
         .select("user_id", F.coalesce("group_id", "user_id").alias("group_id"))
-        .join(sizes, "group_id", "left")
+        .join(for_skewed_join(sizes), "group_id", "left")
         .select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
@@ -62,31 +63,25 @@ def erasure_footprint(raw: DataFrame, requests: DataFrame) -> DataFrame:
     with the user. They are counted without being listed: the rows of all the user's identifiers,
     less those that match in both ways, less the user's own.
     """
-    requesters = (
+    requesters = materialize(
         requests.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count("*").alias("request_count"), F.min("requested_at").alias("first_requested_at"))
+        .agg(
+            F.count("*").alias("request_count"), F.min("requested_at").alias("first_requested_at")
+        ),
+        "requesters",
     )
     has_identifier = F.col("resource_id").isNotNull() | F.col("invoice_id").isNotNull()
-    own = (
-        raw.groupBy("user_id", "partition_date")
-        .agg(F.count("*").alias("rows"), F.count_if(has_identifier).alias("identified"))
-        .join(requesters, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(
-            F.sum("rows").alias("own_rows"),
-            F.count("*").alias("partition_count"),
-            F.sum("identified").alias("own_identified"),
-        )
+    theirs = raw.join(requesters, "user_id", "left_semi")
+    own = theirs.groupBy("user_id").agg(
+        F.count("*").alias("own_rows"),
+        F.count_distinct("partition_date").alias("partition_count"),
+        F.count_if(has_identifier).alias("own_identified"),
     )
 
-    cells = materialize(
-        raw.where(has_identifier)
-        .groupBy("user_id", "resource_id", "invoice_id")
-        .agg(F.count("*").alias("rows")),
-        "identifiers",
-    )
-    held = _per_identifier(cells.join(requesters, "user_id", "left_semi"), "user_id").distinct()
+    held = materialize(_per_identifier(theirs, "user_id").distinct(), "identifiers")
+    # The rows are summed per pair of identifiers before anything is joined to them.
+    cells = raw.groupBy("resource_id", "invoice_id").agg(F.count("*").alias("rows"))
     sharing = (
         _rows_per_identifier(cells, held)
         .unionByName(_rows_matching_twice(cells, held).withColumn("rows", -F.col("rows")))
@@ -104,8 +99,13 @@ def erasure_footprint(raw: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _rows_per_identifier(cells: DataFrame, held: DataFrame) -> DataFrame:
     """For each identifier that a user holds, the number of all its rows."""
-    sizes = _per_identifier(cells, "rows").groupBy("identifier").agg(F.sum("rows").alias("rows"))
-    return held.join(sizes, "identifier").select("user_id", "rows")
+    sizes = (
+        _per_identifier(cells, "rows")
+        .join(held, "identifier", "left_semi")
+        .groupBy("identifier")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    return held.join(for_skewed_join(sizes), "identifier").select("user_id", "rows")
 
 
 def _rows_matching_twice(cells: DataFrame, held: DataFrame) -> DataFrame:
@@ -114,18 +114,17 @@ def _rows_matching_twice(cells: DataFrame, held: DataFrame) -> DataFrame:
     A pair is matched with the holders of whichever identifier has fewer, and the other is only
     looked up. So a resource that a great many users share does not multiply with its invoices.
     """
-    holders = held.groupBy("identifier").count()
+    holders = for_skewed_join(held.groupBy("identifier").count())
     pairs = (
-        cells.dropna(subset=["resource_id", "invoice_id"])
-        .groupBy(_resource().alias("resource"), _invoice().alias("invoice"))
-        .agg(F.sum("rows").alias("rows"))
+        cells.select(_resource().alias("resource"), _invoice().alias("invoice"), "rows")
         .join(holders.toDF("resource", "resource_holders"), "resource")
         .join(holders.toDF("invoice", "invoice_holders"), "invoice")
     )
     resource_is_rarer = F.col("resource_holders") <= F.col("invoice_holders")
+    resource, invoice = F.col("resource"), F.col("invoice")
     by_rarer = pairs.select(
-        F.when(resource_is_rarer, F.col("resource")).otherwise(F.col("invoice")).alias("identifier"),
-        F.when(resource_is_rarer, F.col("invoice")).otherwise(F.col("resource")).alias("other"),
+        F.when(resource_is_rarer, resource).otherwise(invoice).alias("identifier"),
+        F.when(resource_is_rarer, invoice).otherwise(resource).alias("other"),
         "rows",
     )
     return (

@@ -78,4 +78,6 @@ def _anonymized(rows: DataFrame, cutoff: date) -> DataFrame:
     blanks = {name: F.lit(None) for name in IDENTIFIERS}
     blanks["user_id"] = F.when(F.col("user_id").isNotNull(), ANONYMOUS_USER)
     old = _before(cutoff)
-    return rows.withColumns({n: F.when(old, blank).otherwise(F.col(n)) for n, blank in blanks.items()})
+    return rows.withColumns(
+        {name: F.when(old, blank).otherwise(F.col(name)) for name, blank in blanks.items()}
+    )

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.amounts import credits, sum_where
+from meterhouse.functions.amounts import credits, has_finite_amount, sum_where
 from meterhouse.functions.dates import (
     date_literal,
+    days_from,
+    distinct_dates,
     labels_name_one_of,
     labels_name_partition,
     operation_date,
@@ -59,6 +61,20 @@ def audit_loads(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def rows_at_risk(raw: DataFrame, ledger: DataFrame, start: date, end: date) -> DataFrame:
+    """The stored rows of other files that loading each pending day would remove by their labels.
+
+    Nothing brings such a row back unless the day's own file repeats it.
+    """
+    pending = set(days_from(start, end)) - distinct_dates(ledger, "partition_date")
+    return (
+        raw.where(labels_name_one_of(pending) & ~labels_name_partition())
+        .withColumn("pending_date", F.make_date("year", "month", "day"))
+        .groupBy("pending_date", "partition_date", "currency")
+        .agg(F.count("*").alias("row_count"), F.sum(credits()).alias("total_credits"))
+    )
+
+
 def restatements(raw: DataFrame) -> DataFrame:
     """The region mart rows that late files changed, with the figures on the day and now."""
     came_late = F.when(F.col("partition_date") > F.col("operation_date"), F.col("partition_date"))
@@ -112,7 +128,7 @@ def _figures(warehouse: Warehouse) -> DataFrame:
         .agg(
             F.count("*").alias("raw_operations"),
             F.sum(credits()).alias("raw_credits"),
-            F.sum(F.abs("credit_usage")).alias("volume"),
+            sum_where(has_finite_amount(), F.abs("credit_usage")).alias("volume"),
         )
     ]
     for mart in MARTS:
@@ -138,7 +154,7 @@ def _figures(warehouse: Warehouse) -> DataFrame:
 
 
 def _agrees(total: Column) -> Column:
-    """Whether a sum is raw's. Once the amounts overflow, their order decides the sum: any will do."""
+    """Whether a sum is raw's. Where finite amounts overflow, their order decides: any will do."""
     raw, volume = F.col("raw_credits"), F.col("volume")
     close = F.abs(total - raw) <= _TOLERANCE * volume
-    return total.eqNullSafe(raw) | close.eqNullSafe(True) | (volume >= float("inf")).eqNullSafe(True)
+    return (total.eqNullSafe(raw) | close | (volume == float("inf"))).eqNullSafe(True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits
@@ -51,7 +51,7 @@ def not_null_report(raw: DataFrame) -> DataFrame:
 def row_rules_report(raw: DataFrame, rules: Sequence[RowRule] = ROW_RULES) -> DataFrame:
     """How many rows pass, fail or leave open each rule, in one scan."""
 
-    def tally(rule: RowRule):
+    def tally(rule: RowRule) -> Column:
         known = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in rule.reads))
         holds = F.expr(rule.condition).eqNullSafe(True)
         return F.struct(

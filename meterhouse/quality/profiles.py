@@ -88,7 +88,8 @@ def spelling_variants(raw: DataFrame, columns: Sequence[str] = _CODED_COLUMNS) -
         .agg(F.sum("count").alias("row_count"))
         .withColumn("folded", folded(F.col("spelling")))
     )
-    usual_first = Window.partitionBy("column_name", "folded").orderBy(F.desc("row_count"), "spelling")
+    variants = Window.partitionBy("column_name", "folded")
+    usual_first = variants.orderBy(F.desc("row_count"), "spelling")
     return spellings.select(
         "column_name",
         "spelling",

@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from meterhouse.models.marts import usage_totals
-from meterhouse.models.rules import RULED_RAW_COLUMNS, breaks_a_rule
+from meterhouse.models.rules import breaks_a_rule, rule_breakers
 from meterhouse.plans.build import BuildResult, check_and_publish
-from meterhouse.schema import RAW_COLUMNS
-from meterhouse.warehouse import RAW, Table, Warehouse
-
-# Whole raw rows, each with the names of its ruled columns that are null.
-QUARANTINE = Table(
-    "quarantined_billing", {**RAW_COLUMNS, "null_columns": "array<string>"}, "partition_date"
-)
+from meterhouse.session import together
+from meterhouse.warehouse import RAW, Warehouse
+from meterhouse.warehouse.tables import QUARANTINE
 
 
 def publish_without_bad_rows(warehouse: Warehouse) -> BuildResult:
@@ -21,15 +15,14 @@ def publish_without_bad_rows(warehouse: Warehouse) -> BuildResult:
 
     The raw table stays as it is.
     """
-    is_bad = breaks_a_rule()
-    null_columns = F.array_compact(
-        F.array(*(F.when(F.col(name).isNull(), name) for name in RULED_RAW_COLUMNS))
-    )
     with warehouse.change() as change:
         raw = warehouse.read(RAW)
-        bad_rows = raw.where(is_bad).withColumn("null_columns", null_columns)
-        change.replace(QUARANTINE, bad_rows.hint("rebalance"))
-        result = check_and_publish(change, change.hold(usage_totals(raw.where(~is_bad))))
+        totals, _ = together(
+            change.spark,
+            lambda: change.hold(usage_totals(raw.where(~breaks_a_rule()))),
+            lambda: change.replace(QUARANTINE, rule_breakers(raw).hint("rebalance")),
+        )
+        result = check_and_publish(change, totals)
         # These marts leave rows out, so no later update can take any of their dates as current.
         change.state.stale_dates = None
     return result

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from meterhouse.models.marts import REGION_MART
 from meterhouse.plans.build import update_marts
+from meterhouse.plans.queries import FIRST_DAY, LAST_DAY
 from meterhouse.quality import audits, checks, profiles
-from meterhouse.quality.quarantine import QUARANTINE, publish_without_bad_rows
+from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.sources.export import attach, read_ledger, read_raw
+from meterhouse.warehouse.tables import QUARANTINE
 
 
 def not_null_report(spark: SparkSession, export: str) -> DataFrame:
@@ -72,6 +74,13 @@ def load_audit(spark: SparkSession, export: str) -> DataFrame:
     return audits.audit_loads(read_raw(spark, export), read_ledger(spark, export))
 
 
+def label_deletion_preview(
+    spark: SparkSession, export: str, start: date = FIRST_DAY, end: date = LAST_DAY
+) -> DataFrame:
+    """The rows of other days that the next load would delete because of their labels."""
+    return audits.rows_at_risk(read_raw(spark, export), read_ledger(spark, export), start, end)
+
+
 def mart_restatements(spark: SparkSession, export: str) -> DataFrame:
     """The region mart rows that changed after their day had closed."""
     return audits.restatements(read_raw(spark, export))

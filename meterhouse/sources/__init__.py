@@ -1 +1 @@
-"""Finding, fetching, judging and reading the source's daily CSV files."""
+"""Finding, fetching, checking and reading the source's daily CSV files."""

@@ -1,8 +1,8 @@
 """The source's daily CSV files: which exist, which can be loaded, and their typed rows.
 
 A file is *readable* if its header has 14 fields and none of its lines is malformed. Files are
-judged in one pass over their text, so that a bad value in any column costs its own day and no
-other. Large files are split among tasks in both the judging and the reading.
+checked in one pass over their text, so that a bad value in any column costs its own day and no
+other. Large files are split among tasks in both the checking and the reading.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions import records
@@ -22,11 +22,12 @@ from meterhouse.sources import layout
 from meterhouse.sources.fetch import fetch, is_web_address
 from meterhouse.storage import FileSystem, join, work_folder
 
+_ABSENT = "no such file"
 _HEADER_COLUMNS = {"partition_date": "date", "line": "string"}
 
 
 @dataclass(frozen=True)
-class Verdict:
+class FileCheck:
     """What was found for one day. The counts are None where there is no file to count."""
 
     day: date
@@ -105,21 +106,21 @@ class Source:
         days = (layout.day_of("/".join(match.split("/")[-4:])) for match in matches)
         return sorted(filter(None, days))
 
-    def judge(self, days: Iterable[date]) -> list[Verdict]:
-        """A verdict for each of the days, in order. No state of the source makes this raise."""
+    def check(self, days: Iterable[date]) -> list[FileCheck]:
+        """What is found for each of the days, in order. A bad file is a finding, not an error."""
         days = sorted(set(days))
         headers, problems = self._find(days)
-        verdicts = {day: Verdict(day, problem=problem) for day, problem in problems.items()}
+        checks = {day: FileCheck(day, problem=problem) for day, problem in problems.items()}
         if headers:
             counts = self._count_lines(headers).collect()
-            verdicts.update((row.partition_date, _verdict(row)) for row in counts)
-        return [verdicts[day] for day in days]
+            checks.update((row.partition_date, _file_check(row)) for row in counts)
+        return [checks[day] for day in days]
 
     def readable_days(self, days: Iterable[date]) -> list[date]:
-        return [verdict.day for verdict in self.judge(days) if verdict.readable]
+        return [check.day for check in self.check(days) if check.readable]
 
     def read(self, days: Collection[date], labels_from_path: bool = False) -> DataFrame:
-        """The typed rows of days that were judged readable."""
+        """The typed rows of days that were checked readable."""
         paths = [self.path(day) for day in sorted(days)]
         return read_daily_files(self.spark, paths, labels_from_path)
 
@@ -130,7 +131,8 @@ class Source:
         lines = self._all_lines(found).select(_file_date(), "line")
         # A line can repeat the header, so the header goes once and not wherever its text occurs.
         like_a_header = F.col("line").isin(*set(found.values())) if found else F.lit(False)
-        data = lines.where(~like_a_header).unionByName(lines.where(like_a_header).exceptAll(headers))
+        repeated_headers = lines.where(like_a_header).exceptAll(headers)
+        data = lines.where(~like_a_header).unionByName(repeated_headers)
         return headers.withColumnRenamed("line", "header"), data
 
     def _find(self, days: Sequence[date]) -> tuple[dict[date, str], dict[date, str]]:
@@ -140,7 +142,7 @@ class Source:
 
         def look_up(day: date) -> None:
             if not self._files.is_file(self.path(day)):
-                problems[day] = "no such file"
+                problems[day] = _ABSENT
                 return
             try:
                 headers[day] = self._files.first_line(self.path(day))
@@ -159,7 +161,7 @@ class Source:
         columns = {"partition_date": "date", "path": "string", "url": "string"}
         outcomes = fetch(local_table(self.spark, wanted, columns), self.folder).collect()
         return {
-            row.partition_date: f"cannot fetch the file: {row.error}" if row.error else "no such file"
+            row.partition_date: f"cannot fetch the file: {row.error}" if row.error else _ABSENT
             for row in outcomes
             if row.status != "fetched"
         }
@@ -185,7 +187,8 @@ class Source:
             self._all_lines(headers)
             .groupBy("location")
             .agg(F.count("*").alias("data_lines"), F.count_if(malformed).alias("malformed_lines"))
-            .select(_file_date(), "data_lines", "malformed_lines", F.lit(False).alias("header_fits"))
+            .select(_file_date(), "data_lines", "malformed_lines")
+            .withColumn("header_fits", F.lit(False))
         )
         less_header = local_table(self.spark, headers.items(), _HEADER_COLUMNS).select(
             "partition_date",
@@ -208,10 +211,10 @@ def _file_date() -> Column:
     return layout.path_date("location").alias("partition_date")
 
 
-def _verdict(counts) -> Verdict:
+def _file_check(counts: Row) -> FileCheck:
     problem = None
     if not counts.header_fits:
         problem = f"the header does not have {len(SOURCE_COLUMNS)} fields"
     elif counts.malformed_lines:
         problem = f"{counts.malformed_lines} of {counts.data_lines} lines are malformed"
-    return Verdict(counts.partition_date, counts.data_lines, counts.malformed_lines, problem)
+    return FileCheck(counts.partition_date, counts.data_lines, counts.malformed_lines, problem)

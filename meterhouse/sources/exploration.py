@@ -55,7 +55,7 @@ class Exploration:
 
 def explore(source: Source, start: date, end: date) -> Exploration:
     """Count the files of a few days, show a row and their schema, and total usage by region."""
-    counts = {v.day: v.data_lines for v in source.judge(days_from(start, end)) if v.readable}
+    counts = {v.day: v.data_lines for v in source.check(days_from(start, end)) if v.readable}
     rows = source.read(counts)
     sample = rows.drop("partition_date").head()
     schema, schema_from_path = infer_schemas(source, min(counts)) if counts else ({}, {})

@@ -58,7 +58,8 @@ def read_daily_text(spark: SparkSession, export: str) -> tuple[DataFrame, DataFr
     lines = read_table(spark, export, LINES).where(F.col("line") != "")
     # Paths are unique, so there is at most one daily file per calendar day to broadcast.
     dated = lines.join(F.broadcast(files.select("path", "partition_date")), "path")
-    return files.select("partition_date", "header"), dated.select("line_id", "partition_date", "line")
+    headers = files.select("partition_date", "header")
+    return headers, dated.select("line_id", "partition_date", "line")
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,4 +1,4 @@
--- with: daily_files, judged_lines
+-- with: daily_files, checked_lines
 SELECT line_id, partition_date, reason, bad_column, line
-FROM judged_lines JOIN daily_files USING (path)
+FROM checked_lines JOIN daily_files USING (path)
 WHERE reason IS NOT NULL

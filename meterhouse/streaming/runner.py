@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from meterhouse.schema import Columns, ddl
 from meterhouse.session import parallelism, temporary_settings
 
+# Running aggregates have little state, and every partition of it costs files in every batch.
+_MAX_STATE_PARTITIONS = 32
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of all files that come to lie anywhere below a folder."""
@@ -42,7 +45,9 @@ def start(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    # The state of these streams is small, and every partition of it costs files in every batch.
+    if output_mode != "update":
+        return writer.start()
     spark = stream.sparkSession
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": parallelism(spark)}):
+    partitions = min(parallelism(spark), _MAX_STATE_PARTITIONS)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
         return writer.start()

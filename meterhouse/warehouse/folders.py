@@ -19,6 +19,8 @@ from meterhouse.warehouse.tables import Table
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How the name of the folder begins in which Spark prepares a dynamic overwrite.
+_OVERWRITE_STAGING = ".spark-staging-"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -85,8 +87,14 @@ class TableFolder:
 
         together(spark, overwrite_filled, clear_emptied)
 
+    def clear_stopped_writes(self) -> None:
+        """Empty the hidden folders in which Spark's unfinished overwrites have left rows."""
+        for name in self._files.names(self.path):
+            if name.startswith(_OVERWRITE_STAGING):
+                clear_folder(self._spark, join(self.path, name))
+
     def take_files(self, other: TableFolder, but: Collection[date | None]) -> None:
-        """Move in those of another folder's files that have this one's layout, but for some dates."""
+        """Move in the files that another folder has in this one's layout, but for some dates."""
         names = other._entries() - {self._partition_name(day) for day in but}
         if self._table.partitioned:
             names = {name for name in names if name.startswith(f"{self._table.date_column}=")}
@@ -119,4 +127,5 @@ class TableFolder:
         return f"{self._table.date_column}={day or _NULL_PARTITION}"
 
     def _partition_paths(self, dates: Collection[date | None]) -> list[str]:
-        return sorted(join(self.path, self._partition_name(d)) for d in self.dates_with_folders(dates))
+        names = map(self._partition_name, self.dates_with_folders(dates))
+        return [join(self.path, name) for name in sorted(names)]

@@ -101,7 +101,8 @@ class Warehouse:
             state = State([table.name for table in partitioned], dict(external or {}))
             for table in (RAW, LEDGER):
                 self._files.make_folder(join(self.root, table.name))
-            self._write_state(state)
+            self._write_json(join(self.root, f"_{_DRAFT}"), state.to_json())
+            self._files.rename(join(self.root, f"_{_DRAFT}"), join(self.root, _STATE))
         return self
 
     def restore(
@@ -204,6 +205,8 @@ class Warehouse:
         journal = self._current()
         if journal.folder:
             log.warning("Publishing the change that stopped in %s", journal.folder)
+            for item in journal.replacements.values():
+                self.folder(item.table).clear_stopped_writes()
             self._publish(journal)
         clear_folder(self.spark, join(self.root, _STAGING))
 
@@ -233,8 +236,8 @@ class Warehouse:
         staged = self.folder(_in_one_piece(table), journal.folder).read(dates)
         if replacement.dates is None:
             return staged
-        kept = self.folder(table).read(dates).where(~is_one_of(table.date_column, replacement.dates))
-        return kept.unionByName(staged)
+        overwritten = is_one_of(table.date_column, replacement.dates)
+        return self.folder(table).read(dates).where(~overwritten).unionByName(staged)
 
     def _write_state(self, state: State) -> None:
         self._write_json(join(self.root, _STATE), state.to_json())

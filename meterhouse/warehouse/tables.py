@@ -36,6 +36,12 @@ LEDGER = Table("processed_partitions", LEDGER_COLUMNS, "partition_date")
 # The users whose rows no load may bring back.
 ERASED_USERS = Table("erased_users", {"user_id": "bigint"})
 
+# Whole raw rows that break a rule, with the names of their null columns. Once it exists, it
+# follows every change of the raw table, so it outlives neither an erasure nor a cutoff.
+QUARANTINE = Table(
+    "quarantined_billing", {**RAW_COLUMNS, "null_columns": "array<string>"}, "partition_date"
+)
+
 # A Bloom filter of each raw partition's users. Once it exists, it follows every change of them.
 USER_INDEX = Table(
     "user_index",

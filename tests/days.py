@@ -1,4 +1,4 @@
-"""Two days of made-up billing, small enough to sum by hand, and helpers to write and look at more."""
+"""Two days of made-up billing, small enough to sum by hand, and helpers for more."""
 
 from __future__ import annotations
 

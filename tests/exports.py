@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -85,8 +86,10 @@ MALFORMED_LINES = [
     ),
 ]
 ODD_BUT_WELL_FORMED_LINES = [
-    '"2024-02-29T23:59:59.999999","","0009223372036854775807","-1E+2",x,,"",TRUE,,,EUR,"2024",07,-0',
-    '2000-02-29 00:00:00.1,"""",-9223372036854775808,2e-3," a ",\\,"\\",fAlSe,",",""",""",JPY,-2147483648,,',
+    '"2024-02-29T23:59:59.999999","","0009223372036854775807","-1E+2",'
+    'x,,"",TRUE,,,EUR,"2024",07,-0',
+    '2000-02-29 00:00:00.1,"""",-9223372036854775808,2e-3,'
+    '" a ",\\,"\\",fAlSe,",",""",""",JPY,-2147483648,,',
     "1969-12-31 23:59:59.5,#,0,-0.0,north,basic,create,,,,USD,2147483647,13,32",
 ]
 
@@ -111,7 +114,9 @@ def to_line(row: tuple) -> str:
     return ",".join(map(field, row[: len(SOURCE_COLUMNS)]))
 
 
-def odd_rows(rng: random.Random, day: date, count: int, passes_staging: bool = False) -> list[tuple]:
+def odd_rows(
+    rng: random.Random, day: date, count: int, passes_staging: bool = False
+) -> list[tuple]:
     """Raw rows with every kind of dirt. One user and one resource have a third of them each."""
 
     def sometimes(usual, *odd, ruled: bool = False):
@@ -125,10 +130,11 @@ def odd_rows(rng: random.Random, day: date, count: int, passes_staging: bool = F
         user = 7 if rng.random() < 1 / 3 else rng.randrange(-1, 60)
         resource = "hot" if user == 7 else f"r{user // rng.choice([1, 1, 1, 1, 1, 1, 1, 2])}"
         label = sometimes(day, *(day + timedelta(days=n) for n in (-2, -1, 1, 2)))
+        odd_name = rng.choice(_ODD_TEXTS) + str(user % 2 * user or "")
         rows.append(
             (
                 sometimes(at, late, late, None, datetime(1969, 12, 31, 23, 59), ruled=True),
-                sometimes(resource, None, f"i{user}", rng.choice(_ODD_TEXTS) + str(user % 2 * user or "")),
+                sometimes(resource, None, f"i{user}", odd_name),
                 sometimes(user, None, 2**62 + user % 3, ruled=True),
                 sometimes(-rng.randrange(1, 400) / 8, None, 0.0, -0.0, 12.5, -1e12, ruled=True),
                 sometimes(rng.choice(["north", "south"]), None, *_REGIONS, ruled=True),
@@ -157,7 +163,7 @@ def write_odd_export(folder: Path, seed: int = 1) -> str:
 
     recorded = {*_STORED_DAYS, date(2023, 12, 31), date(2024, 1, 4)}
     recorded -= {date(2024, 1, 8), date(2024, 2, 29), date(2024, 3, 10)}
-    counts = {day: sum(r[11:] == (day.year, day.month, day.day, day) for r in raw) for day in recorded}
+    counts = Counter(r[14] for r in raw if r[11:14] == r[14].timetuple()[:3])
     ledger = [
         (day, f"https://store.example/billing/{daily_path(day)}", datetime(2024, 3, 31, 2, 30), n)
         for day in sorted(recorded)

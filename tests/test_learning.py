@@ -1,4 +1,4 @@
-"""The models, judged on rows that they have not seen and on patterns planted for them."""
+"""The models, tested on rows that they have not seen and on patterns planted for them."""
 
 from __future__ import annotations
 
@@ -23,7 +23,8 @@ LEARNING = "\"timestamp\" < TIMESTAMP '2024-06-01'"
 
 def test_forecast_beats_the_mean_on_held_out_days(spark, large_export):
     known = "\"timestamp\"::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-06-16'"
-    means = dict(run_sql(large_export, f"SELECT region, count(*) / 168 FROM raw_billing WHERE {known} GROUP BY 1"))
+    per_day = f"SELECT region, count(*) / 168 FROM raw_billing WHERE {known} GROUP BY region"
+    means = dict(run_sql(large_export, per_day))
     found = rows_of(queries.regional_usage_forecast(spark, large_export))
 
     assert len(found) == 14 * len(means.keys() - {None})
@@ -44,12 +45,14 @@ def test_forecast_follows_weekdays_and_trend_and_ignores_outages_and_the_future(
         found = forecast_operations(raw_frame(spark, given), JAN1, last_known, 7)
         return {(r.region, (r.operation_date - JAN1).days): r[3] for r in found.collect()}
 
-    assert forecast(rows) == pytest.approx({("west", n): demand(n) for n in range(70, 77)}, rel=0.08)
+    expected = {("west", n): demand(n) for n in range(70, 77)}
+    assert forecast(rows) == pytest.approx(expected, rel=0.08)
     assert forecast(rows + future) == forecast(rows)
 
 
 def test_failure_model_beats_the_overall_rate_on_the_next_month(spark, large_export):
-    ((rate,),) = run_sql(large_export, f"SELECT avg((NOT success)::INT) FROM raw_billing WHERE {LEARNING}")
+    overall = f"SELECT avg((NOT success)::INT) FROM raw_billing WHERE {LEARNING}"
+    ((rate,),) = run_sql(large_export, overall)
     cells = [r[4:] for r in rows_of(queries.operation_failure_model(spark, large_export))]
 
     def loss(rows: int, failures: int, p: float) -> float:
@@ -60,9 +63,10 @@ def test_failure_model_beats_the_overall_rate_on_the_next_month(spark, large_exp
 
 def test_cost_model_beats_the_currency_mean_on_the_next_month(spark, large_export):
     charges = "FROM raw_billing WHERE credit_usage < 0 AND currency IS NOT NULL"
-    means = dict(run_sql(large_export, f"SELECT currency, avg(ln(-credit_usage)) {charges} AND {LEARNING} GROUP BY 1"))
+    earlier = f"SELECT currency, avg(ln(-credit_usage)) {charges} AND {LEARNING} GROUP BY currency"
     features = ", ".join(operations.COST_FEATURES)
-    held_out = run_sql(large_export, f"SELECT {features}, ln(-credit_usage) {charges} AND NOT {LEARNING}")
+    later = f"SELECT {features}, ln(-credit_usage) {charges} AND NOT {LEARNING}"
+    means, held_out = dict(run_sql(large_export, earlier)), run_sql(large_export, later)
     found = rows_of(queries.operation_cost_model(spark, large_export))
 
     assert {r[:4]: r[4] for r in found} == Counter(r[:4] for r in held_out)
@@ -74,7 +78,8 @@ def test_cost_model_beats_the_currency_mean_on_the_next_month(spark, large_expor
 @pytest.mark.parametrize("learned_from", [0, 1, 50])
 def test_models_score_nulls_and_unseen_values_after_any_learning(spark, learned_from):
     earlier = raw_frame(spark, [row(JAN1, credit_usage=-8.0)] * learned_from)
-    later = raw_frame(spark, [row(JAN1), row(JAN1, service_tier=None, region="new", currency="XTS")])
+    unseen = row(JAN1, service_tier=None, region="new", currency="XTS")
+    later = raw_frame(spark, [row(JAN1), unseen])
 
     failures = operations.score_failures(later, operations.learn_failure_model(earlier))
     assert [0 < r.failure_probability <= 0.5 for r in failures.collect()] == [True, True]
@@ -117,7 +122,10 @@ def test_planted_oddities_lead_the_queue_and_a_big_steady_user_does_not(spark):
 
     def made_up(user: int, on: date, count: int, price: float = 1.0, failing: float = 0.05) -> list:
         amounts = (-price * rng.lognormvariate(0, 0.3) for _ in range(count))
-        return [row(on, user_id=user, credit_usage=a, success=rng.random() > failing) for a in amounts]
+        return [
+            row(on, user_id=user, credit_usage=amount, success=rng.random() > failing)
+            for amount in amounts
+        ]
 
     rows = []
     for on in (JAN1 + timedelta(n) for n in range(31)):

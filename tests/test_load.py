@@ -32,7 +32,8 @@ def test_first_load_records_each_day_with_its_address_and_the_clock(warehouse, f
     assert report.loaded == [JAN1, JAN2]
     assert report.skipped == {JAN3: "no such file"}
     url = "https://store.example/billing/year=2024/month=01/day=0{}/billing.csv"
-    assert_rows(warehouse.read(LEDGER), [(JAN1, url.format(1), clock, 4), (JAN2, url.format(2), clock, 5)])
+    entries = [(JAN1, url.format(1), clock, 4), (JAN2, url.format(2), clock, 5)]
+    assert_rows(warehouse.read(LEDGER), entries)
     assert warehouse.read(RAW).count() == 9
 
 
@@ -41,7 +42,7 @@ def test_rerun_neither_reads_recorded_days_nor_writes(loaded, folder, source):
     folder.write(JAN1, ["changed"])
     report = load(loaded, source, JAN1, JAN2)
 
-    assert report.verdicts == []
+    assert report.checks == []
     assert files_of(loaded, RAW) | files_of(loaded, LEDGER) == before
 
 
@@ -121,8 +122,8 @@ def test_loads_equal_loading_one_day_after_another(warehouse, folder, source, se
 def test_failed_write_stops_the_run_and_changes_nothing(loaded, folder, source, monkeypatch):
     before = rows_of(loaded.read(RAW))
     folder.write(JAN1, [line(JAN1)])
-    read = source.read
-    monkeypatch.setattr(source, "read", lambda days: read(days).where("raise_error('disk') IS NULL"))
+    failing = source.read([JAN1]).where("raise_error('made-up disk error') IS NULL")
+    monkeypatch.setattr(source, "read", lambda days: failing)
 
     with pytest.raises(Exception, match="disk"):
         reload(loaded, source, [JAN1])

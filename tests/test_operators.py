@@ -25,9 +25,9 @@ from tests.compare import assert_rows, rows_of
 def test_runs_are_the_same_however_timelines_are_cut(spark, hot):
     rng, start = random.Random(0), datetime(2024, 3, 31)
     events = {
-        (key, start + timedelta(minutes=rng.randrange(span)), rng.random() < bias): rng.randint(1, 3)
+        (key, start + timedelta(minutes=rng.randrange(span)), rng.random() < bias): 1 + n % 3
         for key, span, bias in [(0, 400, 0.5), (1, 900, 0.03), (2, 30_000, 0.4), (3, 500, 0.0)]
-        for _ in range(300)
+        for n in range(300)
     }
     expected = []
     for key, timeline in groupby(sorted(events), lambda event: event[0]):
@@ -42,7 +42,7 @@ def test_runs_are_the_same_however_timelines_are_cut(spark, hot):
 
 
 def test_hot_keys_are_found_and_only_those(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") < 60_000, -1).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(90_000).selectExpr("if(id < 60000, -1, id) AS key")
     assert rows_of(rows.where(hot_keys(rows, ["key"])).distinct()) == [(-1,)]
     assert hot_keys(rows.where("key >= 0"), ["key"]) is None
 
@@ -80,7 +80,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 
 @pytest.mark.parametrize("limit", [10, 0])
 def test_key_set_broadcasts_only_within_its_limit(spark, limit, capsys):
-    rows = local_table(spark, [("a", 1), ("b", 2), ("b", 2), ("c", None)], {"day": "string", "id": "bigint"})
+    columns = {"day": "string", "id": "bigint"}
+    rows = local_table(spark, [("a", 1), ("b", 2), ("b", 2), ("c", None)], columns)
     keys = KeySet(local_table(spark, [(2,), (3,)], {"id": "bigint"}), limit)
 
     assert_rows(keys.matching(rows), [("b", 2)] * 2)

@@ -12,6 +12,7 @@ from meterhouse import storage
 from meterhouse.analytics import queries as analytics
 from meterhouse.cli import find_queries
 from meterhouse.models.marts import MARTS
+from meterhouse.operators.skew import for_skewed_join
 from meterhouse.quality import audits, checks
 from meterhouse.session import temporary_settings
 from meterhouse.sources.export import read_raw
@@ -60,6 +61,20 @@ def test_joins_are_on_keys(spark, odd_export, plan_of, name):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan_of):
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    joined = rows.join(for_skewed_join(rows.groupBy("key").count()), "key").agg({"id": "sum"})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with temporary_settings(spark, as_if_large):
+        joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_work_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in storage.materialize(spark.range(3), "test").inputFiles())

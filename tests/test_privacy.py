@@ -15,14 +15,17 @@ from meterhouse.plans.refresh import refresh
 from meterhouse.privacy import erasure, exposure, queries, retention, sharing
 from meterhouse.privacy.classes import Privacy
 from meterhouse.quality.audits import audit_loads
+from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.schema import ERASURE_REQUEST_COLUMNS
 from meterhouse.session import local_table
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
+from meterhouse.warehouse.tables import QUARANTINE
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.days import (
     JAN1,
     JAN2,
     JAN3,
+    JAN4,
     REGION_ROWS,
     files_of,
     ledger_counts,
@@ -55,7 +58,7 @@ def test_erasure_rewrites_only_partitions_with_such_rows_and_only_once(spark, bu
     assert (removed.rows, removed.operation_dates) == ({JAN2: 3}, {JAN2})
     assert files_of(built, RAW, JAN1) == untouched
     assert "res-4" not in stored_values(built, "resource_id")
-    assert {day.status for day in audit_loads(built.read(RAW), built.read(LEDGER)).collect()} == {"ok"}
+    assert_rows(audit_loads(built.read(RAW), built.read(LEDGER)).select("status"), [("ok",)] * 2)
 
     files = files_of(built, RAW)
     assert erasure.erase(built, requests(spark, 4)).rows == {}
@@ -73,6 +76,17 @@ def test_erasure_that_empties_a_day_empties_it_in_both_marts(spark, built):
     assert files_of(built, REGION_MART.table, JAN2) == untouched
 
 
+def test_quarantine_keeps_no_copy_of_what_is_erased_or_anonymized(spark, built, folder, source):
+    folder.write(JAN3, [line(JAN3, user_id=user, region=None) for user in (8, 9)])
+    load(built, source, JAN1, JAN3)
+    publish_without_bad_rows(built)
+
+    erasure.erase(built, requests(spark, 8))
+    assert_rows(built.read(QUARANTINE).select("user_id"), [(9,)])
+    retention.anonymize_before(built, JAN4)
+    assert stored_values(built, "invoice_id") == {None}
+
+
 def test_erased_users_stay_out_of_loads_and_reloads(spark, built, folder, source):
     erasure.erase(built, requests(spark, 3, 4))
     folder.write(JAN3, [line(JAN3, user_id=3), line(JAN3, user_id=None)])

@@ -6,17 +6,18 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from meterhouse.models import catalog
+from meterhouse.models import catalog, documentation
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART, usage_totals
 from meterhouse.models.rules import RULED_RAW_COLUMNS, check
 from meterhouse.plans.build import BuildFailed, build, draft_mart, replace_mart, update_marts
 from meterhouse.plans.load import load, reload
 from meterhouse.plans.refresh import attempt_history, refresh, scheduled_run
 from meterhouse.quality.audits import MartsDisagree, reconcile_marts
-from meterhouse.quality.quarantine import QUARANTINE, publish_without_bad_rows
+from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.schema import SOURCE_COLUMNS
 from meterhouse.session import local_table
 from meterhouse.warehouse import RAW, Warehouse
+from meterhouse.warehouse.tables import QUARANTINE
 from tests.compare import assert_rows
 from tests.days import (
     JAN1,
@@ -78,7 +79,8 @@ def test_null_that_only_a_mart_forbids_is_published_and_fails_the_run(built, fol
     assert [r for r in result.results if r.status != "pass"] == [
         (TIER_MART.name, "service_tier", "fail", 5, 1)
     ]
-    assert_rows(built.read(TIER_MART.table), [*TIER_ROWS, (JAN3, None, "create", "EUR", 2.0, 1.0, 2)])
+    published = (JAN3, None, "create", "EUR", 2.0, 1.0, 2)
+    assert_rows(built.read(TIER_MART.table), [*TIER_ROWS, published])
 
 
 def test_ruled_raw_columns_are_just_those_whose_null_fails_a_model(spark):
@@ -92,13 +94,13 @@ def test_ruled_raw_columns_are_just_those_whose_null_fails_a_model(spark):
 
 
 def test_update_rewrites_only_the_dates_that_new_rows_touch(built, folder, source):
-    untouched = files_of(built, REGION_MART.table, JAN2) | files_of(built, TIER_MART.table, JAN2)
+    untouched = [files_of(built, table, JAN2) for table in MART_TABLES]
     folder.write(JAN3, [line(JAN3), line(JAN3, timestamp=datetime(2024, 1, 1), region="north")])
     load(built, source, JAN1, JAN3)
 
     assert update_marts(built) == {JAN1, JAN3}
     assert update_marts(built) == set()
-    assert files_of(built, REGION_MART.table, JAN2) | files_of(built, TIER_MART.table, JAN2) == untouched
+    assert all(untouched) and [files_of(built, table, JAN2) for table in MART_TABLES] == untouched
     reconcile_marts(built)
 
 
@@ -107,7 +109,8 @@ def test_update_follows_rows_that_a_reload_takes_away(built, folder, source):
     reload(built, source, [JAN2])
 
     assert update_marts(built) == {JAN1, JAN2}
-    assert_rows(built.read(REGION_MART.table), [REGION_ROWS[0], (JAN1, "north", "JPY", 100.0, 1, 1.0)])
+    without_late_row = (JAN1, "north", "JPY", 100.0, 1, 1.0)
+    assert_rows(built.read(REGION_MART.table), [REGION_ROWS[0], without_late_row])
 
 
 def test_views_show_the_current_rows(spark, built, folder, source):
@@ -125,6 +128,21 @@ def test_sql_and_preview_know_the_warehouse_by_name(built):
     assert len(set(shown)) == 3 and set(shown) < set(REGION_ROWS)
 
 
+def test_catalog_gives_lineage_rules_and_nulls(built):
+    columns = documentation.describe(built).collect()
+    assert {(column.upstream, column.relation, column.row_count) for column in columns} == {
+        (None, "raw_billing", 9),
+        (None, "processed_partitions", 2),
+        ("raw_billing", "stg_billing", 9),
+        ("stg_billing", "int_billing_enriched", 9),
+        ("int_billing_enriched", REGION_MART.name, 4),
+        ("int_billing_enriched", TIER_MART.name, 4),
+    }
+    assert sum(column.has_not_null_rule for column in columns) == 16
+    assert not any(column.is_personal for column in columns if column.relation.startswith("mart"))
+    assert {column.null_count for column in columns if column.column_name == "success"} == {2}
+
+
 def test_replacing_a_mart_drops_dates_that_are_gone(built, folder, source):
     folder.write(JAN2, [])
     reload(built, source, [JAN2])
@@ -134,20 +152,21 @@ def test_replacing_a_mart_drops_dates_that_are_gone(built, folder, source):
 def test_scheduled_runs_retry_a_failed_task_and_count_each_run_once(warehouse, folder, source):
     folder.write(JAN1, [line(JAN1)])
     failures = [OSError("made-up outage")] * 2
-    judge = source.judge
+    check = source.check
 
     def flaky(days):
         if failures:
             raise failures.pop()
-        return judge(days)
+        return check(days)
 
-    source.judge = flaky
+    source.check = flaky
     for _ in range(2):
         scheduled_run(warehouse, source, JAN1, datetime(2024, 1, 2), retry_delay=timedelta(0))
     folder.write(JAN2, [line(JAN2)])
     assert scheduled_run(warehouse, source, JAN1, datetime(2024, 1, 3)).build.passed
 
-    assert_rows(attempt_history(warehouse), [(JAN1, JAN2, 1, 1), (JAN2, JAN3, 2, 1), (JAN3, None, 1, None)])
+    history = [(JAN1, JAN2, 1, 1), (JAN2, JAN3, 2, 1), (JAN3, None, 1, None)]
+    assert_rows(attempt_history(warehouse), history)
     assert_rows(warehouse.read(RAW), [row(JAN1), row(JAN2)])
 
     failures += [OSError("made-up outage")] * 3

@@ -17,7 +17,7 @@ from meterhouse.functions import records
 from meterhouse.schema import SOURCE_COLUMNS
 from meterhouse.session import local_table, temporary_settings
 from meterhouse.sources import diagnosis, download, layout
-from meterhouse.sources.daily_files import Verdict, read_daily_files
+from meterhouse.sources.daily_files import FileCheck, read_daily_files
 from meterhouse.sources.exploration import compare_path_with_labels, explore
 from meterhouse.sources.fetch import fetch
 from tests.compare import assert_rows, rows_of
@@ -41,11 +41,14 @@ def parse_slowly(text: str) -> tuple | None:
             shape = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
             return datetime.fromisoformat(re.fullmatch(shape, field, re.ASCII)[0])
         number = int(re.fullmatch(r"-?\d+", field, re.ASCII)[0])
-        return int.from_bytes(number.to_bytes(8 if kind == "bigint" else 4, signed=True), signed=True)
+        bound = 2**63 if kind == "bigint" else 2**31
+        if not -bound <= number < bound:
+            raise OverflowError
+        return number
 
-    fields = next(csv.reader([text]))
+    fields = zip(next(csv.reader([text])), SOURCE_COLUMNS.values())
     try:
-        return tuple(typed(f, kind) if f else None for f, kind in zip(fields, SOURCE_COLUMNS.values()))
+        return tuple(typed(field, kind) if field else None for field, kind in fields)
     except (KeyError, TypeError, ValueError, OverflowError):
         return None
 
@@ -64,7 +67,7 @@ def mutated_lines(count: int) -> list[str]:
     return lines
 
 
-def test_lines_are_judged_and_parsed_as_the_format_says(spark, folder):
+def test_lines_are_checked_and_parsed_as_the_format_says(spark, folder):
     lines = [*MALFORMED_LINES, *ODD_BUT_WELL_FORMED_LINES, *mutated_lines(20_000)]
     expected = {text: parse_slowly(text) for text in lines}
     assert not any(map(expected.get, MALFORMED_LINES))
@@ -95,7 +98,7 @@ def test_very_long_quoted_field_is_no_trouble(folder, source):
 def test_file_that_is_split_among_tasks_loses_its_header_once(spark, folder, source):
     folder.write(JAN1, [line(JAN1, user_id=n) for n in range(500)], header=line(JAN1, user_id=0))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        assert source.judge([JAN1]) == [Verdict(JAN1, 500, 0)]
+        assert source.check([JAN1]) == [FileCheck(JAN1, 500, 0)]
         assert_rows(source.read([JAN1]), [row(JAN1, user_id=n) for n in range(500)])
         assert source.text([JAN1])[1].count() == 500
 
@@ -103,7 +106,7 @@ def test_file_that_is_split_among_tasks_loses_its_header_once(spark, folder, sou
 def test_byte_order_mark_and_windows_line_ends(folder, source):
     quoted = ",".join(f'"{name}"' for name in SOURCE_COLUMNS)
     folder.write(JAN1, []).write_bytes(f"\ufeff{quoted}\r\n{line(JAN1)}\r\n".encode())
-    assert source.judge([JAN1]) == [Verdict(JAN1, 1, 0)]
+    assert source.check([JAN1]) == [FileCheck(JAN1, 1, 0)]
     assert_rows(source.read([JAN1]), [row(JAN1)])
 
 
@@ -111,7 +114,8 @@ def test_labels_come_from_the_file_or_as_text_from_the_path(folder, source):
     folder.write(JAN1, [line(JAN1), line(JAN1, label=JAN2)])
     labels = ["year", "month", "day"]
     assert_rows(source.read([JAN1]).select(*labels), [(2024, 1, 1), (2024, 1, 2)])
-    assert_rows(source.read([JAN1], labels_from_path=True).select(*labels), [("2024", "01", "01")] * 2)
+    from_path = source.read([JAN1], labels_from_path=True)
+    assert_rows(from_path.select(*labels), [("2024", "01", "01")] * 2)
     assert_rows(
         compare_path_with_labels(source, [JAN1]),
         [("2024", "01", "01", 2024, 1, 1, 1, True), ("2024", "01", "01", 2024, 1, 2, 1, False)],

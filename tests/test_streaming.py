@@ -69,7 +69,8 @@ def test_files_are_taken_once_in_any_order(warehouse, folder, source, tmp_path):
     assert_rows(warehouse.read(REGION_MART.table), REGION_ROWS)
     assert_rows(warehouse.read(TIER_MART.table), TIER_ROWS)
     rejected = warehouse.read(LOAD_ATTEMPTS).where("status = 'rejected'")
-    assert_rows(rejected.select("partition_date", "cause").distinct(), [(JAN3, "1 of 1 lines are malformed")])
+    causes = rejected.select("partition_date", "cause").distinct()
+    assert_rows(causes, [(JAN3, "1 of 1 lines are malformed")])
 
 
 def test_mart_revises_old_days_for_late_rows(spark, warehouse, tmp_path):
@@ -97,22 +98,29 @@ def test_line_counts_survive_a_restart(spark, warehouse, tmp_path):
     second = [("a", line(JAN1, currency="eur", credit_usage=2.0)), ("a", "broken")]
     columns = {"path": "string", "line": "string"}
     feed(spark, tmp_path, partial(aggregates.monitor_lines, warehouse), columns, first, second)
-    assert_rows(warehouse.read(aggregates.LINE_QUALITY), [("a", 3, 1, 1, 1, 1), ("b", 1, 1, 0, 0, 0)])
+    counts = [("a", 3, 1, 1, 1, 1), ("b", 1, 1, 0, 0, 0)]
+    assert_rows(warehouse.read(aggregates.LINE_QUALITY), counts)
 
 
 def test_each_operation_is_passed_on_once(spark, tmp_path):
     path = str(tmp_path / "operations")
-    zero, undated = row(JAN1, credit_usage=0.0), row(JAN1, timestamp=None, credit_usage=float("nan"))
+    zero = row(JAN1, credit_usage=0.0)
+    undated = row(JAN1, timestamp=None, credit_usage=float("nan"))
     again = [(*r[:11], 2024, 1, 2, JAN2) for r in (row(JAN1, credit_usage=-0.0), undated)]
-    start = lambda rows, checkpoint: deduplicate(rows, path, checkpoint)
+
+    def start(rows, checkpoint):
+        return deduplicate(rows, path, checkpoint)
+
     feed(spark, tmp_path, start, RAW_COLUMNS, [zero, zero, undated], [*again, row(JAN1)])
     assert_rows(read_operations(spark, path), [r[:11] for r in (zero, undated, row(JAN1))])
 
 
 def test_erasures_are_counted_once(spark, warehouse, tmp_path):
     users = {JAN1: [1, 1, 2, None], JAN2: [2], JAN3: [3]}
-    warehouse.restore(raw_frame(spark, [row(d, user_id=u) for d, ids in users.items() for u in ids]))
+    rows = [row(day, user_id=user) for day, ids in users.items() for user in ids]
+    warehouse.restore(raw_frame(spark, rows))
     at = datetime(2024, 7, 1)
     first, second = [(1, 1, at), (2, None, at)], [(3, 1, at), (4, 2, at)]
-    feed(spark, tmp_path, partial(apply_requests, warehouse), ERASURE_REQUEST_COLUMNS, first, second)
+    start = partial(apply_requests, warehouse)
+    feed(spark, tmp_path, start, ERASURE_REQUEST_COLUMNS, first, second)
     assert_rows(erasure_account(warehouse), [(JAN1, 3, 2, 1), (JAN2, 1, 1, 0), (JAN3, 0, 0, 1)])

@@ -13,7 +13,17 @@ from meterhouse.storage import FileSystem
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from meterhouse.warehouse.folders import TableFolder
 from tests.compare import assert_rows
-from tests.days import JAN1, JAN2, JAN3, JAN4, files_of, ledger_counts, raw_frame, row, stored_values
+from tests.days import (
+    JAN1,
+    JAN2,
+    JAN3,
+    JAN4,
+    files_of,
+    ledger_counts,
+    raw_frame,
+    row,
+    stored_values,
+)
 
 OLD_ROWS = [row(JAN1, user_id=1), row(JAN2, user_id=2), row(JAN3, user_id=3)]
 NEW_ROWS = [row(JAN1, user_id=11), row(JAN4, user_id=14)]
@@ -99,8 +109,10 @@ def test_stop_after_the_commit_is_finished_by_the_next_change(filled, monkeypatc
 
 def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
     def remove_old_files_and_stop(*_):
+        hidden = Path(filled.root, RAW.name, ".spark-staging-1")
+        hidden.mkdir()
         for path in files_of(filled, RAW, JAN1) | files_of(filled, LEDGER):
-            path.unlink()
+            path.rename(hidden / path.name)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -109,6 +121,7 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
 
     assert_changed(filled)
     assert_changed(resume(filled))
+    assert stored_values(filled, "user_id") == {3, 11, 14}
 
 
 def test_half_moved_folder_is_completed(spark, tmp_path):
