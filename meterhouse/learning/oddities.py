@@ -4,7 +4,7 @@ A user's normal is learned per currency from their own active days, by medians,
 not move it. Each day is scored on four signs, all in standard deviations above that normal:
 
 * ``volume``: far more operations, as with a runaway job or stolen credentials.
-* ``price``: far more credits per operation, as with a wrong tariff.
+* ``price``: far more credits than such operations usually cost the user, as with a wrong tariff.
 * ``failures``: far more of its operations failed.
 * ``refunds``: far more was refunded than a usual day costs.
 """
@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import has_finite_amount, sum_where
 from meterhouse.functions.dates import operation_date
+from meterhouse.learning.operations import COST_FEATURES
+from meterhouse.operators.joins import join_null_safe
+from meterhouse.storage import materialize
 
 _USER = ("user_id", "currency")
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-# Spreads are pulled towards a typical value as by this many days, since few days prove little.
-_PRIOR_DAYS = 10
-# The spread of twice the square root of a count that varies by chance alone.
-_COUNT_SPREAD = 1.0
-# The typical spread of the logarithm of one operation's charge.
-_PRICE_SPREAD = 1.0
+# A user's own spread counts only where it is wider than these, since a few similar days prove
+# little. The first is that of twice the square root of a count that varies by chance alone; the
+# others are those of the logarithm of a ratio.
+_MIN_VOLUME_SPREAD = 1.0
+_MIN_PRICE_SPREAD = 0.5
+_REFUND_SPREAD = 1.0
 # A user's failure rate starts from this many operations, a tenth of them failed.
 _PRIOR_OUTCOMES, _PRIOR_FAILURES = 20, 2
 
@@ -36,13 +39,13 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
     The windows see one row per day of a user, however many operations the user has.
     """
     user = Window.partitionBy(*_USER)
-    operations, charges = F.col("operation_count"), F.col("charges")
+    operations = F.col("operation_count")
     days = (
         _user_days(raw)
         .withColumns(
             {
                 "volume": 2 * F.sqrt(operations),
-                "price": F.log(F.try_divide("charged_credits", charges)),
+                "price": F.log(F.try_divide("charged_credits", "typical_credits")),
                 "active_days": F.count("*").over(user),
             }
         )
@@ -57,17 +60,16 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
         )
     )
 
-    def deviations(name: str, typical_spread: float) -> Column:
-        own, weight = _MAD_TO_SIGMA * F.median(F.abs(name)).over(user), F.col("active_days")
-        spread = (weight * own + _PRIOR_DAYS * typical_spread) / (weight + _PRIOR_DAYS)
-        return F.col(name) / spread
+    def deviations(name: str, min_spread: float) -> Column:
+        own_spread = _MAD_TO_SIGMA * F.median(F.abs(name)).over(user)
+        return F.col(name) / F.greatest(own_spread, F.lit(min_spread))
 
     refund_ratio = F.try_divide("refunded_credits", "usual_credits")
     signs = {
-        "volume": deviations("volume", _COUNT_SPREAD),
-        "price": deviations("price", _PRICE_SPREAD),
+        "volume": deviations("volume", _MIN_VOLUME_SPREAD),
+        "price": deviations("price", _MIN_PRICE_SPREAD),
         "failures": _failure_deviations(user),
-        "refunds": F.log1p(refund_ratio) / _PRICE_SPREAD,
+        "refunds": F.log1p(refund_ratio) / _REFUND_SPREAD,
     }
     strongest = F.greatest(
         *(
@@ -105,15 +107,22 @@ def review_queue(scores: DataFrame, min_score: float = 3.0, per_month: int = 50)
 
 def _user_days(raw: DataFrame) -> DataFrame:
     usage, finite = F.col("credit_usage"), has_finite_amount()
+    is_charge = finite & (usage < 0)
+    price_list = (
+        raw.where(is_charge)
+        .groupBy(*COST_FEATURES)
+        .agg(F.exp(F.avg(F.log(-usage))).alias("typical"))
+    )
+    rows = raw.dropna(subset=[*_USER, "timestamp"])
     return (
-        raw.dropna(subset=[*_USER, "timestamp"])
+        join_null_safe(rows, materialize(price_list, "prices"), COST_FEATURES, "left")
         .groupBy(*_USER, operation_date().alias("operation_date"))
         .agg(
             F.count("*").alias("operation_count"),
             F.count("success").alias("outcomes"),
             F.count_if(~F.col("success")).alias("failure_count"),
-            F.count_if(finite & (usage < 0)).alias("charges"),
-            sum_where(finite & (usage < 0), -usage).alias("charged_credits"),
+            sum_where(is_charge, -usage).alias("charged_credits"),
+            sum_where(is_charge, F.col("typical")).alias("typical_credits"),
             sum_where(finite & (usage > 0), usage).alias("refunded_credits"),
         )
     )

@@ -1,4 +1,4 @@
-"""The pipeline's planning, builds and mart updates, run on an export."""
+"""Load planning, builds and mart updates, run on an export."""
 
 from __future__ import annotations
 

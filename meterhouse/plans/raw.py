@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,10 +14,12 @@ from meterhouse.functions.dates import labels_name_partition, operation_date
 from meterhouse.models.rules import rule_breakers
 from meterhouse.operators.bloom import build_filters
 from meterhouse.session import local_table
-from meterhouse.warehouse import LEDGER, RAW, Change
+from meterhouse.warehouse import LEDGER, RAW, Change, Warehouse
 from meterhouse.warehouse.folders import TableFolder
 from meterhouse.warehouse.tables import QUARANTINE, USER_INDEX
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Footprint:
@@ -69,6 +72,12 @@ def replace_partitions(
     return staged
 
 
+def warn_of_leftovers(warehouse: Warehouse) -> None:
+    """After removing personal data, name the folders in which copies of it may remain."""
+    for folder in warehouse.leftovers():
+        log.warning("A stopped run left %s, which may hold removed rows; delete it", folder)
+
+
 def index_users(raw: DataFrame) -> DataFrame:
     return build_filters(raw, "partition_date", "user_id")
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.operators.bloom import probe_filters
 from meterhouse.operators.joins import KeySet
-from meterhouse.plans.raw import Footprint, footprint, index_users, note_removal, replace_partitions
+from meterhouse.plans.raw import (
+    Footprint,
+    footprint,
+    index_users,
+    note_removal,
+    replace_partitions,
+    warn_of_leftovers,
+)
 from meterhouse.session import together
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.tables import ERASED_USERS, USER_INDEX
@@ -50,6 +57,7 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> Footprint:
                 lambda: _log_removal(change, users.matching(affected)),
             )
     log.info("Erased %d rows from %s", sum(removed.rows.values()), sorted(map(str, removed.rows)))
+    warn_of_leftovers(warehouse)
     return removed
 
 

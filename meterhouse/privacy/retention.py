@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, distinct_dates
-from meterhouse.plans.raw import footprint, note_removal, replace_partitions
+from meterhouse.plans.raw import footprint, note_removal, replace_partitions, warn_of_leftovers
 from meterhouse.privacy.classes import IDENTIFIERS
 from meterhouse.warehouse import RAW, Warehouse
 from meterhouse.warehouse.folders import no_rows
@@ -35,6 +35,7 @@ def delete_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         if removed.partitions:
             replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
             note_removal(change, removed)
+    warn_of_leftovers(warehouse)
     return removed.partitions
 
 
@@ -50,6 +51,7 @@ def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         days = distinct_dates(identified, "partition_date")
         if days:
             replace_partitions(change, _anonymized(warehouse.read(RAW, days), cutoff), days)
+    warn_of_leftovers(warehouse)
     return days
 
 

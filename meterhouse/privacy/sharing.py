@@ -12,7 +12,7 @@ from meterhouse.functions.dates import operation_month
 from meterhouse.functions.text import keyed_token
 from meterhouse.privacy.classes import COLUMN_CLASSES, Privacy
 from meterhouse.schema import LABEL_COLUMNS
-from meterhouse.storage import write_table
+from meterhouse.storage import FileSystem, write_table
 
 _TOKENS = {"user_token": "user_id", "resource_token": "resource_id", "invoice_token": "invoice_id"}
 
@@ -75,5 +75,7 @@ def monthly_user_usage(raw: DataFrame) -> DataFrame:
 
 
 def publish_user_usage(raw: DataFrame, restricted_path: str) -> DataFrame:
-    """Replace the per-user table, at a path outside the warehouse that only some roles can read."""
-    return write_table(monthly_user_usage(raw), restricted_path)
+    """Replace the per-user table, outside the warehouse, for its owner and group alone to read."""
+    stored = write_table(monthly_user_usage(raw), restricted_path)
+    FileSystem(raw.sparkSession, restricted_path).close_to_others(restricted_path)
+    return stored

@@ -72,6 +72,11 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def close_to_others(self, folder: str) -> None:
+        """Let only a folder's owner and group in. Object stores ignore this and go by policies."""
+        owner_and_group = self._java("org.apache.hadoop.fs.permission.FsPermission")("750")
+        self._fs.setPermission(self._path(folder), owner_and_group)
+
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")

@@ -19,8 +19,6 @@ from meterhouse.warehouse.tables import Table
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# How the name of the folder begins in which Spark prepares a dynamic overwrite.
-_OVERWRITE_STAGING = ".spark-staging-"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -33,12 +31,6 @@ def read_folder(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
         return conform(spark.read.schema(ddl(columns)).parquet(path), columns)
 
 
-def clear_folder(spark: SparkSession, path: str) -> None:
-    """Overwrite a folder with no rows. A partitioned write leaves not even an empty file."""
-    nothing = spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
-    writer(nothing).partitionBy("part").parquet(path)
-
-
 class TableFolder:
     """The folder of one table, in the warehouse or in a staging folder."""
 
@@ -83,16 +75,10 @@ class TableFolder:
         # A dynamic overwrite leaves a partition as it was when it has no rows for it.
         def clear_emptied() -> None:
             emptied = self._partition_paths(set(dates) - distinct_dates(rows, column))
-            in_parallel(spark, lambda path: clear_folder(spark, path), emptied)
+            in_parallel(spark, self._write_no_rows, emptied)
 
         together(spark, overwrite_filled, clear_emptied)
 
-    def clear_stopped_writes(self) -> None:
-        """Empty the hidden folders in which Spark's unfinished overwrites have left rows."""
-        for name in self._files.names(self.path):
-            if name.startswith(_OVERWRITE_STAGING):
-                clear_folder(self._spark, join(self.path, name))
-
     def take_files(self, other: TableFolder, but: Collection[date | None]) -> None:
         """Move in the files that another folder has in this one's layout, but for some dates."""
         names = other._entries() - {self._partition_name(day) for day in but}
@@ -105,6 +91,11 @@ class TableFolder:
         self._files.make_folder(self.path)
         in_parallel(self._spark, move, names)
 
+    def _write_no_rows(self, partition: str) -> None:
+        """Overwrite a partition with no rows. A partitioned write leaves not even an empty file."""
+        nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+        writer(nothing).partitionBy("part").parquet(partition)
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share the many small files of a summary table among the cores."""
         if self._table.bulk:

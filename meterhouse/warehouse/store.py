@@ -10,6 +10,8 @@ the old files and moving in the new. So a change goes in three steps:
 
 A stop before the commit changes nothing. After it, readers see the staged rows in place of the
 old ones, and the next change begins by publishing them again. There must be one writer at a time.
+
+A run removes no folder but its own, so that of a stopped run stays: see ``Warehouse.leftovers``.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import conform
 from meterhouse.session import in_parallel, temporary_settings
 from meterhouse.storage import FileSystem, WorkFolder, join, writer
-from meterhouse.warehouse.folders import TableFolder, clear_folder, read_folder
+from meterhouse.warehouse.folders import TableFolder, read_folder
 from meterhouse.warehouse.state import Days, State, decode_days, encode_days
 from meterhouse.warehouse.tables import LEDGER, RAW, Table
 
@@ -38,7 +40,11 @@ log = logging.getLogger(__name__)
 
 _STATE = "_state.json"
 _STAGING = "_staging"
+# Where Spark prepares a dynamic overwrite, inside the table's folder.
+_UNFINISHED_OVERWRITES = ".spark-staging-*"
+# The name of a staging folder's journal tells how far its change has come.
 _DRAFT, _COMMITTED, _PUBLISHED = "draft.json", "committed.json", "published.json"
+_ABANDONED = "abandoned.json"
 
 # For each session, the root of the warehouse that each of its table views shows.
 _views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
@@ -140,6 +146,19 @@ class Warehouse:
         """The raw rows of the days in the ledger, without any left by another loader's stop."""
         return self.read(RAW, {row.partition_date for row in self.read(LEDGER).collect()})
 
+    def leftovers(self) -> list[str]:
+        """The folders of stopped runs that no change needs any more.
+
+        They can hold copies of raw rows, which erasure and retention do not reach. Remove them
+        while no job is running.
+        """
+        staged = [
+            folder
+            for folder in self._staging_folders()
+            if not self._files.exists(join(folder, _COMMITTED))
+        ]
+        return staged + self._files.glob(join(self.root, "*", _UNFINISHED_OVERWRITES))
+
     def expose(self, table: Table) -> None:
         """Show a table as a view of its name, which follows the changes made in this session."""
         self.read(table).createOrReplaceTempView(table.name)
@@ -199,16 +218,14 @@ class Warehouse:
                 self.expose(item.table)
 
     def _recover(self) -> None:
-        """Finish a change that was committed, and leave no staged copy of any that stopped."""
-        if not self._staging_folders():
-            return
+        """Finish a change that was committed, and keep any other from ever committing."""
+        for folder in self._staging_folders():
+            if self._files.exists(join(folder, _DRAFT)):
+                self._files.rename(join(folder, _DRAFT), join(folder, _ABANDONED))
         journal = self._current()
         if journal.folder:
             log.warning("Publishing the change that stopped in %s", journal.folder)
-            for item in journal.replacements.values():
-                self.folder(item.table).clear_stopped_writes()
             self._publish(journal)
-        clear_folder(self.spark, join(self.root, _STAGING))
 
     def _staging_folders(self) -> list[str]:
         staging = join(self.root, _STAGING)

@@ -145,3 +145,10 @@ def test_planted_oddities_lead_the_queue_and_a_big_steady_user_does_not(spark):
         (4, day, "refunds"),
     }
     assert len(queue) < 12 and all(r.user_id != 0 for r in queue)
+
+
+def test_chance_and_dear_kinds_of_operation_are_no_oddities(spark):
+    rows = [row(JAN1 + timedelta(n), user_id=user) for n in range(150) for user in (1, 2)]
+    rows += [row(JAN1, user_id=1)] * 3
+    rows += [row(JAN1, user_id=2, operation_type="restore", credit_usage=-80.0)]
+    assert oddities.review_queue(oddities.score_user_days(raw_frame(spark, rows))).isEmpty()

@@ -87,6 +87,27 @@ def test_quarantine_keeps_no_copy_of_what_is_erased_or_anonymized(spark, built,
     assert stored_values(built, "invoice_id") == {None}
 
 
+def test_stopped_erasure_is_finished_and_its_folder_named(spark, built, monkeypatch, caplog):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "publish_table", stop)
+        erasure.erase(built, requests(spark, 3))
+    erasure.erase(built, requests(spark, 3))
+
+    assert built.read(RAW).count() == 7
+    assert "res-3" not in stored_values(built, "resource_id")
+    (folder,) = built.leftovers()
+    assert f"A stopped run left {folder}" in caplog.text
+
+
+def test_per_user_table_is_closed_to_others(spark, tmp_path):
+    usage = sharing.publish_user_usage(raw_frame(spark, [row(JAN1)]), str(tmp_path / "usage"))
+    assert_rows(usage, [(9, JAN1, "EUR", 1.0, 1, 0, 1, 1)])
+    assert (tmp_path / "usage").stat().st_mode & 0o777 == 0o750
+
+
 def test_erased_users_stay_out_of_loads_and_reloads(spark, built, folder, source):
     erasure.erase(built, requests(spark, 3, 4))
     folder.write(JAN3, [line(JAN3, user_id=3), line(JAN3, user_id=None)])

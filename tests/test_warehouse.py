@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -68,12 +69,22 @@ def resume(warehouse: Warehouse) -> Warehouse:
     return restarted
 
 
+def users_outside_leftovers(warehouse: Warehouse) -> set[int]:
+    """The users in any file, once an operator has deleted the folders that the warehouse names."""
+    folders = warehouse.leftovers()
+    assert folders
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    return stored_values(warehouse, "user_id")
+
+
 def test_change_replaces_adds_and_empties_dates_and_leaves_the_others(filled):
     untouched = files_of(filled, RAW, JAN3)
     replace_add_and_empty(filled)
 
     assert_changed(filled)
     assert files_of(filled, RAW, JAN3) == untouched
+    assert filled.leftovers() == []
     assert stored_values(filled, "user_id") == {3, 11, 14}
 
 
@@ -83,14 +94,14 @@ def test_change_of_existing_dates_alone(spark, filled):
     assert_rows(filled.read(RAW), [NEW_ROWS[0], *OLD_ROWS[1:]])
 
 
-def test_stop_before_the_commit_changes_nothing_and_leaves_no_copy(filled, monkeypatch):
+def test_stop_before_the_commit_changes_nothing(filled, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "_commit", stop)
         replace_add_and_empty(filled)
 
     assert_rows(filled.read(RAW), OLD_ROWS)
     assert_rows(resume(filled).read(RAW), OLD_ROWS)
-    assert stored_values(filled, "user_id") == {1, 2, 3}
+    assert users_outside_leftovers(filled) == {1, 2, 3}
 
 
 @pytest.mark.parametrize(
@@ -102,9 +113,11 @@ def test_stop_after_the_commit_is_finished_by_the_next_change(filled, monkeypatc
         patch.setattr(owner, step, stop)
         replace_add_and_empty(filled)
 
+    assert filled.leftovers() == []
     assert_changed(filled)
     assert_changed(resume(filled))
-    assert stored_values(filled, "user_id") == {3, 11, 14}
+    assert users_outside_leftovers(filled) == {3, 11, 14}
+    assert_changed(filled)
 
 
 def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
@@ -121,7 +134,8 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
 
     assert_changed(filled)
     assert_changed(resume(filled))
-    assert stored_values(filled, "user_id") == {3, 11, 14}
+    assert users_outside_leftovers(filled) == {3, 11, 14}
+    assert_changed(filled)
 
 
 def test_half_moved_folder_is_completed(spark, tmp_path):
