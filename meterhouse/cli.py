@@ -49,7 +49,7 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "a Parquet table of erasure requests"},
     "--checkpoint": {"required": True, "help": "the folder for the stream's progress"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: once)"},
-    "--output": {"help": "a Parquet table to replace with the result (default: show it)"},
+    "--output": {"help": "a Parquet table to write the result to (default: show it)"},
     "statement": {"help": "SQL over the warehouse's tables and models"},
     "name": {"nargs": "?", "help": "the query to run (default: list them)"},
 }

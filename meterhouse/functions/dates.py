@@ -73,6 +73,16 @@ def labels_name_partition() -> Column:
     )
 
 
+def stray_label() -> Column:
+    """The labels as the number YYYYMMDD if they differ from ``partition_date``, else null."""
+    return F.when(~labels_name_partition(), F.expr("year * 10000L + month * 100L + day"))
+
+
+def label_number(day: date) -> int:
+    """The ``stray_label`` of rows that are labelled with a day."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def labels_name_one_of(days: Collection[date]) -> Column:
     """Whether the labels name one of the days; false if any label is null.
 

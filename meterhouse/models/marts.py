@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.dates import stray_label
 from meterhouse.models.views import INTERMEDIATE, VIEWS, operations
 from meterhouse.warehouse import Table
 
@@ -39,10 +40,13 @@ _TOTALS = {
     **{f"null_{column}": f"count_if({column} IS NULL)" for column in _RULED_COLUMNS},
 }
 
+# The totals of each raw partition. By ``stray_label`` they also tell a load which partitions have
+# rows that are labelled with its days.
 USAGE_TOTALS = Table(
     "usage_totals",
     {
         "partition_date": "date",
+        "stray_label": "bigint",
         **DIMENSIONS,
         **{name: "double" if name == "credits" else "bigint" for name in _TOTALS},
     },
@@ -56,9 +60,15 @@ def sum_operations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def usage_totals(raw: DataFrame, keys: Sequence[str] = tuple(DIMENSIONS)) -> DataFrame:
-    """The totals of raw rows by some of the dimensions, and by ``partition_date`` if asked."""
-    extra = [key for key in keys if key not in INTERMEDIATE.columns]
-    return sum_operations(operations(raw, *extra), keys)
+    """The totals of raw rows by some of the dimensions."""
+    return sum_operations(operations(raw), keys)
+
+
+def partition_usage_totals(raw: DataFrame) -> DataFrame:
+    """The rows of ``USAGE_TOTALS`` for some raw partitions."""
+    origin = ("partition_date", "stray_label")
+    rows = operations(raw.withColumn("stray_label", stray_label()), *origin)
+    return sum_operations(rows, [*origin, *DIMENSIONS])
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

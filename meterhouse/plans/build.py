@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.models import rules
-from meterhouse.models.marts import DIMENSIONS, MART_TABLES, MARTS, USAGE_TOTALS, Mart, usage_totals
+from meterhouse.models.marts import MART_TABLES, MARTS, USAGE_TOTALS, Mart, partition_usage_totals
 from meterhouse.models.rules import RuleResult
 from meterhouse.models.views import VIEWS
 from meterhouse.session import in_parallel, local_table
@@ -126,7 +126,7 @@ def _stage_totals(change: Change, incremental: bool) -> DataFrame:
     change.state.stale_partitions = set()
     if stale is not None and not stale:
         return change.warehouse.read(USAGE_TOTALS)
-    fresh = usage_totals(change.warehouse.read(RAW, stale), ["partition_date", *DIMENSIONS])
+    fresh = partition_usage_totals(change.warehouse.read(RAW, stale))
     return change.replace(USAGE_TOTALS, fresh, stale).read()
 
 

@@ -22,15 +22,17 @@ from meterhouse.functions.dates import (
     days_from,
     distinct_dates,
     is_one_of,
+    label_number,
     labels_name_later,
     labels_name_one_of,
 )
+from meterhouse.models.marts import USAGE_TOTALS
 from meterhouse.operators.joins import KeySet
 from meterhouse.plans.raw import Footprint, footprint, replace_partitions
 from meterhouse.privacy.retention import apply_cutoffs
 from meterhouse.schema import conform
 from meterhouse.session import local_table
-from meterhouse.sources.daily_files import Source, FileCheck
+from meterhouse.sources.daily_files import FileCheck, Source
 from meterhouse.sources.layout import daily_path
 from meterhouse.storage import join
 from meterhouse.warehouse import LEDGER, RAW, Change, Table, Warehouse
@@ -130,11 +132,15 @@ def receive(
     Returns:
         The partitions that were replaced.
     """
+
+    def url_of(day: date) -> str:
+        return join(origin, daily_path(day))
+
     rows = conform(rows, RAW.columns)
     days = distinct_dates(rows, "partition_date")
     with warehouse.change() as change:
         clustered = rows.hint("rebalance", "partition_date")
-        _store(change, clustered, days, lambda day: join(origin, daily_path(day)), clock, False)
+        _store(change, clustered, days, url_of, clock, by_label=False)
     return days
 
 
@@ -210,7 +216,7 @@ def _store(
     if by_label:
         # A row labelled with a later day of the same load would be removed when that day loads.
         rows = rows.where(~labels_name_later(days, than=F.col("partition_date")))
-    removed = _rows_to_remove(warehouse, days, by_label)
+    removed = _rows_to_remove(change, days, by_label)
     thinned = removed.partitions.difference(days)
     if thinned:
         rows = rows.unionByName(warehouse.read(RAW, thinned).where(~labels_name_one_of(days)))
@@ -226,17 +232,33 @@ def _store(
     return withheld
 
 
-def _rows_to_remove(warehouse: Warehouse, days: Collection[date], by_label: bool) -> Footprint:
-    if warehouse.folder(RAW).is_empty():
+def _rows_to_remove(change: Change, days: Collection[date], by_label: bool) -> Footprint:
+    warehouse = change.warehouse
+    searched = _partitions_claiming(change, days) if by_label else set(days)
+    if not warehouse.folder(RAW).has_any(searched):
         return Footprint()
+    stored, of_these_days = warehouse.read(RAW, searched), is_one_of("partition_date", days)
     if not by_label:
-        return footprint(warehouse.read(RAW, days))
+        return footprint(stored)
     # Two filters, because only apart do they prune partitions and skip row groups.
-    stored, of_these_days = warehouse.read(RAW), is_one_of("partition_date", days)
     labelled = stored.where(~of_these_days & labels_name_one_of(days))
     return footprint(stored.where(of_these_days).unionByName(labelled))
 
 
+def _partitions_claiming(change: Change, days: Collection[date]) -> set[date] | None:
+    """The partitions that may have rows of the days, by file or by label; None for all.
+
+    The totals know this for every partition that has not changed since the last build, which
+    spares a daily load from opening the whole table.
+    """
+    unknown = change.state.stale_partitions
+    if unknown is None:
+        return None
+    numbers = ", ".join(str(label_number(day)) for day in days)
+    claims = change.warehouse.read(USAGE_TOTALS).where(f"stray_label IN ({numbers})")
+    return distinct_dates(claims, "partition_date").union(unknown, days)
+
+
 def _withhold_erased(
     warehouse: Warehouse, rows: DataFrame
 ) -> tuple[DataFrame, dict[date, tuple[int, int]]]:

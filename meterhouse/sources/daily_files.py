@@ -120,7 +120,7 @@ class Source:
         return [check.day for check in self.check(days) if check.readable]
 
     def read(self, days: Collection[date], labels_from_path: bool = False) -> DataFrame:
-        """The typed rows of days that were checked readable."""
+        """The typed rows of days that were found readable."""
         paths = [self.path(day) for day in sorted(days)]
         return read_daily_files(self.spark, paths, labels_from_path)
 
@@ -141,11 +141,11 @@ class Source:
         headers = {}
 
         def look_up(day: date) -> None:
-            if not self._files.is_file(self.path(day)):
-                problems[day] = _ABSENT
-                return
             try:
-                headers[day] = self._files.first_line(self.path(day))
+                if self._files.is_file(self.path(day)):
+                    headers[day] = self._files.first_line(self.path(day))
+                else:
+                    problems[day] = _ABSENT
             except Py4JJavaError as error:
                 problems[day] = f"cannot open the file: {error.java_exception.getMessage()}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import functools
+import re
 import shutil
 import tempfile
 import uuid
@@ -19,6 +20,8 @@ _WRITE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_TABLE_FILE = re.compile(r"\.?(part-\d+-.+\.parquet|_SUCCESS|_temporary)(\.crc)?")
+
 
 def join(folder: str, *names: str) -> str:
     """The path or URL of something inside a folder."""
@@ -159,10 +162,17 @@ def writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at a path and return its stored rows."""
+    """Write a Parquet table, or replace the one written there before, and return its rows.
+
+    Raises:
+        FileExistsError: If the path holds anything else, which an overwrite would destroy.
+    """
+    spark = rows.sparkSession
+    if not all(map(_TABLE_FILE.fullmatch, FileSystem(spark, path).names(path))):
+        raise FileExistsError(f"{path} holds something other than a table that Spark wrote")
     writer(rows).parquet(path)
-    with listing_in_one_wave(rows.sparkSession):
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with listing_in_one_wave(spark):
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

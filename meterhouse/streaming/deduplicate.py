@@ -3,7 +3,8 @@
 Without a watermark, ``dropDuplicates`` would keep every operation ever seen in the stream's state,
 and send all copies of one to the same task. Here the output table is the memory: each batch is
 made distinct, and what the table lacks is appended. A replayed batch, or one that was half
-appended, therefore adds just what is missing.
+appended, therefore adds just what is missing. The price is one scan per batch of the months that
+it touches, so this suits batches of an hour or a day rather than of seconds.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.dates import distinct_dates, is_one_of, operation_month
+from meterhouse.functions.dates import is_one_of, operation_month
+from meterhouse.operators.joins import BROADCAST_KEYS
 from meterhouse.schema import OPERATION_COLUMNS
 from meterhouse.storage import FileSystem, writer
 from meterhouse.streaming import runner
@@ -35,9 +37,14 @@ def deduplicate(
 def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append those operations of a batch that the table does not hold yet."""
     batch = batch.withColumn("operation_month", operation_month())
+    sizes = dict(batch.groupBy("operation_month").count().collect())
     # Copies share their timestamp, so only the batch's own months can hold any.
-    in_reach = is_one_of("operation_month", distinct_dates(batch, "operation_month"))
-    stored = read_folder(spark, path, _STORED_COLUMNS).where(in_reach)
+    stored = read_folder(spark, path, _STORED_COLUMNS).where(is_one_of("operation_month", sizes))
+    if sum(sizes.values()) <= BROADCAST_KEYS:
+        # Of the stored rows, only those that look like one of the batch's need to be shuffled.
+        digest = F.xxhash64(*OPERATION_COLUMNS)
+        wanted = F.broadcast(batch.select(digest.alias("wanted")).distinct())
+        stored = stored.join(wanted, digest == F.col("wanted"), "left_semi")
     # One aggregation does both jobs, and merges the copies of a row before they are shuffled.
     new = (
         stored.withColumn("seen", F.lit(True))

@@ -43,6 +43,10 @@ class TableFolder:
     def is_empty(self) -> bool:
         return not self._entries()
 
+    def has_any(self, dates: Collection[date | None] | None) -> bool:
+        """Whether a partitioned table has a folder for any of the dates, or for any at all."""
+        return not self.is_empty() if dates is None else bool(self.dates_with_folders(dates))
+
     def dates_with_folders(self, dates: Collection[date | None]) -> set[date | None]:
         entries = self._entries()
         return {day for day in dates if self._partition_name(day) in entries}

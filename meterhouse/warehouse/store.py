@@ -118,7 +118,8 @@ class Warehouse:
 
         There is nothing to protect yet, so the rows are written once, without staging.
         """
-        if self._files.exists(join(self.root, _STATE)):
+        has_rows = not (self.folder(RAW).is_empty() and self.folder(LEDGER).is_empty())
+        if has_rows or self._files.exists(join(self.root, _STATE)):
             raise FileExistsError(f"there is already a warehouse at {self.root}")
         tables = [(RAW, conform(raw, RAW.columns).hint("rebalance", RAW.date_column))]
         if ledger is not None:

@@ -7,7 +7,9 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from meterhouse.plans.build import update_marts
 from meterhouse.plans.load import load, reload
+from meterhouse.plans.refresh import refresh
 from meterhouse.sources.daily_files import Source
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from tests.compare import assert_rows, rows_of
@@ -100,13 +102,25 @@ def test_loading_a_day_rewrites_only_the_partitions_that_claim_it(warehouse, fol
     assert ledger_counts(warehouse) == {JAN1: 1, JAN2: 1, JAN3: 0}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_loads_equal_loading_one_day_after_another(warehouse, folder, source, seed):
+def test_after_a_build_a_load_opens_only_the_partitions_that_claim_it(warehouse, folder, source):
+    folder.write(JAN1, [line(JAN1), line(JAN1, label=JAN4)])
+    folder.write(JAN2, [line(JAN2), line(JAN2, label=JAN3)])
+    refresh(warehouse, source, JAN1, JAN2)
+    # A load that opened this partition would fail on it.
+    for path in files_of(warehouse, RAW, JAN1):
+        path.write_bytes(b"not Parquet")
+    folder.write(JAN3, [line(JAN3)])
+    load(warehouse, source, JAN1, JAN3)
+    assert_rows(warehouse.read(RAW, [JAN2, JAN3]), [row(JAN2), row(JAN3)])
+
+
+@pytest.mark.parametrize(("seed", "builds_after"), [(1, ()), (2, ()), (3, (0,)), (4, (0, 1))])
+def test_loads_equal_loading_one_day_after_another(warehouse, folder, source, seed, builds_after):
     rng = random.Random(seed)
     days = [JAN1 + timedelta(days=n) for n in range(6)]
     expected: list[tuple] = []
     counts = {}
-    for _ in range(3):
+    for run in range(3):
         chosen = sorted(rng.sample(days, 3))
         for day in chosen:
             rows = [tuple(v if v != "" else None for v in r) for r in odd_rows(rng, day, 30)]
@@ -115,6 +129,8 @@ def test_loads_equal_loading_one_day_after_another(warehouse, folder, source, se
             expected = [r for r in expected if r[11:14] != labels and r[14] != day] + rows
             counts[day] = sum(r[11:14] == labels for r in expected)
         reload(warehouse, source, chosen)
+        if run in builds_after:
+            update_marts(warehouse)
     assert_rows(warehouse.read(RAW), expected)
     assert ledger_counts(warehouse) == counts
 

@@ -6,6 +6,8 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from meterhouse.models.marts import REGION_MART, TIER_MART
 from meterhouse.plans.load import LOAD_ATTEMPTS
 from meterhouse.privacy.erasure import erasure_account
@@ -102,7 +104,9 @@ def test_line_counts_survive_a_restart(spark, warehouse, tmp_path):
     assert_rows(warehouse.read(aggregates.LINE_QUALITY), counts)
 
 
-def test_each_operation_is_passed_on_once(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_each_operation_is_passed_on_once(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("meterhouse.streaming.deduplicate.BROADCAST_KEYS", broadcast_keys)
     path = str(tmp_path / "operations")
     zero = row(JAN1, credit_usage=0.0)
     undated = row(JAN1, timestamp=None, credit_usage=float("nan"))

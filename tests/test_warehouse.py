@@ -10,7 +10,7 @@ import pytest
 
 from meterhouse.models.marts import REGION_MART
 from meterhouse.session import local_table
-from meterhouse.storage import FileSystem
+from meterhouse.storage import FileSystem, write_table
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from meterhouse.warehouse.folders import TableFolder
 from tests.compare import assert_rows
@@ -173,6 +173,18 @@ def test_external_table_is_never_written(spark, warehouse, odd_export):
         change.replace(RAW, raw_frame(spark, []))
 
 
+def test_folder_with_other_contents_is_never_overwritten(spark, tmp_path):
+    notes = tmp_path / "raw_billing" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    for path in (tmp_path, notes.parent, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).restore(raw_frame(spark, OLD_ROWS))
+    assert notes.read_text() == "keep me"
+
+
 def test_restore_refuses_an_existing_warehouse(spark, filled):
     with pytest.raises(FileExistsError):
         filled.restore(raw_frame(spark, []))
