@@ -1,4 +1,4 @@
-"""The command line: ``python -m meterhouse COMMAND``, or the same through ``spark-submit``."""
+"""The command line: ``python -m meterhouse COMMAND``."""
 
 from __future__ import annotations
 
@@ -42,6 +42,7 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat, "help": "the last day (default: today)"},
     "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to keep"},
     "--force": {"nargs": "+", "default": [], "type": date.fromisoformat, "help": "days to reload"},
+    "--ignore-labels": {"action": "store_true", "help": "remove no rows of other days' files"},
     "--at": {"type": datetime.fromisoformat, "help": "the run's time (default: now)"},
     "--incremental": {"action": "store_true", "help": "scan only the changed raw partitions"},
     "--marts-by-date": {"action": "store_true", "help": "give each mart date its own folder"},
@@ -50,6 +51,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "the folder for the stream's progress"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: once)"},
     "--output": {"help": "a Parquet table to write the result to (default: show it)"},
+    "days": {"nargs": "+", "type": date.fromisoformat, "help": "the days to remove"},
     "statement": {"help": "SQL over the warehouse's tables and models"},
     "name": {"nargs": "?", "help": "the query to run (default: list them)"},
 }
@@ -117,11 +119,18 @@ def _daily(spark, args):
     refresh.scheduled_run(warehouse, source, args.start, run_at).build.raise_if_failed()
 
 
-@_command("--warehouse", "--source", "--landing", "--start", "--end", "--force")
+@_command("--warehouse", "--source", "--landing", "--start", "--end", "--force", "--ignore-labels")
 def _load(spark, args):
     """Load the days that are not loaded yet, and any that are forced."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    load.load(warehouse, source, args.start, args.end or date.today(), args.force)
+    end = args.end or date.today()
+    load.load(warehouse, source, args.start, end, args.force, by_label=not args.ignore_labels)
+
+
+@_command("--warehouse", "days")
+def _unload(spark, args):
+    """Remove the rows and ledger entries of some days, so that they are pending again."""
+    load.unload(Warehouse(spark, args.warehouse), args.days)
 
 
 @_command("--warehouse", "--incremental")

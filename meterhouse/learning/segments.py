@@ -58,11 +58,11 @@ def _profiles(used: DataFrame, types: list[str]) -> DataFrame:
 
 def _squared_distances(centres: np.ndarray) -> Column:
     """An array of the profile's squared distance to each centre."""
-
-    def to(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(profile[{i}] - {float(x)!r}D, 2)" for i, x in enumerate(centre))
-
-    return F.expr(f"array({', '.join(map(to, centres))})")
+    rows = (f"array({', '.join(f'{float(x)!r}D' for x in centre)})" for centre in centres)
+    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
+    return F.expr(
+        f"transform(array({', '.join(rows)}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    )
 
 
 def _assigned(users: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -27,6 +27,7 @@ from meterhouse.functions.dates import (
     labels_name_one_of,
 )
 from meterhouse.models.marts import USAGE_TOTALS
+from meterhouse.operators.clustering import clustered
 from meterhouse.operators.joins import KeySet
 from meterhouse.plans.raw import Footprint, footprint, replace_partitions
 from meterhouse.privacy.retention import apply_cutoffs
@@ -36,6 +37,7 @@ from meterhouse.sources.daily_files import FileCheck, Source
 from meterhouse.sources.layout import daily_path
 from meterhouse.storage import join
 from meterhouse.warehouse import LEDGER, RAW, Change, Table, Warehouse
+from meterhouse.warehouse.folders import no_rows
 from meterhouse.warehouse.tables import ERASED_USERS
 
 log = logging.getLogger(__name__)
@@ -102,15 +104,18 @@ def load(
     end: date,
     force: Iterable[date] = (),
     clock: datetime | None = None,
+    by_label: bool = True,
 ) -> LoadReport:
     """Load the days from start to end that the ledger lacks.
 
     Args:
         force: Days to load as well, even if they are recorded or outside the range.
         clock: The time to record, by default the present.
+        by_label: Whether a day's load also removes the rows of other files that are labelled
+            with it. Without that no row is lost, and the order of the days makes no difference.
     """
     with warehouse.change() as change:
-        return stage_range(change, source, start, end, force, clock)
+        return stage_range(change, source, start, end, force, clock, by_label)
 
 
 def reload(
@@ -121,6 +126,19 @@ def reload(
         return stage_days(change, source, days, clock)
 
 
+def unload(warehouse: Warehouse, days: Collection[date]) -> Footprint:
+    """Back out days: remove the rows from their files and their ledger rows, and tell what went.
+
+    The days are pending again. Rows that their load removed by label do not come back.
+    """
+    with warehouse.change() as change:
+        removed = footprint(warehouse.read(RAW, days))
+        replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
+        change.replace(LEDGER, no_rows(change.spark, LEDGER.columns), days)
+        change.state.mark_stale(removed.partitions, removed.operation_dates)
+    return removed
+
+
 def receive(
     warehouse: Warehouse, rows: DataFrame, origin: str, clock: datetime | None = None
 ) -> set[date]:
@@ -139,8 +157,7 @@ def receive(
     rows = conform(rows, RAW.columns)
     days = distinct_dates(rows, "partition_date")
     with warehouse.change() as change:
-        clustered = rows.hint("rebalance", "partition_date")
-        _store(change, clustered, days, url_of, clock, by_label=False)
+        _store(change, clustered(rows, "partition_date"), days, url_of, clock, by_label=False)
     return days
 
 
@@ -155,6 +172,7 @@ def stage_range(
     end: date,
     force: Iterable[date] = (),
     clock: datetime | None = None,
+    by_label: bool = True,
 ) -> LoadReport:
     """``load`` as part of a larger change."""
     candidates, recorded = days_from(start, end), recorded_days(change.warehouse)
@@ -165,7 +183,7 @@ def stage_range(
         "pending_count": len(pending),
     }
     log.info("%d candidate days, %d processed, %d pending", *counts.values())
-    return replace(stage_days(change, source, pending.union(force), clock), **counts)
+    return replace(stage_days(change, source, pending.union(force), clock, by_label), **counts)
 
 
 def stage_days(
@@ -175,12 +193,7 @@ def stage_days(
     clock: datetime | None = None,
     by_label: bool = True,
 ) -> LoadReport:
-    """``reload`` as part of a larger change.
-
-    Args:
-        by_label: Whether a day's load also removes the rows of other files that are labelled
-            with it. Without that, the order in which days load makes no difference.
-    """
+    """Load days as part of a larger change, whether or not they are recorded."""
     report = LoadReport(source.check(days))
     rows = source.read(report.loaded)
     withheld = _store(change, rows, report.loaded, source.url, clock, by_label)

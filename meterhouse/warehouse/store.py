@@ -28,6 +28,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import distinct_dates, is_one_of
+from meterhouse.operators.clustering import clustered
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import conform
 from meterhouse.session import in_parallel, temporary_settings
@@ -121,7 +122,7 @@ class Warehouse:
         has_rows = not (self.folder(RAW).is_empty() and self.folder(LEDGER).is_empty())
         if has_rows or self._files.exists(join(self.root, _STATE)):
             raise FileExistsError(f"there is already a warehouse at {self.root}")
-        tables = [(RAW, conform(raw, RAW.columns).hint("rebalance", RAW.date_column))]
+        tables = [(RAW, clustered(conform(raw, RAW.columns), RAW.date_column))]
         if ledger is not None:
             tables.append((LEDGER, conform(ledger, LEDGER.columns).coalesce(1)))
         # Even a small export has many days, whose files should not all be written by one task.

@@ -107,9 +107,9 @@ def test_segments_explain_the_profiles_and_repeat(spark, request, tables, share)
     assert_rows(segment_users(read_raw(spark, export).orderBy(F.rand()).repartition(7)), found)
 
 
-@pytest.mark.parametrize("kinds", [1, 3, 4, 5])
+@pytest.mark.parametrize("kinds", [1, 3, 4, 5, 300])
 def test_equal_profiles_share_a_segment_and_no_segment_is_wasted(spark, kinds):
-    rows = [row(JAN1, user_id=n, resource_type=f"t{min(n, kinds - 1)}") for n in range(40)]
+    rows = [row(JAN1, user_id=n, resource_type=f"t{min(n, kinds - 1)}") for n in range(340)]
     segments = defaultdict(set)
     for found in segment_users(raw_frame(spark, rows)).collect():
         segments[min(found.user_id, kinds - 1)].add(found.segment)

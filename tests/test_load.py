@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from meterhouse.plans.build import update_marts
-from meterhouse.plans.load import load, reload
+from meterhouse.plans.load import load, reload, unload
 from meterhouse.plans.refresh import refresh
 from meterhouse.sources.daily_files import Source
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
@@ -102,6 +102,24 @@ def test_loading_a_day_rewrites_only_the_partitions_that_claim_it(warehouse, fol
     assert ledger_counts(warehouse) == {JAN1: 1, JAN2: 1, JAN3: 0}
 
 
+def test_labels_can_be_ignored(warehouse, folder, source):
+    folder.write(JAN1, [line(JAN1, label=JAN2), line(JAN1, label=JAN3)])
+    folder.write(JAN2, [])
+    load(warehouse, source, JAN1, JAN3, by_label=False)
+    folder.write(JAN3, [])
+    load(warehouse, source, JAN1, JAN3, by_label=False)
+    assert_rows(warehouse.read(RAW), [row(JAN1, label=JAN2), row(JAN1, label=JAN3)])
+
+
+def test_unloaded_day_leaves_the_marts_and_is_pending_again(loaded, source):
+    update_marts(loaded)
+    assert unload(loaded, [JAN2, JAN4]).rows == {JAN2: 5}
+    assert ledger_counts(loaded) == {JAN1: 4} and loaded.read(RAW).count() == 4
+    assert update_marts(loaded) == {JAN1, JAN2}
+    assert load(loaded, source, JAN1, JAN2).loaded == [JAN2]
+    assert unload(loaded, [JAN4]).rows == {} and loaded.read(RAW).count() == 9
+
+
 def test_after_a_build_a_load_opens_only_the_partitions_that_claim_it(warehouse, folder, source):
     folder.write(JAN1, [line(JAN1), line(JAN1, label=JAN4)])
     folder.write(JAN2, [line(JAN2), line(JAN2, label=JAN3)])

@@ -11,13 +11,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.operators.clustering import clustered
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import KeySet
 from meterhouse.operators.median import exact_median
 from meterhouse.operators.runs import state_runs
 from meterhouse.operators.sampling import sample_strata
 from meterhouse.operators.skew import hot_keys
-from meterhouse.session import local_table
+from meterhouse.session import local_table, parallelism
 from tests.compare import assert_rows, rows_of
 
 
@@ -91,6 +92,14 @@ def test_key_set_broadcasts_only_within_its_limit(spark, limit, capsys):
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == bool(limit)
 
 
+def test_rows_are_shuffled_for_a_write_only_if_they_are_scattered(spark):
+    tasks = 10 * parallelism(spark)
+    in_order = spark.range(50_000, numPartitions=tasks).selectExpr("id div 100 AS day")
+    scattered = spark.range(50_000, numPartitions=tasks).selectExpr("id % 500 AS day")
+    assert clustered(in_order, "day") is in_order
+    assert clustered(scattered, "day") is not scattered
+
+
 def test_sample_has_exact_sizes_and_depends_on_rows_and_seed_alone(spark):
     rows = [("big", n) for n in range(2000)] + [("big", -1)] * 1001 + [(None, n) for n in range(11)]
     frame = local_table(spark, rows, {"stratum": "string", "value": "int"})
