@@ -79,6 +79,14 @@ def find_queries(*other_modules: str) -> dict[str, Callable[[SparkSession, str],
     }
 
 
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    """The warehouse, which must exist: an erasure at a mistyped path must not look like success."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.exists():
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Source(spark, args.source, landing=getattr(args, "landing", None))
 
@@ -92,7 +100,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 @_command("--warehouse", "--marts-by-date")
 def _init(spark, args):
-    """Create an empty warehouse. The other commands do so too, with the default layout."""
+    """Create an empty warehouse. The commands that load do so too, in the default layout."""
     Warehouse(spark, args.warehouse).create(MART_TABLES if args.marts_by_date else ())
 
 
@@ -130,13 +138,13 @@ def _load(spark, args):
 @_command("--warehouse", "days")
 def _unload(spark, args):
     """Remove the rows and ledger entries of some days, so that they are pending again."""
-    load.unload(Warehouse(spark, args.warehouse), args.days)
+    load.unload(_existing(spark, args), args.days)
 
 
 @_command("--warehouse", "--incremental")
 def _build(spark, args):
     """Build and check the models without loading."""
-    result = build.build(Warehouse(spark, args.warehouse), incremental=args.incremental)
+    result = build.build(_existing(spark, args), incremental=args.incremental)
     _deliver(result.report(spark), None)
     result.raise_if_failed()
 
@@ -144,7 +152,7 @@ def _build(spark, args):
 @_command("--warehouse")
 def _quarantine(spark, args):
     """Publish the marts without the rows that break a rule, and set those rows aside."""
-    publish_without_bad_rows(Warehouse(spark, args.warehouse)).raise_if_failed()
+    publish_without_bad_rows(_existing(spark, args)).raise_if_failed()
 
 
 @_command("--warehouse", "--source", "--checkpoint", "--every")
@@ -172,7 +180,7 @@ def _diagnose(spark, args):
 @_command("--warehouse", "--requests")
 def _erase(spark, args):
     """Erase users from the raw table, and recompute the mart dates that they were part of."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     erasure.erase(warehouse, read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS))
     build.build(warehouse, warehouse.state().built_through, incremental=True).raise_if_failed()
 
@@ -180,32 +188,32 @@ def _erase(spark, args):
 @_command("--warehouse", "--before")
 def _expire(spark, args):
     """Delete the raw partitions before a day. The marts keep their history."""
-    retention.delete_before(Warehouse(spark, args.warehouse), args.before)
+    retention.delete_before(_existing(spark, args), args.before)
 
 
 @_command("--warehouse", "--before")
 def _anonymize(spark, args):
     """Strip the identifiers from the raw partitions before a day."""
-    retention.anonymize_before(Warehouse(spark, args.warehouse), args.before)
+    retention.anonymize_before(_existing(spark, args), args.before)
 
 
 @_command("--warehouse", "--output")
 def _pseudonymize(spark, args):
     """Give the operations with tokens for identifiers, keyed by $METERHOUSE_TOKEN_SECRET."""
-    raw = Warehouse(spark, args.warehouse).read(RAW)
+    raw = _existing(spark, args).read(RAW)
     _deliver(sharing.pseudonymize(raw, os.environ.get(SECRET_VARIABLE, "")), args.output)
 
 
 @_command("--warehouse", "--output", "statement")
 def _sql(spark, args):
     """Run SQL over the raw table, the ledger, both views and both marts."""
-    _deliver(catalog.query(Warehouse(spark, args.warehouse), args.statement), args.output)
+    _deliver(catalog.query(_existing(spark, args), args.statement), args.output)
 
 
 @_command("--warehouse", "--output")
 def _catalog(spark, args):
     """Describe every column of the tables and models, with its lineage."""
-    _deliver(documentation.describe(Warehouse(spark, args.warehouse)), args.output)
+    _deliver(documentation.describe(_existing(spark, args)), args.output)
 
 
 @_command("--export", "--output", "name")

@@ -114,7 +114,9 @@ def check_and_publish(change: Change, totals: DataFrame, incremental: bool = Fal
     change.state.broken_rules = result.broken_rules
     if result.marts_published:
         _stage_marts(change, totals, incremental)
-    if not result.passed:
+    if result.passed:
+        log.info("All %d rules passed", len(result.results))
+    else:
         marts = "replaced" if result.marts_published else "left as they were"
         log.error("Build failed on %s; the marts are %s", ", ".join(result.broken_rules), marts)
     return result

@@ -197,8 +197,11 @@ def stage_days(
     report = LoadReport(source.check(days))
     rows = source.read(report.loaded)
     withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
-    for day, cause in report.skipped.items():
-        log.info("Skipped %s: %s", day, cause)
+    for check in report.checks:
+        if not check.readable:
+            # A file that is not there yet is routine; one that is rejected needs someone to act.
+            level = logging.WARNING if check.found else logging.INFO
+            log.log(level, "Skipped %s: %s", check.day, check.problem)
     log.info("Loaded %d days and skipped %d", len(report.loaded), len(report.skipped))
     return replace(report, withheld=withheld)
 

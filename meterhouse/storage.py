@@ -54,6 +54,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names of what a folder holds; none if there is no such folder."""
         if not self.exists(folder):

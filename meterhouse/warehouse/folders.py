@@ -19,6 +19,8 @@ from meterhouse.warehouse.tables import Table
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Emptying a partition takes a Spark job. From this size on, writing it again takes longer.
+LARGE_PARTITION_BYTES = 4 << 20
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -51,6 +53,11 @@ class TableFolder:
         entries = self._entries()
         return {day for day in dates if self._partition_name(day) in entries}
 
+    def are_large(self, dates: Collection[date | None]) -> bool:
+        """Whether some stored partitions are large, going by the middle one."""
+        paths = self._partition_paths(dates) if self._table.bulk else []
+        return bool(paths) and self._files.size(paths[len(paths) // 2]) >= LARGE_PARTITION_BYTES
+
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the files of the others."""
         table = self._table
@@ -70,18 +77,26 @@ class TableFolder:
 
     def write_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
         """Replace some dates of a partitioned table, also those for which there are no rows."""
-        spark, column = self._spark, self._table.date_column
+        column = self._table.date_column
 
         def overwrite_filled() -> None:
             dynamic = writer(self._spread(rows)).option("partitionOverwriteMode", "dynamic")
             dynamic.partitionBy(column).parquet(self.path)
 
         # A dynamic overwrite leaves a partition as it was when it has no rows for it.
-        def clear_emptied() -> None:
-            emptied = self._partition_paths(set(dates) - distinct_dates(rows, column))
-            in_parallel(spark, self._write_no_rows, emptied)
+        def empty_the_others() -> None:
+            self.empty_dates(set(dates) - distinct_dates(rows, column))
+
+        together(self._spark, overwrite_filled, empty_the_others)
+
+    def empty_dates(self, dates: Collection[date | None]) -> None:
+        """Overwrite partitions with no rows. A partitioned write leaves not even an empty file."""
 
-        together(spark, overwrite_filled, clear_emptied)
+        def write_no_rows(partition: str) -> None:
+            nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+            writer(nothing).partitionBy("part").parquet(partition)
+
+        in_parallel(self._spark, write_no_rows, self._partition_paths(dates))
 
     def take_files(self, other: TableFolder, but: Collection[date | None]) -> None:
         """Move in the files that another folder has in this one's layout, but for some dates."""
@@ -95,11 +110,6 @@ class TableFolder:
         self._files.make_folder(self.path)
         in_parallel(self._spark, move, names)
 
-    def _write_no_rows(self, partition: str) -> None:
-        """Overwrite a partition with no rows. A partitioned write leaves not even an empty file."""
-        nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
-        writer(nothing).partitionBy("part").parquet(partition)
-
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share the many small files of a summary table among the cores."""
         if self._table.bulk:

@@ -5,8 +5,9 @@ the old files and moving in the new. So a change goes in three steps:
 
 1. *Stage.* The new rows are written to a folder under ``_staging``. The tables are untouched.
 2. *Commit.* One file, moved into that folder, says which tables and dates the rows replace.
-3. *Publish.* Files of new days and new tables are moved into place, and the other staged rows
-   overwrite the stored ones. The ledger comes last, and the staging folder is removed.
+3. *Publish.* Staged files are moved into place, after any large partition in their way has been
+   emptied. Small tables and partitions are simply overwritten, which is quicker for them. The
+   ledger comes last, and the staging folder is removed.
 
 A stop before the commit changes nothing. After it, readers see the staged rows in place of the
 old ones, and the next change begins by publishing them again. There must be one writer at a time.
@@ -53,13 +54,21 @@ _views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 @dataclass(frozen=True)
 class Replacement:
-    """What the staged rows of a table overwrite: some dates, or all of it if ``dates`` is None.
+    """What the staged rows of a table take the place of.
 
-    Staged rows of other dates have nothing to overwrite, and are simply added.
+    Attributes:
+        dates: The stored dates that go, or None for the whole table. Staged rows of other dates
+            have nothing in their way, and are simply added.
+        by_moving: Whether those dates are emptied and their files moved in, not written again.
     """
 
     table: Table
     dates: Days | None
+    by_moving: bool = False
+
+    def emptied_marker(self, staging: str) -> str:
+        """A file that, once it exists, says that the dates have gone and must not go again."""
+        return join(staging, f"{self.table.name}.emptied")
 
 
 @dataclass
@@ -72,7 +81,7 @@ class Journal:
 
     def to_json(self) -> dict:
         tables = [
-            {"table": asdict(item.table), "dates": encode_days(item.dates)}
+            {**asdict(item), "dates": encode_days(item.dates)}
             for item in self.replacements.values()
         ]
         return {"state": self.state.to_json(), "tables": tables}
@@ -80,7 +89,7 @@ class Journal:
     @classmethod
     def from_json(cls, folder: str, values: dict) -> Journal:
         items = [
-            Replacement(Table(**item["table"]), decode_days(item["dates"]))
+            Replacement(Table(**item["table"]), decode_days(item["dates"]), item["by_moving"])
             for item in values["tables"]
         ]
         return cls(folder, State.from_json(values["state"]), {i.table.name: i for i in items})
@@ -94,6 +103,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
+    def exists(self) -> bool:
+        return self._files.exists(join(self.root, _STATE))
+
     def create(
         self, partitioned: Sequence[Table] = (), external: Mapping[str, str] | None = None
     ) -> Warehouse:
@@ -104,7 +116,7 @@ class Warehouse:
                 that an update leaves the files of other dates alone.
             external: Paths by table name of tables to read in place. They cannot be changed.
         """
-        if not self._files.exists(join(self.root, _STATE)):
+        if not self.exists():
             state = State([table.name for table in partitioned], dict(external or {}))
             for table in (RAW, LEDGER):
                 self._files.make_folder(join(self.root, table.name))
@@ -120,7 +132,7 @@ class Warehouse:
         There is nothing to protect yet, so the rows are written once, without staging.
         """
         has_rows = not (self.folder(RAW).is_empty() and self.folder(LEDGER).is_empty())
-        if has_rows or self._files.exists(join(self.root, _STATE)):
+        if has_rows or self.exists():
             raise FileExistsError(f"there is already a warehouse at {self.root}")
         tables = [(RAW, clustered(conform(raw, RAW.columns), RAW.date_column))]
         if ledger is not None:
@@ -192,6 +204,10 @@ class Warehouse:
         if dates is None:
             stored.write(staged.read())
             return
+        if dates and replacement.by_moving:
+            stored.empty_dates(dates)
+            self._files.write_line(replacement.emptied_marker(staging), "")
+            dates = set()
         stored.take_files(staged, but=dates)
         if dates:
             stored.write_dates(staged.read(dates), dates)
@@ -237,8 +253,12 @@ class Warehouse:
         """The committed change that is not yet published, or else one that replaces nothing."""
         for folder in self._staging_folders():
             if self._files.exists(join(folder, _COMMITTED)):
-                return Journal.from_json(folder, self._read_json(join(folder, _COMMITTED)))
-        if self._files.exists(join(self.root, _STATE)):
+                journal = Journal.from_json(folder, self._read_json(join(folder, _COMMITTED)))
+                for name, item in journal.replacements.items():
+                    if self._files.exists(item.emptied_marker(folder)):
+                        journal.replacements[name] = replace(item, dates=set())
+                return journal
+        if self.exists():
             return Journal("", State.from_json(self._read_json(join(self.root, _STATE))))
         return Journal("", State())
 
@@ -307,21 +327,22 @@ class Change:
         table = _laid_out(table, self.state)
         rows, stored = conform(rows, table.columns), self.warehouse.folder(table)
         if stored.is_empty():
-            overwritten, adds_files = set(), True
+            replacement, moves_files = Replacement(table, set()), True
         elif dates is None:
-            overwritten, adds_files = None, False
+            replacement, moves_files = Replacement(table, None), False
         elif table.partitioned:
-            overwritten = stored.dates_with_folders(dates)
-            adds_files = len(overwritten) < len(set(dates))
+            present = stored.dates_with_folders(dates)
+            replacement = Replacement(table, present, by_moving=stored.are_large(present))
+            moves_files = replacement.by_moving or present != set(dates)
         else:
             others = stored.read().where(~is_one_of(table.date_column, dates))
             rows = others.unionByName(rows).hint("rebalance")
-            overwritten, adds_files = None, False
+            replacement, moves_files = Replacement(table, None), False
         # Files that will be moved need their final layout. Others are cheaper in one piece.
-        layout = table if adds_files else _in_one_piece(table)
+        layout = table if moves_files else _in_one_piece(table)
         staged = self.warehouse.folder(layout, self._journal.folder)
         staged.write(rows)
-        self._journal.replacements[table.name] = Replacement(table, overwritten)
+        self._journal.replacements[table.name] = replacement
         return staged
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

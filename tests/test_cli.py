@@ -43,6 +43,12 @@ def test_life_of_a_warehouse(spark, warehouse, folder, tmp_path, capsys, monkeyp
     assert spark.read.parquet(str(tmp_path / "tokens")).count() == 4
 
 
+def test_mistyped_warehouse_is_refused(spark, warehouse):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["expire", "--warehouse", warehouse.root, "--before", "2024-01-01"], spark)
+    assert not warehouse.exists()
+
+
 def test_source_commands_store_nothing_but_their_output(spark, folder, capsys):
     folder.write_two_days()
     folder.write(JAN3, ["made-up junk"])

@@ -11,7 +11,7 @@ import pytest
 from meterhouse.models.marts import REGION_MART
 from meterhouse.session import local_table
 from meterhouse.storage import FileSystem, write_table
-from meterhouse.warehouse import LEDGER, RAW, Warehouse
+from meterhouse.warehouse import LEDGER, RAW, Warehouse, folders
 from meterhouse.warehouse.folders import TableFolder
 from tests.compare import assert_rows
 from tests.days import (
@@ -43,17 +43,20 @@ def ledger(spark, counts):
     return local_table(spark, entries, LEDGER.columns)
 
 
-@pytest.fixture
-def filled(spark, warehouse) -> Warehouse:
+@pytest.fixture(params=["small partitions", "large partitions"])
+def filled(spark, warehouse, request, monkeypatch) -> Warehouse:
+    if request.param == "large partitions":
+        monkeypatch.setattr(folders, "LARGE_PARTITION_BYTES", 0)
     return warehouse.restore(raw_frame(spark, OLD_ROWS), ledger(spark, {JAN1: 1, JAN2: 1, JAN3: 1}))
 
 
-def replace_add_and_empty(warehouse: Warehouse) -> None:
+def replace_add_and_empty(warehouse: Warehouse, once_staged=lambda: None) -> None:
     spark, days = warehouse.spark, [JAN1, JAN2, JAN4]
     with warehouse.change() as change:
         change.replace(RAW, raw_frame(spark, NEW_ROWS), days)
         change.replace(LEDGER, ledger(spark, {JAN1: 1, JAN2: 0, JAN4: 1}), days)
         change.state.built_through = JAN4
+        once_staged()
 
 
 def assert_changed(warehouse: Warehouse) -> None:
@@ -106,12 +109,17 @@ def test_stop_before_the_commit_changes_nothing(filled, monkeypatch):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(Warehouse, "_publish"), (TableFolder, "write_dates"), (Warehouse, "_write_state")],
+    [
+        (Warehouse, "_publish"),
+        (TableFolder, "empty_dates"),
+        (TableFolder, "take_files"),
+        (TableFolder, "write"),
+        (Warehouse, "_write_state"),
+    ],
 )
 def test_stop_after_the_commit_is_finished_by_the_next_change(filled, monkeypatch, owner, step):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
-        replace_add_and_empty(filled)
+        replace_add_and_empty(filled, once_staged=lambda: patch.setattr(owner, step, stop))
 
     assert filled.leftovers() == []
     assert_changed(filled)
@@ -130,6 +138,7 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(TableFolder, "write_dates", remove_old_files_and_stop)
+        patch.setattr(TableFolder, "empty_dates", remove_old_files_and_stop)
         replace_add_and_empty(filled)
 
     assert_changed(filled)
@@ -138,6 +147,14 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
     assert_changed(filled)
 
 
+def test_large_partition_is_written_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(folders, "LARGE_PARTITION_BYTES", 0)
+    with warehouse.restore(raw_frame(spark, OLD_ROWS)).change() as change:
+        staged = change.replace(RAW, raw_frame(spark, NEW_ROWS[:1]), [JAN1])
+        names = {path.name for path in Path(staged.path).rglob("*.parquet")}
+    assert {path.name for path in files_of(warehouse, RAW, JAN1)} == names
+
+
 def test_half_moved_folder_is_completed(spark, tmp_path):
     for name in ("staged/a", "staged/b", "table/c"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
