@@ -31,6 +31,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Noting the Python line of every column expression slows the planning of each job.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A refresh compiles more than the default 100 classes, and a stream repeats it.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
