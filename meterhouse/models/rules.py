@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.models.marts import DIMENSIONS, MARTS, add_up, per_mart, sum_operations
-from meterhouse.models.views import VIEWS, operations
+from meterhouse.models.marts import DIMENSIONS, MARTS, Mart, add_up, per_mart, sum_operations
+from meterhouse.models.views import VIEWS, View, operations
 
 # In the order in which they are built.
 MODELS = (*VIEWS, *MARTS)
@@ -72,31 +72,27 @@ def _per_rule(groups: DataFrame) -> DataFrame:
 
     A view's rows are operations, and a mart's are groups. An empty table still gives every rule.
     """
-
-    def over_operations(total: str) -> str:
-        # Either mart's groups cover every operation once.
-        return f"coalesce(sum({total}) FILTER (WHERE mart = '{MARTS[0].label}'), 0)"
+    # Each count's name by its aggregate, so that rules which share one have it computed once.
+    counts: dict[str, str] = {}
+
+    def count(model: View | Mart, null_in: str | None) -> str:
+        if isinstance(model, Mart):
+            is_null = f"{null_in} IS NULL" if null_in else "true"
+            sql = f"count_if(mart = '{model.label}' AND {is_null})"
+        else:
+            # Either mart's groups cover every operation once.
+            total = f"null_{null_in}" if null_in else "operations"
+            sql = f"coalesce(sum({total}) FILTER (WHERE mart = '{MARTS[0].label}'), 0)"
+        return counts.setdefault(sql, f"count_{len(counts)}")
 
     rules = [
-        (view.name, column, over_operations("operations"), over_operations(f"null_{column}"))
-        for view in VIEWS
-        for column in view.not_null
-    ] + [
-        (
-            mart.name,
-            column,
-            f"count_if(mart = '{mart.label}')",
-            f"count_if(mart = '{mart.label}' AND {column} IS NULL)",
-        )
-        for mart in MARTS
-        for column in mart.not_null
+        f"'{model.name}', '{column}', {count(model, None)}, {count(model, column)}"
+        for model in MODELS
+        for column in model.not_null
     ]
-    rows = ", ".join(
-        f"struct('{model}' AS model, '{column}' AS column_name, "
-        f"{size} AS model_rows, {failures} AS failures)"
-        for model, column, size, failures in rules
+    return groups.selectExpr(*(f"{sql} AS {name}" for sql, name in counts.items())).selectExpr(
+        f"stack({len(rules)}, {', '.join(rules)}) AS (model, column_name, model_rows, failures)"
     )
-    return groups.agg(F.expr(f"array({rows})").alias("rules")).select(F.inline("rules"))
 
 
 def check(totals: DataFrame) -> list[RuleResult]:

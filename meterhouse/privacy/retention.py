@@ -6,6 +6,7 @@ apply them too, so a forced reload cannot bring back what retention has removed.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from meterhouse.warehouse import RAW, Warehouse
 from meterhouse.warehouse.folders import no_rows
 from meterhouse.warehouse.state import State
 
+log = logging.getLogger(__name__)
+
 # Stands for every anonymized user. A null would break the rule on user_id, and a pseudonym would
 # still be personal data.
 ANONYMOUS_USER = -1
@@ -26,13 +29,17 @@ ANONYMOUS_USER = -1
 def delete_before(warehouse: Warehouse, cutoff: date) -> set[date]:
     """Delete the raw partitions before a day, and return those that had rows.
 
-    Their days stay in the ledger. The marts keep the dates before the cutoff from now on.
+    Their days stay in the ledger. From now on the marts keep the dates before the cutoff as they
+    are, so build them first if they lag behind the raw table.
     """
     with warehouse.change() as change:
         cutoff = max(cutoff, change.state.deleted_before or cutoff)
         change.state.deleted_before = cutoff
         removed = footprint(warehouse.read(RAW).where(_before(cutoff)))
         if removed.partitions:
+            stale = change.state.stale_dates
+            if stale is None or any(map(change.state.is_frozen, stale)):
+                log.warning("The marts are frozen before %s although they are not current", cutoff)
             replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
             note_removal(change, removed)
     warn_of_leftovers(warehouse)

@@ -158,6 +158,14 @@ def test_deleted_days_stay_recorded_and_their_mart_rows_frozen(built, folder, so
     assert built.read(RAW, [JAN1]).isEmpty()
 
 
+@pytest.mark.parametrize("current", [True, False])
+def test_deleting_warns_if_it_freezes_marts_that_lag_behind(spark, built, caplog, current):
+    if not current:
+        erasure.erase(built, requests(spark, 1))
+    retention.delete_before(built, JAN2)
+    assert ("not current" in caplog.text) != current
+
+
 def test_anonymized_days_keep_their_figures_and_no_identifier(built, source):
     newer = files_of(built, RAW, JAN2)
     assert retention.anonymize_before(built, JAN2) == {JAN1}
