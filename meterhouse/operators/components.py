@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.skew import for_skewed_join
-from meterhouse.storage import materialize
+from meterhouse.storage import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "components")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
-    return links
+    with Scratch(edges.sparkSession, "components") as scratch:
+        links = scratch.keep(links.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(links):
+            links = scratch.keep(_small_star(_large_star(links)))
+        return materialize(links, "components")
 
 
 def _are_stars(links: DataFrame) -> bool:

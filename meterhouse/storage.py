@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import functools
+import itertools
 import re
 import shutil
 import tempfile
@@ -186,3 +187,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     chooses between a broadcast and a shuffle.
     """
     return write_table(rows, join(work_folder(rows.sparkSession, purpose), "rows"))
+
+
+class Scratch:
+    """The intermediate tables of one step of a job, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = WorkFolder(spark, shared_folder(spark), purpose)
+        self._names = map(str, itertools.count())
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result can only be read within the block."""
+        return write_table(rows, join(self._folder.path, next(self._names)))
