@@ -13,8 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm import jaccard, substrings
-from meterhouse.storage import join
+from meterhouse.llm import (
+    decontamination,
+    jaccard,
+    language,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    urls,
+    warc,
+)
+from meterhouse.llm.token_ids import read_tokenizer
+from meterhouse.storage import join, work_folder
+
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
+
+URL_RULES = (
+    (urls.ALLOW, "com/"),
+    (urls.BLOCK, "example.com/en/"),
+    (urls.ALLOW, "www.example.com/en/"),
+    (urls.BLOCK, "net/es/"),
+    (urls.BLOCK, "net/fr/"),
+)
 
 
 def read(spark: SparkSession, corpus: str, table: str) -> DataFrame:
@@ -25,6 +49,65 @@ def _texts(spark: SparkSession, corpus: str) -> DataFrame:
     return read(spark, corpus, "documents").select("doc_id", "text")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one fold, by a hash of its id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    tokenizer = read_tokenizer(PACKING_TOKENIZER)
+    pieces = packing.cut_pieces(_texts(spark, corpus), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, as they are or with other values."""
+    items = read(spark, corpus, "benchmark")
+    return decontamination.find_contamination(_texts(spark, corpus), items).drop("text")
+
+
+def archived_pages(spark: SparkSession, corpus: str) -> DataFrame:
+    """The records read back from an archive of all pages, with repeated payloads as revisits."""
+    folder = work_folder(spark, "archive")
+    warc.write_archive(read(spark, corpus, "pages"), folder)
+    records = warc.read_archive(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a third of them."""
+    docs, held_out = _texts(spark, corpus), _in_fold(1, 3)
+    model = quality.train(docs, read(spark, corpus, "labels").where(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def unigram_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's number of tokens in the best segmentation into 32,000 scored pieces."""
+    vocabulary = token_counts.sentencepiece_vocabulary(read_tokenizer(COUNTING_TOKENIZER))
+    return token_counts.count_tokens(_texts(spark, corpus), vocabulary).drop("text")
+
+
+def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's main language, by a model that has not seen a quarter of them."""
+    held_out = _in_fold(2, 4)
+    model = language.train(read(spark, corpus, "documents").where(~held_out))
+    return language.identify(_texts(spark, corpus), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("languages").alias("n_languages"),
+    )
+
+
+def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by its host's trust and distrust."""
+    pages = read(spark, corpus, "pages").select("page_id", "url", "html")
+    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url", "html")
+
+
 def near_duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's class and links at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard.jaccard_join(_texts(spark, corpus)).drop("text")
