@@ -6,7 +6,8 @@ model with hinge loss is fitted to those vectors by dual coordinate descent (Hsi
 
 The n-grams are words and word pairs, and runs of up to three *shapes*. A shape is a word's
 punctuation and case, and whether it continues a phrase that the text has used before. Shapes carry
-what marks junk over to words that were never labelled.
+what marks junk over to words that were never labelled. Indicators cannot count, so a text also has
+one for each twentieth of its words that are such repeats.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _SHAPES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 _PHRASE_WORDS = 4
+_REPEAT_LEVELS = 20
 _MAX_EPOCHS = 30
 _GRADIENT_TOLERANCE = 0.05
 # Turns a margin of 1 into a score of 0.95.
@@ -98,10 +100,13 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = words.vocabulary
     for pattern, mark in _SHAPES:
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
-    shapes = mix(hash_strings(shapes)[words.codes] + _said_before(words))
+    repeated = _said_before(words)
+    shapes = mix(hash_strings(shapes)[words.codes] + repeated)
 
     owners = words.owners.astype(np.uint64) << np.uint64(_FEATURE_BITS)
-    found = []
+    share = np.bincount(words.owners, repeated, len(texts)) / np.maximum(words.counts, 1)
+    holders, levels = np.nonzero(share[:, None] * _REPEAT_LEVELS > np.arange(_REPEAT_LEVELS))
+    found = [(holders << _FEATURE_BITS | levels).astype(np.uint64)]
     for tokens, order in ((spellings, 1), (spellings, 2), (shapes, 1), (shapes, 2), (shapes, 3)):
         buckets = run_hashes(tokens, order) >> np.uint64(64 - _FEATURE_BITS)
         found.append(distinct((owners | buckets)[words.starts_run(order)]))
