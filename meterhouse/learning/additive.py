@@ -1,16 +1,18 @@
-"""Regression on a few coded columns, with one weight per value of each.
+"""Regression on a few coded columns, with one weight per value of each, however rare.
 
 Billing rows are first summed into *cells*, one per combination of values, so the solver iterates
-over those and never over the rows. A model is a small table of ``term`` and ``weight`` that can
-be read, stored and joined like any other.
+over those and never over the rows. A model is a table of ``term`` and ``weight`` that can be read,
+stored and joined like any other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,19 @@ from meterhouse.session import local_table
 MODEL_COLUMNS = {"term": "string", "weight": "double"}
 
 _INTERCEPT = "intercept"
-# A value gets a weight of its own from this share of the rows on. That bounds the terms of each
-# column, and with four columns keeps them within the 4,096 that the solver takes.
-_MIN_SHARE = 0.001
 # Every weight is pulled towards 0 as by this many rows, so rare values stay near the average.
 _PRIOR_ROWS = 1.0
+_CELLS_PER_TASK = 500_000
+_SOLVER = {"weightCol": "rows", "standardization": False, "maxIter": 300, "tol": 1e-9}
 
 
-def _terms(features: Sequence[str]) -> Column:
-    """A row's values as terms such as ``region=north``. A null has no term."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in features)))
+def _term(name: str) -> Column:
+    """A value as a term such as ``region=north``. A null has no term."""
+    return F.concat(F.lit(f"{name}="), name)
 
 
 def fit(cells: DataFrame, features: Sequence[str], family: str) -> DataFrame:
-    """Fit a generalized linear model.
+    """Fit a generalized linear model by L-BFGS, which holds nothing larger than the weights.
 
     Args:
         cells: The features, the number of ``rows`` with those values, and their mean ``label``.
@@ -40,34 +41,39 @@ def fit(cells: DataFrame, features: Sequence[str], family: str) -> DataFrame:
         family: ``gaussian`` for any label, or ``binomial`` for shares strictly between 0 and 1.
     """
     spark = cells.sparkSession
-    rows = cells.agg(F.sum("rows")).first()[0]
+    rows, count = cells.agg(F.sum("rows"), F.count("*")).first()
     if not rows:
         return local_table(spark, [(_INTERCEPT, 0.0)], MODEL_COLUMNS)
-    examples = cells.select("label", "rows", _terms(features).alias("terms"))
-    common = (
-        examples.withColumn("term", F.explode("terms"))
-        .groupBy("term")
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= _MIN_SHARE * rows)
+    terms = F.array_compact(F.array(*map(_term, features)))
+    # A fixed layout makes the sums, and so the solver's path, the same for the same cells.
+    examples = (
+        cells.repartition(math.ceil(count / _CELLS_PER_TASK), *features)
+        .sortWithinPartitions(*features)
+        .select(F.round("label", 10).alias("label"), "rows", terms.alias("terms"))
     )
+    known = examples.select(F.explode("terms")).distinct().toArrow()[0].to_pylist()
     # The intercept is also a term that no row has, since the solver needs at least one.
-    vocabulary = [_INTERCEPT, *sorted(row.term for row in common.collect())]
+    vocabulary = [_INTERCEPT, *sorted(known)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    solver = GeneralizedLinearRegression(
-        family=family, weightCol="rows", regParam=_PRIOR_ROWS / rows
-    )
+    if family == "binomial":
+        outcomes = "stack(2, 1D, rows * label, 0D, rows * (1 - label)) AS (label, rows)"
+        examples = examples.selectExpr("terms", outcomes)
+        solver = LogisticRegression(regParam=_PRIOR_ROWS / rows, **_SOLVER)
+    else:
+        solver = LinearRegression(regParam=_PRIOR_ROWS / rows, solver="l-bfgs", **_SOLVER)
     model = solver.fit(encoder.transform(examples))
     weights = [model.intercept, *model.coefficients.toArray()[1:]]
-    # Rounding drops the last digits, which depend on the order in which the cells were summed.
     return local_table(spark, zip(vocabulary, (round(float(w), 7) for w in weights)), MODEL_COLUMNS)
 
 
 def with_score(rows: DataFrame, features: Sequence[str], model: DataFrame) -> DataFrame:
     """Add the sum of the weights as ``score``. A null or unseen value counts as the average."""
-    weights = model.agg(F.map_from_entries(F.collect_list(F.struct("term", "weight")))).scalar()
-    total = F.aggregate(
-        F.array_append(_terms(features), _INTERCEPT),
-        F.lit(0.0),
-        lambda so_far, term: so_far + F.coalesce(F.try_element_at("weights", term), F.lit(0.0)),
-    )
-    return rows.withColumn("weights", weights).withColumn("score", total).drop("weights")
+    intercept = model.where(F.col("term") == _INTERCEPT).select("weight").scalar()
+    rows = rows.withColumn("score", intercept)
+    for name in features:
+        rows = (
+            rows.join(model, _term(name) == F.col("term"), "left")
+            .withColumn("score", F.col("score") + F.coalesce("weight", F.lit(0.0)))
+            .drop(*MODEL_COLUMNS)
+        )
+    return rows

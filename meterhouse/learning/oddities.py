@@ -1,7 +1,8 @@
 """User-days that depart from the user's own normal, for review of abuse and billing errors.
 
 A user's normal is learned per currency from their own active days, by medians, so the odd days do
-not move it. Each day is scored on four signs, all in standard deviations above that normal:
+not move it. A user with only a few days has no normal yet, and is compared with the days of all
+users in that currency. Each day is scored on four signs, in standard deviations above the normal:
 
 * ``volume``: far more operations, as with a runaway job or stolen credentials.
 * ``price``: far more credits than such operations usually cost the user, as with a wrong tariff.
@@ -11,13 +12,14 @@ not move it. Each day is scored on four signs, all in standard deviations above
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import has_finite_amount, sum_where
 from meterhouse.functions.dates import operation_date
 from meterhouse.learning.operations import COST_FEATURES
 from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.ranking import numbered
 from meterhouse.storage import materialize
 
 _USER = ("user_id", "currency")
@@ -34,41 +36,52 @@ _PRIOR_OUTCOMES, _PRIOR_FAILURES = 20, 2
 
 
 def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
-    """Every active day of the users who have at least ``min_days``, with ``score`` and ``reason``.
+    """Every active day of every user, with its ``score`` and ``reason``.
 
+    The ``baseline`` is the ``user`` from ``min_days`` active days on, and else the ``population``.
     The windows see one row per day of a user, however many operations the user has.
     """
     user = Window.partitionBy(*_USER)
     operations = F.col("operation_count")
+    measures = {
+        "volume": 2 * F.sqrt(operations),
+        "price": F.log(F.try_divide("charged_credits", "typical_credits")),
+    }
+    days = materialize(_user_days(raw).withColumns(measures), "days")
+    has_history, everyone = F.col("baseline") == "user", F.col("everyone")
+
+    def usual(name: str) -> Column:
+        return F.when(has_history, F.median(name).over(user)).otherwise(everyone[name])
+
     days = (
-        _user_days(raw)
-        .withColumns(
-            {
-                "volume": 2 * F.sqrt(operations),
-                "price": F.log(F.try_divide("charged_credits", "typical_credits")),
-                "active_days": F.count("*").over(user),
-            }
+        days.join(materialize(_population(days), "population"), "currency")
+        .withColumn(
+            "baseline", F.when(F.count("*").over(user) >= min_days, "user").otherwise("population")
         )
-        .where(F.col("active_days") >= min_days)
         .withColumns(
             {
-                "usual_operations": F.median(operations).over(user),
-                "usual_credits": F.median("charged_credits").over(user),
-                "volume": F.col("volume") - F.median("volume").over(user),
-                "price": F.col("price") - F.median("price").over(user),
+                "usual_operations": usual("operation_count"),
+                "usual_credits": usual("charged_credits"),
+                "volume": F.col("volume") - usual("volume"),
+                "price": F.col("price") - usual("price"),
             }
         )
     )
 
     def deviations(name: str, min_spread: float) -> Column:
         own_spread = _MAD_TO_SIGMA * F.median(F.abs(name)).over(user)
-        return F.col(name) / F.greatest(own_spread, F.lit(min_spread))
+        spread = F.when(has_history, own_spread).otherwise(everyone[f"{name}_spread"])
+        return F.col(name) / F.greatest(spread, F.lit(min_spread))
+
+    def on_other_days(name: str) -> Column:
+        total = F.when(has_history, F.sum(name).over(user)).otherwise(everyone[name])
+        return total - F.col(name)
 
     refund_ratio = F.try_divide("refunded_credits", "usual_credits")
     signs = {
         "volume": deviations("volume", _MIN_VOLUME_SPREAD),
         "price": deviations("price", _MIN_PRICE_SPREAD),
-        "failures": _failure_deviations(user),
+        "failures": _failure_deviations(on_other_days("failure_count"), on_other_days("outcomes")),
         "refunds": F.log1p(refund_ratio) / _REFUND_SPREAD,
     }
     strongest = F.greatest(
@@ -82,6 +95,7 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
         "operation_date",
         F.round("strongest.score", 4).alias("score"),
         "strongest.reason",
+        "baseline",
         "operation_count",
         "usual_operations",
         "charged_credits",
@@ -91,18 +105,36 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def review_queue(scores: DataFrame, min_score: float = 3.0, per_month: int = 50) -> DataFrame:
-    """Each month's oddest user-days, ranked from 1 in ``position``."""
-    oddest_first = Window.partitionBy("usage_month").orderBy(
-        F.desc("score"), *_USER, "operation_date"
-    )
-    return (
-        scores.where(F.col("score") >= min_score)
-        .withColumn("usage_month", F.trunc("operation_date", "month"))
-        .withColumn("position", F.row_number().over(oddest_first))
-        .where(F.col("position") <= per_month)
-        .select("usage_month", "position", *scores.columns)
+def review_queue(scores: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """All user-days that reach a score, ranked within their month from 1 in ``position``."""
+    month = F.trunc("operation_date", "month")
+    odd = scores.where(F.col("score") >= min_score).withColumn("usage_month", month)
+    oddest_first = [F.desc("score"), *_USER, "operation_date"]
+    ranked = numbered(materialize(odd, "oddities"), ["usage_month"], oddest_first, "position")
+    return ranked.select("usage_month", "position", *scores.columns)
+
+
+def _population(days: DataFrame) -> DataFrame:
+    """Per currency, the normal of ``everyone``. Geometric means keep large users from setting it."""
+
+    def typical(name: str) -> Column:
+        return F.exp(F.avg(F.log(name)))
+
+    def spread(name: str) -> Column:
+        return F.exp(F.stddev_pop(F.log(name))) - 1
+
+    volume = 2 * F.sqrt(typical("operation_count"))
+    normal = F.struct(
+        typical("operation_count").alias("operation_count"),
+        typical("charged_credits").alias("charged_credits"),
+        volume.alias("volume"),
+        (volume * spread("operation_count")).alias("volume_spread"),
+        F.avg("price").alias("price"),
+        F.stddev_pop("price").alias("price_spread"),
+        F.sum("failure_count").alias("failure_count"),
+        F.sum("outcomes").alias("outcomes"),
     )
+    return days.groupBy("currency").agg(normal.alias("everyone"))
 
 
 def _user_days(raw: DataFrame) -> DataFrame:
@@ -133,12 +165,10 @@ def _or_zero(sign: Column) -> Column:
     return F.nanvl(F.coalesce(sign, F.lit(0.0)), F.lit(0.0))
 
 
-def _failure_deviations(user: WindowSpec) -> Column:
-    """The root of the binomial deviance against the user's rate on all other days."""
+def _failure_deviations(other_failures: Column, other_outcomes: Column) -> Column:
+    """The root of the binomial deviance against the rate on all other days."""
     outcomes, failures = F.col("outcomes"), F.col("failure_count")
-    rate = (F.sum(failures).over(user) - failures + _PRIOR_FAILURES) / (
-        F.sum(outcomes).over(user) - outcomes + _PRIOR_OUTCOMES
-    )
+    rate = (other_failures + _PRIOR_FAILURES) / (other_outcomes + _PRIOR_OUTCOMES)
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))

@@ -49,9 +49,11 @@ def user_usage_segments(spark: SparkSession, export: str) -> DataFrame:
     return segments.segment_users(read_raw(spark, export))
 
 
-def unusual_billing_detection(spark: SparkSession, export: str) -> DataFrame:
-    """Each month's user-days that depart most from the user's normal, with the reason."""
-    return oddities.review_queue(oddities.score_user_days(read_raw(spark, export)))
+def unusual_billing_detection(
+    spark: SparkSession, export: str, min_score: float = 3.0
+) -> DataFrame:
+    """All user-days that depart from the user's normal, ranked by month, with the reason."""
+    return oddities.review_queue(oddities.score_user_days(read_raw(spark, export)), min_score)
 
 
 def _split(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,12 @@
 """Segments of users by the mix of resource types they use.
 
-This is k-means on each user's shares of the resource types. MLlib's version draws its starting
-points by partition, so its segments change with the layout of the files. Here the starting points
-come from users picked by a hash of their ids, and the same rows always give the same segments.
+This is k-means++ on each user's shares of the resource types. A profile lists only the types that
+its user has, so any number of types will do. MLlib's version draws its starting points by
+partition, so its segments change with the layout of the files. Here the draws are hashes of the
+user ids, and the same rows always give the same segments.
+
+Several runs from different starting points share each pass over the users, and the best one wins.
+Their centres, an array of runs by segments by types, are all that the driver holds.
 """
 
 from __future__ import annotations
@@ -11,111 +15,124 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.ranking import numbered
+from meterhouse.operators.skew import for_skewed_join
+from meterhouse.session import local_table
 from meterhouse.storage import materialize
 
-# The starting points are sought among this many different profiles; all users then move them.
-_STARTING_PROFILES = 4000
-_RESTARTS = 10
+_RUNS = 5
 _MAX_STEPS = 20
 # A step that lowers the squared distances by less than this share is the last.
-_TOLERANCE = 1e-3
-# A profile has one number per resource type, and so has each centre, which every task is sent.
-_MAX_TYPES = 1000
+_TOLERANCE = 3e-3
 
 
 def segment_users(raw: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each user's operations, ``segment``, and ``distance`` from that segment's mean profile."""
     used = raw.dropna(subset=["user_id", "resource_type"])
-    types = [row[0] for row in used.select("resource_type").distinct().head(_MAX_TYPES + 1)]
-    if len(types) > _MAX_TYPES:
-        raise ValueError(f"profiles cannot cover more than {_MAX_TYPES} resource types")
-    users = materialize(_profiles(used, sorted(types)), "profiles")
-    if not types:
+    uses = materialize(used.groupBy("user_id", "resource_type").count(), "uses")
+    types = numbered(uses.select("resource_type").distinct(), [], ["resource_type"], "type")
+    users = materialize(_profiles(uses.join(for_skewed_join(types), "resource_type")), "profiles")
+    width = users.agg(F.max(F.array_max("profile.type"))).first()[0]
+    if width is None:
         return users.selectExpr("user_id", "operation_count", "0 AS segment", "0D AS distance")
 
-    centres = _starting_centres(users, segments, seed)
-    means, cost = _step(users, centres)
+    centres = _starting_centres(users, width + 1, segments, seed)
+    means, costs = _step(users, centres)
     for _ in range(_MAX_STEPS):
-        next_means, next_cost = _step(users, means)
-        if len(next_means) < len(means):
-            break
-        centres, means, gain, cost = means, next_means, cost - next_cost, next_cost
-        if gain <= _TOLERANCE * cost:
+        next_means, next_costs = _step(users, means)
+        # A run that would lose a segment stays where it is.
+        moving = next_means.any(axis=2).all(axis=1)
+        gained = moving & (costs - next_costs > _TOLERANCE * next_costs)
+        centres[moving] = means[moving]
+        means[moving], costs[moving] = next_means[moving], next_costs[moving]
+        if not gained.any():
             break
 
     # Users go to the nearest of the centres; the means are those of the segments that this makes.
-    distance = F.sqrt(_squared_distances(means)[F.col("segment")]).alias("distance")
-    return _assigned(users, centres).select("user_id", "operation_count", "segment", distance)
+    best = [costs.argmin()]
+    assigned = _with_distances(_assigned(users, centres[best]).drop("run"), means[best])
+    distance = F.sqrt(F.col("distances")[F.col("segment")]).alias("distance")
+    return assigned.select("user_id", "operation_count", "segment", distance)
 
 
-def _profiles(used: DataFrame, types: list[str]) -> DataFrame:
-    shares = (F.count_if(F.col("resource_type") == name) / F.count("*") for name in types)
-    return used.groupBy("user_id").agg(
-        F.count("*").alias("operation_count"),
-        F.array(*shares).cast("array<double>").alias("profile"),
-    )
+def _profiles(uses: DataFrame) -> DataFrame:
+    total = F.col("operation_count")
+    counts = F.sort_array(F.collect_list(F.struct("type", "count")))
 
+    def share(use: Column) -> Column:
+        return F.struct(
+            (use["type"] - 1).cast("int").alias("type"), (use["count"] / total).alias("share")
+        )
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    """An array of the profile's squared distance to each centre."""
-    rows = (f"array({', '.join(f'{float(x)!r}D' for x in centre)})" for centre in centres)
-    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(
-        f"transform(array({', '.join(rows)}), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    return (
+        uses.groupBy("user_id")
+        .agg(F.sum("count").alias("operation_count"), counts.alias("profile"))
+        .withColumn("profile", F.transform("profile", share))
     )
 
 
-def _assigned(users: DataFrame, centres: np.ndarray) -> DataFrame:
-    distances = F.col("distances")
+def _with_distances(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each user once per ``run``, with the squared ``distances`` to that run's centres."""
+    runs = [[{"at": c.tolist(), "norm": float(c @ c)} for c in run] for run in centres]
+    column = {"runs": "array<array<struct<at:array<double>,norm:double>>>"}
+    model = local_table(users.sparkSession, [(runs,)], column).scalar()
+
+    def distance(centre: Column) -> Column:
+        def add(total: Column, use: Column) -> Column:
+            return total + use["share"] * (use["share"] - 2 * centre["at"][use["type"]])
+
+        # Rounding errors must not give a user a distance from their own profile.
+        return F.abs(F.rint(F.aggregate("profile", centre["norm"], add) * 1e14) / 1e14)
+
     return (
-        users.withColumn("distances", _squared_distances(centres))
-        .withColumn("cost", F.array_min(distances))
-        .withColumn("segment", (F.array_position(distances, F.col("cost")) - 1).cast("int"))
+        users.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
+        .withColumn("distances", model[F.col("run")])
+        .withColumn("distances", F.transform("distances", distance))
     )
 
 
-def _step(users: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean profile of the users nearest to each centre that has any, and their total cost."""
-    mean = F.array(*(F.avg(F.col("profile")[i]) for i in range(centres.shape[1])))
-    rows = sorted(_assigned(users, centres).groupBy("segment").agg(mean, F.sum("cost")).collect())
-    # Rounding drops the last digits, which depend on the order of summation.
-    return np.round([row[1] for row in rows], 10), sum(row[2] for row in rows)
+def _assigned(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    return (
+        _with_distances(users, centres)
+        .withColumn("cost", F.array_min("distances"))
+        .withColumn("segment", (F.array_position("distances", F.col("cost")) - 1).cast("int"))
+    )
 
 
-def _starting_centres(users: DataFrame, segments: int, seed: int) -> np.ndarray:
-    """Different profiles to start from, each one that of a user, so that no segment is empty."""
-    picked = (
-        users.groupBy("profile")
-        .agg(F.count("*").alias("users"), F.min(F.xxhash64(F.lit(seed), "user_id")).alias("draw"))
-        .orderBy("draw", "profile")
-        .head(_STARTING_PROFILES)
+def _step(users: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean profile of the users nearest to each centre, zero for none, and each run's cost."""
+    # A user's shares add up to 1, so they also count the user and spread their cost.
+    totals = (
+        _assigned(users, centres)
+        .select("run", "segment", "cost", F.inline("profile"))
+        .groupBy("run", "segment", "type")
+        .agg(F.sum("share"), F.sum(F.col("share") * F.col("cost")))
+        .toArrow()
     )
-    points = np.array([row.profile for row in picked])
-    weights = np.array([row.users for row in picked], dtype=float)
-    count, random = min(segments, len(points)), np.random.default_rng(seed)
-    tries = (_cluster(points, weights, count, random) for _ in range(_RESTARTS))
-    return min(tries, key=lambda result: result[0])[1]
-
-
-def _cluster(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost of one run of k-means++ on a few points, and the point nearest each centre."""
-
-    def distances_to(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, points.shape[1])), weights
-    for _ in range(count):
-        centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        odds = weights * distances_to(centres).min(axis=1)
-    members = np.eye(count)[distances_to(centres).argmin(axis=1)] * weights[:, None]
-    for _ in range(_MAX_STEPS):
-        centres = members.T @ points / members.sum(axis=0)[:, None]
-        moved = np.eye(count)[distances_to(centres).argmin(axis=1)] * weights[:, None]
-        if not moved.any(axis=0).all():
+    run, segment, kind, shares, costs = (column.to_numpy() for column in totals.columns)
+    sums = np.zeros_like(centres)
+    sums[run, segment, kind] = shares
+    members = np.maximum(sums.sum(axis=2, keepdims=True).round(), 1)
+    # Rounding drops the last digits, which depend on the order of summation.
+    return (sums / members).round(10), np.bincount(run, costs).round(6)
+
+
+def _starting_centres(users: DataFrame, width: int, segments: int, seed: int) -> np.ndarray:
+    """Different profiles of users, each drawn by its squared distance from the earlier ones."""
+    centres = np.zeros((_RUNS, 0, width))
+    for number in range(segments):
+        if number:
+            candidates = _assigned(users, centres).where(F.col("cost") > 0)
+        else:
+            runs = F.explode(F.sequence(F.lit(0), F.lit(_RUNS - 1)))
+            candidates = users.withColumn("run", runs).withColumn("cost", F.lit(1.0))
+        draw = F.xxhash64(F.lit(seed), F.lit(number), "run", "user_id")
+        # The first of exponential waits at rates equal to the costs is such a draw.
+        wait = -F.log((F.shiftrightunsigned(draw, 11) + 1) / 2.0**53) / F.col("cost")
+        drawn = candidates.groupBy("run").agg(F.min_by("profile", wait)).collect()
+        if len(drawn) < _RUNS:
             break
-        members = moved
-    distances = distances_to(centres)
-    nearest = np.where(members > 0, distances, np.inf).argmin(axis=0)
-    return float((members * distances).sum()), points[nearest]
+        centres = np.pad(centres, ((0, 0), (0, 1), (0, 0)))
+        for run, profile in drawn:
+            centres[run, -1, [use.type for use in profile]] = [use.share for use in profile]
+    return centres

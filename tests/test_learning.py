@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.learning import oddities, operations, queries
 from meterhouse.learning.forecast import forecast_operations
 from meterhouse.learning.segments import segment_users
+from meterhouse.session import temporary_settings
 from meterhouse.sources.export import read_raw
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.days import JAN1, raw_frame, row
@@ -152,3 +153,46 @@ def test_chance_and_dear_kinds_of_operation_are_no_oddities(spark):
     rows += [row(JAN1, user_id=1)] * 3
     rows += [row(JAN1, user_id=2, operation_type="restore", credit_usage=-80.0)]
     assert oddities.review_queue(oddities.score_user_days(raw_frame(spark, rows))).isEmpty()
+
+
+def test_every_odd_day_is_ranked_and_a_new_account_is_judged_by_the_others(spark):
+    day = JAN1 + timedelta(9)
+    rows = [row(JAN1 + timedelta(n), user_id=user) for n in range(20) for user in range(120)]
+    rows += [row(day, user_id=user) for user in range(70) for _ in range(30 + user)]
+    rows += [row(JAN1 + timedelta(n), user_id=500) for n in range(4) for _ in range(200)]
+    rows += [row(JAN1 + timedelta(n), user_id=501) for n in range(4)]
+    many_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, many_ranges):
+        scores = oddities.score_user_days(raw_frame(spark, rows))
+        queue = sorted(oddities.review_queue(scores).collect(), key=lambda r: r.position)
+
+    assert [r.position for r in queue] == list(range(1, 75))
+    assert [r.score for r in queue] == sorted((r.score for r in queue), reverse=True)
+    assert Counter((r.user_id, r.baseline) for r in queue) == {
+        **{(user, "user"): 1 for user in range(70)},
+        (500, "population"): 4,
+    }
+
+
+def test_rare_values_and_very_many_values_get_their_own_prices(spark):
+    charge = "CASE WHEN id < 900 THEN 150D WHEN id < 1800 THEN 0.8D ELSE 10D END"
+    raw = spark.range(1_001_800).selectExpr(
+        "'basic' AS service_tier",
+        "'create' AS operation_type",
+        "concat('type', id % 5000) AS resource_type",
+        "CASE WHEN id < 900 THEN 'JPY' WHEN id < 1800 THEN 'GBP' ELSE 'EUR' END AS currency",
+        f"-{charge} * if(id % 5000 = 7, 3, 1) AS credit_usage",
+    )
+    costs = operations.score_costs(raw, operations.learn_cost_model(raw)).collect()
+    typical = {(r.resource_type, r.currency): r.typical_credits for r in costs}
+    asked = [("type1", "JPY"), ("type999", "GBP"), ("type1", "EUR"), ("type7", "EUR")]
+    assert [typical[cell] for cell in asked] == pytest.approx([150, 0.8, 10, 30], rel=0.05)
+
+
+def test_thousands_of_resource_types_are_segmented(spark):
+    raw = spark.range(20_000).selectExpr(
+        "id % 200 AS user_id", "concat('type', if(id < 5000, 4 + id, id % 4)) AS resource_type"
+    )
+    found = segment_users(raw).collect()
+    assert len(found) == 200 and len({(r.user_id % 4, r.segment) for r in found}) == 4
+    assert {r.segment for r in found} == {0, 1, 2, 3}
