@@ -7,15 +7,18 @@ import importlib
 import inspect
 import logging
 import os
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import days_from
-from meterhouse.models import catalog, documentation
+from meterhouse.models import catalog, documentation, extensions
 from meterhouse.models.marts import MART_TABLES
 from meterhouse.plans import build, load, refresh
+from meterhouse.plans.raw import CopiesRemain
 from meterhouse.privacy import erasure, retention, sharing
 from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.schema import ERASURE_REQUEST_COLUMNS
@@ -50,8 +53,12 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "a Parquet table of erasure requests"},
     "--checkpoint": {"required": True, "help": "the folder for the stream's progress"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: once)"},
+    "--even-if-marts-lag": {"action": "store_true", "help": "lose what the marts lack of those days"},
+    "--recorded-only": {"action": "store_true", "help": "hide raw rows of days not in the ledger"},
+    "--database": {"required": True, "help": "a database of the session's catalog"},
     "--output": {"help": "a Parquet table to write the result to (default: show it)"},
     "days": {"nargs": "+", "type": date.fromisoformat, "help": "the days to remove"},
+    "file": {"type": Path, "help": "TOML with the tables columns, unique and conditions"},
     "statement": {"help": "SQL over the warehouse's tables and models"},
     "name": {"nargs": "?", "help": "the query to run (default: list them)"},
 }
@@ -181,14 +188,16 @@ def _diagnose(spark, args):
 def _erase(spark, args):
     """Erase users from the raw table, and recompute the mart dates that they were part of."""
     warehouse = _existing(spark, args)
-    erasure.erase(warehouse, read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS))
-    build.build(warehouse, warehouse.state().built_through, incremental=True).raise_if_failed()
+    try:
+        erasure.erase(warehouse, read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS))
+    finally:
+        build.update_erased_dates(warehouse)
 
 
-@_command("--warehouse", "--before")
+@_command("--warehouse", "--before", "--even-if-marts-lag")
 def _expire(spark, args):
-    """Delete the raw partitions before a day. The marts keep their history."""
-    retention.delete_before(_existing(spark, args), args.before)
+    """Delete the raw partitions before a day. The marts keep their history, if they have it."""
+    retention.delete_before(_existing(spark, args), args.before, not args.even_if_marts_lag)
 
 
 @_command("--warehouse", "--before")
@@ -204,10 +213,23 @@ def _pseudonymize(spark, args):
     _deliver(sharing.pseudonymize(raw, os.environ.get(SECRET_VARIABLE, "")), args.output)
 
 
-@_command("--warehouse", "--output", "statement")
+@_command("--warehouse", "file")
+def _define(spark, args):
+    """Set your own columns and gating rules for the intermediate model."""
+    given = extensions.Extensions(**tomllib.loads(args.file.read_text(encoding="utf-8")))
+    extensions.define(_existing(spark, args), given)
+
+
+@_command("--warehouse", "--database")
+def _register(spark, args):
+    """Store the names of the tables and models in the catalog, for other sessions to query."""
+    catalog.register(_existing(spark, args), args.database)
+
+
+@_command("--warehouse", "--output", "--recorded-only", "statement")
 def _sql(spark, args):
     """Run SQL over the raw table, the ledger, both views and both marts."""
-    _deliver(catalog.query(_existing(spark, args), args.statement), args.output)
+    _deliver(catalog.query(_existing(spark, args), args.statement, args.recorded_only), args.output)
 
 
 @_command("--warehouse", "--output")
@@ -242,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command, and return 1 if a build failed its rules."""
+    """Run a command, and return 1 if a build failed its rules or a removal is not safe or whole."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
@@ -250,4 +272,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         args.run(spark or build_session(), args)
     except build.BuildFailed:
         return 1
+    except (CopiesRemain, retention.MartsLagBehind) as error:
+        logging.getLogger(__name__).error("%s", error)
+        return 1
     return 0

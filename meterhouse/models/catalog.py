@@ -7,23 +7,54 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.models.extensions import Extensions
 from meterhouse.models.marts import DIMENSIONS, MART_TABLES, MARTS
-from meterhouse.models.views import VIEWS
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
+_TABLES = (RAW, LEDGER, *MART_TABLES)
+
 
 def publish_views(warehouse: Warehouse) -> None:
     """Make the raw table, the ledger, both views and both marts known to the session."""
-    for table in (RAW, LEDGER, *MART_TABLES):
+    for table in _TABLES:
         warehouse.expose(table)
-    for view in VIEWS:
+    for view in Extensions.of(warehouse.state()).views:
         view.publish(warehouse.spark)
 
 
-def query(warehouse: Warehouse, sql: str, **parameters: object) -> DataFrame:
-    """Run SQL over the warehouse's names. Parameters fill ``:name`` markers."""
+def register(warehouse: Warehouse, database: str) -> None:
+    """Store the same names as views in a database of the session's catalog.
+
+    They last as long as that catalog does, show current rows to all its clients, and own no data.
+    Register again after changing the extensions.
+    """
+    spark = warehouse.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in MART_TABLES:
+        warehouse.folder(table).keep_schema()
+    statements = {table.name: warehouse.select_all(table) for table in _TABLES}
+    for view in Extensions.of(warehouse.state()).views:
+        statements[view.name] = view.sql(f"{database}.{view.upstream}")
+    for name, sql in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
+
+
+def query(
+    warehouse: Warehouse, sql: str, recorded_only: bool = False, **parameters: object
+) -> DataFrame:
+    """Run SQL over the warehouse's names. Parameters fill ``:name`` markers.
+
+    Args:
+        recorded_only: Hide the raw rows of days that the ledger lacks from this statement.
+    """
     publish_views(warehouse)
-    return warehouse.spark.sql(sql, args=parameters)
+    if not recorded_only:
+        return warehouse.spark.sql(sql, args=parameters)
+    warehouse.recorded_rows().createOrReplaceTempView(RAW.name)
+    try:
+        return warehouse.spark.sql(sql, args=parameters)
+    finally:
+        warehouse.expose(RAW)
 
 
 def preview(warehouse: Warehouse, name: str, rows: int = 10) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.models.catalog import publish_views
-from meterhouse.models.rules import MODELS
+from meterhouse.models.extensions import Extensions
+from meterhouse.models.marts import MARTS, Mart
+from meterhouse.models.views import View
 from meterhouse.privacy.classes import IDENTIFIERS
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
@@ -46,26 +49,33 @@ MEANINGS = {
 def describe(warehouse: Warehouse) -> DataFrame:
     """One row per column of the raw table, the ledger and each model.
 
-    ``upstream`` is the relation that a model is built from, so the rows also give the lineage.
+    ``upstream`` is the relation that a model is built from and ``definition`` the column's SQL over
+    it, so the rows also give the lineage. A team's own columns have no ``meaning``, and count as
+    personal if their SQL names an identifier.
     """
     publish_views(warehouse)
-    relations = [(RAW.name, None, ()), (LEDGER.name, None, ())]
-    relations += [(model.name, model.upstream, model.not_null) for model in MODELS]
+    models = (*Extensions.of(warehouse.state()).views, *MARTS)
+    relations = [(RAW.name, None), (LEDGER.name, None), *((model.name, model) for model in models)]
     return reduce(DataFrame.union, (_columns_of(warehouse, *relation) for relation in relations))
 
 
-def _columns_of(
-    warehouse: Warehouse, relation: str, upstream: str | None, not_null: tuple[str, ...]
-) -> DataFrame:
+def _columns_of(warehouse: Warehouse, relation: str, model: View | Mart | None) -> DataFrame:
     rows = warehouse.spark.table(relation)
+    upstream, not_null = (model.upstream, model.not_null) if model else (None, ())
+    definitions = {name: model and model.definition(name) for name in rows.columns}
+
+    def is_personal(name: str) -> bool:
+        return any(word in IDENTIFIERS for word in re.findall(r"\w+", definitions[name] or name))
+
     facts = (
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
-            F.lit(MEANINGS[name]).alias("meaning"),
+            F.lit(MEANINGS.get(name)).cast("string").alias("meaning"),
+            F.lit(definitions[name]).cast("string").alias("definition"),
             F.lit(name in not_null).alias("has_not_null_rule"),
-            F.lit(name in IDENTIFIERS).alias("is_personal"),
+            F.lit(is_personal(name)).alias("is_personal"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
         )

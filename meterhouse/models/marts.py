@@ -9,6 +9,7 @@ Both marts keep currencies apart, because there are no exchange rates to add the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -102,6 +103,12 @@ class Mart:
         columns.update({name: kind for name, (kind, _) in self.measures.items()})
         return Table(self.name, columns, "operation_date")
 
+    def definition(self, column: str) -> str:
+        """The SQL behind a column, over the intermediate model grouped by the grain."""
+        if column in self.grain:
+            return column
+        return re.sub(r"\w+", lambda name: _TOTALS.get(name[0], name[0]), self.measures[column][1])
+
     def from_raw(self, raw: DataFrame) -> DataFrame:
         """The mart over raw rows or a stream of them, in one partial and one final aggregation."""
         return self._measure(usage_totals(raw, self.grain))

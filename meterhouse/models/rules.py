@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.models.marts import DIMENSIONS, MARTS, Mart, add_up, per_mart, sum_operations
-from meterhouse.models.views import VIEWS, View, operations
+from meterhouse.models.views import INTERMEDIATE, VIEWS, View, operations
 
 # In the order in which they are built.
 MODELS = (*VIEWS, *MARTS)
@@ -95,8 +96,12 @@ def _per_rule(groups: DataFrame) -> DataFrame:
     )
 
 
-def check(totals: DataFrame) -> list[RuleResult]:
-    """Check the models in order. Everything below a model that fails is skipped."""
+def check(totals: DataFrame, own_rules: Callable[[], list[RuleResult]] = list) -> list[RuleResult]:
+    """Check the models in order. Everything below a model that fails is skipped.
+
+    Args:
+        own_rules: Runs further rules of the intermediate model, if that is not skipped.
+    """
     counted = _per_rule(add_up(per_mart(totals), _GROUP)).collect()
     counts = {(row.model, row.column_name): row for row in counted}
     results: list[RuleResult] = []
@@ -109,4 +114,6 @@ def check(totals: DataFrame) -> list[RuleResult]:
                 row = counts[model.name, column]
                 status = "fail" if row.failures else "pass"
                 results.append(RuleResult(model.name, column, status, row.model_rows, row.failures))
+        if model is INTERMEDIATE and not blocked:
+            results += own_rules()
     return results

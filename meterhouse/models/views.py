@@ -30,10 +30,14 @@ class View:
 
     def publish(self, spark: SparkSession) -> None:
         """Create the view. It is kept as SQL, so it shows whatever is upstream when it is read."""
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS "
-            f"SELECT {', '.join(self._select_list())} FROM {self.upstream}"
-        )
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {self.sql(self.upstream)}")
+
+    def sql(self, upstream: str) -> str:
+        return f"SELECT {', '.join(self._select_list())} FROM {upstream}"
+
+    def definition(self, column: str) -> str:
+        """The SQL behind a column."""
+        return self.columns[column] or column
 
     def _select_list(self) -> list[str]:
         return [f"{sql} AS {name}" if sql else name for name, sql in self.columns.items()]
@@ -64,7 +68,7 @@ STAGING = View(
     not_null=("operation_at", "operation_date", "credit_used", "region", "currency", "user_id"),
 )
 
-# What the marts and analysts read. Derived business columns belong here.
+# What the marts and analysts read. ``models.extensions`` adds business columns to it.
 INTERMEDIATE = View(
     name="int_billing_enriched",
     upstream=STAGING.name,

@@ -30,6 +30,19 @@ def _bits(group: str, key: str) -> Column:
     )
 
 
+def possibly_among(rows: DataFrame, key: str, keys: DataFrame, max_words: int) -> DataFrame:
+    """All rows whose key is in a stored table of keys, and some others, without a shuffle.
+
+    The filter is broadcast and has at most ``max_words`` words. With over four keys per word it
+    lets more and more of the other rows through.
+    """
+    words = F.lit(min(keys.count() // _KEYS_PER_WORD + 1, max_words))
+    word, wanted = F.pmod(F.xxhash64(key), words), _bits(key, key)
+    bits = keys.groupBy(word.alias("_word")).agg(F.bit_or(wanted).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(wanted) == wanted)
+    return rows.join(F.broadcast(bits), all_set, "left_semi")
+
+
 def build_filters(rows: DataFrame, group: str, key: str) -> DataFrame:
     """The filters as rows of group, ``words`` (the filter's size), ``word`` and ``bits``."""
     members = rows.select(group, key).where(F.col(key).isNotNull()).distinct()

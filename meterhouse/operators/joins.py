@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.bloom import possibly_among
 from meterhouse.storage import materialize
 
 # Two million 64-bit keys make a hash table of well under 100 MB on each executor.
@@ -51,10 +52,12 @@ class KeySet:
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose keys occur more than once, and the rare ones that share a hash with others.
+    """All rows whose keys occur more than once, and a few others.
 
-    Only hashes are shuffled to find them, so the wide rows that are unique never need grouping.
+    Only hashes are shuffled to find them. The wide rows are then filtered where they lie, by a
+    Bloom filter of bounded size, so those that are unique never need grouping or joining.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return KeySet(materialize(repeated, "repeats")).matching(hashed).drop("_hash")
+    stored = materialize(repeated, "repeats")
+    return possibly_among(hashed, "_hash", stored, BROADCAST_KEYS).drop("_hash")

@@ -1,8 +1,9 @@
 """Runs of equal states in each key's timeline, without sorting a long timeline in one task.
 
-The timelines of hot keys are cut into hours, and runs are found within each hour. A run with
-neighbours on both sides in its hour is final. Only the first and last run of each hour meet again
-to be joined up, so that step sees two rows per hour at most, however many events the key has.
+The timelines of hot keys are cut into seconds, and runs are found within each. A run with
+neighbours on both sides in its second is final. Only the first and last run of each second meet
+again within their hour, and only the first and last of each hour after that. So no step sees more
+than the events of one second, or two rows per second or hour, however many events the key has.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import hour_of
+# How much of a timestamp's text names its second, and its hour.
+_SLOT_LENGTHS = (len("2024-01-01 00:00:00"), len("2024-01-01 00"))
 
 
 def state_runs(events: DataFrame, keys: Sequence[str], is_hot: Column | None) -> DataFrame:
@@ -30,7 +32,7 @@ def state_runs(events: DataFrame, keys: Sequence[str], is_hot: Column | None) ->
     """
     pieces = events.select(
         *keys,
-        F.lit(None).cast("timestamp_ntz").alias("_hour"),
+        F.lit(None).cast("string").alias("_slot"),
         "state",
         F.col("timestamp").alias("started_at"),
         F.col("timestamp").alias("ended_at"),
@@ -39,12 +41,14 @@ def state_runs(events: DataFrame, keys: Sequence[str], is_hot: Column | None) ->
         F.lit(None).cast("timestamp_ntz").alias("next_started_at"),
     )
     if is_hot is not None:
-        cut = pieces.where(is_hot).withColumn("_hour", hour_of("started_at"))
         is_final = F.col("previous_state").isNotNull() & F.col("next_started_at").isNotNull()
-        hourly = _join_pieces(cut, [*keys, "_hour"])
-        edges_together = hourly.withColumn("_hour", F.when(is_final, F.col("_hour")))
-        pieces = pieces.where(~is_hot).unionByName(edges_together)
-    return _join_pieces(pieces, [*keys, "_hour"]).drop("_hour")
+        cut = pieces.where(is_hot)
+        for length in _SLOT_LENGTHS:
+            slot = F.coalesce("_slot", F.left(F.col("started_at").cast("string"), F.lit(length)))
+            joined = _join_pieces(cut.withColumn("_slot", slot), [*keys, "_slot"])
+            cut = joined.withColumn("_slot", F.when(is_final, F.col("_slot")))
+        pieces = pieces.where(~is_hot).unionByName(cut)
+    return _join_pieces(pieces, [*keys, "_slot"]).drop("_slot")
 
 
 def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -1,8 +1,11 @@
 """Stratified samples of an exact size, which depend only on the rows and a seed.
 
-Each stratum's rows are put on a circle in the order of a seeded hash, and every n-th is drawn from
-a random start (circular systematic sampling). So every row is equally likely, and the copies of a
-repeated row, which lie side by side, get their fair share of the draws.
+Each stratum's rows are put on a circle in the order of a seeded hash, and evenly spaced runs of
+them are drawn from a random start (circular systematic sampling). So every row is equally likely,
+and the copies of a repeated row, which lie side by side, get their fair share of the draws.
+
+Counts per slice of the hash range tell which few slices the runs fall in. Only the rows of those
+are shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -17,51 +20,54 @@ from meterhouse.session import parallelism
 from meterhouse.storage import materialize
 
 _COPIES_PER_ARRAY = 10_000
+# The runs of a stratum. Those of a small stratum are single rows.
+_MAX_RUNS = 512
+_MIN_SLICE_BITS = 13
 
 
 def sample_strata(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """From each stratum of n rows, n / ``one_in`` rounded up, with a ``weight`` that sums to n."""
     columns = rows.columns
-    # Positions are counted within slices of the hash range, so that no task sorts a stratum.
-    # The number of slices follows the cluster and has no effect on the order.
-    slice_bits = (8 * parallelism(rows.sparkSession)).bit_length()
+    # The number of slices follows the cluster and has no effect on the sample.
+    slice_bits = max(_MIN_SLICE_BITS, (8 * parallelism(rows.sparkSession)).bit_length())
     order = F.xxhash64(F.lit(seed), *columns)
     slice_number = F.shiftright(order, 64 - slice_bits).alias("_slice")
 
+    size = F.col("_size")
+    quota = _divide(size + one_in - 1, F.lit(one_in))
+    run = _divide(quota + _MAX_RUNS - 1, F.lit(_MAX_RUNS))
+    start = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
+
+    def draws_before(place: Column) -> Column:
+        rest, period = place % size, run * one_in
+        in_this_lap = _divide(rest, period) * run + F.least(rest % period, run)
+        return _divide(place, size) * quota + F.least(in_this_lap, quota)
+
+    def draws_from(offset: Column) -> Column:
+        position = F.pmod(offset - start, size)
+        return draws_before(position + F.col("_copies")) - draws_before(position)
+
     stratum = Window.partitionBy(*strata)
     slices = (
         rows.groupBy(*strata, slice_number)
         .agg(F.count("*").alias("_copies"))
-        .select(
-            *strata,
-            "_slice",
-            _rows_before(stratum.orderBy("_slice")).alias("_offset"),
-            F.sum("_copies").over(stratum).alias("_size"),
-        )
-        .withColumn("_slice_id", F.monotonically_increasing_id())
+        .withColumn("_offset", _rows_before(stratum.orderBy("_slice")))
+        .withColumn("_size", F.sum("_copies").over(stratum))
+        .where(draws_from(F.col("_offset")) > 0)
+        .drop("_copies")
     )
-    distinct = (
-        rows.groupBy(*columns)
+    keys = [*strata, "_slice"]
+    candidates = (
+        join_null_safe(rows.select("*", slice_number), materialize(slices, "strata"), keys, "inner")
+        .groupBy(*columns, "_slice", "_offset", "_size")
         .agg(F.count("*").alias("_copies"))
-        .select("*", order.alias("_order"), slice_number)
+        .withColumn("_order", order)
     )
-    in_slice = Window.partitionBy("_slice_id").orderBy("_order", *columns)
-    placed = join_null_safe(
-        distinct, materialize(slices, "strata"), [*strata, "_slice"], "inner"
-    ).withColumn("_within", _rows_before(in_slice))
-
-    size = F.col("_size")
-    quota = _divide(size + one_in - 1, F.lit(one_in))
-    start = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
-    position = F.pmod(F.col("_offset") + F.col("_within") - start, size)
-
-    def draws_before(place: Column) -> Column:
-        return _divide(place, size) * quota + _divide(place % size + one_in - 1, F.lit(one_in))
-
-    drawn = placed.select(
+    in_slice = Window.partitionBy(*keys).orderBy("_order", *columns)
+    drawn = candidates.withColumn("_within", _rows_before(in_slice)).select(
         *columns,
         (size / quota).alias("weight"),
-        (draws_before(position + F.col("_copies")) - draws_before(position)).alias("_draws"),
+        draws_from(F.col("_offset") + F.col("_within")).alias("_draws"),
     )
     return _repeat(drawn.where(F.col("_draws") > 0), "_draws")
 

@@ -8,16 +8,24 @@ Mart dates before the retention cutoff are history, which no build changes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.dates import distinct_dates, is_one_of
+from meterhouse.functions.dates import distinct_dates, is_one_of, operation_date
 from meterhouse.models import rules
-from meterhouse.models.marts import MART_TABLES, MARTS, USAGE_TOTALS, Mart, partition_usage_totals
+from meterhouse.models.extensions import Extensions
+from meterhouse.models.marts import (
+    MART_TABLES,
+    MARTS,
+    USAGE_TOTALS,
+    Mart,
+    partition_usage_totals,
+    usage_totals,
+)
 from meterhouse.models.rules import RuleResult
-from meterhouse.models.views import VIEWS
 from meterhouse.session import in_parallel, local_table
 from meterhouse.warehouse import RAW, Change, Warehouse
 from meterhouse.warehouse.state import Days
@@ -26,7 +34,7 @@ log = logging.getLogger(__name__)
 
 
 class BuildFailed(Exception):
-    """At least one not-null rule failed."""
+    """At least one rule failed."""
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,7 @@ class BuildResult:
 
     def raise_if_failed(self) -> None:
         if not self.passed:
-            raise BuildFailed(f"rules with nulls: {', '.join(self.broken_rules)}")
+            raise BuildFailed(f"broken rules: {', '.join(self.broken_rules)}")
 
 
 def build(
@@ -68,11 +76,12 @@ def build(
             only the mart dates that they touch. The rules still cover all rows.
     """
     with warehouse.change() as change:
-        result = check_and_publish(change, _stage_totals(change, incremental), incremental)
+        totals = _stage_totals(change, incremental)
+        result = check_and_publish(change, lambda: warehouse.read(RAW), totals, incremental)
         if result.marts_published:
             change.state.built_through = through
     warehouse.expose(RAW)
-    for view in VIEWS:
+    for view in Extensions.of(change.state).views:
         if result.built(view.name):
             view.publish(warehouse.spark)
     if result.marts_published:
@@ -91,6 +100,29 @@ def update_marts(warehouse: Warehouse) -> Days | None:
         return _stage_marts(change, _stage_totals(change, incremental=True), incremental=True)
 
 
+def update_erased_dates(warehouse: Warehouse) -> Days:
+    """Take erased rows out of the published marts, whatever the rules say, and return their dates.
+
+    Other dates stay as they are, also those that a failed build is holding back. Marts that were
+    published without the quarantined rows stay without them.
+    """
+    with warehouse.change() as change:
+        published = [mart for mart in MARTS if not warehouse.folder(mart.table).is_empty()]
+        dates = {day for day in change.state.erased_dates if not change.state.is_frozen(day)}
+        change.state.erased_dates = set()
+        if not (published and dates):
+            return set()
+        if change.state.marts_skip_bad_rows:
+            raw = warehouse.read(RAW).withColumn("operation_date", operation_date())
+            good = raw.where(is_one_of("operation_date", dates) & ~rules.breaks_a_rule())
+            totals = change.hold(usage_totals(good))
+        else:
+            totals = _stage_totals(change, incremental=True)
+        for mart in published:
+            _replace_dates(change, mart, mart.from_totals(totals), dates)
+    return dates
+
+
 def replace_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     """Rebuild one mart from the raw table, whatever the rules say, and return it as stored."""
     with warehouse.change() as change:
@@ -108,9 +140,16 @@ def draft_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     return mart.from_raw(warehouse.read(RAW))
 
 
-def check_and_publish(change: Change, totals: DataFrame, incremental: bool = False) -> BuildResult:
-    """Run the rules on stored totals, and stage the marts unless they are skipped."""
-    result = BuildResult(rules.check(totals))
+def check_and_publish(
+    change: Change, raw: Callable[[], DataFrame], totals: DataFrame, incremental: bool = False
+) -> BuildResult:
+    """Run the rules on stored totals, and stage the marts unless they are skipped.
+
+    Args:
+        raw: Opens the rows behind the totals, which only the team's own rules need.
+    """
+    own = Extensions.of(change.state)
+    result = BuildResult(rules.check(totals, lambda: own.check(raw()) if own.has_rules else []))
     change.state.broken_rules = result.broken_rules
     if result.marts_published:
         _stage_marts(change, totals, incremental)
@@ -134,7 +173,8 @@ def _stage_totals(change: Change, incremental: bool) -> DataFrame:
 
 def _stage_marts(change: Change, totals: DataFrame, incremental: bool) -> Days | None:
     dates = _open_dates(change, totals, change.state.stale_dates if incremental else None)
-    change.state.stale_dates = set()
+    change.state.stale_dates, change.state.erased_dates = set(), set()
+    change.state.marts_skip_bad_rows = False
     if dates is None or dates:
         in_parallel(
             change.spark, lambda m: _replace_dates(change, m, m.from_totals(totals), dates), MARTS

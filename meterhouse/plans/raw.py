@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
@@ -18,7 +17,9 @@ from meterhouse.warehouse import LEDGER, RAW, Change, Warehouse
 from meterhouse.warehouse.folders import TableFolder
 from meterhouse.warehouse.tables import QUARANTINE, USER_INDEX
 
-log = logging.getLogger(__name__)
+
+class CopiesRemain(Exception):
+    """Rows are gone from the tables, but the folders of killed runs may still hold them."""
 
 
 @dataclass(frozen=True)
@@ -28,29 +29,33 @@ class Footprint:
     Attributes:
         rows: How many of them each partition has.
         labelled_rows: How many of those are labelled with the partition's date.
+        users: How many users those of each partition have, if that was asked for.
         operation_dates: Their operation dates, with None for rows that have no timestamp.
     """
 
     rows: dict[date, int] = field(default_factory=dict)
     labelled_rows: dict[date, int] = field(default_factory=dict)
     operation_dates: set[date | None] = field(default_factory=set)
+    users: dict[date, int] = field(default_factory=dict)
 
     @property
     def partitions(self) -> set[date]:
         return set(self.rows)
 
 
-def footprint(rows: DataFrame) -> Footprint:
-    """Find the footprint of raw rows, from their date columns alone."""
+def footprint(rows: DataFrame, count_users: bool = False) -> Footprint:
+    """Find the footprint of raw rows in one pass over their date columns, and users if asked."""
+    users = [F.count_distinct("user_id").alias("users")] if count_users else []
     # One result row per partition, and one per operation date.
     margins = (
         rows.select(
             "partition_date",
+            "user_id",
             operation_date().alias("operation_date"),
             labels_name_partition().alias("is_labelled"),
         )
         .groupingSets([["partition_date"], ["operation_date"]], "partition_date", "operation_date")
-        .agg(F.count("*").alias("rows"), F.count_if("is_labelled").alias("labelled"))
+        .agg(F.count("*").alias("rows"), F.count_if("is_labelled").alias("labelled"), *users)
         .collect()
     )
     partitions = [row for row in margins if row.partition_date]
@@ -58,6 +63,7 @@ def footprint(rows: DataFrame) -> Footprint:
         rows={row.partition_date: row.rows for row in partitions},
         labelled_rows={row.partition_date: row.labelled for row in partitions},
         operation_dates={row.operation_date for row in margins if not row.partition_date},
+        users={row.partition_date: row.users for row in partitions if count_users},
     )
 
 
@@ -72,14 +78,18 @@ def replace_partitions(
     return staged
 
 
-def warn_of_leftovers(warehouse: Warehouse) -> None:
-    """After removing personal data, name the folders in which copies of it may remain."""
-    for folder in warehouse.leftovers():
-        log.warning("A stopped run left %s, which may hold removed rows; delete it", folder)
+def require_no_copies(warehouse: Warehouse) -> None:
+    """After removing personal data, fail rather than report success while copies may remain."""
+    if folders := warehouse.leftovers():
+        raise CopiesRemain(
+            f"the rows are gone from the tables, but killed runs left rows in {', '.join(folders)};"
+            " delete those folders while no job is running"
+        )
 
 
 def index_users(raw: DataFrame) -> DataFrame:
-    return build_filters(raw, "partition_date", "user_id")
+    """The index's rows, by date for writing. Adaptive execution splits a large date."""
+    return build_filters(raw, "partition_date", "user_id").hint("rebalance", "partition_date")
 
 
 def note_removal(change: Change, removed: Footprint) -> None:

@@ -17,9 +17,10 @@ from meterhouse.plans.raw import (
     index_users,
     note_removal,
     replace_partitions,
-    warn_of_leftovers,
+    require_no_copies,
 )
-from meterhouse.session import together
+from meterhouse.session import local_table, together
+from meterhouse.storage import Scratch
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.tables import ERASED_USERS, USER_INDEX
 
@@ -37,27 +38,32 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> Footprint:
     """Remove all rows of the requests' ``user_id`` values, and return where those rows lay.
 
     Only partitions that hold such rows are rewritten, and erasing again changes nothing. The
-    marts are marked as stale for the dates concerned; ``update_marts`` or a build recomputes them.
+    marts are marked as stale for the dates concerned; ``update_erased_dates`` or a build recomputes
+    them.
+
+    Raises:
+        CopiesRemain: After erasing, if a killed run has left rows that this job cannot reach.
     """
-    with warehouse.change() as change:
-        users = KeySet(change.hold(requests.select("user_id").dropna().distinct()))
+    with Scratch(warehouse.spark, "requests") as scratch, warehouse.change() as change:
+        users = KeySet(scratch.keep(requests.select("user_id").dropna().distinct()))
         searched = warehouse.read(RAW, _partitions_to_search(warehouse, users.keys))
         removed, _ = together(
             change.spark,
-            lambda: footprint(users.matching(searched)),
+            lambda: footprint(users.matching(searched), count_users=True),
             lambda: _remember(change, users.keys),
         )
         if removed.partitions:
+            change.state.erased_dates |= removed.operation_dates
             affected = searched.where(is_one_of("partition_date", removed.partitions))
             others = users.not_matching(affected, cluster_by="partition_date")
             together(
                 change.spark,
                 lambda: replace_partitions(change, others, removed.partitions),
                 lambda: note_removal(change, removed),
-                lambda: _log_removal(change, users.matching(affected)),
+                lambda: _log_removal(change, removed),
             )
     log.info("Erased %d rows from %s", sum(removed.rows.values()), sorted(map(str, removed.rows)))
-    warn_of_leftovers(warehouse)
+    require_no_copies(warehouse)
     return removed
 
 
@@ -95,11 +101,10 @@ def _remember(change: Change, users: DataFrame) -> None:
         change.replace(ERASED_USERS, known.unionByName(new).hint("rebalance"))
 
 
-def _log_removal(change: Change, rows: DataFrame) -> None:
+def _log_removal(change: Change, removed: Footprint) -> None:
     """Add to the log. A user goes from all partitions at once, so the user counts add up too."""
-    now = rows.groupBy("partition_date").agg(
-        F.count("*").alias("rows_removed"), F.count_distinct("user_id").alias("users_removed")
-    )
+    entries = ((day, rows, removed.users[day]) for day, rows in removed.rows.items())
+    now = local_table(change.spark, entries, ERASURE_LOG.columns)
     so_far = (
         change.warehouse.read(ERASURE_LOG)
         .unionByName(now)

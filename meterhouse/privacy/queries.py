@@ -25,8 +25,7 @@ def minimized_billing(spark: SparkSession, export: str) -> DataFrame:
 
 def restricted_user_usage(spark: SparkSession, export: str) -> DataFrame:
     """Publish monthly usage per user, apart from the marts."""
-    path = join(work_folder(spark, "restricted"), "user_usage")
-    return sharing.publish_user_usage(read_raw(spark, export), path)
+    return sharing.publish_user_usage(read_raw(spark, export), work_folder(spark, "restricted"))
 
 
 def mart_small_group_audit(spark: SparkSession, export: str, min_users: int = 5) -> DataFrame:

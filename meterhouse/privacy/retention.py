@@ -1,7 +1,8 @@
 """Limit how long raw rows, or the identifiers in them, are kept.
 
 Age goes by ``partition_date`` alone. The cutoffs are stored and only ever move forward, and loads
-apply them too, so a forced reload cannot bring back what retention has removed.
+apply them too, so a forced reload cannot bring back what retention has removed. Like erasure,
+both jobs do their work and then raise ``CopiesRemain`` if a killed run has left rows behind.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, distinct_dates
-from meterhouse.plans.raw import footprint, note_removal, replace_partitions, warn_of_leftovers
+from meterhouse.plans.raw import footprint, note_removal, replace_partitions, require_no_copies
 from meterhouse.privacy.classes import IDENTIFIERS
 from meterhouse.warehouse import RAW, Warehouse
 from meterhouse.warehouse.folders import no_rows
@@ -26,11 +27,18 @@ log = logging.getLogger(__name__)
 ANONYMOUS_USER = -1
 
 
-def delete_before(warehouse: Warehouse, cutoff: date) -> set[date]:
+class MartsLagBehind(Exception):
+    """Deleting would freeze mart dates that do not count all their raw rows yet."""
+
+
+def delete_before(warehouse: Warehouse, cutoff: date, protect_marts: bool = False) -> set[date]:
     """Delete the raw partitions before a day, and return those that had rows.
 
     Their days stay in the ledger. From now on the marts keep the dates before the cutoff as they
     are, so build them first if they lag behind the raw table.
+
+    Raises:
+        MartsLagBehind: If they do, and ``protect_marts`` is set. Nothing is deleted then.
     """
     with warehouse.change() as change:
         cutoff = max(cutoff, change.state.deleted_before or cutoff)
@@ -39,10 +47,12 @@ def delete_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         if removed.partitions:
             stale = change.state.stale_dates
             if stale is None or any(map(change.state.is_frozen, stale)):
+                if protect_marts:
+                    raise MartsLagBehind(f"the marts are not current before {cutoff}")
                 log.warning("The marts are frozen before %s although they are not current", cutoff)
             replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
             note_removal(change, removed)
-    warn_of_leftovers(warehouse)
+    require_no_copies(warehouse)
     return removed.partitions
 
 
@@ -58,7 +68,7 @@ def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         days = distinct_dates(identified, "partition_date")
         if days:
             replace_partitions(change, _anonymized(warehouse.read(RAW, days), cutoff), days)
-    warn_of_leftovers(warehouse)
+    require_no_copies(warehouse)
     return days
 
 

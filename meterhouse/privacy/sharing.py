@@ -12,7 +12,7 @@ from meterhouse.functions.dates import operation_month
 from meterhouse.functions.text import keyed_token
 from meterhouse.privacy.classes import COLUMN_CLASSES, Privacy
 from meterhouse.schema import LABEL_COLUMNS
-from meterhouse.storage import FileSystem, write_table
+from meterhouse.storage import FileSystem, join, write_table
 
 _TOKENS = {"user_token": "user_id", "resource_token": "resource_id", "invoice_token": "invoice_id"}
 
@@ -74,8 +74,12 @@ def monthly_user_usage(raw: DataFrame) -> DataFrame:
     )
 
 
-def publish_user_usage(raw: DataFrame, restricted_path: str) -> DataFrame:
-    """Replace the per-user table, outside the warehouse, for its owner and group alone to read."""
-    stored = write_table(monthly_user_usage(raw), restricted_path)
-    FileSystem(raw.sparkSession, restricted_path).close_to_others(restricted_path)
-    return stored
+def publish_user_usage(raw: DataFrame, restricted_folder: str) -> DataFrame:
+    """Replace ``user_usage`` in a folder outside the warehouse, for its owner and group alone.
+
+    The folder is closed first, so the table is never open to others, not even after a stop.
+    """
+    files = FileSystem(raw.sparkSession, restricted_folder)
+    files.make_folder(restricted_folder)
+    files.close_to_others(restricted_folder)
+    return write_table(monthly_user_usage(raw), join(restricted_folder, "user_usage"))

@@ -17,12 +17,15 @@ def publish_without_bad_rows(warehouse: Warehouse) -> BuildResult:
     """
     with warehouse.change() as change:
         raw = warehouse.read(RAW)
+        good = raw.where(~breaks_a_rule())
         totals, _ = together(
             change.spark,
-            lambda: change.hold(usage_totals(raw.where(~breaks_a_rule()))),
+            lambda: change.hold(usage_totals(good)),
             lambda: change.replace(QUARANTINE, rule_breakers(raw).hint("rebalance")),
         )
-        result = check_and_publish(change, totals)
+        result = check_and_publish(change, lambda: good, totals)
+        if result.marts_published:
+            change.state.marts_skip_bad_rows = True
         # These marts leave rows out, so no later update can take any of their dates as current.
         change.state.stale_dates = None
     return result

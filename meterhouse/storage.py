@@ -55,10 +55,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The names of what a folder holds; none if there is no such folder."""
         if not self.exists(folder):
@@ -70,6 +66,14 @@ class FileSystem:
         """The paths that match a pattern."""
         return self._paths(self._fs.globStatus(self._path(pattern)))
 
+    def holds_parquet(self, folder: str) -> bool:
+        """Whether any Parquet file lies below a folder, hidden or not."""
+        files = self._fs.listFiles(self._path(folder), True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
+
     def _paths(self, statuses) -> list[str]:
         """The paths of a listing, fetched from the JVM in one call."""
         if not statuses:
@@ -109,9 +113,12 @@ class FileSystem:
 
     def write_line(self, path: str, line: str) -> None:
         """Write a file of one line, replacing any that is there."""
+        self.write_bytes(path, f"{line}\n".encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -7,6 +7,7 @@ batch twice does no harm. The state has one entry per group, not per row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ def maintain_mart(
     checkpoint: str,
     mart: Mart = REGION_MART,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a mart current from a stream of all raw rows, revising old days when late rows come."""
-    return _upsert_groups(warehouse, mart.from_raw(rows), mart.table, mart.grain, checkpoint, every)
+    store = partial(_upsert, warehouse, mart.table, mart.grain)
+    return runner.start(mart.from_raw(rows), store, checkpoint, every, "update", state_partitions)
 
 
 def watch_failures(
@@ -63,6 +66,7 @@ def watch_failures(
     min_failures: int = 3,
     min_rate: float = 0.5,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``failure_alerts``: the hours, from any quarter on, in which a region often failed.
 
@@ -95,11 +99,15 @@ def watch_failures(
             alerts = others.unionByName(changed.where(is_alert))
             change.replace(FAILURE_ALERTS, alerts.hint("rebalance"))
 
-    return runner.start(windows, store, checkpoint, every, "update")
+    return runner.start(windows, store, checkpoint, every, "update", state_partitions)
 
 
 def monitor_lines(
-    warehouse: Warehouse, lines: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``line_quality`` from a stream of ``path`` and ``line``.
 
@@ -119,19 +127,10 @@ def monitor_lines(
         F.count_if(~F.col("currency").isin(*CURRENCIES)).alias("odd_currency_lines"),
         F.count_if(F.col("credit_usage") > 0).alias("refund_lines"),
     )
-    return _upsert_groups(warehouse, counts, LINE_QUALITY, ["path"], checkpoint, every)
+    store = partial(_upsert, warehouse, LINE_QUALITY, ["path"])
+    return runner.start(counts, store, checkpoint, every, "update", state_partitions)
 
 
-def _upsert_groups(
-    warehouse: Warehouse,
-    groups: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    def store(batch: DataFrame) -> None:
-        with warehouse.change() as change:
-            change.upsert(table, change.hold(batch), keys)
-
-    return runner.start(groups, store, checkpoint, every, "update")
+def _upsert(warehouse: Warehouse, table: Table, keys: Sequence[str], batch: DataFrame) -> None:
+    with warehouse.change() as change:
+        change.upsert(table, change.hold(batch), keys)

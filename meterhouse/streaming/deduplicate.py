@@ -3,24 +3,27 @@
 Without a watermark, ``dropDuplicates`` would keep every operation ever seen in the stream's state,
 and send all copies of one to the same task. Here the output table is the memory: each batch is
 made distinct, and what the table lacks is appended. A replayed batch, or one that was half
-appended, therefore adds just what is missing. The price is one scan per batch of the months that
-it touches, so this suits batches of an hour or a day rather than of seconds.
+appended, therefore adds just what is missing.
+
+The table has a folder per operation date and a 128-bit digest of each operation. Copies share
+their timestamp, so a batch reads just that one column of just its own dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.dates import is_one_of, operation_month
+from meterhouse.functions.dates import operation_date
 from meterhouse.operators.joins import BROADCAST_KEYS
 from meterhouse.schema import OPERATION_COLUMNS
 from meterhouse.storage import FileSystem, writer
 from meterhouse.streaming import runner
-from meterhouse.warehouse.folders import read_folder
+from meterhouse.warehouse import Table
+from meterhouse.warehouse.folders import TableFolder
 
-_STORED_COLUMNS = {**OPERATION_COLUMNS, "operation_month": "date"}
+_STORED_COLUMNS = {**OPERATION_COLUMNS, "digest": "binary", "operation_date": "date"}
 
 
 def deduplicate(
@@ -29,35 +32,42 @@ def deduplicate(
     """Append the new operations of a stream of raw rows to the table at a path."""
     spark = rows.sparkSession
     FileSystem(spark, path).make_folder(path)
-    return runner.start(
-        rows.select(*OPERATION_COLUMNS), lambda b: append_new(spark, b, path), checkpoint, every
-    )
 
+    def append(batch: DataFrame) -> None:
+        by_date = unseen(spark, batch, path).hint("rebalance", "operation_date")
+        writer(by_date).mode("append").partitionBy("operation_date").parquet(path)
+
+    return runner.start(rows.select(*OPERATION_COLUMNS), append, checkpoint, every)
 
-def append_new(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Append those operations of a batch that the table does not hold yet."""
-    batch = batch.withColumn("operation_month", operation_month())
-    sizes = dict(batch.groupBy("operation_month").count().collect())
-    # Copies share their timestamp, so only the batch's own months can hold any.
-    stored = read_folder(spark, path, _STORED_COLUMNS).where(is_one_of("operation_month", sizes))
+
+def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Those operations of a batch that the table does not hold yet, each once."""
+    batch = batch.withColumns({"digest": _digest(), "operation_date": operation_date()})
+    sizes = dict(batch.groupBy("operation_date").count().collect())
+    seen = _folder(spark, path).read(sizes).select("digest")
     if sum(sizes.values()) <= BROADCAST_KEYS:
-        # Of the stored rows, only those that look like one of the batch's need to be shuffled.
-        digest = F.xxhash64(*OPERATION_COLUMNS)
-        wanted = F.broadcast(batch.select(digest.alias("wanted")).distinct())
-        stored = stored.join(wanted, digest == F.col("wanted"), "left_semi")
-    # One aggregation does both jobs, and merges the copies of a row before they are shuffled.
-    new = (
-        stored.withColumn("seen", F.lit(True))
-        .unionByName(batch.withColumn("seen", F.lit(False)))
-        .groupBy(*_STORED_COLUMNS)
-        .agg(F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .drop("seen")
-    )
-    clustered = new.hint("rebalance", "operation_month")
-    writer(clustered).mode("append").partitionBy("operation_month").parquet(path)
+        # For a small batch, not even the stored digests need to be shuffled.
+        wanted = F.broadcast(batch.select(F.xxhash64("digest").alias("wanted")))
+        seen = seen.join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
+    return batch.distinct().join(seen, "digest", "left_anti")
 
 
 def read_operations(spark: SparkSession, path: str) -> DataFrame:
     """The distinct operations stored so far."""
-    return read_folder(spark, path, _STORED_COLUMNS).select(*OPERATION_COLUMNS)
+    return _folder(spark, path).read().select(*OPERATION_COLUMNS)
+
+
+def _folder(spark: SparkSession, path: str) -> TableFolder:
+    files = FileSystem(spark, path)
+    parent, _, name = files.qualified(path).rpartition("/")
+    table = Table(name, _STORED_COLUMNS, "operation_date", partitioned=True, bulk=True)
+    return TableFolder(spark, files, parent, table)
+
+
+def _digest() -> Column:
+    """Equal for equal operations. Adding zero turns a negative zero into a plain one."""
+    values = (
+        (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name)
+        for name, kind in OPERATION_COLUMNS.items()
+    )
+    return F.unhex(F.left(F.sha2(F.to_json(F.struct(*values)), 256), F.lit(32)))

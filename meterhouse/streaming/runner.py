@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from meterhouse.schema import Columns, ddl
-from meterhouse.session import parallelism, temporary_settings
-
-# Running aggregates have little state, and every partition of it costs files in every batch.
-_MAX_STATE_PARTITIONS = 32
+from meterhouse.session import temporary_settings
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -31,12 +28,15 @@ def start(
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint.
 
     Args:
         every: How often to look for new input, such as ``"1 minute"``. By default the stream
             takes what has arrived and then ends.
+        state_partitions: The tasks of a running aggregate, by default the session's shuffle
+            partitions. Each costs files in every batch, and a checkpoint keeps its first value.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
@@ -45,9 +45,6 @@ def start(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    if output_mode != "update":
-        return writer.start()
-    spark = stream.sparkSession
-    partitions = min(parallelism(spark), _MAX_STATE_PARTITIONS)
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    setting = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with temporary_settings(stream.sparkSession, setting):
         return writer.start()

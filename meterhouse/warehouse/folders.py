@@ -9,18 +9,22 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from meterhouse.functions.dates import distinct_dates, is_one_of
+from meterhouse.functions.dates import is_one_of
 from meterhouse.schema import Columns, conform, ddl
-from meterhouse.session import in_parallel, listing_in_one_wave, local_table, parallelism, together
+from meterhouse.session import in_parallel, listing_in_one_wave, local_table, parallelism
 from meterhouse.storage import FileSystem, join, writer
 from meterhouse.warehouse.tables import Table
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Emptying a partition takes a Spark job. From this size on, writing it again takes longer.
-LARGE_PARTITION_BYTES = 4 << 20
+# Parquet's summary file, from which Spark takes the schema even of a folder without rows.
+_SCHEMA_FILE = "_common_metadata"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -53,11 +57,6 @@ class TableFolder:
         entries = self._entries()
         return {day for day in dates if self._partition_name(day) in entries}
 
-    def are_large(self, dates: Collection[date | None]) -> bool:
-        """Whether some stored partitions are large, going by the middle one."""
-        paths = self._partition_paths(dates) if self._table.bulk else []
-        return bool(paths) and self._files.size(paths[len(paths) // 2]) >= LARGE_PARTITION_BYTES
-
     def read(self, dates: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the files of the others."""
         table = self._table
@@ -75,40 +74,34 @@ class TableFolder:
         else:
             writer(rows).parquet(self.path)
 
-    def write_dates(self, rows: DataFrame, dates: Collection[date | None]) -> None:
-        """Replace some dates of a partitioned table, also those for which there are no rows."""
-        column = self._table.date_column
-
-        def overwrite_filled() -> None:
-            dynamic = writer(self._spread(rows)).option("partitionOverwriteMode", "dynamic")
-            dynamic.partitionBy(column).parquet(self.path)
-
-        # A dynamic overwrite leaves a partition as it was when it has no rows for it.
-        def empty_the_others() -> None:
-            self.empty_dates(set(dates) - distinct_dates(rows, column))
+    def empty(self, dates: Collection[date | None] | None) -> None:
+        """Overwrite some partitions, or the whole table, with no rows."""
 
-        together(self._spark, overwrite_filled, empty_the_others)
-
-    def empty_dates(self, dates: Collection[date | None]) -> None:
-        """Overwrite partitions with no rows. A partitioned write leaves not even an empty file."""
-
-        def write_no_rows(partition: str) -> None:
+        def write_no_rows(path: str) -> None:
+            # A partitioned write leaves not even an empty file.
             nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
-            writer(nothing).partitionBy("part").parquet(partition)
+            writer(nothing).partitionBy("part").parquet(path)
 
-        in_parallel(self._spark, write_no_rows, self._partition_paths(dates))
+        paths = [self.path] if dates is None else self._partition_paths(dates)
+        in_parallel(self._spark, write_no_rows, paths)
 
-    def take_files(self, other: TableFolder, but: Collection[date | None]) -> None:
-        """Move in the files that another folder has in this one's layout, but for some dates."""
-        names = other._entries() - {self._partition_name(day) for day in but}
-        if self._table.partitioned:
-            names = {name for name in names if name.startswith(f"{self._table.date_column}=")}
+    def take_files(self, other: TableFolder) -> None:
+        """Move in the files of another folder with the same layout."""
 
         def move(name: str) -> None:
             self._files.move_into_place(join(other.path, name), join(self.path, name))
 
         self._files.make_folder(self.path)
-        in_parallel(self._spark, move, names)
+        in_parallel(self._spark, move, other._entries())
+
+    def keep_schema(self) -> None:
+        """Store the schema beside the rows, for readers that are not told it."""
+        path = join(self.path, _SCHEMA_FILE)
+        if not self._files.exists(path):
+            content = pa.BufferOutputStream()
+            schema = to_arrow_schema(StructType.fromDDL(ddl(self._table.columns)))
+            pq.write_metadata(schema, content)
+            self._files.write_bytes(path, content.getvalue().to_pybytes())
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share the many small files of a summary table among the cores."""

@@ -36,6 +36,9 @@ class State:
             for all.
         built_through: The last day of the refresh that last replaced the marts.
         broken_rules: The rules that failed the last build; None before the first.
+        erased_dates: Operation dates at which the marts still count rows that were erased.
+        marts_skip_bad_rows: Whether the marts were last published without the quarantined rows.
+        extensions: The team's own columns and rules; see ``models.extensions``.
     """
 
     partitioned: list[str] = field(default_factory=list)
@@ -46,9 +49,12 @@ class State:
     stale_dates: Days | None = None
     built_through: date | None = None
     broken_rules: list[str] | None = None
+    erased_dates: Days = field(default_factory=set)
+    marts_skip_bad_rows: bool = False
+    extensions: dict[str, dict] = field(default_factory=dict)
 
     _DAYS = ("deleted_before", "anonymized_before", "built_through")
-    _DAY_SETS = ("stale_partitions", "stale_dates")
+    _DAY_SETS = ("stale_partitions", "stale_dates", "erased_dates")
 
     def mark_stale(self, partitions: Collection[date], dates: Collection[date | None]) -> None:
         """Note that raw rows with these operation dates entered or left these partitions."""
@@ -70,5 +76,5 @@ class State:
     @classmethod
     def from_json(cls, values: dict) -> State:
         days = {name: _decode_day(values[name]) for name in cls._DAYS}
-        day_sets = {name: decode_days(values[name]) for name in cls._DAY_SETS}
+        day_sets = {name: decode_days(values[name]) for name in cls._DAY_SETS if name in values}
         return cls(**{**values, **days, **day_sets})

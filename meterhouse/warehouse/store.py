@@ -5,14 +5,13 @@ the old files and moving in the new. So a change goes in three steps:
 
 1. *Stage.* The new rows are written to a folder under ``_staging``. The tables are untouched.
 2. *Commit.* One file, moved into that folder, says which tables and dates the rows replace.
-3. *Publish.* Staged files are moved into place, after any large partition in their way has been
-   emptied. Small tables and partitions are simply overwritten, which is quicker for them. The
-   ledger comes last, and the staging folder is removed.
+3. *Publish.* What they replace is emptied, and the staged files are moved into place, so rows are
+   written once and no copy of them stays. The ledger comes last, and the staging folder is removed.
 
 A stop before the commit changes nothing. After it, readers see the staged rows in place of the
 old ones, and the next change begins by publishing them again. There must be one writer at a time.
 
-A run removes no folder but its own, so that of a stopped run stays: see ``Warehouse.leftovers``.
+A run removes no folder but its own, so that of a killed run stays: see ``Warehouse.leftovers``.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,9 +46,6 @@ _UNFINISHED_OVERWRITES = ".spark-staging-*"
 _DRAFT, _COMMITTED, _PUBLISHED = "draft.json", "committed.json", "published.json"
 _ABANDONED = "abandoned.json"
 
-# For each session, the root of the warehouse that each of its table views shows.
-_views: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class Replacement:
@@ -59,12 +54,10 @@ class Replacement:
     Attributes:
         dates: The stored dates that go, or None for the whole table. Staged rows of other dates
             have nothing in their way, and are simply added.
-        by_moving: Whether those dates are emptied and their files moved in, not written again.
     """
 
     table: Table
     dates: Days | None
-    by_moving: bool = False
 
     def emptied_marker(self, staging: str) -> str:
         """A file that, once it exists, says that the dates have gone and must not go again."""
@@ -89,7 +82,7 @@ class Journal:
     @classmethod
     def from_json(cls, folder: str, values: dict) -> Journal:
         items = [
-            Replacement(Table(**item["table"]), decode_days(item["dates"]), item["by_moving"])
+            Replacement(Table(**item["table"]), decode_days(item["dates"]))
             for item in values["tables"]
         ]
         return cls(folder, State.from_json(values["state"]), {i.table.name: i for i in items})
@@ -102,6 +95,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._fixed_views: dict[str, Table] = {}
 
     def exists(self) -> bool:
         return self._files.exists(join(self.root, _STATE))
@@ -119,7 +113,7 @@ class Warehouse:
         if not self.exists():
             state = State([table.name for table in partitioned], dict(external or {}))
             for table in (RAW, LEDGER):
-                self._files.make_folder(join(self.root, table.name))
+                self.folder(table).keep_schema()
             self._write_json(join(self.root, f"_{_DRAFT}"), state.to_json())
             self._files.rename(join(self.root, f"_{_DRAFT}"), join(self.root, _STATE))
         return self
@@ -161,22 +155,39 @@ class Warehouse:
         return self.read(RAW, {row.partition_date for row in self.read(LEDGER).collect()})
 
     def leftovers(self) -> list[str]:
-        """The folders of stopped runs that no change needs any more.
+        """The folders of killed runs that still hold rows, although no change needs them.
 
-        They can hold copies of raw rows, which erasure and retention do not reach. Remove them
-        while no job is running.
+        Erasure and retention do not reach those rows, and fail while there are any. Delete the
+        folders while no job is running.
         """
         staged = [
             folder
             for folder in self._staging_folders()
             if not self._files.exists(join(folder, _COMMITTED))
         ]
-        return staged + self._files.glob(join(self.root, "*", _UNFINISHED_OVERWRITES))
+        unfinished = self._files.glob(join(self.root, "*", _UNFINISHED_OVERWRITES))
+        return list(filter(self._files.holds_parquet, staged + unfinished))
+
+    def select_all(self, table: Table) -> str:
+        """SQL for a table's rows that lists its files anew whenever it is used, in any session."""
+        path = self.state().external.get(table.name)
+        location = self._files.qualified(path or self.folder(table).path).replace("`", "``")
+        columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+        return f"SELECT {', '.join(columns)} FROM parquet.`{location}`"
 
     def expose(self, table: Table) -> None:
-        """Show a table as a view of its name, which follows the changes made in this session."""
-        self.read(table).createOrReplaceTempView(table.name)
-        _views.setdefault(self.spark, {})[table.name] = self.root
+        """Show a table as a view of its name, which follows the changes of every session.
+
+        A table that a stopped run has half published is shown as that run committed it, until it
+        is exposed again or this session finishes the change.
+        """
+        if table.name in self._current().replacements or not self.has(table):
+            self.read(table).createOrReplaceTempView(table.name)
+            self._fixed_views[table.name] = table
+        else:
+            view = f"CREATE OR REPLACE TEMPORARY VIEW {table.name}"
+            self.spark.sql(f"{view} AS {self.select_all(table)}")
+            self._fixed_views.pop(table.name, None)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -199,18 +210,12 @@ class Warehouse:
 
     def publish_table(self, replacement: Replacement, staging: str) -> None:
         """Put one table's staged rows in place. Doing so again gives the same table."""
-        table, dates = replacement.table, replacement.dates
-        stored, staged = self.folder(table), self.folder(_in_one_piece(table), staging)
-        if dates is None:
-            stored.write(staged.read())
-            return
-        if dates and replacement.by_moving:
-            stored.empty_dates(dates)
+        stored = self.folder(replacement.table)
+        if replacement.dates != set():
+            stored.empty(replacement.dates)
             self._files.write_line(replacement.emptied_marker(staging), "")
-            dates = set()
-        stored.take_files(staged, but=dates)
-        if dates:
-            stored.write_dates(staged.read(dates), dates)
+        stored.take_files(self.folder(replacement.table, staging))
+        stored.keep_schema()
 
     def folder(self, table: Table, parent: str | None = None) -> TableFolder:
         """A table's folder, in the warehouse or below another parent."""
@@ -231,9 +236,8 @@ class Warehouse:
             self.publish_table(ledger, journal.folder)
         self._write_state(journal.state)
         self._files.rename(join(journal.folder, _COMMITTED), join(journal.folder, _PUBLISHED))
-        for name, item in journal.replacements.items():
-            if _views.get(self.spark, {}).get(name) == self.root:
-                self.expose(item.table)
+        for name in journal.replacements.keys() & self._fixed_views.keys():
+            self.expose(self._fixed_views[name])
 
     def _recover(self) -> None:
         """Finish a change that was committed, and keep any other from ever committing."""
@@ -272,7 +276,7 @@ class Warehouse:
         replacement = journal.replacements.get(table.name)
         if replacement is None:
             return self.folder(table).read(dates)
-        staged = self.folder(_in_one_piece(table), journal.folder).read(dates)
+        staged = self.folder(table, journal.folder).read(dates)
         if replacement.dates is None:
             return staged
         overwritten = is_one_of(table.date_column, replacement.dates)
@@ -292,11 +296,6 @@ def _laid_out(table: Table, state: State) -> Table:
     return replace(table, partitioned=True) if table.name in state.partitioned else table
 
 
-def _in_one_piece(table: Table) -> Table:
-    """A table that is written without partition folders, and read with or without them."""
-    return replace(table, partitioned=False)
-
-
 class Change:
     """The writes of one ``Warehouse.change`` block. Each table can be written once."""
 
@@ -327,20 +326,15 @@ class Change:
         table = _laid_out(table, self.state)
         rows, stored = conform(rows, table.columns), self.warehouse.folder(table)
         if stored.is_empty():
-            replacement, moves_files = Replacement(table, set()), True
-        elif dates is None:
-            replacement, moves_files = Replacement(table, None), False
-        elif table.partitioned:
-            present = stored.dates_with_folders(dates)
-            replacement = Replacement(table, present, by_moving=stored.are_large(present))
-            moves_files = replacement.by_moving or present != set(dates)
+            replacement = Replacement(table, set())
+        elif dates is not None and table.partitioned:
+            replacement = Replacement(table, stored.dates_with_folders(dates))
         else:
-            others = stored.read().where(~is_one_of(table.date_column, dates))
-            rows = others.unionByName(rows).hint("rebalance")
-            replacement, moves_files = Replacement(table, None), False
-        # Files that will be moved need their final layout. Others are cheaper in one piece.
-        layout = table if moves_files else _in_one_piece(table)
-        staged = self.warehouse.folder(layout, self._journal.folder)
+            replacement = Replacement(table, None)
+            if dates is not None:
+                others = stored.read().where(~is_one_of(table.date_column, dates))
+                rows = others.unionByName(rows).hint("rebalance")
+        staged = self.warehouse.folder(table, self._journal.folder)
         staged.write(rows)
         self._journal.replacements[table.name] = replacement
         return staged

@@ -48,4 +48,5 @@ USER_INDEX = Table(
     {"partition_date": "date", "words": "bigint", "word": "bigint", "bits": "bigint"},
     "partition_date",
     partitioned=True,
+    bulk=True,
 )

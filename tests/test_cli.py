@@ -7,10 +7,10 @@ from datetime import datetime
 import pytest
 
 from meterhouse.cli import SECRET_VARIABLE, main
-from meterhouse.models.marts import REGION_MART
+from meterhouse.models.marts import REGION_MART, TIER_MART
 from meterhouse.warehouse import RAW
 from tests.compare import assert_rows
-from tests.days import JAN3, REGION_ROWS, line
+from tests.days import JAN1, JAN3, REGION_ROWS, TIER_ROWS, line, raw_frame, row
 from tests.exports import write_export
 
 
@@ -34,6 +34,7 @@ def test_life_of_a_warehouse(spark, warehouse, folder, tmp_path, capsys, monkeyp
     assert run("erase", "--requests", f"{export}/erasure_requests.parquet") == 0
     assert_rows(warehouse.read(REGION_MART.table), [REGION_ROWS[0], *REGION_ROWS[2:]])
 
+    assert run("build") == 0
     assert run("expire", "--before", "2024-01-02") == 0
     assert run("anonymize", "--before", "2024-01-03") == 0
     assert_rows(warehouse.read(RAW).select("user_id"), [(-1,)] * 4)
@@ -43,6 +44,28 @@ def test_life_of_a_warehouse(spark, warehouse, folder, tmp_path, capsys, monkeyp
     assert spark.read.parquet(str(tmp_path / "tokens")).count() == 4
 
 
+def test_erase_reaches_marts_that_were_published_past_a_null(spark, warehouse, folder, tmp_path):
+    def run(command: str, *arguments: str) -> int:
+        return main([command, "--warehouse", warehouse.root, *arguments], spark)
+
+    folder.write_two_days()
+    folder.write(JAN3, [line(JAN1, JAN3, currency=None)])
+    assert run("refresh", "--source", str(folder.root), "--start", "2024-01-01", "--end", "2024-01-03")
+    assert run("quarantine") == 0
+    export = write_export(tmp_path / "export", erasure_requests=[(1, 3, datetime(2024, 7, 1))])
+    assert run("erase", "--requests", f"{export}/erasure_requests.parquet") == 0
+
+    assert_rows(warehouse.read(REGION_MART.table), [REGION_ROWS[0], *REGION_ROWS[2:]])
+    assert_rows(warehouse.read(TIER_MART.table), [TIER_ROWS[0], *TIER_ROWS[2:]])
+
+
+def test_expire_keeps_rows_that_the_marts_lack_unless_forced(spark, warehouse):
+    warehouse.restore(raw_frame(spark, [row(JAN1)]))
+    expire = ["expire", "--warehouse", warehouse.root, "--before", "2024-01-02"]
+    assert main(expire, spark) == 1 and warehouse.read(RAW).count() == 1
+    assert main([*expire, "--even-if-marts-lag"], spark) == 0 and warehouse.read(RAW).isEmpty()
+
+
 def test_mistyped_warehouse_is_refused(spark, warehouse):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["expire", "--warehouse", warehouse.root, "--before", "2024-01-01"], spark)

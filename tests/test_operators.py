@@ -11,6 +11,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.operators.bloom import possibly_among
 from meterhouse.operators.clustering import clustered
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import KeySet
@@ -25,9 +26,12 @@ from tests.compare import assert_rows, rows_of
 @pytest.mark.parametrize("hot", [None, "key = 0", "true"])
 def test_runs_are_the_same_however_timelines_are_cut(spark, hot):
     rng, start = random.Random(0), datetime(2024, 3, 31)
+    minute, instant = timedelta(minutes=1), timedelta(milliseconds=10)
+    timelines = [(400, 0.5, minute), (900, 0.03, minute), (30_000, 0.4, minute), (500, 0.0, minute)]
+    timelines += [(2000, 0.5, instant), (2000, 0.05, instant)]
     events = {
-        (key, start + timedelta(minutes=rng.randrange(span)), rng.random() < bias): 1 + n % 3
-        for key, span, bias in [(0, 400, 0.5), (1, 900, 0.03), (2, 30_000, 0.4), (3, 500, 0.0)]
+        (key, start + rng.randrange(span) * tick, rng.random() < bias): 1 + n % 3
+        for key, (span, bias, tick) in enumerate(timelines)
         for n in range(300)
     }
     expected = []
@@ -122,6 +126,20 @@ def test_sample_gives_every_row_the_same_chance(spark):
     assert drawn == pytest.approx({2: 3000, 3: 1000, 4: 1000, 5: 1000, 6: 1000}, rel=0.1)
 
 
+def test_sample_in_runs_is_exact_and_fair_to_a_large_group_of_copies(spark):
+    rows = spark.range(300_001).selectExpr("'one' AS stratum", "if(id % 3 = 0, -1, id) AS value")
+    drawn = [value for _, value, _ in rows_of(sample_strata(rows, ["stratum"], 100, seed=0))]
+    assert len(drawn) == 3001 and drawn.count(-1) == pytest.approx(1000, abs=12)
+    assert len(set(drawn)) == len(drawn) - drawn.count(-1) + 1
+
+
+@pytest.mark.parametrize("max_words", [1, 1000])
+def test_filter_passes_all_keys_however_small_it_is(spark, max_words):
+    rows = spark.range(20_000)
+    passed = {r.id for r in possibly_among(rows, "id", rows.where("id < 500"), max_words).collect()}
+    assert passed >= set(range(500)) and (max_words == 1 or len(passed) < 800)
+
+
 def test_sample_of_very_many_copies(spark):
     copies = spark.range(50_002).selectExpr("'same' AS stratum")
     assert sample_strata(copies, ["stratum"], 2, seed=0).count() == 25_001

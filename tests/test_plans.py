@@ -13,9 +13,13 @@ from meterhouse.analytics import queries as analytics
 from meterhouse.cli import find_queries
 from meterhouse.models.marts import MARTS
 from meterhouse.operators.skew import for_skewed_join
+from meterhouse.plans.raw import index_users
 from meterhouse.quality import audits, checks
+from meterhouse.schema import OPERATION_COLUMNS
 from meterhouse.session import temporary_settings
 from meterhouse.sources.export import read_raw
+from meterhouse.streaming.deduplicate import unseen
+from tests.days import JAN1, JAN2, raw_frame, row
 
 
 @pytest.fixture
@@ -75,6 +79,30 @@ def test_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", ["stratified_sample", "grain_uniqueness"])
+def test_wide_rows_are_filtered_before_they_are_shuffled(spark, small_export, plan_of, name):
+    plan = plan_of(find_queries()[name](spark, small_export))
+    after_last_shuffle_of_rows = re.split(r"(?<!Broadcast)Exchange ", plan.split("FileScan")[0])[-1]
+    assert "BroadcastHashJoin" in after_last_shuffle_of_rows and "SortMergeJoin" not in plan
+
+
+def test_deduplication_reads_one_column_of_the_dates_in_its_batch(spark, tmp_path, plan_of):
+    def operations(*days):
+        return raw_frame(spark, map(row, days)).select(*OPERATION_COLUMNS)
+
+    path = str(tmp_path / "operations")
+    unseen(spark, operations(JAN1, JAN2), path).write.partitionBy("operation_date").parquet(path)
+    new = unseen(spark, operations(JAN2), path)
+    assert new.isEmpty() and "ReadSchema: struct<digest:binary>" in plan_of(new)
+    assert [f"operation_date={JAN2}" in file for file in new.inputFiles()] == [True]
+
+
+def test_index_of_one_large_date_is_split_among_tasks(spark):
+    users = spark.range(200_000).selectExpr("DATE'2024-01-01' AS partition_date", "id AS user_id")
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        assert len(storage.materialize(index_users(users), "index").inputFiles()) > 1
+
+
 def test_work_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in storage.materialize(spark.range(3), "test").inputFiles())

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import shutil
 from datetime import datetime
 
 import pytest
 
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART
-from meterhouse.plans.build import build, update_marts
+from meterhouse.plans.build import build, update_erased_dates, update_marts
 from meterhouse.plans.load import load, reload
+from meterhouse.plans.raw import CopiesRemain
 from meterhouse.plans.refresh import refresh
 from meterhouse.privacy import erasure, exposure, queries, retention, sharing
 from meterhouse.privacy.classes import Privacy
@@ -87,25 +89,63 @@ def test_quarantine_keeps_no_copy_of_what_is_erased_or_anonymized(spark, built,
     assert stored_values(built, "invoice_id") == {None}
 
 
-def test_stopped_erasure_is_finished_and_its_folder_named(spark, built, monkeypatch, caplog):
-    def stop(*_):
-        raise KeyboardInterrupt
+def stop(*_):
+    raise KeyboardInterrupt
 
+
+def test_erasure_stopped_after_its_commit_leaves_no_copy_for_later_jobs(spark, built, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "publish_table", stop)
         erasure.erase(built, requests(spark, 3))
     erasure.erase(built, requests(spark, 3))
-
     assert built.read(RAW).count() == 7
-    assert "res-3" not in stored_values(built, "resource_id")
+
+    erasure.erase(built, requests(spark, 2))
+    assert stored_values(built, "resource_id") == {"res-1", "res-4", None}
+    retention.delete_before(built, JAN2)
+    assert stored_values(built, "resource_id") == {"res-4", None}
+    retention.anonymize_before(built, JAN3)
+    assert stored_values(built, "resource_id") == {None} and built.leftovers() == []
+
+
+def test_removal_fails_while_a_killed_run_keeps_a_copy(spark, built, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_commit", stop)
+        erasure.erase(built, requests(spark, 3))
     (folder,) = built.leftovers()
-    assert f"A stopped run left {folder}" in caplog.text
+    jobs = (
+        lambda: erasure.erase(built, requests(spark, 2, 3)),
+        lambda: retention.delete_before(built, JAN2),
+        lambda: retention.anonymize_before(built, JAN3),
+    )
+    for job in jobs:
+        with pytest.raises(CopiesRemain, match=folder):
+            job()
+
+    shutil.rmtree(folder)
+    assert stored_values(built, "resource_id") == {None}
+    jobs[0]()
+
+
+def test_erased_dates_are_updated_and_those_held_back_are_not(spark, built, folder, source):
+    folder.write(JAN3, [line(JAN3, region=None)])
+    assert not refresh(built, source, JAN1, JAN3).build.passed
+    erasure.erase(built, requests(spark, 3))
+
+    assert update_erased_dates(built) == {JAN1}
+    assert_rows(built.read(REGION_MART.table), [REGION_ROWS[0], *REGION_ROWS[2:]])
+    assert update_erased_dates(built) == set()
 
 
-def test_per_user_table_is_closed_to_others(spark, tmp_path):
-    usage = sharing.publish_user_usage(raw_frame(spark, [row(JAN1)]), str(tmp_path / "usage"))
-    assert_rows(usage, [(9, JAN1, "EUR", 1.0, 1, 0, 1, 1)])
-    assert (tmp_path / "usage").stat().st_mode & 0o777 == 0o750
+def test_per_user_table_is_closed_to_others_before_it_is_written(spark, tmp_path, monkeypatch):
+    raw, closed = raw_frame(spark, [row(JAN1)]), tmp_path / "usage"
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(sharing, "write_table", stop)
+        sharing.publish_user_usage(raw, str(closed))
+    assert closed.stat().st_mode & 0o777 == 0o750
+
+    assert_rows(sharing.publish_user_usage(raw, str(closed)), [(9, JAN1, "EUR", 1.0, 1, 0, 1, 1)])
+    assert closed.stat().st_mode & 0o777 == 0o750
 
 
 def test_erased_users_stay_out_of_loads_and_reloads(spark, built, folder, source):

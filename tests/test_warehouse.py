@@ -11,7 +11,7 @@ import pytest
 from meterhouse.models.marts import REGION_MART
 from meterhouse.session import local_table
 from meterhouse.storage import FileSystem, write_table
-from meterhouse.warehouse import LEDGER, RAW, Warehouse, folders
+from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from meterhouse.warehouse.folders import TableFolder
 from tests.compare import assert_rows
 from tests.days import (
@@ -43,10 +43,8 @@ def ledger(spark, counts):
     return local_table(spark, entries, LEDGER.columns)
 
 
-@pytest.fixture(params=["small partitions", "large partitions"])
-def filled(spark, warehouse, request, monkeypatch) -> Warehouse:
-    if request.param == "large partitions":
-        monkeypatch.setattr(folders, "LARGE_PARTITION_BYTES", 0)
+@pytest.fixture
+def filled(spark, warehouse) -> Warehouse:
     return warehouse.restore(raw_frame(spark, OLD_ROWS), ledger(spark, {JAN1: 1, JAN2: 1, JAN3: 1}))
 
 
@@ -111,9 +109,9 @@ def test_stop_before_the_commit_changes_nothing(filled, monkeypatch):
     ("owner", "step"),
     [
         (Warehouse, "_publish"),
-        (TableFolder, "empty_dates"),
+        (TableFolder, "empty"),
         (TableFolder, "take_files"),
-        (TableFolder, "write"),
+        (TableFolder, "keep_schema"),
         (Warehouse, "_write_state"),
     ],
 )
@@ -124,8 +122,7 @@ def test_stop_after_the_commit_is_finished_by_the_next_change(filled, monkeypatc
     assert filled.leftovers() == []
     assert_changed(filled)
     assert_changed(resume(filled))
-    assert users_outside_leftovers(filled) == {3, 11, 14}
-    assert_changed(filled)
+    assert filled.leftovers() == [] and stored_values(filled, "user_id") == {3, 11, 14}
 
 
 def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
@@ -137,8 +134,7 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(TableFolder, "write_dates", remove_old_files_and_stop)
-        patch.setattr(TableFolder, "empty_dates", remove_old_files_and_stop)
+        patch.setattr(TableFolder, "empty", remove_old_files_and_stop)
         replace_add_and_empty(filled)
 
     assert_changed(filled)
@@ -147,12 +143,12 @@ def test_stop_in_the_middle_of_an_overwrite_loses_no_row(filled, monkeypatch):
     assert_changed(filled)
 
 
-def test_large_partition_is_written_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(folders, "LARGE_PARTITION_BYTES", 0)
-    with warehouse.restore(raw_frame(spark, OLD_ROWS)).change() as change:
-        staged = change.replace(RAW, raw_frame(spark, NEW_ROWS[:1]), [JAN1])
+@pytest.mark.parametrize("dates", [[JAN1], None])
+def test_rows_are_written_once(spark, filled, dates):
+    with filled.change() as change:
+        staged = change.replace(RAW, raw_frame(spark, NEW_ROWS[:1]), dates)
         names = {path.name for path in Path(staged.path).rglob("*.parquet")}
-    assert {path.name for path in files_of(warehouse, RAW, JAN1)} == names
+    assert {path.name for path in files_of(filled, RAW, JAN1)} == names
 
 
 def test_half_moved_folder_is_completed(spark, tmp_path):
