@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from meterhouse.llm.words import Words, as_bytes, bounds_of, flat_bytes
@@ -16,6 +19,9 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 2_000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+# Whether a shortcut is exact for a tokenizer is told by trying it on these.
+_STEM_PROBE = ["The.", "ÉTÉ,", "Größe?!", "McDonald'", "nothing...", "a)", "C++", "end$$"]
 _SPACING_PROBE = " A line,  and\n\n 12 34 more\twords's \r\n"
 
 
@@ -43,6 +49,9 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         by_word = [i for word in _SPACING_PROBE.split() for i in self._ids(word)]
         self._ignores_spacing = by_word == self._ids(_SPACING_PROBE)
+        stems, endings = (part.to_pylist() for part in _stems_and_endings(pa.array(_STEM_PROBE)))
+        by_parts = [self._ids(stem) + self._ids(ending) for stem, ending in zip(stems, endings)]
+        self._shares_stems = by_parts == list(map(self._ids, _STEM_PROBE))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text. Null has no ids."""
@@ -50,15 +59,21 @@ class Encoder:
             lists = [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
             return np.concatenate(lists), bounds_of([len(ids) for ids in lists])
         words = Words(texts)
+        parts = _stems_and_endings(words.vocabulary) if self._shares_stems else [words.vocabulary]
+        encoded = pc.binary_join_element_wise(*map(self._encode_words, parts), b"")
+        data, bounds = flat_bytes(encoded.take(words.codes))
+        return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         if len(self._known) > _CACHED_WORDS:
-            self._forget_newer_half()
-        vocabulary = as_bytes(words.vocabulary).tolist()
-        new = [word for word in vocabulary if word not in self._known]
+            self._forget_newest()
+        distinct = words.dictionary_encode()
+        vocabulary = as_bytes(distinct.dictionary).tolist()
+        new = list(filterfalse(self._known.__contains__, vocabulary))
         for start in range(0, len(new), _WORDS_PER_CALL):
             self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = pa.array(list(map(self._known.__getitem__, vocabulary)), pa.large_binary())
-        data, bounds = flat_bytes(encoded.take(words.codes))
-        return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
+        encoded = pa.array(list(map(self._known.__getitem__, vocabulary)), pa.binary())
+        return encoded.take(distinct.indices)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -74,7 +89,15 @@ class Encoder:
         bounds = (bounds_of(counts) * ID_TYPE.itemsize).tolist()
         self._known.update(zip(words, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
 
-    def _forget_newer_half(self) -> None:
+    def _forget_newest(self) -> None:
         """Frequent words turn up early, so the words that came last are the least useful."""
-        while len(self._known) > _CACHED_WORDS // 2:
+        while len(self._known) > 0.9 * _CACHED_WORDS:
             self._known.popitem()
+
+
+def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words of Latin letters in lower case, and the punctuation after them. Others stay whole."""
+    plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[[:punct:]]*$")
+    stems = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+    endings = pc.utf8_ltrim(words, _LATIN_LETTERS)
+    return pc.if_else(plain, stems, words), pc.if_else(plain, endings, "")

@@ -18,6 +18,7 @@ from meterhouse.llm.token_counts import SPACE, TokenCounter, Vocabulary
 from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes
 
 HARD_TEXTS = [*ODD_TEXTS, "It's  ÉCOLE e\u0301 \u0301x ΟΔΟΣ İ 3.14", "a <|endoftext|> b", "z" * 5000]
+HARD_TEXTS += ["J\u030c. Dog's dogs' 'Tis ÞÝß×. ÀÿµÅ!? a.b. A1. ... x`~_ Ünï-"]
 
 
 def reference_ids(definition: bytes, texts) -> list[list[int]]:
