@@ -14,18 +14,22 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from meterhouse.llm.linking import link_similar
-from meterhouse.llm.tasks import batch_function
+from meterhouse.llm.tasks import Batches, batch_function, merged, prepare
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
 
+# One byte per walk makes a 64-bit word per character.
 WALKS = 8
 SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
@@ -33,19 +37,50 @@ SAMPLES = WALKS * SAMPLES_PER_WALK
 # The coins repeat after this many steps, and a character picks its coin by its lowest byte.
 _PERIOD = 512
 _SYMBOLS = 256
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 15
+_SAMPLED_AT_ONCE = 1 << 17
+# Each step of the longest text costs a call, so it pays to walk many texts together.
+_TEXT_BYTES_AT_ONCE = 16 << 20
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add the ``fingerprint`` of each whole text, 256 bytes. A null text counts as empty."""
-    return docs.withColumn("fingerprint", fingerprint_of(docs.sparkSession, docs["text"]))
+    of_texts = batch_function(docs.sparkSession, lambda t: _as_binary(embed(t)[1]), "binary")
+    return docs.withColumn("fingerprint", of_texts("text"))
 
 
-def fingerprint_of(spark: SparkSession, text: Column) -> Column:
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(bytes, embed(texts)[1]), pa.binary())
+def compare(rows: DataFrame, others: Sequence[str]) -> DataFrame:
+    """Compare each row's ``text`` with its other texts, such as earlier versions of it.
 
-    return batch_function(spark, of_texts, "binary")(text)
+    Returns:
+        In place of the texts, the ``fingerprint``, and for each other column NAME its
+        ``NAME_fingerprint`` and their ``likeness`` as ``near_NAME``.
+    """
+    prepare(rows.sparkSession)
+    texts = ["text", *others]
+    results = [StructField("fingerprint", BinaryType())]
+    for name in others:
+        results.append(StructField(f"{name}_fingerprint", BinaryType()))
+        results.append(StructField(f"near_{name}", DoubleType()))
+    rows = rows.drop(*(field.name for field in results))
+    kept = rows.drop(*texts).schema
+    schema = StructType([*kept, *results])
+
+    def compare_batches(batches: Batches) -> Batches:
+        for batch in merged(batches, _TEXT_BYTES_AT_ONCE):
+            _, signatures = embed(pa.concat_arrays([batch[name] for name in texts]))
+            own, *theirs = np.split(signatures, len(texts))
+            columns = [*batch.select(kept.names).columns, _as_binary(own)]
+            for other in theirs:
+                columns += [_as_binary(other), pa.array((own == other).mean(axis=1))]
+            yield pa.record_batch(columns, schema.names)
+
+    as_named = {name: F.col(name).cast("string") for name in texts}
+    return rows.withColumns(as_named).mapInArrow(compare_batches, schema)
+
+
+def _as_binary(signatures: np.ndarray) -> pa.Array:
+    return pa.array(map(bytes, signatures), pa.binary())
 
 
 def likeness(spark: SparkSession, one: Column, other: Column) -> Column:
@@ -168,26 +203,37 @@ def _sample_places() -> np.ndarray:
 
 
 def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The length in characters and the fingerprint of each text."""
-    strings = texts.fill_null("").to_numpy(zero_copy_only=False)
+    """The length in characters and the fingerprint of each text. Equal texts are walked once."""
+    different = texts.fill_null("").dictionary_encode()
+    strings = different.dictionary.to_numpy(zero_copy_only=False)
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
     filled = np.flatnonzero(lengths)
     bounds = bounds_of(lengths[filled])
+    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
     copies = walk(characters.astype(np.uint8), bounds)
 
     signatures = np.zeros((len(strings), SAMPLES), np.uint8)
-    salts = random_bits(SAMPLES, seed=4)
-    steps = np.zeros(len(characters) + 1, np.int64)
-    for number in range(WALKS):
-        np.cumsum(copies[:, number], dtype=np.int64, out=steps[1:])
+    # Groups of texts that fit the processor's cache are sampled several times as fast.
+    groups = np.unique(bounds[:-1] // _SAMPLED_AT_ONCE, return_index=True)[1]
+    for first, last in pairwise([*groups, len(filled)]):
+        part = slice(bounds[first], bounds[last])
+        within = bounds[first : last + 1] - bounds[first]
+        signatures[filled[first:last]] = _sample(characters[part], copies[part], within)
+    numbers = different.indices.to_numpy()
+    return lengths[numbers], signatures[numbers]
+
+
+def _sample(characters: np.ndarray, copies: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text and sample, a byte that stands for a place in a walk and its character."""
+    samples = []
+    for number, jumps in enumerate(_sample_places().reshape(WALKS, SAMPLES_PER_WALK, -1)):
+        steps = bounds_of(copies[:, number])
         starts, sizes = steps[bounds[:-1]], np.diff(steps[bounds])
-        samples = slice(number * SAMPLES_PER_WALK, (number + 1) * SAMPLES_PER_WALK)
-        places = np.stack([p[np.searchsorted(p, sizes) - 1] for p in _sample_places()[samples]], 1)
-        seen = characters[np.searchsorted(steps, starts[:, None] + places, "right") - 1]
-        hashes = mix(mix(places.astype(np.uint64) + salts[samples]) + seen)
-        signatures[filled, samples] = hashes >> np.uint64(56)
-    return lengths, signatures
+        places = np.stack([row[row.searchsorted(sizes) - 1] for row in jumps], axis=1)
+        seen = characters[steps.searchsorted(starts[:, None] + places, "right") - 1]
+        salts = random_bits(SAMPLES_PER_WALK, seed=4 + number)
+        samples.append(mix(mix(places.astype(np.uint64) + salts) + seen) >> np.uint64(56))
+    return np.hstack(samples)
 
 
 def walk(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -200,7 +246,7 @@ def walk(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts, lengths = bounds[order], np.diff(bounds)[order]
     table = _transitions()
     copies = np.empty((len(symbols) + 1, WALKS), np.uint8)
-    by_character = copies.view(f"V{WALKS}").ravel()
+    by_character = copies.view(np.uint64).ravel()
     state = np.tile(np.arange(WALKS, dtype=np.int32) * _PERIOD * _SYMBOLS, len(starts))
     done = 0
     while active := np.count_nonzero(lengths > done):
@@ -214,7 +260,7 @@ def walk(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         for lookup, after in zip(lookups, states[1:]):
             lookup += state
             state = table.take(lookup, out=after, mode="clip")
-        taken = (np.diff(states, axis=0) // _SYMBOLS).astype(np.uint8)
-        by_character[places] = taken.view(f"V{WALKS}")
+        taken = (np.diff(states, axis=0) >> 8).astype(np.uint8)
+        by_character[places] = taken.view(np.uint64)
         done += count
     return copies[:-1]

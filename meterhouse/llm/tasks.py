@@ -50,6 +50,18 @@ def map_batches(
     )
 
 
+def merged(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of at least so many bytes, but for the last."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(part.nbytes for part in pending) >= size:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterhouse.llm import fingerprints, queries, tables
 from meterhouse.llm.jaccard import Jaccard, fewest_matches, jaccard_join
@@ -132,6 +133,19 @@ def test_likeness_follows_edits_anywhere_in_a_long_text():
     assert np.array_equal(alone, signatures[5:]) and np.array_equal(alone[0], alone[1])
 
 
+def test_comparing_columns_equals_comparing_stored_fingerprints(spark):
+    rows = [(n, text, ODD_TEXTS[n - 1]) for n, text in enumerate(ODD_TEXTS)] * 2
+    docs = with_clashes(frame(spark, rows, "doc_id bigint, text string, old string"))
+    compared = fingerprints.compare(docs.withColumn("NEAR_OLD", F.lit(0)), ["old"])
+    again = fingerprints.likeness(spark, F.col("fingerprint"), F.col("old_fingerprint"))
+    found = compared.withColumn("again", again).collect()
+
+    stored = [r.fingerprint for r in fingerprints.fingerprint(docs).collect()]
+    assert [r.fingerprint for r in found] == stored
+    assert [r.old_fingerprint for r in found] == [stored[-1], *stored[:-1]]
+    assert all(r.near_old == r.again for r in found) and found[1].near_old == 1
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("abé", max_size=12), st.text("abé", max_size=12))
 def test_edit_bound_equals_the_full_table(a, b):
