@@ -33,7 +33,7 @@ _CACHED_WORD_LENGTH = 64
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces with their log-probabilities. A text starts with ``SPACE``, which also marks spaces."""
+    """Pieces with their log-probabilities. ``SPACE`` starts a text and marks its spaces."""
 
     pieces: tuple[tuple[str, float], ...]
     byte_fallback: bool = True

@@ -41,10 +41,10 @@ def judge_urls(
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits, and a ``verdict``.
 
     A rule fits its host and all subdomains if the path starts with its own. The longest rule wins,
-    and on a tie one that blocks. Without a rule, a URL is blocked if its host's ``distrust`` reaches
-    the threshold and exceeds its ``trust``; both are added too. A host's own seed weight is the
-    share of its pages that rules allow or block, so a wholly blocked host starts with a distrust
-    of 1, and its only linker gets the damping factor.
+    and on a tie one that blocks. Without a rule, a URL is blocked if its host's ``distrust``
+    reaches the threshold and exceeds its ``trust``; both are added too. A host's own seed weight is
+    the share of its pages that rules allow or block, so a wholly blocked host starts with a
+    distrust of 1, and its only linker gets the damping factor.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null ``html`` has
     no links. Repeated rows get the same verdict.
@@ -133,7 +133,8 @@ def propagate(
             F.sum(F.when(F.col("kind") == kind, F.col("gain")).otherwise(0.0)).alias(kind)
             for kind in ("trust", "distrust")
         )
-        return materialize(reduce(DataFrame.unionByName, rounds).groupBy("host").agg(*totals), "ranks")
+        ranks = reduce(DataFrame.unionByName, rounds).groupBy("host").agg(*totals)
+        return materialize(ranks, "ranks")
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -155,7 +156,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     # Only the end of an overlong host can be a domain, so its suffixes stay few.
     tail = F.right("host", F.lit(_MAX_HOST_LENGTH + 1))
     labels = F.sequence(F.lit(1), F.size(F.split(tail, r"\.")))
-    domains = F.transform(labels, lambda n: F.call_function("substring_index", tail, F.lit("."), -n))
+    dot = F.lit(".")
+    domains = F.transform(labels, lambda n: F.call_function("substring_index", tail, dot, -n))
     return (
         hosts.where(F.col("host") != "")
         .select("host", F.explode(domains).alias("domain"))

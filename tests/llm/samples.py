@@ -18,7 +18,8 @@ ODD_TEXTS = [None, "", " \t\r\n", "x", "12 34 !!", "é 中文 🙂 a\u00a0b\x1cc
 
 def prose(seed: int, words: int) -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(words))
+    spellings = (rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def frame(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:

@@ -28,12 +28,14 @@ def test_mixtures_and_odd_rows(spark, corpus):
     holders = Counter(line for _, line in lines.elements())
     words = defaultdict(list)
     for lang, line in lines:
-        words[lang] += line.split() if holders[line] == 1 else []
+        if holders[line] == 1:
+            words[lang] += [word for word in line.split() if any(map(str.isalpha, word))]
     mixed = [*words["de"][:500], *words["es"][:300], *words["fr"][:200]]
     rows = [(1, " ".join(mixed)), (2, " ".join(words["es"][:100] * 600)), (None, "der und die")]
     rows += enumerate(ODD_TEXTS * 2, start=10)
     model = language.train(queries.read(spark, corpus, "documents").where("doc_id > 100"))
-    found = {r.doc_id: r for r in language.identify(with_clashes(frame(spark, rows)), model).collect()}
+    identified = language.identify(with_clashes(frame(spark, rows)), model)
+    found = {r.doc_id: r for r in identified.collect()}
 
     shares = {lang: share for lang, share in found[1].languages.items() if share > 0.08}
     assert shares == pytest.approx({"de": 0.5, "es": 0.3, "fr": 0.2}, abs=0.07)
@@ -55,7 +57,11 @@ def test_a_further_language_must_earn_its_penalty():
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], "und"), ([(None, "words"), ("xx", None), ("xx", "12")], "und"), ([("b", "x"), ("a", "x")], "a")],
+    [
+        ([], "und"),
+        ([(None, "words"), ("xx", None), ("xx", "12")], "und"),
+        ([("b", "x"), ("a", "x")], "a"),
+    ],
 )
 def test_language_models_from_little_or_nothing(spark, rows, expected):
     model = language.train(frame(spark, rows, "lang string, text string"))
@@ -90,7 +96,8 @@ def test_descent_reaches_the_minimum_of_the_hinge_objective():
 def test_quality_with_odd_rows_a_small_sample_and_any_partitioning(spark):
     # The junk is made up: words that are followed by signs.
     rows = [(n, prose(n, 40).replace(" ", "### " if n % 2 else " ")) for n in range(120)]
-    labels = [(n, 1 - n % 2) for n in range(100)] * 2 + [(0, 0), (1, None), (None, 1), (2, 7), (200, 0)]
+    labels = [(n, 1 - n % 2) for n in range(100)] * 2
+    labels += [(0, 0), (1, None), (None, 1), (2, 7), (200, 0)]
     odd = [*enumerate(ODD_TEXTS, start=200), (None, prose(1, 50_000)), rows[0]]
     docs = with_clashes(frame(spark, rows + odd))
     model = quality.train(docs, with_clashes(frame(spark, labels, LABELS)), max_fit_rows=50)

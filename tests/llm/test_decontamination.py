@@ -37,7 +37,8 @@ def test_copies_and_consistent_variants_are_caught(spark, monkeypatch, broadcast
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).collect()
 
     assert {r.item_id for r in leaks} == {1}
-    assert {r.doc_id: r.reparameterised for r in leaks} == {1: False, 2: True, 3: False, 4: False, 5: True}
+    changed = {r.doc_id: r.reparameterised for r in leaks}
+    assert changed == {1: False, 2: True, 3: False, 4: False, 5: True}
     assert [r.doc_id for r in leaks if r.coverage < 1] == [4]
 
 

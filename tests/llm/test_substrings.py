@@ -25,7 +25,8 @@ def brute_force(rows, window: int) -> Counter:
     results = Counter()
     for doc_id, text in rows:
         words = words_of(text)
-        repeats = [at for at, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id]
+        own = windows(words) if doc_id is not None else []
+        repeats = [at for at, content in enumerate(own) if first[content] < doc_id]
         gone = {at + n for at in repeats for n in range(window)}
         kept = tuple(word for at, word in enumerate(words) if at not in gone)
         results[doc_id, len(words), len(gone), kept] += 1

@@ -17,7 +17,8 @@ from meterhouse.llm import packing, queries, token_counts, token_ids
 from meterhouse.llm.token_counts import SPACE, TokenCounter, Vocabulary
 from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes
 
-HARD_TEXTS = [*ODD_TEXTS, "It's  ÉCOLE e\u0301 \u0301x ΟΔΟΣ İ 3.14", "a <|endoftext|> b", "z" * 5000]
+HARD_TEXTS = [*ODD_TEXTS, "It's  ÉCOLE e\u0301 \u0301x ΟΔΟΣ İ 3.14"]
+HARD_TEXTS += ["a <|endoftext|> b", "z" * 5000]
 HARD_TEXTS += ["J\u030c. Dog's dogs' 'Tis ÞÝß×. ÀÿµÅ!? a.b. A1. ... x`~_ Ünï-"]
 
 
@@ -59,7 +60,8 @@ def test_planning_by_histogram_equals_packing_one_by_one(lengths):
     for p in packing.plan(Counter(lengths), 30):
         for n in range(p.sequences * p.per_sequence):
             sequence, place = divmod(n, p.per_sequence)
-            pieces.append((p.first_sequence + sequence, p.first_offset + place * p.length, p.length))
+            offset = p.first_offset + place * p.length
+            pieces.append((p.first_sequence + sequence, offset, p.length))
             ranks[p.length].append(p.first_rank + n)
     assert ranks == {length: list(range(count)) for length, count in Counter(lengths).items()}
     assert fills(pieces, 30) == one_by_one(lengths, 30)
@@ -78,7 +80,8 @@ def test_ids_equal_those_of_whole_texts(name, monkeypatch):
 
 def test_sequences_hold_every_document_exactly(spark, word_tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "_PIECES_PER_SLICE", 5)
-    rows = [*enumerate(HARD_TEXTS), (None, "no id"), (50, prose(1, 20_000)), *[(51, "a " * 63)] * 40]
+    rows = [*enumerate(HARD_TEXTS), (None, "no id"), (50, prose(1, 20_000))]
+    rows += [(51, "a " * 63)] * 40
     pieces = packing.cut_pieces(with_clashes(frame(spark, rows)), word_tokenizer, 64, end_id=0)
     packed = packing.pack(with_clashes(pieces.withColumnRenamed("start", "at")), 64)
     sequences = {r.sequence_id: bytes(r.ids) for r in packing.assemble(packed).collect()}
@@ -87,11 +90,12 @@ def test_sequences_hold_every_document_exactly(spark, word_tokenizer, monkeypatc
     expected = Counter()
     for (doc_id, _), ids in zip(rows, reference_ids(word_tokenizer, [text for _, text in rows])):
         ids = np.array([*ids, 0], "<u4")
-        expected.update((doc_id, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64))
+        for at in range(0, len(ids), 64):
+            expected[doc_id, at // 64, at, ids[at : at + 64].tobytes()] += 1
     stored = (sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)] for r in found)
     assert Counter((r.doc_id, r.piece, r.at, ids) for r, ids in zip(found, stored)) == expected
-    lengths = [r.length for r in found]
-    assert fills([(r.sequence_id, r.offset, r.length) for r in found], 64) == one_by_one(lengths, 64)
+    used = fills([(r.sequence_id, r.offset, r.length) for r in found], 64)
+    assert used == one_by_one([r.length for r in found], 64)
 
 
 def test_no_pieces_and_impossible_pieces(spark, word_tokenizer):
@@ -107,7 +111,8 @@ def test_packing_query_wastes_almost_nothing(spark, corpus, word_tokenizer):
     expected = {}
     for doc, ids in zip(docs, reference_ids(word_tokenizer, [doc["text"] for doc in docs])):
         ids = np.array([*ids, 0], "<u4")
-        expected |= {(doc["doc_id"], at): zlib.crc32(ids[at : at + 2048]) for at in range(0, len(ids), 2048)}
+        for at in range(0, len(ids), 2048):
+            expected[doc["doc_id"], at] = zlib.crc32(ids[at : at + 2048])
 
     assert {(r.doc_id, r.start): r.ids_crc32 for r in found} == expected
     used = fills([(r.sequence_id, r.offset, r.length) for r in found], 2048)
@@ -128,9 +133,10 @@ def test_ties_and_unknown_characters_count_as_in_the_library(byte_fallback):
     rng = random.Random(0)
     for _ in range(150):
         letters = rng.choice([f"ab{SPACE}", f"abc{SPACE}\n", "abé"])
-        pieces = {"".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(rng.randint(1, 14))}
+        sizes = [rng.randint(1, 4) for _ in range(rng.randint(1, 14))]
+        pieces = sorted({"".join(rng.choices(letters, k=size)) for size in sizes})
         # Scores that follow the length make many segmentations tie.
-        scored = tuple((piece, -float(len(piece) + rng.choice([0, 0, 1]))) for piece in sorted(pieces))
+        scored = tuple((piece, -float(len(piece) + rng.choice([0, 0, 1]))) for piece in pieces)
         vocabulary = Vocabulary(scored, byte_fallback)
         texts = ["".join(rng.choices("aaabbc é\n", k=rng.randint(0, 30))) for _ in range(30)]
         assert list(map(TokenCounter(vocabulary).count, texts)) == unigram_counts(vocabulary, texts)
@@ -140,8 +146,9 @@ def test_counts_of_the_corpus_and_of_odd_rows(spark, corpus):
     model = token_ids.read_tokenizer(queries.COUNTING_TOKENIZER)
     vocabulary = token_counts.sentencepiece_vocabulary(model)
     docs = table(corpus, "documents")
-    expected = zip((d["doc_id"] for d in docs), unigram_counts(vocabulary, [d["text"] for d in docs]))
-    assert dict(queries.unigram_token_counts(spark, corpus).collect()) == dict(expected)
+    counts = unigram_counts(vocabulary, [doc["text"] for doc in docs])
+    expected = {doc["doc_id"]: count for doc, count in zip(docs, counts)}
+    assert dict(queries.unigram_token_counts(spark, corpus).collect()) == expected
 
     texts = [*HARD_TEXTS, *HARD_TEXTS, prose(1, 50_000)]
     odd = with_clashes(frame(spark, [(None, text) for text in texts]))
