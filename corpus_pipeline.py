@@ -75,8 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole row, where no operator's result can clash with a column."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and text beside the rest of the row, where no operator's result can clash with it."""
+    others = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", others.alias("row"))
 
 
 def _unboxed(rows: DataFrame, **changes: Column) -> DataFrame:
