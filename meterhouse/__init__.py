@@ -13,4 +13,4 @@ The packages, from the bottom up:
 * ``streaming``: the continuous forms of the jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -53,7 +53,7 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "a Parquet table of erasure requests"},
     "--checkpoint": {"required": True, "help": "the folder for the stream's progress"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: once)"},
-    "--even-if-marts-lag": {"action": "store_true", "help": "lose what the marts lack of those days"},
+    "--even-if-marts-lag": {"action": "store_true", "help": "lose what the marts still lack"},
     "--recorded-only": {"action": "store_true", "help": "hide raw rows of days not in the ledger"},
     "--database": {"required": True, "help": "a database of the session's catalog"},
     "--output": {"help": "a Parquet table to write the result to (default: show it)"},

@@ -115,7 +115,7 @@ def review_queue(scores: DataFrame, min_score: float = 3.0) -> DataFrame:
 
 
 def _population(days: DataFrame) -> DataFrame:
-    """Per currency, the normal of ``everyone``. Geometric means keep large users from setting it."""
+    """Per currency, the normal of ``everyone``. Geometric means mute the large users."""
 
     def typical(name: str) -> Column:
         return F.exp(F.avg(F.log(name)))

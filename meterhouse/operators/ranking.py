@@ -23,7 +23,8 @@ def numbered(
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged, keys = materialize(ranged, "ranges"), [*groups, "_range"]
     so_far = F.sum("count").over(Window.partitionBy(*groups, F.lit(0)).orderBy("_range"))
-    offsets = ranged.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias("_before"))
+    before = (so_far - F.col("count")).alias("_before")
+    offsets = ranged.groupBy(*keys).count().select(*keys, before)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (
         join_null_safe(ranged, offsets, keys, "inner")
