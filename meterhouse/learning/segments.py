@@ -6,7 +6,7 @@ partition, so its segments change with the layout of the files. Here the draws a
 user ids, and the same rows always give the same segments.
 
 Several runs from different starting points share each pass over the users, and the best one wins.
-Their centres, an array of runs by segments by types, are all that the driver holds.
+Their centres, an array of runs by segments by types, are all that is collected.
 """
 
 from __future__ import annotations

@@ -194,9 +194,9 @@ def stage_days(
     by_label: bool = True,
 ) -> LoadReport:
     """Load days as part of a larger change, whether or not they are recorded."""
-    report = LoadReport(source.check(days))
-    rows = source.read(report.loaded)
-    withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
+    with source.scan(days) as (checks, rows):
+        report = LoadReport(checks)
+        withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
     for check in report.checks:
         if not check.readable:
             # A file that is not there yet is routine; one that is rejected needs someone to act.

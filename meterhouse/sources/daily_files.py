@@ -7,15 +7,18 @@ other. Large files are split among tasks in both the checking and the reading.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions import records
+from meterhouse.functions.dates import is_one_of
 from meterhouse.schema import SOURCE_COLUMNS, ddl
 from meterhouse.session import in_parallel, listing_in_one_wave, local_table
 from meterhouse.sources import layout
@@ -108,13 +111,36 @@ class Source:
 
     def check(self, days: Iterable[date]) -> list[FileCheck]:
         """What is found for each of the days, in order. A bad file is a finding, not an error."""
-        days = sorted(set(days))
-        headers, problems = self._find(days)
-        checks = {day: FileCheck(day, problem=problem) for day, problem in problems.items()}
-        if headers:
-            counts = self._count_lines(headers).collect()
-            checks.update((row.partition_date, _file_check(row)) for row in counts)
-        return [checks[day] for day in days]
+        headers, problems = self._find(sorted(set(days)))
+        malformed = ~records.is_well_formed(F.col("line"))
+        lines = self._all_lines(headers).select("location", malformed.alias("malformed"))
+        return _checks(self._count_lines(headers, lines), problems)
+
+    @contextmanager
+    def scan(self, days: Iterable[date]) -> Iterator[tuple[list[FileCheck], DataFrame]]:
+        """What ``check`` finds and the readable days' rows, from one pass over the text.
+
+        Within the block the parsed lines lie on the executors' disks, so no row of a rejected file
+        reaches shared storage. The share of a lost executor is read again.
+        """
+        headers, problems = self._find(sorted(set(days)))
+        parsed = _parsed(self._all_lines(headers), "location").persist(StorageLevel.DISK_ONLY)
+        try:
+            counts = self._count_lines(headers, parsed)
+            checks = _checks(counts, problems)
+            readable = {check.day for check in checks if check.readable}
+            rows = parsed.where(~F.col("malformed")).select(*SOURCE_COLUMNS, _file_date())
+            # A header that could be a row has been parsed as one, and must go exactly once.
+            doubtful = readable & {count.partition_date for count in counts if count.header_parses}
+            wanted = rows.where(is_one_of("partition_date", readable - doubtful))
+            if doubtful:
+                firsts = [(day, headers[day]) for day in doubtful]
+                firsts = _parsed(local_table(self.spark, firsts, _HEADER_COLUMNS), "partition_date")
+                with_header = rows.where(is_one_of("partition_date", doubtful))
+                wanted = wanted.union(with_header.exceptAll(firsts.select(*rows.columns)))
+            yield checks, wanted
+        finally:
+            parsed.unpersist()
 
     def readable_days(self, days: Iterable[date]) -> list[date]:
         return [check.day for check in self.check(days) if check.readable]
@@ -175,26 +201,28 @@ class Source:
         lines = text.selectExpr("_metadata.file_path AS location", "value AS line")
         return lines.where(F.col("line") != "")
 
-    def _count_lines(self, headers: Mapping[date, str]) -> DataFrame:
-        """Per file, the counts of its data lines and whether its header fits.
+    def _count_lines(self, headers: Mapping[date, str], lines: DataFrame) -> list[Row]:
+        """Per file, the counts of its data lines, and whether its header fits or even parses.
 
         A task cannot tell a file's first line from the others, so all are counted and the
         header's own share is taken off again.
         """
+        if not headers:
+            return []
         line = F.col("line")
         malformed = ~records.is_well_formed(line)
         with_header = (
-            self._all_lines(headers)
-            .groupBy("location")
-            .agg(F.count("*").alias("data_lines"), F.count_if(malformed).alias("malformed_lines"))
+            lines.groupBy("location")
+            .agg(F.count("*").alias("data_lines"), F.count_if("malformed").alias("malformed_lines"))
             .select(_file_date(), "data_lines", "malformed_lines")
-            .withColumn("header_fits", F.lit(False))
+            .withColumns({"header_fits": F.lit(False), "header_parses": F.lit(False)})
         )
         less_header = local_table(self.spark, headers.items(), _HEADER_COLUMNS).select(
             "partition_date",
             (-(line != "").cast("bigint")).alias("data_lines"),
             (-((line != "") & malformed).cast("bigint")).alias("malformed_lines"),
             records.has_all_fields(line).alias("header_fits"),
+            (~malformed).alias("header_parses"),
         )
         return (
             with_header.unionByName(less_header)
@@ -203,7 +231,9 @@ class Source:
                 F.sum("data_lines").alias("data_lines"),
                 F.sum("malformed_lines").alias("malformed_lines"),
                 F.bool_or("header_fits").alias("header_fits"),
+                F.bool_or("header_parses").alias("header_parses"),
             )
+            .collect()
         )
 
 
@@ -211,6 +241,18 @@ def _file_date() -> Column:
     return layout.path_date("location").alias("partition_date")
 
 
+def _parsed(lines: DataFrame, origin: str) -> DataFrame:
+    """Whether each line is ``malformed``, and if not its typed fields."""
+    line = F.col("line")
+    row = F.when(records.is_well_formed(line), records.parse(line)).alias("row")
+    return lines.select(origin, row).selectExpr(origin, "row IS NULL AS malformed", "row.*")
+
+
+def _checks(counts: Iterable[Row], problems: Mapping[date, str]) -> list[FileCheck]:
+    unopened = (FileCheck(day, problem=problem) for day, problem in problems.items())
+    return sorted([*unopened, *map(_file_check, counts)], key=lambda check: check.day)
+
+
 def _file_check(counts: Row) -> FileCheck:
     problem = None
     if not counts.header_fits:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -157,7 +158,7 @@ def test_failed_write_stops_the_run_and_changes_nothing(loaded, folder, source,
     before = rows_of(loaded.read(RAW))
     folder.write(JAN1, [line(JAN1)])
     failing = source.read([JAN1]).where("raise_error('made-up disk error') IS NULL")
-    monkeypatch.setattr(source, "read", lambda days: failing)
+    monkeypatch.setattr(source, "scan", lambda days: nullcontext((source.check(days), failing)))
 
     with pytest.raises(Exception, match="disk"):
         reload(loaded, source, [JAN1])

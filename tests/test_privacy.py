@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART
+from meterhouse.plans import load as loading
 from meterhouse.plans.build import build, update_erased_dates, update_marts
 from meterhouse.plans.load import load, reload
 from meterhouse.plans.raw import CopiesRemain
@@ -158,6 +159,21 @@ def test_erased_users_stay_out_of_loads_and_reloads(spark, built, folder, source
     assert ledger_counts(built) == {JAN1: 3, JAN2: 1, JAN3: 1}
 
 
+def test_load_reads_the_text_once_also_past_erased_users(spark, built, folder, source, monkeypatch):
+    erasure.erase(built, requests(spark, 3))
+    # This header is itself a well-formed row, which the file also has twice as data.
+    path = folder.write(JAN3, [line(JAN3), line(JAN3, user_id=3), line(JAN3)], header=line(JAN3))
+    store = loading._store
+
+    def store_without_the_file(*arguments):
+        path.unlink()
+        return store(*arguments)
+
+    monkeypatch.setattr(loading, "_store", store_without_the_file)
+    assert load(built, source, JAN1, JAN3).withheld == {JAN3: (1, 1)}
+    assert_rows(built.read(RAW, [JAN3]), [row(JAN3)] * 2)
+
+
 def test_index_follows_changes_and_narrows_the_search(spark, built, folder, source):
     erasure.build_user_index(built)
     folder.write(JAN3, [line(JAN3, user_id=1)])
