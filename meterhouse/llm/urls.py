@@ -103,13 +103,13 @@ def propagate(
     seeds: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-3,
-    max_rounds: int = 50,
+    max_steps: int = 50,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that has any.
 
     Each is the series ``seeds + damping * P seeds + damping² * P² seeds + ...``, which is
     personalised PageRank without the division by the seeds' total; so a threshold means the same
-    on a crawl of any size. Each round passes on what the last one brought, both kinds at once,
+    on a crawl of any size. Each step passes on what the last one brought, both kinds at once,
     until no host gains more than the tolerance.
     """
     with Scratch(edges.sparkSession, "pagerank") as scratch:
@@ -119,21 +119,21 @@ def propagate(
         arcs = scratch.keep(arcs)
         degrees = scratch.keep(arcs.groupBy("kind", "host").agg(F.count("*").alias("degree")))
         gains = seeds.unpivot("host", ["trust", "distrust"], "kind", "gain")
-        rounds = [scratch.keep(gains.where(F.col("gain") > 0))]
-        while len(rounds) <= max_rounds and not rounds[-1].where(f"gain > {tolerance}").isEmpty():
+        steps = [scratch.keep(gains.where(F.col("gain") > 0))]
+        while len(steps) <= max_steps and not steps[-1].where(f"gain > {tolerance}").isEmpty():
             share = (damping * F.col("gain") / F.col("degree")).alias("share")
-            shares = rounds[-1].join(degrees, ["kind", "host"]).select("kind", "host", share)
+            shares = steps[-1].join(degrees, ["kind", "host"]).select("kind", "host", share)
             received = (
                 arcs.join(for_skewed_join(shares), ["kind", "host"])
                 .groupBy("kind", F.col("to").alias("host"))
                 .agg(F.sum("share").alias("gain"))
             )
-            rounds.append(scratch.keep(received))
+            steps.append(scratch.keep(received))
         totals = (
             F.sum(F.when(F.col("kind") == kind, F.col("gain")).otherwise(0.0)).alias(kind)
             for kind in ("trust", "distrust")
         )
-        ranks = reduce(DataFrame.unionByName, rounds).groupBy("host").agg(*totals)
+        ranks = reduce(DataFrame.unionByName, steps).groupBy("host").agg(*totals)
         return materialize(ranks, "ranks")
 
 

@@ -22,7 +22,7 @@ HARD_TEXTS += ["a <|endoftext|> b", "z" * 5000]
 HARD_TEXTS += ["J\u030c. Dog's dogs' 'Tis ÞÝß×. ÀÿµÅ!? a.b. A1. ... x`~_ Ünï-"]
 
 
-def reference_ids(definition: bytes, texts) -> list[list[int]]:
+def library_ids(definition: bytes, texts) -> list[list[int]]:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -75,7 +75,7 @@ def test_ids_equal_those_of_whole_texts(name, monkeypatch):
     for texts in (HARD_TEXTS, [None], [prose(1, 3000), *HARD_TEXTS]):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
-        assert found == reference_ids(definition, texts)
+        assert found == library_ids(definition, texts)
 
 
 def test_sequences_hold_every_document_exactly(spark, word_tokenizer, monkeypatch):
@@ -88,7 +88,7 @@ def test_sequences_hold_every_document_exactly(spark, word_tokenizer, monkeypatc
     found = packed.collect()
 
     expected = Counter()
-    for (doc_id, _), ids in zip(rows, reference_ids(word_tokenizer, [text for _, text in rows])):
+    for (doc_id, _), ids in zip(rows, library_ids(word_tokenizer, [text for _, text in rows])):
         ids = np.array([*ids, 0], "<u4")
         for at in range(0, len(ids), 64):
             expected[doc_id, at // 64, at, ids[at : at + 64].tobytes()] += 1
@@ -109,7 +109,7 @@ def test_packing_query_wastes_almost_nothing(spark, corpus, word_tokenizer):
     docs = table(corpus, "documents")
     found = queries.packed_sequences(spark, corpus).collect()
     expected = {}
-    for doc, ids in zip(docs, reference_ids(word_tokenizer, [doc["text"] for doc in docs])):
+    for doc, ids in zip(docs, library_ids(word_tokenizer, [doc["text"] for doc in docs])):
         ids = np.array([*ids, 0], "<u4")
         for at in range(0, len(ids), 2048):
             expected[doc["doc_id"], at] = zlib.crc32(ids[at : at + 2048])
