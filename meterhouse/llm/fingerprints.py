@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from meterhouse.llm.linking import link_similar
-from meterhouse.llm.tasks import Batches, batch_function, merged, prepare
+from meterhouse.llm.tasks import Batches, batch_function, map_partitions, merged
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
 
 # One byte per walk makes a 64-bit word per character.
@@ -56,7 +56,6 @@ def compare(rows: DataFrame, others: Sequence[str]) -> DataFrame:
         In place of the texts, the ``fingerprint``, and for each other column NAME its
         ``NAME_fingerprint`` and their ``likeness`` as ``near_NAME``.
     """
-    prepare(rows.sparkSession)
     texts = ["text", *others]
     results = [StructField("fingerprint", BinaryType())]
     for name in others:
@@ -76,7 +75,7 @@ def compare(rows: DataFrame, others: Sequence[str]) -> DataFrame:
             yield pa.record_batch(columns, schema.names)
 
     as_named = {name: F.col(name).cast("string") for name in texts}
-    return rows.withColumns(as_named).mapInArrow(compare_batches, schema)
+    return map_partitions(rows.withColumns(as_named), compare_batches, schema)
 
 
 def _as_binary(signatures: np.ndarray) -> pa.Array:

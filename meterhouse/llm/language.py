@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import with_fields
-from meterhouse.llm.tasks import Batches, batch_function, prepare, struct
+from meterhouse.llm.tasks import Batches, batch_function, map_partitions, struct
 from meterhouse.llm.words import Words, bounds_of, flat_bytes, run_hashes
 
 UNDETERMINED = "und"
@@ -49,12 +49,11 @@ def train(docs: DataFrame) -> LanguageModel:
     Raises:
         ValueError: If there are over 500 languages, which suggests that ``lang`` is something else.
     """
-    prepare(docs.sparkSession)
     labelled = docs.select("lang", "text").dropna()
     if labelled.select("lang").distinct().count() > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     counted = (
-        labelled.mapInArrow(_count_grams, "lang string, bucket int, count bigint")
+        map_partitions(labelled, _count_grams, "lang string, bucket int, count bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()
@@ -69,7 +68,9 @@ def train(docs: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> DataFrame:
-    """Add each text's ``languages`` with their proportions, its main ``lang_pred``, and a ``score``.
+    """Add each text's ``languages`` with their proportions, the main ``lang_pred`` and ``score``.
+
+    Proportions are of the words that have a letter.
 
     The score is the main language's proportion, times the probability of that language if the
     text has only one, so it is low for mixed texts and for a few ambiguous words. Ties go to the

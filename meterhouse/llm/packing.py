@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import look_up, sized
 from meterhouse.llm.tasks import Batches, map_batches
-from meterhouse.llm.token_ids import ID_TYPE, encoder_for
+from meterhouse.llm.token_ids import as_binary, encoder_for
 from meterhouse.session import local_table
 from meterhouse.storage import materialize
 
@@ -67,14 +67,13 @@ def cut_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) ->
         owners = np.repeat(np.arange(len(batch)), counts)
         piece = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
         edges = np.append(bounds[owners] + piece * capacity, len(ids))
-        buffers = [None, pa.py_buffer((edges * ID_TYPE.itemsize).astype(np.int32)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),
                 "piece": piece.astype(np.int32),
                 "start": piece * capacity,
                 "length": np.diff(edges),
-                "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+                "ids": as_binary(ids, edges),
             }
         )
 
@@ -84,10 +83,11 @@ def cut_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) ->
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add a ``sequence_id`` and an ``offset`` within it to rows of ``doc_id``, ``piece``, ``length``.
+    """Add a ``sequence_id`` and an ``offset`` to rows with ``doc_id``, ``piece``, ``length``.
 
-    Sequences are numbered from 0 and filled without gaps. Ties in length go by ``doc_id`` and
-    ``piece`` within a slice of their hash, so the result does not depend on the partitioning.
+    Other columns pass through, and travel in one shuffle. Sequences are numbered from 0 and filled
+    without gaps. Ties in length go by ``doc_id`` and ``piece`` within a slice of their hash, so the
+    result does not depend on the partitioning.
 
     Raises:
         ValueError: If a length is null or not between 1 and the capacity.
@@ -136,7 +136,7 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
         "slice", F.pmod(F.xxhash64("doc_id", "piece"), F.col("slices"))
     )
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy("length", "slice").count().select("length", "slice", before.alias("at"))
+    offsets = sliced.groupBy("length", "slice").count().withColumn("at", before).drop("count")
     sliced, offset = look_up(
         sliced, materialize(offsets, "slices"), {name: F.col(name) for name in ("length", "slice")}
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import sized, with_fields
-from meterhouse.llm.tasks import Batches, batch_function, map_batches, prepare, struct
+from meterhouse.llm.tasks import Batches, batch_function, map_batches, map_partitions, struct
 from meterhouse.llm.words import Words, bounds_of, distinct, hash_strings, mix, run_hashes
 from meterhouse.storage import Scratch
 
@@ -56,14 +56,12 @@ def train(
     Args:
         max_fit_rows: The ratios are counted over all labelled rows, but the hinge-loss model is
             fitted to a sample of about this many, chosen by a hash of the id and text. It takes
-            4 bytes on the driver per distinct n-gram of each.
+            8 bytes of memory per distinct n-gram of each.
         cost: The weight of the loss against that of the regularization.
     """
-    spark = docs.sparkSession
-    prepare(spark)
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality"))
     good = (F.col("avg(quality)") > 0.5).alias("good")
-    with Scratch(spark, "quality") as scratch:
+    with Scratch(docs.sparkSession, "quality") as scratch:
         known = scratch.keep(votes.where(F.col("avg(quality)") != 0.5).select("doc_id", good))
         examples = docs.select("doc_id", "text").join(sized(known), "doc_id")
         counts, examples_count = _count_features(examples)
@@ -148,8 +146,7 @@ def _count_features(examples: DataFrame) -> tuple[np.ndarray, int]:
             yield pa.record_batch({"block": np.arange(len(blocks)), "counts": pa.array(blocks)})
 
     totals = (
-        examples.select("good", "text")
-        .mapInArrow(count, "block bigint, counts array<bigint>")
+        map_partitions(examples.select("good", "text"), count, "block bigint, counts array<bigint>")
         .select("block", F.posexplode("counts"))
         .where(F.col("col") > 0)
         .groupBy((F.col("block") * block_size + F.col("pos")).alias("cell"))

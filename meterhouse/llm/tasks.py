@@ -6,12 +6,14 @@ import tempfile
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from itertools import chain, starmap
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,14 +42,26 @@ def prepare(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+def map_partitions(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """The rows that a generator function yields for the batches of each task."""
+    prepare(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: _then_release(function(filter(len, batches))), schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Batches], schema: str
 ) -> DataFrame:
     """The rows that a generator function yields for each batch."""
-    prepare(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (out for batch in batches if len(batch) for out in function(batch)), schema
-    )
+    return map_partitions(rows, lambda batches: chain.from_iterable(map(function, batches)), schema)
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """Hand freed memory back when a task ends, for its process lives on beside later stages."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def merged(batches: Batches, size: int) -> Batches:
@@ -68,8 +82,9 @@ def batch_function(
     """A column function from one that maps Arrow arrays to an array of the same length."""
     prepare(spark)
 
-    def on_arrays(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def on_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        arguments = (arrays if isinstance(arrays, tuple) else (arrays,) for arrays in batches)
+        yield from _then_release(starmap(function, arguments))
 
     return F.arrow_udf(on_arrays, result_type)
 

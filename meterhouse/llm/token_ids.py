@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import os
 import string
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +29,13 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids between each two bounds as one binary value."""
+    offsets = (bounds * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 @functools.lru_cache(maxsize=1)
 def encoder_for(definition: bytes) -> Encoder:
     """The encoder of this process, which keeps its words from task to task."""
@@ -46,7 +52,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        # Arrow arrays hold the known words and their ids in a sixth of a dictionary's memory.
+        self._words, self._ids_of_words = pa.array([], pa.string()), pa.array([], pa.binary())
         by_word = [i for word in _SPACING_PROBE.split() for i in self._ids(word)]
         self._ignores_spacing = by_word == self._ids(_SPACING_PROBE)
         stems, endings = (part.to_pylist() for part in _stems_and_endings(pa.array(_STEM_PROBE)))
@@ -65,34 +72,33 @@ class Encoder:
         return data.view(ID_TYPE), bounds[words.bounds] // ID_TYPE.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._forget_newest()
         distinct = words.dictionary_encode()
-        vocabulary = as_bytes(distinct.dictionary).tolist()
-        new = list(filterfalse(self._known.__contains__, vocabulary))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = pa.array(list(map(self._known.__getitem__, vocabulary)), pa.binary())
-        return encoded.take(distinct.indices)
+        vocabulary = distinct.dictionary.cast(pa.string())
+        wanted = pc.is_in(self._words, vocabulary)
+        known, known_ids = self._words.filter(wanted), self._ids_of_words.filter(wanted)
+        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, known)))
+        new_ids = [
+            self._encode_new(new[start : start + _WORDS_PER_CALL])
+            for start in range(0, len(new), _WORDS_PER_CALL)
+        ]
+        # Frequent words turn up early, so a full memory takes no more.
+        if len(self._words) < _CACHED_WORDS:
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids_of_words = pa.concat_arrays([self._ids_of_words, *new_ids])
+        places = pc.index_in(vocabulary, pa.concat_arrays([known, new]))
+        return pa.concat_arrays([known_ids, *new_ids]).take(places.take(distinct.indices))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _encode_new(self, words: pa.Array) -> pa.Array:
         encoding = self._tokenizer.encode(
-            [word.decode(errors="replace") for word in words],
+            [word.decode(errors="replace") for word in as_bytes(words)],
             is_pretokenized=True,
             add_special_tokens=False,
         )
-        data = np.array(encoding.ids, ID_TYPE).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(counts) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (data[a:b] for a, b in zip(bounds, bounds[1:]))))
-
-    def _forget_newest(self) -> None:
-        """Frequent words turn up early, so the words that came last are the least useful."""
-        while len(self._known) > 0.9 * _CACHED_WORDS:
-            self._known.popitem()
+        return as_binary(np.array(encoding.ids, ID_TYPE), bounds_of(counts))
 
 
 def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:

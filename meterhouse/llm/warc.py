@@ -3,7 +3,7 @@
 An archive is a folder with ``bundles``, each written by one task, and the Parquet table ``index``,
 which maps each record's id to its bundle, its frame and its offset within that frame. Each task
 attempt writes under new names, and only what the index lists belongs to the archive. Spark commits
-the index, so a lost or repeated task can leave a stray bundle but never a missing or doubled record.
+the index, so a lost or repeated task can leave a stray bundle, but loses or doubles no record.
 
 Executors reach the bundles through Arrow's file systems: mounted folders, S3, GCS or HDFS.
 """
@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -25,17 +26,34 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.seekable import SeekableReader, SeekableWriter
 from meterhouse.llm.tables import look_up
-from meterhouse.llm.tasks import BATCH_BYTES, Batches, prepare
+from meterhouse.llm.tasks import BATCH_BYTES, Batches, map_partitions
 from meterhouse.session import parallelism
 from meterhouse.storage import FileSystem, Scratch, join, write_table
 
-_INDEX = "record_id string, bundle string, frame int, offset int, length int"
-_RECORDS = (
-    "record_id string, page_id bigint, url string, record_type string, refers_to bigint, "
-    "payload_bytes bigint, payload_digest string, payload binary"
+_INDEX = pa.schema(
+    {
+        "record_id": pa.string(),
+        "bundle": pa.string(),
+        "frame": pa.int32(),
+        "offset": pa.int32(),
+        "length": pa.int32(),
+    }
+)
+_RECORDS = pa.schema(
+    {
+        "record_id": pa.string(),
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "record_type": pa.string(),
+        "refers_to": pa.int64(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
+        "payload": pa.binary(),
+    }
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
@@ -63,28 +81,28 @@ def write_archive(
         FileExistsError: If the folder holds an archive already.
     """
     spark = pages.sparkSession
-    prepare(spark)
     if FileSystem(spark, folder).exists(join(folder, "index")):
         raise FileExistsError(f"{folder} holds an archive already")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     bundles = _bundle_folder(spark, folder)
 
     def write(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        entries = _write_bundles((_record(row, date) for row in rows), bundles, frame_bytes, bundle_bytes)
-        for some in batched(entries, 10_000):
-            columns = zip(zip(*some), (pa.string(), pa.string(), *[pa.int32()] * 3))
-            names = [column.split()[0] for column in _INDEX.split(", ")]
-            yield pa.record_batch([pa.array(values, kind) for values, kind in columns], names)
-
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload.alias("payload"))
+        records = (_record(row, date) for batch in batches for row in batch.to_pylist())
+        for entries in batched(_write_bundles(records, bundles, frame_bytes, bundle_bytes), 10_000):
+            yield pa.record_batch(list(zip(*entries)), schema=_INDEX)
+
+    rows = pages.select(
+        F.col("page_id").cast("bigint").alias("page_id"),
+        "url",
+        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"),
+    )
     # Payloads are matched by SHA-256, because colliding SHA-1 digests can be made.
     key = F.unhex(F.sha2("payload", 256))
+    smallest = F.min_by(F.struct("page_id", "url"), "page_id")
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy(key.alias("key"))
-        .agg(F.min_by(F.struct("page_id", "url"), "page_id").alias("first"), F.count("*").alias("uses"))
+        .agg(smallest.alias("first"), F.count("*").alias("uses"))
         .where(F.col("uses") > 1)
         .select("key", "first.*")
     )
@@ -96,8 +114,9 @@ def write_archive(
             "refers_to": F.when(revisits, first["page_id"]),
             "original_url": F.when(revisits, first["url"]),
         }
-        entries = rows.withColumns(original).drop(found).mapInArrow(write, _INDEX)
-        return write_table(entries, join(folder, "index"))
+        rows = rows.withColumns(original).drop(found)
+        index = map_partitions(rows, write, from_arrow_schema(_INDEX))
+        return write_table(index, join(folder, "index"))
 
 
 def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -110,8 +129,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         the full payload's ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32), and for a
         response the ``payload``. A task fails if a payload does not match its digest.
     """
-    prepare(spark)
-    index = spark.read.schema(_INDEX).parquet(join(folder, "index"))
+    index = spark.read.schema(from_arrow_schema(_INDEX)).parquet(join(folder, "index"))
     if wanted is not None:
         index = index.join(wanted.select("record_id"), "record_id", "left_semi")
     bundles = _bundle_folder(spark, folder)
@@ -122,7 +140,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
         .repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
         .sortWithinPartitions("bundle", "frame", "offset")
     )
-    return entries.mapInArrow(lambda batches: _read(batches, bundles), _RECORDS)
+    return map_partitions(entries, partial(_read, folder=bundles), from_arrow_schema(_RECORDS))
 
 
 def _bundle_folder(spark: SparkSession, folder: str) -> str:
@@ -223,13 +241,11 @@ def _stored_records(entries: Iterable[dict], folder: str) -> Iterator[bytes]:
 
 
 def _read(batches: Batches, folder: str) -> Batches:
-    kinds = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
-    schema = pa.schema((name, kinds[kind]) for name, kind in map(str.split, _RECORDS.split(", ")))
     rows, size = [], 0
     for record in _stored_records((row for batch in batches for row in batch.to_pylist()), folder):
         rows.append(parse_record(record))
         size += len(record)
         if size >= BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            yield pa.RecordBatch.from_pylist(rows, _RECORDS)
             rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, schema)
+    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
