@@ -122,8 +122,11 @@ def tokens(text: Column) -> Column:
 
 def placeholder(token: Column, lowered: Column) -> Column:
     """A token's typed slot, or else the token in lower case."""
+    # Digits sort before ":" and "a". Most tokens are plain words, which one test settles.
+    plain = (token == lowered) & (token >= "a") & ~lowered.isin([*_NUMBER_WORDS, *_UNITS])
     return (
-        F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(_NUMBER_WORDS), NUMBER)
+        F.when(plain, lowered)
+        .when(((token >= "0") & (token < ":")) | lowered.isin(_NUMBER_WORDS), NUMBER)
         .when(lowered.isin(_UNITS), UNIT)
         .when((token != lowered) & ~lowered.isin(_SENTENCE_STARTERS), NAME)
         .otherwise(lowered)
