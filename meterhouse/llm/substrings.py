@@ -78,7 +78,7 @@ def _repeated_spans(docs: DataFrame, window: int, first_length: int) -> DataFram
     texts = identified_texts(docs)
     with Scratch(spark, "repeats") as scratch:
         # A later copy of a whole text loses all of it, and has nothing that the first has not.
-        copies = scratch.keep(_later_copies(texts))
+        copies = scratch.keep(_later_copies(scratch.keep(_digests(texts))))
         passages = texts.withColumns({"passage": F.col("version"), "start": F.lit(0)})
         for level, length in enumerate(level_lengths(first_length, window)):
             anchors = _anchors(passages, length, window)
@@ -99,14 +99,18 @@ def _repeated_spans(docs: DataFrame, window: int, first_length: int) -> DataFram
         return materialize(by_row, "repeats")
 
 
-def _later_copies(texts: DataFrame) -> DataFrame:
+def _digests(texts: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
-    digests = texts.select("doc_id", "version", digest.alias("digest")).distinct()
+    return texts.select("doc_id", "version", digest.alias("digest"))
+
+
+def _later_copies(digests: DataFrame) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     return (
         digests.join(for_skewed_join(firsts), "digest")
         .where(F.col("doc_id") > F.col("first"))
         .select("doc_id", "version")
+        .distinct()
     )
 
 
