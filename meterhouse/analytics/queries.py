@@ -60,6 +60,11 @@ def tier_price_volume_split(spark: SparkSession, export: str) -> DataFrame:
     return revenue.price_volume_split(read_raw(spark, export))
 
 
+def user_revenue_bridge(spark: SparkSession, export: str) -> DataFrame:
+    """Each month's change in credits by new, returned, kept and lost users."""
+    return revenue.user_bridge(read_raw(spark, export))
+
+
 def invoice_totals(spark: SparkSession, export: str) -> DataFrame:
     """Each invoice's charges and refunds, and whether it spans users or currencies."""
     return revenue.invoice_totals(read_raw(spark, export))

@@ -133,6 +133,52 @@ def price_volume_split(raw: DataFrame) -> DataFrame:
     )
 
 
+def user_bridge(raw: DataFrame) -> DataFrame:
+    """How new, returned, kept and lost users make up each month's change in credits, per currency.
+
+    It ends with the month of the latest file, since nobody is lost in a month that has not begun.
+    Rows are summed per user and month first, so a user's window holds one row per month.
+    """
+    month, current = F.col("usage_month"), F.col("credits")
+    in_order = Window.partitionBy("user_id", "currency").orderBy(month)
+    last_active, following = F.lag(month).over(in_order), F.add_months(month, 1)
+    is_kept = F.add_months(last_active, 1) == month
+    active = F.struct(
+        month,
+        F.when(is_kept, "kept")
+        .when(last_active.isNull(), "new")
+        .otherwise("returned")
+        .alias("movement"),
+        F.when(is_kept, F.lag(current).over(in_order)).otherwise(0.0).alias("previous"),
+        current.alias("current"),
+    )
+    lost = F.struct(
+        following.alias("usage_month"),
+        F.lit("lost").alias("movement"),
+        current.alias("previous"),
+        F.lit(0.0).alias("current"),
+    )
+    leaves = ~F.lead(month).over(in_order).eqNullSafe(following)
+    change = F.col("current") - F.col("previous")
+    return (
+        _priced(raw)
+        .dropna(subset=["user_id", "currency"])
+        .groupBy("user_id", "currency", "usage_month")
+        .agg(F.sum("credits").alias("credits"))
+        .select("currency", F.array_compact(F.array(active, F.when(leaves, lost))).alias("moves"))
+        .select("currency", F.inline("moves"))
+        .where(month <= raw.agg(F.max("partition_date")).scalar())
+        .groupBy("usage_month", "currency", "movement")
+        .agg(
+            F.count("*").alias("user_count"),
+            F.sum("previous").alias("previous_credits"),
+            F.sum("current").alias("current_credits"),
+            sum_where(change > 0, change).alias("gained_credits"),
+            sum_where(change < 0, -change).alias("dropped_credits"),
+        )
+    )
+
+
 def invoice_totals(raw: DataFrame) -> DataFrame:
     """Each invoice's charges and refunds per currency, and how many users and currencies it has.
 

@@ -15,11 +15,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import days_from
-from meterhouse.models import catalog, documentation, extensions
+from meterhouse.models import catalog, documentation, extensions, lineage
 from meterhouse.models.marts import MART_TABLES
 from meterhouse.plans import build, load, refresh
 from meterhouse.plans.raw import CopiesRemain
-from meterhouse.privacy import erasure, retention, sharing
+from meterhouse.privacy import erasure, retention, schedule, sharing
 from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.schema import ERASURE_REQUEST_COLUMNS
 from meterhouse.session import build_session
@@ -58,7 +58,7 @@ _OPTIONS = {
     "--database": {"required": True, "help": "a database of the session's catalog"},
     "--output": {"help": "a Parquet table to write the result to (default: show it)"},
     "days": {"nargs": "+", "type": date.fromisoformat, "help": "the days to remove"},
-    "file": {"type": Path, "help": "TOML with the tables columns, unique and conditions"},
+    "file": {"type": Path, "help": "TOML with columns, meanings, marts and rules"},
     "statement": {"help": "SQL over the warehouse's tables and models"},
     "name": {"nargs": "?", "help": "the query to run (default: list them)"},
 }
@@ -206,6 +206,13 @@ def _anonymize(spark, args):
     retention.anonymize_before(_existing(spark, args), args.before)
 
 
+@_command("--warehouse", "--requests", "--before")
+def _privacy(spark, args):
+    """The scheduled privacy job: erase users, correct the marts and anonymize before a day."""
+    requests = read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS)
+    schedule.run_privacy_job(_existing(spark, args), requests, args.before)
+
+
 @_command("--warehouse", "--output")
 def _pseudonymize(spark, args):
     """Give the operations with tokens for identifiers, keyed by $METERHOUSE_TOKEN_SECRET."""
@@ -215,8 +222,8 @@ def _pseudonymize(spark, args):
 
 @_command("--warehouse", "file")
 def _define(spark, args):
-    """Set your own columns and gating rules for the intermediate model."""
-    given = extensions.Extensions(**tomllib.loads(args.file.read_text(encoding="utf-8")))
+    """Set your own columns and marts, and rules on any model."""
+    given = extensions.Extensions.from_dict(tomllib.loads(args.file.read_text(encoding="utf-8")))
     extensions.define(_existing(spark, args), given)
 
 
@@ -238,6 +245,14 @@ def _catalog(spark, args):
     _deliver(documentation.describe(_existing(spark, args)), args.output)
 
 
+@_command("--warehouse", "--output")
+def _lineage(spark, args):
+    """Show the SQL of each model, and trace every row of both marts to its source files."""
+    warehouse = _existing(spark, args)
+    _deliver(documentation.describe_models(warehouse).drop("columns"), None)
+    _deliver(lineage.trace_figures(warehouse), args.output)
+
+
 @_command("--export", "--output", "name")
 def _query(spark, args):
     """Run a report, or try out a job, on an export."""

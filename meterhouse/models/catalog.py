@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.models.extensions import Extensions
-from meterhouse.models.marts import DIMENSIONS, MART_TABLES, MARTS
+from meterhouse.models.marts import DIMENSIONS, MARTS
+from meterhouse.models.views import VIEWS
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
-_TABLES = (RAW, LEDGER, *MART_TABLES)
-
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make the raw table, the ledger, both views and both marts known to the session."""
-    for table in _TABLES:
+    """Make the raw table, the ledger, both views and all marts known to the session."""
+    own = Extensions.of(warehouse.state())
+    for table in (RAW, LEDGER, *own.mart_tables(warehouse.spark)):
         warehouse.expose(table)
-    for view in Extensions.of(warehouse.state()).views:
+    for view in own.views:
         view.publish(warehouse.spark)
 
 
@@ -26,19 +26,36 @@ def register(warehouse: Warehouse, database: str) -> None:
     """Store the same names as views in a database of the session's catalog.
 
     They last as long as that catalog does, show current rows to all its clients, and own no data.
-    Register again after changing the extensions.
+    Registering again changes nothing, unless the extensions have changed.
     """
-    spark = warehouse.spark
+    spark, own = warehouse.spark, Extensions.of(warehouse.state())
+    marts = own.mart_tables(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in MART_TABLES:
+    for table in marts:
         warehouse.folder(table).keep_schema()
-    statements = {table.name: warehouse.select_all(table) for table in _TABLES}
-    for view in Extensions.of(warehouse.state()).views:
+    statements = {table.name: warehouse.select_all(table) for table in (RAW, LEDGER, *marts)}
+    for view in own.views:
         statements[view.name] = view.sql(f"{database}.{view.upstream}")
     for name, sql in statements.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
 
 
+def totals_by_name(spark: SparkSession, database: str) -> DataFrame:
+    """What a client that knows only the database sees: rows and credits per name and currency."""
+    figures = {
+        RAW.name: ("currency", "0D - credit_usage"),
+        LEDGER.name: ("CAST(NULL AS string)", "CAST(NULL AS double)"),
+        **{view.name: ("currency", "credit_used") for view in VIEWS},
+        **{mart.name: ("currency", "total_credits") for mart in MARTS},
+    }
+    statements = (
+        f"SELECT '{name}' AS relation, {currency} AS currency, count(*) AS row_count,"
+        f" sum({credits}) AS total_credits FROM {database}.{name} GROUP BY 1, 2"
+        for name, (currency, credits) in figures.items()
+    )
+    return spark.sql(" UNION ALL ".join(statements))
+
+
 def query(
     warehouse: Warehouse, sql: str, recorded_only: bool = False, **parameters: object
 ) -> DataFrame:

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.models.catalog import publish_views
-from meterhouse.models.extensions import Extensions
-from meterhouse.models.marts import MARTS, Mart
-from meterhouse.models.views import View
-from meterhouse.privacy.classes import IDENTIFIERS
-from meterhouse.warehouse import LEDGER, RAW, Warehouse
+from meterhouse.models.extensions import Extensions, Model
+from meterhouse.privacy.classes import names_identifier
+from meterhouse.session import local_table
+from meterhouse.warehouse import LEDGER, RAW, Table, Warehouse
+from meterhouse.warehouse.folders import no_rows
+
+# The documentation of the models, for clients that have only the warehouse's files.
+MODEL_DEFINITIONS = Table(
+    "model_definitions",
+    {
+        "model": "string",
+        "description": "string",
+        "upstream": "string",
+        "sql": "string",
+        "columns": "array<struct<name:string,meaning:string>>",
+    },
+)
 
 # A name means the same in every table and model that has it.
 MEANINGS = {
@@ -46,36 +58,56 @@ MEANINGS = {
 }
 
 
+def describe_models(warehouse: Warehouse) -> DataFrame:
+    """One row per model. Its ``sql``, run on its ``upstream`` relation, gives the model's rows."""
+    own, nothing = Extensions.of(warehouse.state()), no_rows(warehouse.spark, RAW.columns)
+    meanings = {**MEANINGS, **own.meanings}
+
+    def entry(model: Model) -> tuple:
+        names = own.rows(model, nothing).columns
+        columns = [{"name": name, "meaning": meanings.get(name)} for name in names]
+        return model.name, model.description, model.upstream, model.sql(model.upstream), columns
+
+    return local_table(warehouse.spark, map(entry, own.models), MODEL_DEFINITIONS.columns)
+
+
+def publish(warehouse: Warehouse) -> None:
+    """Store the models' descriptions and SQL as the table ``model_definitions``."""
+    with warehouse.change() as change:
+        change.replace(MODEL_DEFINITIONS, describe_models(warehouse).coalesce(1))
+    warehouse.expose(MODEL_DEFINITIONS)
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """One row per column of the raw table, the ledger and each model.
 
     ``upstream`` is the relation that a model is built from and ``definition`` the column's SQL over
-    it, so the rows also give the lineage. A team's own columns have no ``meaning``, and count as
-    personal if their SQL names an identifier.
+    it, so the rows also give the lineage. A team's own columns count as personal if their SQL
+    names an identifier.
     """
     publish_views(warehouse)
-    models = (*Extensions.of(warehouse.state()).views, *MARTS)
-    relations = [(RAW.name, None), (LEDGER.name, None), *((model.name, model) for model in models)]
-    return reduce(DataFrame.union, (_columns_of(warehouse, *relation) for relation in relations))
+    own = Extensions.of(warehouse.state())
+    meanings = {**MEANINGS, **own.meanings}
+    relations = [(RAW.name, None), (LEDGER.name, None), *((m.name, m) for m in own.models)]
+    described = (_columns_of(warehouse, *relation, meanings) for relation in relations)
+    return reduce(DataFrame.union, described)
 
 
-def _columns_of(warehouse: Warehouse, relation: str, model: View | Mart | None) -> DataFrame:
+def _columns_of(
+    warehouse: Warehouse, relation: str, model: Model | None, meanings: Mapping[str, str]
+) -> DataFrame:
     rows = warehouse.spark.table(relation)
     upstream, not_null = (model.upstream, model.not_null) if model else (None, ())
     definitions = {name: model and model.definition(name) for name in rows.columns}
-
-    def is_personal(name: str) -> bool:
-        return any(word in IDENTIFIERS for word in re.findall(r"\w+", definitions[name] or name))
-
     facts = (
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
-            F.lit(MEANINGS.get(name)).cast("string").alias("meaning"),
+            F.lit(meanings.get(name)).cast("string").alias("meaning"),
             F.lit(definitions[name]).cast("string").alias("definition"),
             F.lit(name in not_null).alias("has_not_null_rule"),
-            F.lit(is_personal(name)).alias("is_personal"),
+            F.lit(names_identifier(definitions[name] or name)).alias("is_personal"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
         )

@@ -1,76 +1,193 @@
-"""A team's own columns and rules for the intermediate model, kept with the warehouse."""
+"""A team's own columns, marts and rules, kept with the warehouse."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.models.marts import MARTS, Mart, grouped_sql
 from meterhouse.models.rules import RuleResult
 from meterhouse.models.views import INTERMEDIATE, STAGING, View
-from meterhouse.warehouse import RAW, Warehouse
+from meterhouse.privacy.classes import names_identifier
+from meterhouse.warehouse import RAW, Table, Warehouse
 from meterhouse.warehouse.folders import no_rows
 from meterhouse.warehouse.state import State
 
+_MART_NAME = re.compile(r"mart_[a-z0-9_]+")
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A rule on any model, of exactly one of three kinds.
+
+    Attributes:
+        not_null: A column in which each null is a failure.
+        unique: Columns in which each combination that occurs more than once is a failure.
+        condition: SQL for which each row that makes it false is a failure.
+        where: SQL that picks the rows to which the rule applies.
+        gates: Whether a failure fails the build and skips the models below. Else it only warns.
+    """
+
+    name: str
+    model: str
+    not_null: str = ""
+    unique: Sequence[str] = ()
+    condition: str = ""
+    where: str = "true"
+    gates: bool = True
+
+    def __post_init__(self) -> None:
+        if sum(map(bool, (self.not_null, self.unique, self.condition))) != 1:
+            raise ValueError(f"rule {self.name} needs one of not_null, unique and condition")
+
+    def result(self, model_rows: int, failures: int) -> RuleResult:
+        status = "pass" if not failures else "fail" if self.gates else "warn"
+        return RuleResult(self.model, self.name, status, model_rows, failures)
+
+
+@dataclass(frozen=True)
+class OwnMart:
+    """An aggregate table of the intermediate model, stored and updated with the built-in marts.
+
+    Attributes:
+        name: It starts with ``mart_``, which keeps it apart from the warehouse's other tables.
+        grain: The columns to group by. Marts are updated by date, so ``operation_date`` is one.
+        measures: The aggregate SQL of each other column.
+    """
+
+    name: str
+    grain: Sequence[str]
+    measures: Mapping[str, str]
+    description: str = ""
+
+    upstream = INTERMEDIATE.name
+    not_null = ()
+
+    def definition(self, column: str) -> str:
+        return self.measures.get(column, column)
+
+    def sql(self, upstream: str) -> str:
+        return grouped_sql(upstream, self.grain, self.measures)
+
+    def select(self, operations: DataFrame) -> DataFrame:
+        measures = (F.expr(sql).alias(name) for name, sql in self.measures.items())
+        return operations.groupBy(*self.grain).agg(*measures)
+
+
+Model = View | Mart | OwnMart
+
 
 @dataclass(frozen=True)
 class Extensions:
-    """Additions to ``int_billing_enriched``. A broken rule fails the build and skips the marts.
+    """What a team adds to the built-in models.
 
     Attributes:
-        columns: The SQL of each new column, over the columns of ``stg_billing``.
-        unique: By a rule's name, columns whose values no two rows may share, nulls included.
-        conditions: By a rule's name, SQL that must not be false for any row.
+        columns: The SQL of each new column of ``int_billing_enriched``, over ``stg_billing``.
+        meanings: What the new columns and measures mean, for the documentation.
     """
 
     columns: Mapping[str, str] = field(default_factory=dict)
-    unique: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    conditions: Mapping[str, str] = field(default_factory=dict)
+    marts: Sequence[OwnMart] = ()
+    rules: Sequence[Rule] = ()
+    meanings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, state: State) -> Extensions:
-        return cls(**state.extensions)
+    def from_dict(cls, values: Mapping) -> Extensions:
+        marts = [OwnMart(**mart) for mart in values.get("marts", ())]
+        rules = [Rule(**rule) for rule in values.get("rules", ())]
+        return cls(**{**values, "marts": marts, "rules": rules})
 
-    @property
-    def has_rules(self) -> bool:
-        return bool(self.unique or self.conditions)
+    @classmethod
+    def of(cls, state: State) -> Extensions:
+        return cls.from_dict(state.extensions)
 
     @property
     def views(self) -> tuple[View, View]:
         """The staging and intermediate models."""
         return STAGING, replace(INTERMEDIATE, columns={**INTERMEDIATE.columns, **self.columns})
 
-    def check(self, raw: DataFrame) -> list[RuleResult]:
-        """The rules' outcomes. Of rows that share unique values, all but one are failures."""
-        rows = self.views[1].select(STAGING.select(raw))
-        counts: dict[str, tuple[int, int]] = {}
-        if self.conditions:
-            broken = (F.count_if(~F.expr(sql)) for sql in self.conditions.values())
-            total, *failures = rows.agg(F.count("*"), *broken).first()
-            counts.update((name, (total, n)) for name, n in zip(self.conditions, failures))
-        for name, columns in self.unique.items():
-            groups = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
-            total, values = groups.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.count("*")).first()
-            counts[name] = total, total - values
-        return [
-            RuleResult(INTERMEDIATE.name, name, "fail" if failures else "pass", total, failures)
-            for name, (total, failures) in counts.items()
-        ]
+    @property
+    def models(self) -> tuple[Model, ...]:
+        """All models, the built-in ones included, in the order in which they are built."""
+        return *self.views, *MARTS, *self.marts
+
+    def rows(self, model: Model, raw: DataFrame) -> DataFrame:
+        """Any of the models over raw rows."""
+        if isinstance(model, Mart):
+            return model.from_raw(raw)
+        staged = STAGING.select(raw)
+        if model.name == STAGING.name:
+            return staged
+        operations = self.views[1].select(staged)
+        return model.select(operations) if isinstance(model, OwnMart) else operations
+
+    def table(self, spark: SparkSession, mart: Mart | OwnMart) -> Table:
+        """Where a mart is stored. The types of a team's own follow from its SQL."""
+        if isinstance(mart, Mart):
+            return mart.table
+        columns = dict(self.rows(mart, no_rows(spark, RAW.columns)).dtypes)
+        return Table(mart.name, columns, "operation_date")
+
+    def mart_tables(self, spark: SparkSession) -> list[Table]:
+        return [self.table(spark, mart) for mart in (*MARTS, *self.marts)]
+
+    def rules_of(self, model: Model) -> list[Rule]:
+        return [rule for rule in self.rules if rule.model == model.name]
+
+
+def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[RuleResult]:
+    """The outcomes of rules on one model: in one pass, and one aggregation per uniqueness rule."""
+    conditions = {
+        rule.name: F.col(rule.not_null).isNotNull() if rule.not_null else F.expr(rule.condition)
+        for rule in rules
+        if not rule.unique
+    }
+    broken = (F.count_if(F.expr(r.where) & ~conditions[r.name]) for r in rules if not r.unique)
+    total, *counts = rows.agg(F.count("*"), *broken).first()
+    failures = dict(zip(conditions, counts))
+    for rule in rules:
+        if rule.unique:
+            groups = rows.where(rule.where).groupBy(*rule.unique).agg(F.count("*").alias("_rows"))
+            failures[rule.name] = groups.where(F.col("_rows") > 1).count()
+    return [rule.result(total, failures[rule.name]) for rule in rules]
 
 
 def define(warehouse: Warehouse, extensions: Extensions) -> None:
     """Replace the warehouse's extensions. They apply from the next build on, in every session.
 
     Raises:
-        ValueError: If a name is taken.
-        AnalysisException: If some SQL does not fit the model.
+        ValueError: If a name is taken or unknown, or a mart would be grouped by an identifier.
+        AnalysisException: If some SQL does not fit its model.
     """
+    _check_names(extensions)
+    nothing = no_rows(warehouse.spark, RAW.columns)
+    for model in extensions.models:
+        rows = extensions.rows(model, nothing)
+        if rules := extensions.rules_of(model):
+            check_rules(rows, rules)
+    with warehouse.change() as change:
+        change.state.extensions = asdict(extensions)
+        # A new or changed mart has no current date.
+        if extensions.marts:
+            change.state.stale_dates = None
+
+
+def _check_names(extensions: Extensions) -> None:
+    models = [model.name for model in extensions.models]
+    rules = [rule.name for rule in extensions.rules]
     taken = {name.lower() for name in extensions.columns} & STAGING.columns.keys()
-    taken |= extensions.unique.keys() & extensions.conditions.keys()
+    taken |= {name for names in (models, rules) for name in names if names.count(name) > 1}
     if taken:
         raise ValueError(f"these names are taken: {', '.join(sorted(taken))}")
-    extensions.check(no_rows(warehouse.spark, RAW.columns))
-    with warehouse.change() as change:
-        change.state.extensions = asdict(extensions)
+    if unknown := {rule.model for rule in extensions.rules}.difference(models):
+        raise ValueError(f"there is no model named {', '.join(sorted(unknown))}")
+    for mart in extensions.marts:
+        if not _MART_NAME.fullmatch(mart.name) or "operation_date" not in mart.grain:
+            raise ValueError(f"{mart.name} must be named mart_... and have operation_date as grain")
+        # Anonymization leaves the marts alone, and their history outlives the raw rows.
+        if any(names_identifier(extensions.columns.get(name, name)) for name in mart.grain):
+            raise ValueError(f"{mart.name} must not be grouped by an identifier")

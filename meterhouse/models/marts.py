@@ -77,6 +77,12 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in _TOTALS))
 
 
+def grouped_sql(upstream: str, grain: Sequence[str], measures: Mapping[str, str]) -> str:
+    """The statement that defines a mart, from the aggregate SQL of its measures."""
+    columns = [*grain, *(f"{sql} AS {name}" for name, sql in measures.items())]
+    return f"SELECT {', '.join(columns)} FROM {upstream} GROUP BY {', '.join(grain)}"
+
+
 @dataclass(frozen=True)
 class Mart:
     """An aggregate table with one row per grain value. Nulls form groups, and fail its rules.
@@ -87,6 +93,7 @@ class Mart:
     """
 
     name: str
+    description: str
     label: str
     grain: tuple[str, ...]
     measures: Mapping[str, tuple[str, str]]
@@ -109,6 +116,9 @@ class Mart:
             return column
         return re.sub(r"\w+", lambda name: _TOTALS.get(name[0], name[0]), self.measures[column][1])
 
+    def sql(self, upstream: str) -> str:
+        return grouped_sql(upstream, self.grain, {n: self.definition(n) for n in self.measures})
+
     def from_raw(self, raw: DataFrame) -> DataFrame:
         """The mart over raw rows or a stream of them, in one partial and one final aggregation."""
         return self._measure(usage_totals(raw, self.grain))
@@ -121,9 +131,10 @@ class Mart:
         return totals.selectExpr(*self.grain, *measures)
 
 
-# For capacity and revenue trends. Failed operations are billed, so they count.
+# Failed operations are billed, so they count.
 REGION_MART = Mart(
     name="mart_daily_usage_by_region",
+    description="Daily usage per region and currency, for capacity and revenue trends.",
     label="region",
     grain=("operation_date", "region", "currency"),
     measures={
@@ -133,9 +144,9 @@ REGION_MART = Mart(
     },
 )
 
-# For finance.
 TIER_MART = Mart(
     name="mart_usage_by_service_tier",
+    description="Daily usage per service tier, operation type and currency, for finance.",
     label="tier",
     grain=("operation_date", "service_tier", "operation_type", "currency"),
     measures={

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.models.marts import DIMENSIONS, MARTS, Mart, add_up, per_mart, sum_operations
-from meterhouse.models.views import INTERMEDIATE, VIEWS, View, operations
+from meterhouse.models.views import VIEWS, View, operations
 
 # In the order in which they are built.
 MODELS = (*VIEWS, *MARTS)
@@ -29,7 +28,10 @@ RULED_RAW_COLUMNS = {
 
 
 class RuleResult(NamedTuple):
-    """A rule's outcome: ``pass``, ``fail``, or ``skipped`` without counts."""
+    """A rule's outcome: ``pass``, ``warn``, ``fail``, or ``skipped`` without counts.
+
+    A built-in rule goes by its column, and a team's own has its name there.
+    """
 
     model: str
     column_name: str
@@ -96,24 +98,10 @@ def _per_rule(groups: DataFrame) -> DataFrame:
     )
 
 
-def check(totals: DataFrame, own_rules: Callable[[], list[RuleResult]] = list) -> list[RuleResult]:
-    """Check the models in order. Everything below a model that fails is skipped.
-
-    Args:
-        own_rules: Runs further rules of the intermediate model, if that is not skipped.
-    """
+def check(totals: DataFrame) -> list[RuleResult]:
+    """The outcome of every built-in rule, as if no model were skipped."""
     counted = _per_rule(add_up(per_mart(totals), _GROUP)).collect()
-    counts = {(row.model, row.column_name): row for row in counted}
-    results: list[RuleResult] = []
-    for model in MODELS:
-        blocked = any(r.model == model.upstream and r.status != "pass" for r in results)
-        for column in model.not_null:
-            if blocked:
-                results.append(RuleResult(model.name, column, "skipped"))
-            else:
-                row = counts[model.name, column]
-                status = "fail" if row.failures else "pass"
-                results.append(RuleResult(model.name, column, status, row.model_rows, row.failures))
-        if model is INTERMEDIATE and not blocked:
-            results += own_rules()
-    return results
+    return [
+        RuleResult(model, column, "fail" if failures else "pass", model_rows, failures)
+        for model, column, model_rows, failures in counted
+    ]

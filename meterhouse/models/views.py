@@ -20,6 +20,7 @@ class View:
     """
 
     name: str
+    description: str
     upstream: str
     columns: Mapping[str, str | None]
     not_null: tuple[str, ...]
@@ -45,6 +46,7 @@ class View:
 
 STAGING = View(
     name="stg_billing",
+    description="Raw operations with a date, positive credits and a numeric success flag.",
     upstream=RAW.name,
     columns={
         "operation_at": "`timestamp`",
@@ -68,9 +70,10 @@ STAGING = View(
     not_null=("operation_at", "operation_date", "credit_used", "region", "currency", "user_id"),
 )
 
-# What the marts and analysts read. ``models.extensions`` adds business columns to it.
+# ``models.extensions`` adds business columns to it.
 INTERMEDIATE = View(
     name="int_billing_enriched",
+    description="The operations as the marts and analysts read them, without the files' labels.",
     upstream=STAGING.name,
     columns={name: None for name in STAGING.columns if name not in ("year", "month", "day")},
     not_null=("operation_date", "credit_used", "currency"),

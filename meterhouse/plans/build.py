@@ -8,7 +8,7 @@ Mart dates before the retention cutoff are history, which no build changes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.dates import distinct_dates, is_one_of, operation_date
 from meterhouse.models import rules
-from meterhouse.models.extensions import Extensions
+from meterhouse.models.extensions import Extensions, OwnMart, check_rules
 from meterhouse.models.marts import (
-    MART_TABLES,
     MARTS,
     USAGE_TOTALS,
     Mart,
@@ -27,11 +26,14 @@ from meterhouse.models.marts import (
 )
 from meterhouse.models.rules import RuleResult
 from meterhouse.session import in_parallel, local_table
-from meterhouse.warehouse import RAW, Change, Warehouse
+from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.state import Days
 
 log = logging.getLogger(__name__)
 
+# Opens the raw rows behind a build's totals, which only a team's own marts and rules need.
+RawRows = Callable[[], DataFrame]
+
 
 class BuildFailed(Exception):
     """At least one rule failed."""
@@ -81,23 +83,25 @@ def build(
         if result.marts_published:
             change.state.built_through = through
     warehouse.expose(RAW)
-    for view in Extensions.of(change.state).views:
+    own = Extensions.of(change.state)
+    for view in own.views:
         if result.built(view.name):
             view.publish(warehouse.spark)
     if result.marts_published:
-        for table in MART_TABLES:
+        for table in own.mart_tables(warehouse.spark):
             warehouse.expose(table)
     return result
 
 
 def update_marts(warehouse: Warehouse) -> Days | None:
-    """Bring both marts up to date with the raw table, whatever the rules say.
+    """Bring all marts up to date with the raw table, whatever the rules say.
 
     Returns:
         The operation dates that were rewritten, or None if the marts were built whole.
     """
     with warehouse.change() as change:
-        return _stage_marts(change, _stage_totals(change, incremental=True), incremental=True)
+        totals = _stage_totals(change, incremental=True)
+        return _stage_marts(change, lambda: warehouse.read(RAW), totals, incremental=True)
 
 
 def update_erased_dates(warehouse: Warehouse) -> Days:
@@ -107,19 +111,24 @@ def update_erased_dates(warehouse: Warehouse) -> Days:
     published without the quarantined rows stay without them.
     """
     with warehouse.change() as change:
-        published = [mart for mart in MARTS if not warehouse.folder(mart.table).is_empty()]
+        own = Extensions.of(change.state)
+        published = [
+            mart
+            for mart in (*MARTS, *own.marts)
+            if not warehouse.folder(own.table(change.spark, mart)).is_empty()
+        ]
         dates = {day for day in change.state.erased_dates if not change.state.is_frozen(day)}
         change.state.erased_dates = set()
         if not (published and dates):
             return set()
+        raw = warehouse.read(RAW).withColumn("operation_date", operation_date())
+        raw = raw.where(is_one_of("operation_date", dates))
         if change.state.marts_skip_bad_rows:
-            raw = warehouse.read(RAW).withColumn("operation_date", operation_date())
-            good = raw.where(is_one_of("operation_date", dates) & ~rules.breaks_a_rule())
-            totals = change.hold(usage_totals(good))
+            raw = raw.where(~rules.breaks_a_rule())
+            totals = change.hold(usage_totals(raw))
         else:
             totals = _stage_totals(change, incremental=True)
-        for mart in published:
-            _replace_dates(change, mart, mart.from_totals(totals), dates)
+        _replace_marts(change, published, lambda: raw, totals, dates)
     return dates
 
 
@@ -129,7 +138,7 @@ def replace_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
         rows = mart.from_raw(warehouse.read(RAW))
         if change.state.deleted_before:
             rows = change.hold(rows)
-        _replace_dates(change, mart, rows, _open_dates(change, rows, None))
+        _replace_dates(change, mart.table, rows, _open_dates(change, rows, None))
     return warehouse.read(mart.table)
 
 
@@ -141,26 +150,46 @@ def draft_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
 
 
 def check_and_publish(
-    change: Change, raw: Callable[[], DataFrame], totals: DataFrame, incremental: bool = False
+    change: Change, raw: RawRows, totals: DataFrame, incremental: bool = False
 ) -> BuildResult:
-    """Run the rules on stored totals, and stage the marts unless they are skipped.
-
-    Args:
-        raw: Opens the rows behind the totals, which only the team's own rules need.
-    """
-    own = Extensions.of(change.state)
-    result = BuildResult(rules.check(totals, lambda: own.check(raw()) if own.has_rules else []))
+    """Run the rules on stored totals, and stage the marts unless they are skipped."""
+    result = BuildResult(_check_models(Extensions.of(change.state), raw, totals))
     change.state.broken_rules = result.broken_rules
     if result.marts_published:
-        _stage_marts(change, totals, incremental)
+        _stage_marts(change, raw, totals, incremental)
+    for rule in result.results:
+        if rule.status == "warn":
+            log.warning("%s.%s has %d failures", rule.model, rule.column_name, rule.failures)
     if result.passed:
-        log.info("All %d rules passed", len(result.results))
+        log.info("None of %d rules failed", len(result.results))
     else:
         marts = "replaced" if result.marts_published else "left as they were"
         log.error("Build failed on %s; the marts are %s", ", ".join(result.broken_rules), marts)
     return result
 
 
+def _check_models(own: Extensions, raw: RawRows, totals: DataFrame) -> list[RuleResult]:
+    """Check the models in order. Everything below a model that fails is skipped."""
+    built_in = rules.check(totals)
+    results: list[RuleResult] = []
+    stopped: set[str] = set()
+    for model in own.models:
+        own_rules = own.rules_of(model)
+        if model.upstream in stopped:
+            names = [*model.not_null, *(rule.name for rule in own_rules)]
+            results += [RuleResult(model.name, name, "skipped") for name in names]
+            stopped.add(model.name)
+            continue
+        outcomes = [result for result in built_in if result.model == model.name]
+        if own_rules:
+            rows = model.from_totals(totals) if isinstance(model, Mart) else own.rows(model, raw())
+            outcomes += check_rules(rows, own_rules)
+        if any(result.status == "fail" for result in outcomes):
+            stopped.add(model.name)
+        results += outcomes
+    return results
+
+
 def _stage_totals(change: Change, incremental: bool) -> DataFrame:
     """Sum the raw partitions that need it, and return the totals of the whole table."""
     stale = change.state.stale_partitions if incremental else None
@@ -171,21 +200,46 @@ def _stage_totals(change: Change, incremental: bool) -> DataFrame:
     return change.replace(USAGE_TOTALS, fresh, stale).read()
 
 
-def _stage_marts(change: Change, totals: DataFrame, incremental: bool) -> Days | None:
+def _stage_marts(change: Change, raw: RawRows, totals: DataFrame, incremental: bool) -> Days | None:
     dates = _open_dates(change, totals, change.state.stale_dates if incremental else None)
     change.state.stale_dates, change.state.erased_dates = set(), set()
     change.state.marts_skip_bad_rows = False
     if dates is None or dates:
-        in_parallel(
-            change.spark, lambda m: _replace_dates(change, m, m.from_totals(totals), dates), MARTS
-        )
+        _replace_marts(change, [*MARTS, *Extensions.of(change.state).marts], raw, totals, dates)
     return dates
 
 
-def _replace_dates(change: Change, mart: Mart, rows: DataFrame, dates: Days | None) -> None:
+def _replace_marts(
+    change: Change,
+    marts: Sequence[Mart | OwnMart],
+    raw: RawRows,
+    totals: DataFrame,
+    dates: Days | None,
+) -> None:
+    own = Extensions.of(change.state)
+
+    def replace(mart: Mart | OwnMart) -> None:
+        if isinstance(mart, Mart):
+            rows = mart.from_totals(totals)
+        else:
+            rows = own.rows(mart, _in_partitions_with(raw(), totals, dates))
+        _replace_dates(change, own.table(change.spark, mart), rows, dates)
+
+    in_parallel(change.spark, replace, marts)
+
+
+def _in_partitions_with(raw: DataFrame, totals: DataFrame, dates: Days | None) -> DataFrame:
+    """The raw partitions that have operations of the dates, as far as the totals tell."""
+    if dates is None or "partition_date" not in totals.columns:
+        return raw
+    partitions = distinct_dates(totals.where(is_one_of("operation_date", dates)), "partition_date")
+    return raw.where(is_one_of("partition_date", partitions))
+
+
+def _replace_dates(change: Change, table: Table, rows: DataFrame, dates: Days | None) -> None:
     if dates is not None:
         rows = rows.where(is_one_of("operation_date", dates))
-    change.replace(mart.table, rows, dates)
+    change.replace(table, rows, dates)
 
 
 def _open_dates(change: Change, rows: DataFrame, dates: Days | None) -> Days | None:
@@ -194,7 +248,7 @@ def _open_dates(change: Change, rows: DataFrame, dates: Days | None) -> Days | N
         return dates
     if dates is None:
         every = rows.select("operation_date")
-        for table in MART_TABLES:
+        for table in Extensions.of(change.state).mart_tables(change.spark):
             every = every.union(change.warehouse.read(table).select("operation_date"))
         dates = distinct_dates(every, "operation_date")
     return {day for day in dates if not change.state.is_frozen(day)}

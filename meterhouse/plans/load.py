@@ -161,6 +161,19 @@ def receive(
     return days
 
 
+def take_over(warehouse: Warehouse, rows: DataFrame, ledger: DataFrame) -> None:
+    """Store raw rows and ledger rows exported by another warehouse, replacing those of their days.
+
+    Unlike ``receive`` it records no day itself. Erasures and retention apply as to any load.
+    """
+    rows = conform(rows, RAW.columns)
+    days = distinct_dates(rows, "partition_date")
+    with warehouse.change() as change:
+        if days:
+            _store_rows(change, clustered(rows, "partition_date"), days, by_label=False)
+        change.upsert(LEDGER, conform(ledger, LEDGER.columns), ["partition_date"])
+
+
 def recorded_days(warehouse: Warehouse) -> set[date]:
     return {row[0] for row in warehouse.read(LEDGER).select("partition_date").collect()}
 
@@ -225,6 +238,16 @@ def _store(
     """Stage the rows and ledger rows of some days, and tell what was withheld from them."""
     if not days:
         return {}
+    added, withheld = _store_rows(change, rows, days, by_label)
+    loaded_at = clock or datetime.now()
+    entries = [(day, url_of(day), loaded_at, added.labelled_rows.get(day, 0)) for day in days]
+    change.replace(LEDGER, local_table(change.spark, entries, LEDGER.columns).coalesce(1), days)
+    return withheld
+
+
+def _store_rows(
+    change: Change, rows: DataFrame, days: Collection[date], by_label: bool
+) -> tuple[Footprint, dict[date, tuple[int, int]]]:
     warehouse = change.warehouse
     rows, withheld = _withhold_erased(warehouse, rows)
     rows = apply_cutoffs(rows, change.state)
@@ -241,11 +264,7 @@ def _store(
     staged = replace_partitions(change, rows, partitions)
     added = footprint(staged.read().where(is_one_of("partition_date", days)))
     change.state.mark_stale(partitions, removed.operation_dates | added.operation_dates)
-
-    loaded_at = clock or datetime.now()
-    entries = [(day, url_of(day), loaded_at, added.labelled_rows.get(day, 0)) for day in days]
-    change.replace(LEDGER, local_table(change.spark, entries, LEDGER.columns).coalesce(1), days)
-    return withheld
+    return added, withheld
 
 
 def _rows_to_remove(change: Change, days: Collection[date], by_label: bool) -> Footprint:

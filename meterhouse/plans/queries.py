@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, is_one_of
-from meterhouse.models import catalog, documentation
+from meterhouse.models import catalog, documentation, examples, lineage
+from meterhouse.models.extensions import Extensions, Rule, define
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART
 from meterhouse.models.views import INTERMEDIATE, STAGING
 from meterhouse.plans import pending
 from meterhouse.plans.build import build, replace_mart, update_marts
-from meterhouse.plans.load import receive
+from meterhouse.plans.load import receive, take_over
+from meterhouse.privacy.erasure import erase
 from meterhouse.privacy.retention import delete_before
-from meterhouse.sources.export import attach, new_warehouse, read_ledger, read_raw
+from meterhouse.quality.quarantine import publish_without_bad_rows
+from meterhouse.session import local_table
+from meterhouse.sources.export import attach, new_warehouse, read_ledger, read_raw, read_requests
+from meterhouse.storage import join, work_folder, write_table
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
 SOURCE_URL = "https://store.example/billing"
 FIRST_DAY = date(2024, 1, 1)
 LAST_DAY = date(2024, 7, 31)
 
+_GATE_COLUMNS = {
+    "build_number": "int",
+    "rule": "string",
+    "model": "string",
+    "status": "string",
+    "failures": "bigint",
+    "build_passed": "boolean",
+}
+
 # Uses all six names: what each day's file brought, beside what is now known about that day.
 DAY_OVERVIEW_SQL = """
 WITH figures AS (
@@ -115,6 +132,71 @@ def build_and_test_models(spark: SparkSession, export: str) -> DataFrame:
     return build(attach(spark, export)).report(spark)
 
 
+def custom_columns_and_mart(
+    spark: SparkSession, export: str, extensions: Extensions = examples.HOURLY_USAGE
+) -> DataFrame:
+    """A team's own mart on its own columns, built and documented with the built-in models."""
+    warehouse = attach(spark, export)
+    define(warehouse, extensions)
+    update_marts(warehouse)
+    catalog.publish_views(warehouse)
+    documentation.publish(warehouse)
+    return warehouse.read(extensions.table(spark, extensions.marts[0]))
+
+
+def custom_rules_gate(
+    spark: SparkSession,
+    export: str,
+    rules: Sequence[Rule] = examples.DATA_RULES,
+    gates: Sequence[str] = ("mostly_successful", "unique_operation"),
+) -> DataFrame:
+    """Try out a team's rules on the rows without nulls: one build per gate, the rest as warnings."""
+    warehouse, names, outcomes = attach(spark, export), {(r.model, r.name) for r in rules}, []
+    for number, gate in enumerate(gates, start=1):
+        define(warehouse, Extensions(rules=[replace(r, gates=r.name == gate) for r in rules]))
+        built = publish_without_bad_rows(warehouse)
+        outcomes += [
+            (number, name, model, status, failures, built.passed)
+            for model, name, status, _, failures in built.results
+            if (model, name) in names
+        ]
+    return local_table(spark, outcomes, _GATE_COLUMNS)
+
+
+def mart_figure_lineage(spark: SparkSession, export: str) -> DataFrame:
+    """Each row of both marts with the files that fed it. ``model_definitions`` tells the way."""
+    warehouse = attach(spark, export, (RAW, LEDGER))
+    update_marts(warehouse)
+    documentation.publish(warehouse)
+    return lineage.trace_figures(warehouse)
+
+
+def lasting_model_names(
+    spark: SparkSession,
+    export: str,
+    first_new_day: date = date(2024, 6, 1),
+    database: str = "billing_preview",
+) -> DataFrame:
+    """What another session sees under the registered names after a build, a load and an erasure."""
+    raw, ledger = read_raw(spark, export), read_ledger(spark, export)
+    is_earlier, reader = F.col("partition_date") < date_literal(first_new_day), spark.newSession()
+
+    def seen(moment: str) -> DataFrame:
+        totals = catalog.totals_by_name(reader, database).select(F.lit(moment).alias("moment"), "*")
+        path = join(work_folder(spark, "names"), moment)
+        return spark.read.schema(write_table(totals, path).schema).parquet(path)
+
+    warehouse = new_warehouse(spark).restore(raw.where(is_earlier), ledger.where(is_earlier))
+    update_marts(warehouse)
+    catalog.register(warehouse, database)
+    moments = [seen("built")]
+    take_over(warehouse, raw.where(~is_earlier), ledger.where(~is_earlier))
+    moments.append(seen("loaded"))
+    erase(warehouse, read_requests(spark, export))
+    update_marts(warehouse)
+    return reduce(DataFrame.union, [*moments, seen("erased")])
+
+
 def incremental_mart_update(
     spark: SparkSession, export: str, first_new_day: date = date(2024, 6, 24)
 ) -> DataFrame:

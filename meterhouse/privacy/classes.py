@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from enum import Enum
 
 
@@ -31,3 +32,8 @@ COLUMN_CLASSES = {
 }
 
 IDENTIFIERS = tuple(name for name, kind in COLUMN_CLASSES.items() if kind != Privacy.NOT_PERSONAL)
+
+
+def names_identifier(sql: str) -> bool:
+    """Whether an SQL expression mentions a column that identifies someone."""
+    return any(word in IDENTIFIERS for word in re.findall(r"\w+", sql.lower()))

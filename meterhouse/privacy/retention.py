@@ -64,7 +64,7 @@ def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
     with warehouse.change() as change:
         cutoff = max(cutoff, change.state.anonymized_before or cutoff)
         change.state.anonymized_before = cutoff
-        identified = warehouse.read(RAW).where(_before(cutoff) & _has_identifier())
+        identified = warehouse.read(RAW).where(_before(cutoff) & has_identifier())
         days = distinct_dates(identified, "partition_date")
         if days:
             replace_partitions(change, _anonymized(warehouse.read(RAW, days), cutoff), days)
@@ -85,7 +85,8 @@ def _before(cutoff: date) -> Column:
     return F.col("partition_date") < date_literal(cutoff)
 
 
-def _has_identifier() -> Column:
+def has_identifier() -> Column:
+    """Whether a raw row still names its user, resource or invoice."""
     found = F.col("user_id") != ANONYMOUS_USER
     for name in IDENTIFIERS:
         if name != "user_id":

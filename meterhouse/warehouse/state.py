@@ -38,7 +38,7 @@ class State:
         broken_rules: The rules that failed the last build; None before the first.
         erased_dates: Operation dates at which the marts still count rows that were erased.
         marts_skip_bad_rows: Whether the marts were last published without the quarantined rows.
-        extensions: The team's own columns and rules; see ``models.extensions``.
+        extensions: The team's own columns, marts and rules; see ``models.extensions``.
     """
 
     partitioned: list[str] = field(default_factory=list)
@@ -51,7 +51,7 @@ class State:
     broken_rules: list[str] | None = None
     erased_dates: Days = field(default_factory=set)
     marts_skip_bad_rows: bool = False
-    extensions: dict[str, dict] = field(default_factory=dict)
+    extensions: dict[str, object] = field(default_factory=dict)
 
     _DAYS = ("deleted_before", "anonymized_before", "built_through")
     _DAY_SETS = ("stale_partitions", "stale_dates", "erased_dates")

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -199,7 +198,9 @@ class Warehouse:
         state_before = journal.state.to_json()
         try:
             self._write_json(join(staging.path, _DRAFT), {})
-            yield Change(self, journal)
+            change = Change(self, journal)
+            yield change
+            change.release()
         except BaseException:
             staging.remove()
             raise
@@ -304,12 +305,19 @@ class Change:
         self.spark = warehouse.spark
         self.state = journal.state
         self._journal = journal
+        self._held: list[WorkFolder] = []
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, for use until the change ends."""
-        path = join(self._journal.folder, f"held-{uuid.uuid4().hex}")
-        writer(rows).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        folder = WorkFolder(self.spark, self._journal.folder, "held")
+        self._held.append(folder)
+        writer(rows).parquet(folder.path)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def release(self) -> None:
+        """Remove the held rows before the commit, so that a stop after it leaves none behind."""
+        while self._held:
+            self._held.pop().remove()
 
     def replace(
         self, table: Table, rows: DataFrame, dates: Collection[date | None] | None = None

@@ -1,4 +1,4 @@
-"""The tables and models by name, with a team's own columns and rules."""
+"""The tables and models by name, with a team's own columns, marts and rules."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from meterhouse.cli import main
-from meterhouse.models import catalog, documentation
-from meterhouse.models.extensions import Extensions, define
-from meterhouse.models.marts import REGION_MART
-from meterhouse.plans.build import build
+from meterhouse.models import catalog, documentation, lineage
+from meterhouse.models.examples import HOURLY_USAGE
+from meterhouse.models.extensions import Extensions, OwnMart, Rule, define
+from meterhouse.models.marts import REGION_MART, TIER_MART
+from meterhouse.plans.build import build, update_erased_dates
 from meterhouse.plans.load import load
 from meterhouse.plans.refresh import refresh
 from meterhouse.privacy.erasure import erase
@@ -19,8 +20,8 @@ from meterhouse.schema import ERASURE_REQUEST_COLUMNS
 from meterhouse.session import local_table
 from meterhouse.sources.daily_files import Source
 from meterhouse.warehouse import Warehouse
-from tests.compare import assert_rows
-from tests.days import JAN1, JAN2, REGION_ROWS, raw_frame, row
+from tests.compare import assert_rows, rows_of
+from tests.days import JAN1, JAN2, REGION_ROWS, TIER_ROWS, raw_frame, row
 
 
 def test_names_follow_the_changes_of_another_session(spark, warehouse, folder):
@@ -62,8 +63,10 @@ def test_own_column_and_rules_gate_the_build(spark, warehouse, folder, source, t
     file = tmp_path / "billing.toml"
     file.write_text(
         '[columns]\nis_refund = "credit_used < 0"\n'
-        '[unique]\none_per_moment = ["operation_at", "resource_id"]\n'
-        '[conditions]\nsmall_refunds = "NOT is_refund OR credit_used > -10"\n'
+        '[[rules]]\nname = "one_per_moment"\nmodel = "int_billing_enriched"\n'
+        'unique = ["operation_at", "resource_id"]\n'
+        '[[rules]]\nname = "small_refunds"\nmodel = "int_billing_enriched"\n'
+        'condition = "NOT is_refund OR credit_used > -10"\n'
     )
     assert main(["define", "--warehouse", warehouse.root, str(file)], spark) == 0
     assert build(warehouse).passed
@@ -79,9 +82,64 @@ def test_own_column_and_rules_gate_the_build(spark, warehouse, folder, source, t
     assert described[REGION_MART.name, "total_credits"] == "sum(credit_used)"
 
 
+def test_own_rules_warn_fail_and_skip_on_any_model(warehouse, folder, source):
+    folder.write_two_days()
+    load(warehouse, source, JAN1, JAN2)
+
+    def outcomes(gates: bool) -> list[tuple]:
+        rules = [
+            Rule("has_invoice", "stg_billing", not_null="invoice_id", gates=gates),
+            Rule("few_hours", "mart_usage_by_hour", condition="operation_hour < 22"),
+        ]
+        define(warehouse, Extensions(HOURLY_USAGE.columns, HOURLY_USAGE.marts, rules))
+        results = {result.column_name: result[2:] for result in build(warehouse).results}
+        return [results[rule.name] for rule in rules]
+
+    assert outcomes(gates=True) == [("fail", 9, 1), ("skipped", None, None)]
+    assert warehouse.read(REGION_MART.table).isEmpty()
+    assert outcomes(gates=False) == [("warn", 9, 1), ("fail", 8, 2)]
+    assert_rows(warehouse.read(REGION_MART.table), REGION_ROWS)
+
+
+def test_own_mart_follows_loads_and_erasures_and_is_documented(spark, warehouse, folder, source):
+    folder.write_two_days()
+    refresh(warehouse, source, JAN1, JAN1)
+    define(warehouse, HOURLY_USAGE)
+    build(warehouse, incremental=True)
+    refresh(warehouse, source, JAN1, JAN2, incremental=True)
+    assert_rows(warehouse.read(REGION_MART.table), REGION_ROWS)
+    assert_rows(warehouse.read(TIER_MART.table), TIER_ROWS)
+
+    documentation.publish(warehouse)
+    models = spark.table("model_definitions").collect()
+    assert len(models) == 5 and all(model.description for model in models)
+    for model in models:
+        assert all(column.meaning for column in model.columns)
+        assert_rows(spark.sql(model.sql), rows_of(spark.table(model.model)))
+
+    erase(warehouse, local_table(spark, [(3,)], {"user_id": "bigint"}))
+    update_erased_dates(warehouse)
+    assert {hour.currency for hour in spark.table("mart_usage_by_hour").collect()} == {"EUR", "USD"}
+
+
+def test_figure_with_a_late_row_is_traced_to_two_files(warehouse, folder, source):
+    folder.write_two_days()
+    refresh(warehouse, source, JAN1, JAN2)
+    traced = lineage.trace_figures(warehouse).where("mart = 'region' AND currency = 'JPY'")
+    assert_rows(
+        traced.select("url", "file_credits", "mart_credits"),
+        [(source.url(JAN1), 100.0, 150.0), (source.url(JAN2), 50.0, 150.0)],
+    )
+
+
 def test_extensions_that_do_not_fit_are_refused(warehouse):
     with pytest.raises(ValueError, match="region"):
         define(warehouse, Extensions(columns={"region": "1"}))
     with pytest.raises(AnalysisException):
-        define(warehouse, Extensions(unique={"rule": ["no_such_column"]}))
+        define(warehouse, Extensions(rules=[Rule("rule", "stg_billing", unique=["no_such_column"])]))
+    with pytest.raises(ValueError, match="no model"):
+        define(warehouse, Extensions(rules=[Rule("rule", "elsewhere", not_null="region")]))
+    with pytest.raises(ValueError, match="identifier"):
+        per_user = OwnMart("mart_users", ["operation_date", "user_id"], {"n": "count(*)"})
+        define(warehouse, Extensions(marts=[per_user]))
     assert not warehouse.exists()

@@ -15,7 +15,7 @@ from meterhouse.plans.build import build, update_erased_dates, update_marts
 from meterhouse.plans.load import load, reload
 from meterhouse.plans.raw import CopiesRemain
 from meterhouse.plans.refresh import refresh
-from meterhouse.privacy import erasure, exposure, queries, retention, sharing
+from meterhouse.privacy import erasure, exposure, queries, retention, schedule, sharing
 from meterhouse.privacy.classes import Privacy
 from meterhouse.quality.audits import audit_loads
 from meterhouse.quality.quarantine import publish_without_bad_rows
@@ -109,6 +109,26 @@ def test_erasure_stopped_after_its_commit_leaves_no_copy_for_later_jobs(spark, b
     assert stored_values(built, "resource_id") == {None} and built.leftovers() == []
 
 
+@pytest.mark.parametrize("step", ["erasure", "marts", "anonymization"])
+def test_privacy_job_is_finished_after_a_stop(spark, built, folder, source, monkeypatch, step):
+    folder.write(JAN3, [line(JAN3, user_id=user, region=None) for user in (3, 9)])
+    load(built, source, JAN1, JAN3)
+    publish_without_bad_rows(built)
+    publish, steps = Warehouse._publish, iter(["erasure", "marts", "anonymization"])
+
+    def publish_or_stop(*arguments):
+        (stop if next(steps) == step else publish)(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_publish", publish_or_stop)
+        schedule.run_privacy_job(built, requests(spark, 3, -1, None), JAN4)
+    schedule.run_privacy_job(Warehouse(spark, built.root), requests(spark, 3, -1, None), JAN4)
+
+    assert_rows(built.read(REGION_MART.table), [REGION_ROWS[0], *REGION_ROWS[2:]])
+    assert_rows(built.read(QUARANTINE).select("user_id"), [(-1,)])
+    assert built.read(RAW).count() == 8 and stored_values(built, "resource_id") == {None}
+
+
 def test_removal_fails_while_a_killed_run_keeps_a_copy(spark, built, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "_commit", stop)
@@ -118,6 +138,7 @@ def test_removal_fails_while_a_killed_run_keeps_a_copy(spark, built, monkeypatch
         lambda: erasure.erase(built, requests(spark, 2, 3)),
         lambda: retention.delete_before(built, JAN2),
         lambda: retention.anonymize_before(built, JAN3),
+        lambda: schedule.run_privacy_job(built, requests(spark, 1), JAN3),
     )
     for job in jobs:
         with pytest.raises(CopiesRemain, match=folder):
