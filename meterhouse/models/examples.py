@@ -10,9 +10,12 @@ from meterhouse.schema import CURRENCIES
 HOURLY_USAGE = Extensions(
     columns={
         "operation_hour": "hour(operation_at)",
-        "charge_kind": """CASE WHEN abs(credit_used) < double('inf') THEN
-            CASE WHEN credit_used > 0 THEN 'charge' WHEN credit_used < 0 THEN 'refund' ELSE 'free' END
-        END""",
+        # NaN sorts above infinity, so it is no kind of charge either.
+        "charge_kind": (
+            "CASE WHEN abs(credit_used) >= double('inf') THEN NULL"
+            " WHEN credit_used > 0 THEN 'charge' WHEN credit_used = 0 THEN 'free'"
+            " WHEN credit_used < 0 THEN 'refund' END"
+        ),
     },
     marts=[
         OwnMart(
