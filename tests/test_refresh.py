@@ -152,14 +152,14 @@ def test_replacing_a_mart_drops_dates_that_are_gone(built, folder, source):
 def test_scheduled_runs_retry_a_failed_task_and_count_each_run_once(warehouse, folder, source):
     folder.write(JAN1, [line(JAN1)])
     failures = [OSError("made-up outage")] * 2
-    check = source.check
+    scan = source.scan
 
     def flaky(days):
         if failures:
             raise failures.pop()
-        return check(days)
+        return scan(days)
 
-    source.check = flaky
+    source.scan = flaky
     for _ in range(2):
         scheduled_run(warehouse, source, JAN1, datetime(2024, 1, 2), retry_delay=timedelta(0))
     folder.write(JAN2, [line(JAN2)])
