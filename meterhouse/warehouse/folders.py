@@ -25,6 +25,7 @@ from meterhouse.warehouse.tables import Table
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Parquet's summary file, from which Spark takes the schema even of a folder without rows.
 _SCHEMA_FILE = "_common_metadata"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -76,11 +77,11 @@ class TableFolder:
 
     def empty(self, dates: Collection[date | None] | None) -> None:
         """Overwrite some partitions, or the whole table, with no rows."""
+        nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
 
         def write_no_rows(path: str) -> None:
             # A partitioned write leaves not even an empty file.
-            nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
-            writer(nothing).partitionBy("part").parquet(path)
+            writer(nothing).option(_SUCCESS_MARKER, False).partitionBy("part").parquet(path)
 
         paths = [self.path] if dates is None else self._partition_paths(dates)
         in_parallel(self._spark, write_no_rows, paths)
