@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.llm.tables import identified_texts, look_up, row_keys, sized
+from meterhouse.llm.tables import identified_texts, look_up, once, row_keys, sized
 from meterhouse.llm.tasks import Batches, batch_function, map_batches, struct
 from meterhouse.llm.words import Words, as_bytes, fold_runs, mix, run_hashes
 from meterhouse.operators.skew import for_skewed_join
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, first_length: int = 13) ->
     result = F.col(spans)
     columns = {name: result[name] for name in ("n_words", "n_removed", "removed")}
     return (
-        rows.withColumn(spans, cut("text", result["spans"]))
+        rows.withColumn(spans, once(cut("text", result["spans"])))
         .withColumns({"text": F.coalesce(result["text"], "text"), **columns})
         .drop(spans)
     )

@@ -60,8 +60,17 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def once(result: Column) -> Column:
+    """A costly result that is computed once per row, however many filters and columns use it.
+
+    The optimizer would copy it into a later filter, and each copy of a Python function takes a
+    process of its own. It does not look into a generator, here over a list of one.
+    """
+    return F.explode(F.array(result))
+
+
 def with_fields(rows: DataFrame, result: Column, *fields: str) -> DataFrame:
     """Add fields of a struct as columns, in place of any that have their names."""
     name = spare_name(rows)
     added = {field: F.col(name)[field] for field in fields}
-    return rows.withColumn(name, result).withColumns(added).drop(name)
+    return rows.withColumn(name, once(result)).withColumns(added).drop(name)

@@ -53,3 +53,9 @@ def test_most_of_a_corpus_reaches_the_sequences(spark, corpus):
     texts = {doc["doc_id"]: doc["text"] for doc in table(corpus, "documents")}
     kept = [texts[doc_id] for doc_id in {r.doc_id for r in pieces}]
     assert 0.8 * len(texts) < len(kept) == len(set(kept)) < len(texts)
+
+
+def test_cutting_and_filtering_share_one_python_step(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id bigint, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
