@@ -83,7 +83,9 @@ class TableFolder:
             # A partitioned write leaves not even an empty file.
             writer(nothing).option(_SUCCESS_MARKER, False).partitionBy("part").parquet(path)
 
-        paths = [self.path] if dates is None else self._partition_paths(dates)
+        # Erasing active users touches every partition, and then one overwrite does for them all.
+        whole = dates is None or self._entries() <= set(map(self._partition_name, dates))
+        paths = [self.path] if whole else self._partition_paths(dates)
         in_parallel(self._spark, write_no_rows, paths)
 
     def take_files(self, other: TableFolder) -> None:
