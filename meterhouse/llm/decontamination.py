@@ -67,6 +67,9 @@ def find_contamination(
     ordinary text and matches nothing, nor does a null text or an item without an id. A row without
     a ``doc_id`` is clean. Repeated rows get the same answer.
 
+    Slots alone would fit any table. So matches with changed values count if, lined up, they hold
+    half a window of literal words, or are the whole item and hold at least one.
+
     Args:
         items: The benchmark, with ``item_id`` and ``text``.
         min_consistency: 1 asks that the slots' values map one to one. The default forgives some
@@ -102,14 +105,17 @@ def find_leaks(
     A leak is ``reparameterised`` if some slot has another value than in the item.
     """
     with Scratch(docs.sparkSession, "benchmark") as scratch:
-        index = sized(scratch.keep(_item_windows(items, window)))
-        matches = _windows(identified_texts(docs), window).join(index, "key")
+        index = scratch.keep(_item_windows(items, window))
+        matches = _matches(identified_texts(docs), index, window, scratch)
         alignments = _alignments(matches, window)
         consistent = alignments.where(F.col("consistency") >= min_consistency)
         covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
+        # A list in a verbatim copy also fits itself when shifted, but only in part.
+        longest_changed = F.max_by("changed", F.struct(F.size("places"), "changed"))
+        changed = F.bool_or(F.col("changed") & F.col("firm_only")) | longest_changed
         leaks = (
             consistent.groupBy(*_MATCH)
-            .agg(covered.alias("covered"), F.bool_or("changed").alias("reparameterised"))
+            .agg(covered.alias("covered"), changed.alias("reparameterised"))
             .where(F.col("covered") >= F.least(F.lit(min_tokens), "item_length"))
             .withColumn("coverage", F.col("covered") / F.col("item_length"))
         )
@@ -154,15 +160,18 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The items' windows by key. A template that is mostly slots would match any table."""
+    """The items' windows by key.
+
+    A ``firm`` one is word for word or at most half slots, and a ``bare`` one is nothing but slots.
+    """
     texts = items.select("item_id", "text").dropna().distinct()
     shape = F.slice("template", F.col("place") + 1, window)
     slots = F.transform(shape, lambda token: token.isin(NUMBER, NAME, UNIT))
     literal = F.col("key") == F.xxhash64("values")
+    n_slots = F.size(F.array_remove("slots", False))
     return (
         _windows(texts, window)
         .withColumn("slots", slots)
-        .where(literal | (F.size(F.array_remove("slots", False)) <= window // 2))
         .select(
             "key",
             "item_id",
@@ -170,27 +179,65 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
             F.col("place").alias("item_place"),
             F.col("values").alias("item_values"),
             "slots",
+            (literal | (n_slots <= window // 2)).alias("firm"),
+            (~literal & (n_slots == window)).alias("bare"),
         )
         .distinct()
     )
 
 
+def _matches(texts: DataFrame, index: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The items' windows that fit a text, with their ``shift`` against it and its ``values``.
+
+    Bare windows would fit at every place of a table, so they are tried only at the shifts where a
+    literal word of their item fits. Nowhere else could they count.
+    """
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    columns = [*_MATCH, shift, "item_place", "item_values", "values", "slots", "firm"]
+    found = _windows(texts, window).join(sized(index.where(~F.col("bare"))), "key").select(columns)
+    bare = index.where("bare")
+    if bare.isEmpty():
+        return found
+
+    found = scratch.keep(found)
+    shifts = found.where(F.array_contains("slots", False)).select(*_MATCH, "shift").distinct()
+    wanted = scratch.keep(
+        shifts.join(sized(bare), ["item_id", "item_length"])
+        .withColumn("place", F.col("shift") + F.col("item_place"))
+        .drop("shift")
+    )
+    row = list(row_keys())
+    candidates = texts.join(sized(scratch.keep(wanted.select(row).distinct())), row, "semi")
+    more = _windows(candidates, window).join(sized(wanted), [*row, "place", "key"])
+    return found.unionByName(more.select(columns))
+
+
 def _alignments(matches: DataFrame, window: int) -> DataFrame:
-    """Per shift of an item against a document: the item's matched places and their consistency."""
+    """Per shift of an item against a document: the item's matched places and their consistency.
+
+    Each shift is judged on all its windows, if they have the literal words that a table lacks, and
+    on the firm ones alone, so that a quotation still counts when unrelated values follow it.
+    """
     filled = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda slot: slot["slots"])
     places = F.sequence("item_place", F.col("item_place") + window - 1)
-    pairs = F.col("pairs")
+    worded = F.filter(places, lambda _, at: ~F.col("slots")[at])
+    firm_only = F.explode(F.array_distinct(F.array(F.lit(False), "firm")))
+    pairs, literals = F.col("pairs"), F.col("literals")
+    whole = F.size("places") == F.col("item_length")
 
     def variety(field: str) -> Column:
         return F.size(F.array_distinct(pairs[field]))
 
     one_to_one = F.try_divide(F.least(variety("item_values"), variety("values")), F.size(pairs))
     return (
-        matches.groupBy(*_MATCH, (F.col("place") - F.col("item_place")).alias("shift"))
+        matches.withColumn("firm_only", firm_only)
+        .groupBy(*_MATCH, "shift", "firm_only")
         .agg(
             F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"),
+            F.size(F.array_distinct(F.flatten(F.collect_set(worded)))).alias("literals"),
         )
+        .where(F.col("firm_only") | (literals >= window / 2) | (whole & (literals > 0)))
         .withColumn("consistency", F.coalesce(one_to_one, F.lit(1.0)))
         .withColumn("changed", F.exists(pairs, lambda pair: pair["item_values"] != pair["values"]))
     )

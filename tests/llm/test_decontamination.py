@@ -42,6 +42,43 @@ def test_copies_and_consistent_variants_are_caught(spark, monkeypatch, broadcast
     assert [r.doc_id for r in leaks if r.coverage < 1] == [4]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, tables.BROADCAST_ROWS])
+def test_questions_dense_in_slots_are_caught_and_tables_are_not(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+
+    def numbers(first: int, count: int) -> str:
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        (1, "Tom has 3 kg, Ann has 5 kg and Bob has 7 kg. How many kg in all?"),
+        (2, f"What is the mean of {numbers(1, 20)}?"),
+        (3, "What is 12 + 34 + 56 + 78 + 90 + 11 + 22 + 33?"),
+        (4, f"{prose(4, 13)} {numbers(1, 4)}{', 4' * 8}"),
+        (5, " ".join(f"{name} pays {n} euros." for n, name in enumerate("BCDEFG"))),
+    ]
+    rows = [
+        (1, "Sue has 4 lb, Joe has 6 lb and Kim has 9 lb. How many lb in all?"),
+        (2, f"{prose(1, 30)} What is the mean of {numbers(50, 20)}? {prose(2, 30)}"),
+        (3, "What is 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8?"),
+        (4, f"{prose(4, 13)} {numbers(1, 12)}"),
+        (5, items[4][1]),
+        (6, numbers(1, 15)),
+        (7, "Sue has 4 lb, Sue has 4 oz and Sue has 4 km. How many days in all?"),
+        (8, "Sue 4 lb\nJoe 6 lb\nKim 9 lb\n" * 10),
+        (9, f"A table of {numbers(100, 200)}"),
+    ]
+    leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).collect()
+
+    assert {(r.doc_id, r.item_id): (r.coverage, r.reparameterised) for r in leaks} == {
+        (1, 1): (1, True),
+        (2, 2): (1, True),
+        (3, 3): (1, True),
+        (4, 4): (17 / 25, False),
+        (5, 5): (1, False),
+        (6, 2): (15 / 25, False),
+    }
+
+
 def test_odd_rows(spark):
     rows = [(1, ORIGINAL), (1, ORIGINAL), (1, "another text"), (None, ORIGINAL)]
     rows += enumerate(ODD_TEXTS, start=10)
