@@ -99,19 +99,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def propagate(
-    edges: DataFrame,
-    seeds: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
-    max_steps: int = 50,
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that has any.
 
     Each is the series ``seeds + damping * P seeds + damping² * P² seeds + ...``, which is
     personalised PageRank without the division by the seeds' total; so a threshold means the same
     on a crawl of any size. Each step passes on what the last one brought, both kinds at once,
-    until no host gains more than the tolerance.
+    until all that is still to come of a kind, over all hosts, is within the tolerance. Small gains
+    of many hosts can meet at one, so only their sum tells when to stop.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("need 0 <= damping < 1 and a tolerance above 0")
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         arcs = edges.selectExpr(
             "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, to)"
@@ -120,7 +119,7 @@ def propagate(
         degrees = scratch.keep(arcs.groupBy("kind", "host").agg(F.count("*").alias("degree")))
         gains = seeds.unpivot("host", ["trust", "distrust"], "kind", "gain")
         steps = [scratch.keep(gains.where(F.col("gain") > 0))]
-        while len(steps) <= max_steps and not steps[-1].where(f"gain > {tolerance}").isEmpty():
+        while _still_to_come(steps[-1], damping) > tolerance:
             share = (damping * F.col("gain") / F.col("degree")).alias("share")
             shares = steps[-1].join(degrees, ["kind", "host"]).select("kind", "host", share)
             received = (
@@ -137,6 +136,12 @@ def propagate(
         return materialize(ranks, "ranks")
 
 
+def _still_to_come(gains: DataFrame, damping: float) -> float:
+    """The most that later steps can add of a kind, as each shrinks the total by the damping."""
+    totals = gains.groupBy("kind").agg(F.sum("gain")).collect()
+    return max((total for _, total in totals), default=0.0) * damping / (1 - damping)
+
+
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

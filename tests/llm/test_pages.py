@@ -129,6 +129,26 @@ def test_trust_and_distrust_equal_the_solved_equations(spark):
     assert blocked == {"spam", "scam", "farm", "feeder", "careless"}
 
 
+def test_distrust_that_fans_out_over_a_link_farm_meets_again_at_its_hub(spark):
+    anchor = '<a href="//{}.test/">'.format
+    farm = [f"farm{n}" for n in range(1000)]
+    html = {"spam": "", "hub": "".join(map(anchor, farm)), **dict.fromkeys(farm, anchor("spam"))}
+    pages = frame(spark, [(0, f"http://{host}.test/", html[host]) for host in html], PAGES)
+    found = urls.judge_urls(pages, urls.rule_table(spark, [("block", "spam.test/")])).collect()
+
+    blocked = {r.host: r.distrust for r in found if r.verdict == "block"}
+    assert blocked == pytest.approx({"spam.test": 1, "hub.test": 0.85**2})
+
+
+def test_propagation_follows_a_long_chain_to_its_end(spark):
+    edges = frame(spark, [(str(n), str(n + 1)) for n in range(52)], "source string, target string")
+    seeds = frame(spark, [("0", 1.0, 0.0)], "host string, trust double, distrust double")
+    found = {r.host: r.trust for r in urls.propagate(edges, seeds, damping=0.99).collect()}
+    assert found == pytest.approx({str(n): 0.99**n for n in range(53)})
+    with pytest.raises(ValueError):
+        urls.propagate(edges, seeds, damping=1)
+
+
 def test_url_query_applies_the_longest_rule_to_every_page(spark, corpus):
     found = queries.url_verdicts(spark, corpus).collect()
     assert len(found) == len(table(corpus, "pages"))
