@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.models.catalog import publish_views
 from meterhouse.models.extensions import Extensions, Model
-from meterhouse.privacy.classes import names_identifier
+from meterhouse.privacy.classes import COLUMN_CLASSES, class_of, is_identifying
 from meterhouse.session import local_table
 from meterhouse.warehouse import LEDGER, RAW, Table, Warehouse
 from meterhouse.warehouse.folders import no_rows
@@ -82,21 +81,24 @@ def describe(warehouse: Warehouse) -> DataFrame:
     """One row per column of the raw table, the ledger and each model.
 
     ``upstream`` is the relation that a model is built from and ``definition`` the column's SQL over
-    it, so the rows also give the lineage. A team's own columns count as personal if their SQL
-    names an identifier.
+    it, so the rows also give the lineage. ``raw_columns`` are those of the source that it derives
+    from, other than by counting, and the strictest of their classes is its ``privacy_class``.
     """
     publish_views(warehouse)
     own = Extensions.of(warehouse.state())
-    meanings = {**MEANINGS, **own.meanings}
     relations = [(RAW.name, None), (LEDGER.name, None), *((m.name, m) for m in own.models)]
-    described = (_columns_of(warehouse, *relation, meanings) for relation in relations)
+    described = (_columns_of(warehouse, *relation, own) for relation in relations)
     return reduce(DataFrame.union, described)
 
 
 def _columns_of(
-    warehouse: Warehouse, relation: str, model: Model | None, meanings: Mapping[str, str]
+    warehouse: Warehouse, relation: str, model: Model | None, own: Extensions
 ) -> DataFrame:
-    rows = warehouse.spark.table(relation)
+    rows, meanings = warehouse.spark.table(relation), {**MEANINGS, **own.meanings}
+    if model:
+        origins = own.origins(warehouse.spark, model)
+    else:
+        origins = {name: COLUMN_CLASSES.keys() & {name} for name in rows.columns}
     upstream, not_null = (model.upstream, model.not_null) if model else (None, ())
     definitions = {name: model and model.definition(name) for name in rows.columns}
     facts = (
@@ -107,7 +109,9 @@ def _columns_of(
             F.lit(meanings.get(name)).cast("string").alias("meaning"),
             F.lit(definitions[name]).cast("string").alias("definition"),
             F.lit(name in not_null).alias("has_not_null_rule"),
-            F.lit(names_identifier(definitions[name] or name)).alias("is_personal"),
+            F.lit(", ".join(sorted(origins[name]))).alias("raw_columns"),
+            F.lit(class_of(origins[name]).value).alias("privacy_class"),
+            F.lit(is_identifying(origins[name])).alias("is_personal"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
         )

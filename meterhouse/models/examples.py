@@ -31,6 +31,30 @@ HOURLY_USAGE = Extensions(
     },
 )
 
+# Three of these measures would show an identifier, and are withheld. The counts are not.
+ACCOUNT_ACTIVITY = Extensions(
+    columns={
+        "account": "CAST(user_id AS string)",
+        "placement": "concat(region, '/', resource_id)",
+    },
+    marts=[
+        OwnMart(
+            name="mart_account_activity",
+            grain=("operation_date", "currency"),
+            measures={
+                "account_count": "count(DISTINCT account)",
+                "placement_count": "count(DISTINCT placement)",
+                "invoiced_operations": "count(invoice_id)",
+                "last_account": "max(account)",
+                "last_placement": "max(placement)",
+                "last_invoice": "max(invoice_id)",
+                "last_region": "max(region)",
+            },
+            description="Active accounts and placed resources per day and currency.",
+        )
+    ],
+)
+
 DATA_RULES = (
     Rule("known_currency", STAGING.name, condition=f"currency IN {CURRENCIES}"),
     Rule(

@@ -1,22 +1,32 @@
-"""A team's own columns, marts and rules, kept with the warehouse."""
+"""A team's own columns, marts and rules, kept with the warehouse.
+
+Marts are open to everyone, anonymization leaves them alone, and their history outlives the raw
+rows. So none may hold an identifier, under whatever name: every column of a team's mart is traced
+back to the raw columns (see ``origins``) before the mart is accepted.
+"""
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.models.marts import MARTS, Mart, grouped_sql
+from meterhouse.models.origins import origins, stand_in
 from meterhouse.models.rules import RuleResult
 from meterhouse.models.views import INTERMEDIATE, STAGING, View
-from meterhouse.privacy.classes import names_identifier
+from meterhouse.privacy.classes import is_identifying
 from meterhouse.warehouse import RAW, Table, Warehouse
 from meterhouse.warehouse.folders import no_rows
 from meterhouse.warehouse.state import State
 
+log = logging.getLogger(__name__)
+
 _MART_NAME = re.compile(r"mart_[a-z0-9_]+")
 
 
@@ -74,6 +84,8 @@ class OwnMart:
         return grouped_sql(upstream, self.grain, self.measures)
 
     def select(self, operations: DataFrame) -> DataFrame:
+        if not self.measures:
+            return operations.select(*self.grain).distinct()
         measures = (F.expr(sql).alias(name) for name, sql in self.measures.items())
         return operations.groupBy(*self.grain).agg(*measures)
 
@@ -81,6 +93,14 @@ class OwnMart:
 Model = View | Mart | OwnMart
 
 
+class WithheldMeasure(NamedTuple):
+    """A measure that its mart is stored without, and the raw columns that it derives from."""
+
+    mart: str
+    measure: str
+    raw_columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Extensions:
     """What a team adds to the built-in models.
@@ -125,6 +145,11 @@ class Extensions:
         operations = self.views[1].select(staged)
         return model.select(operations) if isinstance(model, OwnMart) else operations
 
+    def origins(self, spark: SparkSession, model: Model) -> dict[str, frozenset[str]]:
+        """The raw columns behind each column of a model, through all models on the way."""
+        raw = stand_in(spark, RAW.columns)
+        return origins(self.rows(model, raw), raw)
+
     def table(self, spark: SparkSession, mart: Mart | OwnMart) -> Table:
         """Where a mart is stored. The types of a team's own follow from its SQL."""
         if isinstance(mart, Mart):
@@ -156,14 +181,41 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[RuleResult]:
     return [rule.result(total, failures[rule.name]) for rule in rules]
 
 
-def define(warehouse: Warehouse, extensions: Extensions) -> None:
+def without_identifiers(
+    spark: SparkSession, extensions: Extensions
+) -> tuple[Extensions, list[WithheldMeasure]]:
+    """The extensions less the measures that derive from an identifier other than by counting.
+
+    Raises:
+        ValueError: If a mart is grouped by such a column, which cannot just be left out.
+    """
+    marts, withheld = [], []
+    for mart in extensions.marts:
+        traced = extensions.origins(spark, mart).items()
+        found = {name: tuple(sorted(raw)) for name, raw in sorted(traced) if is_identifying(raw)}
+        if grain := [name for name in found if name not in mart.measures]:
+            columns = (f"{name} derives from {' and '.join(found[name])}" for name in grain)
+            raise ValueError(f"{mart.name} is grouped by an identifier: {', '.join(columns)}")
+        withheld += [WithheldMeasure(mart.name, *item) for item in found.items()]
+        allowed = {name: sql for name, sql in mart.measures.items() if name not in found}
+        marts.append(replace(mart, measures=allowed))
+    return replace(extensions, marts=marts), withheld
+
+
+def define(warehouse: Warehouse, extensions: Extensions) -> list[WithheldMeasure]:
     """Replace the warehouse's extensions. They apply from the next build on, in every session.
 
+    Returns:
+        The identifying measures. They are not kept, so no job ever computes them.
+
     Raises:
         ValueError: If a name is taken or unknown, or a mart would be grouped by an identifier.
         AnalysisException: If some SQL does not fit its model.
     """
     _check_names(extensions)
+    extensions, withheld = without_identifiers(warehouse.spark, extensions)
+    for mart, measure, raw_columns in withheld:
+        log.warning("%s.%s is withheld: it derives from %s", mart, measure, ", ".join(raw_columns))
     nothing = no_rows(warehouse.spark, RAW.columns)
     for model in extensions.models:
         rows = extensions.rows(model, nothing)
@@ -174,13 +226,16 @@ def define(warehouse: Warehouse, extensions: Extensions) -> None:
         # A new or changed mart has no current date.
         if extensions.marts:
             change.state.stale_dates = None
+    return withheld
 
 
 def _check_names(extensions: Extensions) -> None:
     models = [model.name for model in extensions.models]
     rules = [rule.name for rule in extensions.rules]
     taken = {name.lower() for name in extensions.columns} & STAGING.columns.keys()
-    taken |= {name for names in (models, rules) for name in names if names.count(name) > 1}
+    columns = ([name.lower() for name in (*m.grain, *m.measures)] for m in extensions.marts)
+    for names in (models, rules, *columns):
+        taken |= {name for name in names if names.count(name) > 1}
     if taken:
         raise ValueError(f"these names are taken: {', '.join(sorted(taken))}")
     if unknown := {rule.model for rule in extensions.rules}.difference(models):
@@ -188,6 +243,3 @@ def _check_names(extensions: Extensions) -> None:
     for mart in extensions.marts:
         if not _MART_NAME.fullmatch(mart.name) or "operation_date" not in mart.grain:
             raise ValueError(f"{mart.name} must be named mart_... and have operation_date as grain")
-        # Anonymization leaves the marts alone, and their history outlives the raw rows.
-        if any(names_identifier(extensions.columns.get(name, name)) for name in mart.grain):
-            raise ValueError(f"{mart.name} must not be grouped by an identifier")

@@ -144,6 +144,19 @@ def custom_columns_and_mart(
     return warehouse.read(extensions.table(spark, extensions.marts[0]))
 
 
+def derived_column_privacy(
+    spark: SparkSession, export: str, extensions: Extensions = examples.ACCOUNT_ACTIVITY
+) -> DataFrame:
+    """A team's own mart as it is stored, with the names of the identifying measures left out."""
+    warehouse = attach(spark, export)
+    withheld = define(warehouse, extensions)
+    update_marts(warehouse)
+    stored = Extensions.of(warehouse.state())
+    mart = stored.marts[0]
+    names = ",".join(item.measure for item in withheld if item.mart == mart.name)
+    return warehouse.read(stored.table(spark, mart)).withColumn("withheld_columns", F.lit(names))
+
+
 def custom_rules_gate(
     spark: SparkSession,
     export: str,

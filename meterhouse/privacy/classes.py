@@ -1,12 +1,14 @@
-"""How personal each source column is."""
+"""How personal each source column is, and each column that derives from them."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from enum import Enum
 
 
 class Privacy(Enum):
+    """The classes, strictest first."""
+
     PERSONAL = "personal"
     # Harmless alone, but it leads to a person once it is joined with other data.
     IN_CONTEXT = "personal in context"
@@ -34,6 +36,11 @@ COLUMN_CLASSES = {
 IDENTIFIERS = tuple(name for name, kind in COLUMN_CLASSES.items() if kind != Privacy.NOT_PERSONAL)
 
 
-def names_identifier(sql: str) -> bool:
-    """Whether an SQL expression mentions a column that identifies someone."""
-    return any(word in IDENTIFIERS for word in re.findall(r"\w+", sql.lower()))
+def class_of(origins: Iterable[str]) -> Privacy:
+    """The strictest class among the columns that one derives from. An unknown one is personal."""
+    found = {COLUMN_CLASSES.get(name, Privacy.PERSONAL) for name in origins}
+    return next((kind for kind in Privacy if kind in found), Privacy.NOT_PERSONAL)
+
+
+def is_identifying(origins: Iterable[str]) -> bool:
+    return class_of(origins) != Privacy.NOT_PERSONAL

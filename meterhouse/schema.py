@@ -54,10 +54,17 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def casts(columns: Columns) -> list[str]:
+    """SQL that selects each column as its type."""
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]
+
+
+def no_rows_sql(columns: Columns) -> str:
+    """A statement that has the columns and no rows."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return f"SELECT {', '.join(nulls)} WHERE false"
+
+
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     """Exactly the given columns, in their order and with their types."""
-    if rows.dtypes == list(columns.items()):
-        return rows
-    return rows.selectExpr(
-        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
-    )
+    return rows if rows.dtypes == list(columns.items()) else rows.selectExpr(*casts(columns))
