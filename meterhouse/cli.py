@@ -46,6 +46,12 @@ _OPTIONS = {
     "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to keep"},
     "--force": {"nargs": "+", "default": [], "type": date.fromisoformat, "help": "days to reload"},
     "--ignore-labels": {"action": "store_true", "help": "remove no rows of other days' files"},
+    "--any-dialect": {"action": "store_true", "help": "learn each file's format from its content"},
+    "--loss-limit": {
+        "type": int,
+        "default": load.LOSS_LIMIT,
+        "help": "the most bytes of files to load between two commits (default: %(default)s)",
+    },
     "--at": {"type": datetime.fromisoformat, "help": "the run's time (default: now)"},
     "--incremental": {"action": "store_true", "help": "scan only the changed raw partitions"},
     "--marts-by-date": {"action": "store_true", "help": "give each mart date its own folder"},
@@ -62,6 +68,7 @@ _OPTIONS = {
     "statement": {"help": "SQL over the warehouse's tables and models"},
     "name": {"nargs": "?", "help": "the query to run (default: list them)"},
 }
+_LOADING = ("--warehouse", "--source", "--any-dialect", "--loss-limit")
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 _commands: list[tuple[Command, Sequence[str]]] = []
@@ -95,7 +102,8 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
-    return Source(spark, args.source, landing=getattr(args, "landing", None))
+    options = {name: vars(args)[name] for name in ("landing", "any_dialect") if name in args}
+    return Source(spark, args.source, **options)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -118,28 +126,31 @@ def _restore(spark, args):
     Warehouse(spark, args.warehouse).restore(raw, ledger, MART_TABLES if args.marts_by_date else ())
 
 
-@_command("--warehouse", "--source", "--landing", "--start", "--end", "--incremental")
+@_command(*_LOADING, "--landing", "--start", "--end", "--incremental")
 def _refresh(spark, args):
     """Load the days that are not loaded yet, then build and check the models."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    result = refresh.refresh(warehouse, source, args.start, args.end, args.incremental)
+    result = refresh.refresh(
+        warehouse, source, args.start, args.end, args.incremental, args.loss_limit
+    )
     result.build.raise_if_failed()
 
 
-@_command("--warehouse", "--source", "--landing", "--start", "--at")
+@_command(*_LOADING, "--landing", "--start", "--at")
 def _daily(spark, args):
     """One scheduled run: like refresh, with retries and a log of every day tried."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
     run_at = args.at or datetime.now()
-    refresh.scheduled_run(warehouse, source, args.start, run_at).build.raise_if_failed()
+    run = refresh.scheduled_run(warehouse, source, args.start, run_at, loss_limit=args.loss_limit)
+    run.build.raise_if_failed()
 
 
-@_command("--warehouse", "--source", "--landing", "--start", "--end", "--force", "--ignore-labels")
+@_command(*_LOADING, "--landing", "--start", "--end", "--force", "--ignore-labels")
 def _load(spark, args):
     """Load the days that are not loaded yet, and any that are forced."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    end = args.end or date.today()
-    load.load(warehouse, source, args.start, end, args.force, by_label=not args.ignore_labels)
+    options = {"by_label": not args.ignore_labels, "loss_limit": args.loss_limit}
+    load.load(warehouse, source, args.start, args.end or date.today(), args.force, **options)
 
 
 @_command("--warehouse", "days")
@@ -162,11 +173,11 @@ def _quarantine(spark, args):
     publish_without_bad_rows(_existing(spark, args)).raise_if_failed()
 
 
-@_command("--warehouse", "--source", "--checkpoint", "--every")
+@_command(*_LOADING, "--checkpoint", "--every")
 def _watch(spark, args):
     """Load files as they arrive in a folder, and keep the marts current."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    ingest_files(warehouse, source, args.checkpoint, args.every).awaitTermination()
+    ingest_files(warehouse, source, args.checkpoint, args.every, args.loss_limit).awaitTermination()
 
 
 @_command("--source", "--landing", "--start", "--end")
@@ -188,10 +199,7 @@ def _diagnose(spark, args):
 def _erase(spark, args):
     """Erase users from the raw table, and recompute the mart dates that they were part of."""
     warehouse = _existing(spark, args)
-    try:
-        erasure.erase(warehouse, read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS))
-    finally:
-        build.update_erased_dates(warehouse)
+    erasure.erase_and_correct(warehouse, read_folder(spark, args.requests, ERASURE_REQUEST_COLUMNS))
 
 
 @_command("--warehouse", "--before", "--even-if-marts-lag")
@@ -222,7 +230,7 @@ def _pseudonymize(spark, args):
 
 @_command("--warehouse", "file")
 def _define(spark, args):
-    """Set your own columns and marts, and rules on any model."""
+    """Set your own columns, marts and rules. Measures that would identify someone are left out."""
     given = extensions.Extensions.from_dict(tomllib.loads(args.file.read_text(encoding="utf-8")))
     extensions.define(_existing(spark, args), given)
 

@@ -30,9 +30,14 @@ def date_literal(day: date | None) -> Column:
 
 def is_one_of(column: str, days: Collection[date | None]) -> Column:
     """Whether a date column holds one of the days, null matching None. Never null itself."""
+    return F.expr(one_of_sql(column, days))
+
+
+def one_of_sql(column: str, days: Collection[date | None]) -> str:
+    """``is_one_of`` as SQL."""
     listed = ", ".join(f"DATE'{day}'" for day in sorted(filter(None, days)))
     among_listed = f"`{column}` IS NOT NULL AND `{column}` IN ({listed})" if listed else "false"
-    return F.expr(f"`{column}` IS NULL OR {among_listed}" if None in days else among_listed)
+    return f"`{column}` IS NULL OR {among_listed}" if None in days else among_listed
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:

@@ -6,10 +6,16 @@ backslash is plain text, nothing is trimmed, and an empty field is null whether
 Spark's CSV parser is more forgiving than that: it repairs stray quotes, takes ``1.5d`` for a
 number and checks only the columns that a query reads. So lines are checked here, by pattern, and
 only lines that pass are given to the parser.
+
+A ``Dialect`` varies the separator and the spellings, for sources that do not keep to one format.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,23 +62,65 @@ SPELLINGS = {
     "timestamp_ntz": f"(?:{_DATE})[ T]{_TIME}",
 }
 
-# Possessive quantifiers keep the match linear in the length of the line.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# What other exporters write. A time may be marked as UTC, which shifts nothing; any other zone
+# would, and is refused.
+_LENIENT_SPELLINGS = {
+    **SPELLINGS,
+    "boolean": "(?i:true|false|yes|no|[tfyn10])",
+    "timestamp_ntz": rf"{SPELLINGS['timestamp_ntz']}(?:Z| UTC|\+00(?::?00)?)?",
+}
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a file is written. Any line end will do in all of them.
+
+    Attributes:
+        lenient: Whether flags may also be t and f, 1 and 0 or yes and no, and times marked as UTC.
+    """
+
+    separator: str = ","
+    has_header: bool = True
+    lenient: bool = False
 
+    @property
+    def spellings(self) -> Mapping[str, str]:
+        return _LENIENT_SPELLINGS if self.lenient else SPELLINGS
 
-def _field_of(kind: str) -> str:
-    if kind == "string":
-        return _ANY_FIELD
-    return f'(?>(?:{SPELLINGS[kind]}|"(?:{SPELLINGS[kind]})?"|)(?![^,]))'
+    @property
+    def between(self) -> str:
+        """The pattern of the separator."""
+        return re.escape(self.separator)
 
+    @property
+    def any_field(self) -> str:
+        """A field's pattern, whose possessive quantifiers keep a match linear in the line."""
+        return f'(?:"(?:[^"]++|"")*+"|[^"{self.between}]*+)'
 
-_WELL_FORMED = "^" + ",".join(map(_field_of, SOURCE_COLUMNS.values())) + r"\z"
+    def field(self, kind: str) -> str:
+        """The pattern of a field that is empty or spelled as a type demands."""
+        if kind == "string":
+            return self.any_field
+        spelling = self.spellings[kind]
+        return f'(?>(?:{spelling}|"(?:{spelling})?"|)(?![^{self.between}]))'
+
+
+STANDARD = Dialect()
+
+_ANY_FIELD = STANDARD.any_field
 _SPLITS = rf"^{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
 
 
-def is_well_formed(line: Column) -> Column:
+def is_well_formed(line: Column, dialect: Dialect = STANDARD) -> Column:
     """Whether a line has exactly the source's fields, each empty or spelled as its type demands."""
-    return line.rlike(_WELL_FORMED) & F.is_valid_utf8(line)
+    fields = dialect.between.join(map(dialect.field, SOURCE_COLUMNS.values()))
+    return line.rlike(rf"^{fields}\z") & F.is_valid_utf8(line)
+
+
+def has_typed_value(line: Column, dialect: Dialect) -> Column:
+    """Whether a number or a time stands between any two separators, as it does in no header."""
+    values = "|".join(dialect.spellings[kind] for kind in ("double", "timestamp_ntz"))
+    return line.rlike(f'(?<![^{dialect.between}])"?(?:{values})"?(?![^{dialect.between}])')
 
 
 def is_spelled_as(value: Column, kind: str) -> Column:
@@ -92,9 +140,10 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def has_all_fields(line: Column) -> Column:
+def has_all_fields(line: Column, dialect: Dialect = STANDARD) -> Column:
     """Whether a line splits into as many fields as the source has columns."""
-    return line.rlike(rf"^{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(SOURCE_COLUMNS) - 1}}}\z")
+    field, more = dialect.any_field, len(SOURCE_COLUMNS) - 1
+    return line.rlike(rf"^{field}(?:{dialect.between}{field}){{{more}}}\z")
 
 
 def first_bad_column(fields: Column) -> Column:
@@ -108,6 +157,13 @@ def first_bad_column(fields: Column) -> Column:
     )
 
 
-def parse(line: Column) -> Column:
-    """A well-formed line as a struct of the source's typed columns."""
-    return F.from_csv(line, ddl(SOURCE_COLUMNS), PARSER_OPTIONS)
+def parse(line: Column, dialect: Dialect = STANDARD) -> Column:
+    """A well-formed line as a struct of the source's typed columns.
+
+    The parser knows only the standard spellings. Columns with others stay text, ready for a cast.
+    """
+    columns = {
+        name: kind if dialect.spellings.get(kind) == SPELLINGS.get(kind) else "string"
+        for name, kind in SOURCE_COLUMNS.items()
+    }
+    return F.from_csv(line, ddl(columns), {**PARSER_OPTIONS, "sep": dialect.separator})

@@ -25,19 +25,20 @@ def publish_views(warehouse: Warehouse) -> None:
 def register(warehouse: Warehouse, database: str) -> None:
     """Store the same names as views in a database of the session's catalog.
 
-    They last as long as that catalog does, show current rows to all its clients, and own no data.
-    Registering again changes nothing, unless the extensions have changed.
+    They last as long as that catalog does, and own no data. Every writer that uses the same catalog
+    switches them, so its clients see each change whole or not at all. Registering again changes
+    nothing, unless the extensions have changed.
     """
-    spark, own = warehouse.spark, Extensions.of(warehouse.state())
-    marts = own.mart_tables(spark)
+    with warehouse.change() as change:
+        change.state.databases = sorted({*change.state.databases, database})
+    spark, own, names = warehouse.spark, Extensions.of(warehouse.state()), warehouse.names(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in marts:
+    names.claim()
+    for table in (RAW, LEDGER, *own.mart_tables(spark)):
         warehouse.folder(table).keep_schema()
-    statements = {table.name: warehouse.select_all(table) for table in (RAW, LEDGER, *marts)}
+        warehouse.publish_name(table, names)
     for view in own.views:
-        statements[view.name] = view.sql(f"{database}.{view.upstream}")
-    for name, sql in statements.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
+        names.define(view.name, view.sql(names.of(view.upstream)))
 
 
 def totals_by_name(spark: SparkSession, database: str) -> DataFrame:

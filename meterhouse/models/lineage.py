@@ -13,7 +13,6 @@ from meterhouse.models.marts import (
     partition_usage_totals,
     per_mart,
 )
-from meterhouse.models.rules import breaks_a_rule
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
@@ -46,8 +45,8 @@ def trace_figures(warehouse: Warehouse) -> DataFrame:
 def _totals_by_file(warehouse: Warehouse) -> DataFrame:
     """The last build's totals, which spare a scan of the raw table, unless they no longer fit."""
     state = warehouse.state()
-    if state.marts_skip_bad_rows:
-        return partition_usage_totals(warehouse.read(RAW).where(~breaks_a_rule()))
     if state.stale_partitions == set():
-        return warehouse.read(USAGE_TOTALS)
-    return partition_usage_totals(warehouse.read(RAW))
+        totals = warehouse.read(USAGE_TOTALS)
+    else:
+        totals = partition_usage_totals(warehouse.read(RAW))
+    return totals.where(~F.col("breaks_a_rule")) if state.marts_skip_bad_rows else totals

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import stray_label
-from meterhouse.models.views import INTERMEDIATE, VIEWS, operations
+from meterhouse.models.views import INTERMEDIATE, VIEWS, breaks_a_rule, operations
 from meterhouse.warehouse import Table
 
 # Every column that a mart groups by.
@@ -42,12 +42,13 @@ _TOTALS = {
 }
 
 # The totals of each raw partition. By ``stray_label`` they also tell a load which partitions have
-# rows that are labelled with its days.
+# rows that are labelled with its days, and by ``breaks_a_rule`` they leave out quarantined rows.
 USAGE_TOTALS = Table(
     "usage_totals",
     {
         "partition_date": "date",
         "stray_label": "bigint",
+        "breaks_a_rule": "boolean",
         **DIMENSIONS,
         **{name: "double" if name == "credits" else "bigint" for name in _TOTALS},
     },
@@ -67,8 +68,9 @@ def usage_totals(raw: DataFrame, keys: Sequence[str] = tuple(DIMENSIONS)) -> Dat
 
 def partition_usage_totals(raw: DataFrame) -> DataFrame:
     """The rows of ``USAGE_TOTALS`` for some raw partitions."""
-    origin = ("partition_date", "stray_label")
-    rows = operations(raw.withColumn("stray_label", stray_label()), *origin)
+    marks = {"stray_label": stray_label(), "breaks_a_rule": breaks_a_rule()}
+    origin = ("partition_date", *marks)
+    rows = operations(raw.withColumns(marks), *origin)
     return sum_operations(rows, [*origin, *DIMENSIONS])
 
 

@@ -4,28 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.models.marts import DIMENSIONS, MARTS, Mart, add_up, per_mart, sum_operations
-from meterhouse.models.views import VIEWS, View, operations
+from meterhouse.models.views import RULED_RAW_COLUMNS, VIEWS, View, breaks_a_rule, operations
 
 # In the order in which they are built.
 MODELS = (*VIEWS, *MARTS)
 
 _GROUP = ("mart", *DIMENSIONS)
 
-# The raw columns in which a null breaks a rule, each with the first model to fail on it.
-RULED_RAW_COLUMNS = {
-    "timestamp": "stg_billing",
-    "user_id": "stg_billing",
-    "credit_usage": "stg_billing",
-    "region": "stg_billing",
-    "currency": "stg_billing",
-    "service_tier": "mart_usage_by_service_tier",
-    "operation_type": "mart_usage_by_service_tier",
-}
-
 
 class RuleResult(NamedTuple):
     """A rule's outcome: ``pass``, ``warn``, ``fail``, or ``skipped`` without counts.
@@ -49,11 +38,6 @@ RESULT_COLUMNS = {
 }
 
 
-def breaks_a_rule() -> Column:
-    """Whether a raw row has a null that some model's rule forbids."""
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in RULED_RAW_COLUMNS))
-
-
 def rule_breakers(raw: DataFrame) -> DataFrame:
     """The raw rows that break a rule, whole, with their ``null_columns``."""
     names = (F.when(F.col(name).isNull(), name) for name in RULED_RAW_COLUMNS)

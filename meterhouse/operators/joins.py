@@ -48,7 +48,15 @@ class KeySet:
                 join has scattered them.
         """
         others = rows.join(self._join_side, self.column, "left_anti").select(*rows.columns)
-        return others if self.is_broadcast else others.hint("rebalance", cluster_by)
+        return self._clustered(others, cluster_by)
+
+    def flagged(self, rows: DataFrame, flag: str, cluster_by: str) -> DataFrame:
+        """All rows, lying as for ``not_matching``, with a column that tells which match."""
+        joined = rows.join(self._join_side.withColumn(flag, F.lit(True)), self.column, "left")
+        return self._clustered(joined.withColumn(flag, F.col(flag).isNotNull()), cluster_by)
+
+    def _clustered(self, joined: DataFrame, column: str) -> DataFrame:
+        return joined if self.is_broadcast else joined.hint("rebalance", column)
 
 
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

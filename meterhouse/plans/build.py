@@ -8,23 +8,18 @@ Mart dates before the retention cutoff are history, which no build changes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.functions.dates import distinct_dates, is_one_of, operation_date
+from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.models import rules
 from meterhouse.models.extensions import Extensions, OwnMart, check_rules
-from meterhouse.models.marts import (
-    MARTS,
-    USAGE_TOTALS,
-    Mart,
-    partition_usage_totals,
-    usage_totals,
-)
+from meterhouse.models.marts import MARTS, USAGE_TOTALS, Mart, partition_usage_totals
 from meterhouse.models.rules import RuleResult
+from meterhouse.plans import coverage
 from meterhouse.session import in_parallel, local_table
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.state import Days
@@ -78,18 +73,20 @@ def build(
             only the mart dates that they touch. The rules still cover all rows.
     """
     with warehouse.change() as change:
-        totals = _stage_totals(change, incremental)
+        totals = stage_totals(change, incremental)
         result = check_and_publish(change, lambda: warehouse.read(RAW), totals, incremental)
         if result.marts_published:
             change.state.built_through = through
-    warehouse.expose(RAW)
     own = Extensions.of(change.state)
-    for view in own.views:
-        if result.built(view.name):
-            view.publish(warehouse.spark)
-    if result.marts_published:
-        for table in own.mart_tables(warehouse.spark):
-            warehouse.expose(table)
+
+    def expose(table: Table) -> None:
+        warehouse.expose(table)
+        for view in own.views if table is RAW else ():
+            if result.built(view.name):
+                view.publish(warehouse.spark)
+
+    marts = own.mart_tables(warehouse.spark) if result.marts_published else []
+    in_parallel(warehouse.spark, expose, [RAW, *marts])
     return result
 
 
@@ -100,15 +97,16 @@ def update_marts(warehouse: Warehouse) -> Days | None:
         The operation dates that were rewritten, or None if the marts were built whole.
     """
     with warehouse.change() as change:
-        totals = _stage_totals(change, incremental=True)
+        totals = stage_totals(change, incremental=True)
         return _stage_marts(change, lambda: warehouse.read(RAW), totals, incremental=True)
 
 
 def update_erased_dates(warehouse: Warehouse) -> Days:
     """Take erased rows out of the published marts, whatever the rules say, and return their dates.
 
-    Other dates stay as they are, also those that a failed build is holding back. Marts that were
-    published without the quarantined rows stay without them.
+    Nothing else changes: rows that a failed build is holding back, or that were quarantined, stay
+    out. Only the raw partitions that have lost rows are summed again. A team's own marts have no
+    totals, and read the partitions with operations of those dates.
     """
     with warehouse.change() as change:
         own = Extensions.of(change.state)
@@ -121,14 +119,9 @@ def update_erased_dates(warehouse: Warehouse) -> Days:
         change.state.erased_dates = set()
         if not (published and dates):
             return set()
-        raw = warehouse.read(RAW).withColumn("operation_date", operation_date())
-        raw = raw.where(is_one_of("operation_date", dates))
-        if change.state.marts_skip_bad_rows:
-            raw = raw.where(~rules.breaks_a_rule())
-            totals = change.hold(usage_totals(raw))
-        else:
-            totals = _stage_totals(change, incremental=True)
-        _replace_marts(change, published, lambda: raw, totals, dates)
+        totals = stage_totals(change, incremental=True, skip=coverage.held_back(change.state))
+        served = coverage.served_totals(change, totals)
+        _replace_marts(change, published, lambda: coverage.served_rows(warehouse), served, dates)
     return dates
 
 
@@ -139,6 +132,8 @@ def replace_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
         if change.state.deleted_before:
             rows = change.hold(rows)
         _replace_dates(change, mart.table, rows, _open_dates(change, rows, None))
+        # Other marts may be older, so this can only start the record of what is held back.
+        change.state.unpublished_partitions = coverage.held_back(change.state)
     return warehouse.read(mart.table)
 
 
@@ -149,6 +144,20 @@ def draft_mart(warehouse: Warehouse, mart: Mart) -> DataFrame:
     return mart.from_raw(warehouse.read(RAW))
 
 
+def stage_totals(change: Change, incremental: bool, skip: Collection[date] = ()) -> DataFrame:
+    """Sum the raw partitions that need it, and return the totals of the whole table.
+
+    Args:
+        skip: Partitions whose totals may stay stale.
+    """
+    stale = change.state.stale_partitions if incremental else None
+    change.state.stale_partitions = set() if stale is None else stale.intersection(skip)
+    if stale is not None and not (stale := stale.difference(skip)):
+        return change.warehouse.read(USAGE_TOTALS)
+    fresh = partition_usage_totals(change.warehouse.read(RAW, stale))
+    return change.replace(USAGE_TOTALS, fresh, stale).read()
+
+
 def check_and_publish(
     change: Change, raw: RawRows, totals: DataFrame, incremental: bool = False
 ) -> BuildResult:
@@ -190,20 +199,9 @@ def _check_models(own: Extensions, raw: RawRows, totals: DataFrame) -> list[Rule
     return results
 
 
-def _stage_totals(change: Change, incremental: bool) -> DataFrame:
-    """Sum the raw partitions that need it, and return the totals of the whole table."""
-    stale = change.state.stale_partitions if incremental else None
-    change.state.stale_partitions = set()
-    if stale is not None and not stale:
-        return change.warehouse.read(USAGE_TOTALS)
-    fresh = partition_usage_totals(change.warehouse.read(RAW, stale))
-    return change.replace(USAGE_TOTALS, fresh, stale).read()
-
-
 def _stage_marts(change: Change, raw: RawRows, totals: DataFrame, incremental: bool) -> Days | None:
     dates = _open_dates(change, totals, change.state.stale_dates if incremental else None)
-    change.state.stale_dates, change.state.erased_dates = set(), set()
-    change.state.marts_skip_bad_rows = False
+    coverage.note_publication(change)
     if dates is None or dates:
         _replace_marts(change, [*MARTS, *Extensions.of(change.state).marts], raw, totals, dates)
     return dates
@@ -230,7 +228,7 @@ def _replace_marts(
 
 def _in_partitions_with(raw: DataFrame, totals: DataFrame, dates: Days | None) -> DataFrame:
     """The raw partitions that have operations of the dates, as far as the totals tell."""
-    if dates is None or "partition_date" not in totals.columns:
+    if dates is None:
         return raw
     partitions = distinct_dates(totals.where(is_one_of("operation_date", dates)), "partition_date")
     return raw.where(is_one_of("partition_date", partitions))

@@ -2,7 +2,9 @@
 
 Loading a day removes the stored rows that came from its file or are labelled with it, adds all
 rows of its file, and records the day in the ledger. Several days give the result of loading them
-one by one in ascending order, but are read in one scan and committed together.
+one by one in ascending order. They are taken in *groups* of bounded bytes, each read in one scan
+and committed as one change, so neither the work that a stop loses nor the space for staging grows
+with the backlog.
 
 A missing or unreadable file changes nothing and stays unrecorded, so the next run tries it again.
 Erased users and the retention cutoffs apply to whatever is loaded.
@@ -11,37 +13,34 @@ Erased users and the retention cutoffs apply to whatever is loaded.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.dates import (
-    days_from,
-    distinct_dates,
-    is_one_of,
-    label_number,
-    labels_name_later,
-    labels_name_one_of,
-)
-from meterhouse.models.marts import USAGE_TOTALS
+from meterhouse.functions.dates import days_from, distinct_dates, is_one_of, labels_name_one_of
 from meterhouse.operators.clustering import clustered
-from meterhouse.operators.joins import KeySet
-from meterhouse.plans.raw import Footprint, footprint, replace_partitions
-from meterhouse.privacy.retention import apply_cutoffs
+from meterhouse.plans import coverage
+from meterhouse.plans.claims import Claims
+from meterhouse.plans.intake import Intake
+from meterhouse.plans.raw import Footprint, footprint, replace_partitions, replace_traces
 from meterhouse.schema import conform
 from meterhouse.session import local_table
-from meterhouse.sources.daily_files import FileCheck, Source
+from meterhouse.sources.daily_files import DailyFile, Source
 from meterhouse.sources.layout import daily_path
+from meterhouse.sources.scan import FileCheck
 from meterhouse.storage import join
 from meterhouse.warehouse import LEDGER, RAW, Change, Table, Warehouse
-from meterhouse.warehouse.folders import no_rows
-from meterhouse.warehouse.tables import ERASED_USERS
 
 log = logging.getLogger(__name__)
 
+# The bytes of a group's files: two thousand tasks of Spark's default size, a few minutes of work
+# for a large cluster.
+LOSS_LIMIT = 256 << 30
+
 OUTCOME_COLUMNS = {
     "partition_date": "date",
     "status": "string",
@@ -105,25 +104,76 @@ def load(
     force: Iterable[date] = (),
     clock: datetime | None = None,
     by_label: bool = True,
+    loss_limit: int = LOSS_LIMIT,
+    keep_log: bool = False,
 ) -> LoadReport:
-    """Load the days from start to end that the ledger lacks.
+    """Load the days from start to end that the ledger lacks. The options are those of ``reload``.
 
     Args:
         force: Days to load as well, even if they are recorded or outside the range.
-        clock: The time to record, by default the present.
-        by_label: Whether a day's load also removes the rows of other files that are labelled
-            with it. Without that no row is lost, and the order of the days makes no difference.
     """
-    with warehouse.change() as change:
-        return stage_range(change, source, start, end, force, clock, by_label)
+    candidates, recorded = days_from(start, end), recorded_days(warehouse)
+    pending = set(candidates) - recorded
+    counts = {
+        "candidate_count": len(candidates),
+        "processed_count": len(recorded),
+        "pending_count": len(pending),
+    }
+    log.info("%d candidate days, %d processed, %d pending", *counts.values())
+    days = pending.union(force)
+    return replace(reload(warehouse, source, days, clock, by_label, loss_limit, keep_log), **counts)
 
 
 def reload(
-    warehouse: Warehouse, source: Source, days: Iterable[date], clock: datetime | None = None
+    warehouse: Warehouse,
+    source: Source,
+    days: Iterable[date],
+    clock: datetime | None = None,
+    by_label: bool = True,
+    loss_limit: int = LOSS_LIMIT,
+    keep_log: bool = False,
 ) -> LoadReport:
-    """Load days again, as after their files were reissued. A day that fails keeps its old rows."""
-    with warehouse.change() as change:
-        return stage_days(change, source, days, clock)
+    """Load days whether or not they are recorded. A day that fails keeps its old rows.
+
+    Args:
+        clock: The time to record, by default the present.
+        by_label: Whether a day's load also removes the rows of other files that are labelled
+            with it. Without that no row is lost, and the order of the days makes no difference.
+        loss_limit: The most bytes of files whose loading a stop may lose, unless one file alone
+            is larger. With 0, every day is committed by itself. The result is the same for any.
+        keep_log: Store what became of each day in ``load_attempts``, together with its rows.
+    """
+    clock, claims = clock or datetime.now(), Claims(warehouse) if by_label else None
+    files, total = source.find(days), LoadReport([])
+    for group in in_groups(files, loss_limit):
+        with warehouse.change() as change:
+            report = _stage_files(change, source, group, clock, claims)
+            if keep_log:
+                _log_attempts(change, report, clock)
+        _announce(report)
+        total = LoadReport(total.checks + report.checks, total.withheld | report.withheld)
+        remaining = [file.day for file in files[len(total.checks) :] if not file.problem]
+        if claims and remaining:
+            claims.look_ahead(report.loaded, remaining)
+    return total
+
+
+def in_groups(files: Sequence[DailyFile], limit: int) -> list[list[DailyFile]]:
+    """Consecutive files whose sizes add up to at most a limit, in at least one group.
+
+    A file that is larger, or whose size is unknown, shares its group only with days without one.
+    """
+    groups: list[list[DailyFile]] = [[]]
+    taken: float | None = None
+    for file in files:
+        if not file.problem:
+            size = math.inf if file.size is None else max(file.size, 1)
+            if taken is not None and taken + size > limit:
+                groups.append([])
+                taken = None
+            taken = (taken or 0) + size
+        groups[-1].append(file)
+    return groups
 
 
 def unload(warehouse: Warehouse, days: Collection[date]) -> Footprint:
@@ -132,10 +182,9 @@ def unload(warehouse: Warehouse, days: Collection[date]) -> Footprint:
     The days are pending again. Rows that their load removed by label do not come back.
     """
     with warehouse.change() as change:
-        removed = footprint(warehouse.read(RAW, days))
-        replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
-        change.replace(LEDGER, no_rows(change.spark, LEDGER.columns), days)
-        change.state.mark_stale(removed.partitions, removed.operation_dates)
+        removed = _take_out(change, warehouse.read(RAW, days))
+        replace_partitions(change, None, removed.partitions)
+        change.replace(LEDGER, None, days)
     return removed
 
 
@@ -154,10 +203,10 @@ def receive(
     def url_of(day: date) -> str:
         return join(origin, daily_path(day))
 
-    rows = conform(rows, RAW.columns)
-    days = distinct_dates(rows, "partition_date")
+    days = distinct_dates(conform(rows, RAW.columns), "partition_date")
     with warehouse.change() as change:
-        _store(change, clustered(rows, "partition_date"), days, url_of, clock, by_label=False)
+        if days:
+            _record(change, days, _store_typed(change, rows, days), url_of, clock or datetime.now())
     return days
 
 
@@ -166,11 +215,10 @@ def take_over(warehouse: Warehouse, rows: DataFrame, ledger: DataFrame) -> None:
 
     Unlike ``receive`` it records no day itself. Erasures and retention apply as to any load.
     """
-    rows = conform(rows, RAW.columns)
-    days = distinct_dates(rows, "partition_date")
+    days = distinct_dates(conform(rows, RAW.columns), "partition_date")
     with warehouse.change() as change:
         if days:
-            _store_rows(change, clustered(rows, "partition_date"), days, by_label=False)
+            _store_typed(change, rows, days)
         change.upsert(LEDGER, conform(ledger, LEDGER.columns), ["partition_date"])
 
 
@@ -178,130 +226,87 @@ def recorded_days(warehouse: Warehouse) -> set[date]:
     return {row[0] for row in warehouse.read(LEDGER).select("partition_date").collect()}
 
 
-def stage_range(
+def _stage_files(
     change: Change,
     source: Source,
-    start: date,
-    end: date,
-    force: Iterable[date] = (),
-    clock: datetime | None = None,
-    by_label: bool = True,
+    files: Sequence[DailyFile],
+    clock: datetime,
+    claims: Claims | None,
 ) -> LoadReport:
-    """``load`` as part of a larger change."""
-    candidates, recorded = days_from(start, end), recorded_days(change.warehouse)
-    pending = set(candidates) - recorded
-    counts = {
-        "candidate_count": len(candidates),
-        "processed_count": len(recorded),
-        "pending_count": len(pending),
-    }
-    log.info("%d candidate days, %d processed, %d pending", *counts.values())
-    return replace(stage_days(change, source, pending.union(force), clock, by_label), **counts)
+    """Stage the rows and ledger rows of a group's readable files."""
+    scan = source.scan(files)
+    if not scan.files:
+        return LoadReport(scan.checks({}, {}))
+    opened = [file.day for file in scan.files]
+    intake = Intake(change, scan.lines(), opened, bool(claims), scan.header_rows())
+    report = LoadReport(scan.checks(intake.lines, intake.malformed))
+    if days := report.loaded:
+        _record(change, days, _store(change, intake, days, claims), source.url, clock)
+    return replace(report, withheld=intake.withheld(days))
 
 
-def stage_days(
-    change: Change,
-    source: Source,
-    days: Iterable[date],
-    clock: datetime | None = None,
-    by_label: bool = True,
-) -> LoadReport:
-    """Load days as part of a larger change, whether or not they are recorded."""
-    with source.scan(days) as (checks, rows):
-        report = LoadReport(checks)
-        withheld = _store(change, rows, report.loaded, source.url, clock, by_label)
-    for check in report.checks:
-        if not check.readable:
-            # A file that is not there yet is routine; one that is rejected needs someone to act.
-            level = logging.WARNING if check.found else logging.INFO
-            log.log(level, "Skipped %s: %s", check.day, check.problem)
-    log.info("Loaded %d days and skipped %d", len(report.loaded), len(report.skipped))
-    return replace(report, withheld=withheld)
+def _store_typed(change: Change, rows: DataFrame, days: Collection[date]) -> Footprint:
+    rows = clustered(conform(rows, RAW.columns), "partition_date")
+    intake = Intake(change, rows.withColumn("malformed", F.lit(False)), days, by_label=False)
+    return _store(change, intake, days, claims=None)
 
 
-def log_attempts(change: Change, report: LoadReport, run_at: datetime) -> None:
-    """Keep a run's outcomes in the warehouse. Those of a repeated run replace its first."""
-    if report.checks:
-        at = F.lit(run_at.isoformat()).cast("timestamp_ntz")
-        attempts = report.outcomes(change.spark).withColumn("run_at", at)
-        change.upsert(LOAD_ATTEMPTS, attempts, ["run_at", "partition_date"])
+def _store(
+    change: Change, intake: Intake, days: Collection[date], claims: Claims | None
+) -> Footprint:
+    """Stage the accepted days in place of the rows that they displace, and tell where they lie."""
+    warehouse = change.warehouse
+    if claims:
+        displaced = claims.rows_of(days)
+    else:
+        displaced = warehouse.read(RAW, days) if warehouse.folder(RAW).has_any(days) else None
+    removed = Footprint() if displaced is None else _take_out(change, displaced)
+
+    rows = intake.settled(days)
+    if thinned := removed.partitions.difference(days):
+        others = warehouse.read(RAW, thinned).where(~labels_name_one_of(days))
+        rows = others if rows is None else rows.unionByName(others)
+    staged = change.replace(RAW, rows, thinned.union(days))
+    staged.take_files(intake.kept, days)
+    replace_traces(change, staged, thinned.union(days))
 
+    added = footprint(staged.read().where(is_one_of("partition_date", days)))
+    change.state.mark_stale(days, added.operation_dates)
+    coverage.note_arrivals(change.state, days)
+    return added
 
-def _store(
+
+def _take_out(change: Change, rows: DataFrame) -> Footprint:
+    """Note for the marts that these stored rows are about to go, and tell where they lie."""
+    removed = footprint(rows)
+    change.state.mark_stale(removed.partitions, removed.operation_dates)
+    coverage.note_departures(change, rows, removed.partitions)
+    return removed
+
+
+def _record(
     change: Change,
-    rows: DataFrame,
     days: Collection[date],
+    added: Footprint,
     url_of: Callable[[date], str],
-    clock: datetime | None,
-    by_label: bool,
-) -> dict[date, tuple[int, int]]:
-    """Stage the rows and ledger rows of some days, and tell what was withheld from them."""
-    if not days:
-        return {}
-    added, withheld = _store_rows(change, rows, days, by_label)
-    loaded_at = clock or datetime.now()
+    loaded_at: datetime,
+) -> None:
     entries = [(day, url_of(day), loaded_at, added.labelled_rows.get(day, 0)) for day in days]
     change.replace(LEDGER, local_table(change.spark, entries, LEDGER.columns).coalesce(1), days)
-    return withheld
 
 
-def _store_rows(
-    change: Change, rows: DataFrame, days: Collection[date], by_label: bool
-) -> tuple[Footprint, dict[date, tuple[int, int]]]:
-    warehouse = change.warehouse
-    rows, withheld = _withhold_erased(warehouse, rows)
-    rows = apply_cutoffs(rows, change.state)
-
-    if by_label:
-        # A row labelled with a later day of the same load would be removed when that day loads.
-        rows = rows.where(~labels_name_later(days, than=F.col("partition_date")))
-    removed = _rows_to_remove(change, days, by_label)
-    thinned = removed.partitions.difference(days)
-    if thinned:
-        rows = rows.unionByName(warehouse.read(RAW, thinned).where(~labels_name_one_of(days)))
-
-    partitions = thinned.union(days)
-    staged = replace_partitions(change, rows, partitions)
-    added = footprint(staged.read().where(is_one_of("partition_date", days)))
-    change.state.mark_stale(partitions, removed.operation_dates | added.operation_dates)
-    return added, withheld
+def _log_attempts(change: Change, report: LoadReport, run_at: datetime) -> None:
+    """Keep a run's outcomes in the warehouse. Those of a repeated run replace its first."""
+    if report.checks:
+        at = F.lit(run_at.isoformat()).cast("timestamp_ntz")
+        attempts = report.outcomes(change.spark).withColumn("run_at", at)
+        change.upsert(LOAD_ATTEMPTS, attempts, ["run_at", "partition_date"])
 
 
-def _rows_to_remove(change: Change, days: Collection[date], by_label: bool) -> Footprint:
-    warehouse = change.warehouse
-    searched = _partitions_claiming(change, days) if by_label else set(days)
-    if not warehouse.folder(RAW).has_any(searched):
-        return Footprint()
-    stored, of_these_days = warehouse.read(RAW, searched), is_one_of("partition_date", days)
-    if not by_label:
-        return footprint(stored)
-    # Two filters, because only apart do they prune partitions and skip row groups.
-    labelled = stored.where(~of_these_days & labels_name_one_of(days))
-    return footprint(stored.where(of_these_days).unionByName(labelled))
-
-
-def _partitions_claiming(change: Change, days: Collection[date]) -> set[date] | None:
-    """The partitions that may have rows of the days, by file or by label; None for all.
-
-    The totals know this for every partition that has not changed since the last build, which
-    spares a daily load from opening the whole table.
-    """
-    unknown = change.state.stale_partitions
-    if unknown is None:
-        return None
-    numbers = ", ".join(str(label_number(day)) for day in days)
-    claims = change.warehouse.read(USAGE_TOTALS).where(f"stray_label IN ({numbers})")
-    return distinct_dates(claims, "partition_date").union(unknown, days)
-
-
-def _withhold_erased(
-    warehouse: Warehouse, rows: DataFrame
-) -> tuple[DataFrame, dict[date, tuple[int, int]]]:
-    """The rows of users who were not erased, and per day how many rows and users are left out."""
-    if not warehouse.has(ERASED_USERS):
-        return rows, {}
-    erased = KeySet(warehouse.read(ERASED_USERS))
-    counts = erased.matching(rows).groupBy("partition_date")
-    withheld = counts.agg(F.count("*"), F.count_distinct("user_id")).collect()
-    admitted = erased.not_matching(rows, cluster_by="partition_date")
-    return admitted, {day: (row_count, users) for day, row_count, users in withheld}
+def _announce(report: LoadReport) -> None:
+    for check in report.checks:
+        if not check.readable:
+            # A file that is not there yet is routine; one that is rejected needs someone to act.
+            level = logging.WARNING if check.found else logging.INFO
+            log.log(level, "Skipped %s: %s", check.day, check.problem)
+    log.info("Loaded %d days and skipped %d", len(report.loaded), len(report.skipped))

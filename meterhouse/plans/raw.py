@@ -67,15 +67,16 @@ def footprint(rows: DataFrame, count_users: bool = False) -> Footprint:
     )
 
 
-def replace_partitions(
-    change: Change, rows: DataFrame, partitions: Collection[date]
-) -> TableFolder:
+def replace_partitions(change: Change, rows: DataFrame | None, partitions: Collection[date]) -> None:
     """Stage the new contents of raw partitions, and of the tables that hold traces of them."""
-    staged = change.replace(RAW, rows, partitions)
+    replace_traces(change, change.replace(RAW, rows, partitions), partitions)
+
+
+def replace_traces(change: Change, staged: TableFolder, partitions: Collection[date]) -> None:
+    """Have the user index and the quarantine follow raw partitions that are staged."""
     for table, derive in ((USER_INDEX, index_users), (QUARANTINE, rule_breakers)):
         if change.warehouse.has(table):
             change.replace(table, derive(staged.read()), partitions)
-    return staged
 
 
 def require_no_copies(warehouse: Warehouse) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.plans.build import BuildResult, build
-from meterhouse.plans.load import LOAD_ATTEMPTS, LoadReport, load, log_attempts, stage_range
+from meterhouse.plans.load import LOAD_ATTEMPTS, LOSS_LIMIT, LoadReport, load
 from meterhouse.sources.daily_files import Source
 from meterhouse.warehouse import LEDGER, Warehouse
 
@@ -34,23 +34,29 @@ def refresh(
     start: date,
     end: date | None = None,
     incremental: bool = False,
+    loss_limit: int = LOSS_LIMIT,
 ) -> RefreshResult:
     """Load the unrecorded days from start to end (by default today), then build and check.
 
     The warehouse is created if need be. Loaded days stay when the build fails, and running again
-    is always safe.
+    is always safe: a backfill that was stopped has lost at most ``loss_limit`` bytes of files, or
+    one file, and goes on from there.
     """
     end = end or date.today()
-    loaded = load(warehouse, source, start, end)
+    loaded = load(warehouse, source, start, end, loss_limit=loss_limit)
     return RefreshResult(loaded, build(warehouse, through=end, incremental=incremental))
 
 
-def ingest_task(warehouse: Warehouse, source: Source, start: date, run_at: datetime) -> LoadReport:
+def ingest_task(
+    warehouse: Warehouse,
+    source: Source,
+    start: date,
+    run_at: datetime,
+    loss_limit: int = LOSS_LIMIT,
+) -> LoadReport:
     """Try every unrecorded day up to the run's own, and log what became of each."""
-    with warehouse.change() as change:
-        report = stage_range(change, source, start, run_at.date(), clock=run_at)
-        log_attempts(change, report, run_at)
-    return report
+    end = run_at.date()
+    return load(warehouse, source, start, end, clock=run_at, loss_limit=loss_limit, keep_log=True)
 
 
 def build_task(warehouse: Warehouse, run_at: datetime) -> BuildResult:
@@ -65,6 +71,7 @@ def scheduled_run(
     run_at: datetime,
     retries: int = 2,
     retry_delay: timedelta = timedelta(minutes=5),
+    loss_limit: int = LOSS_LIMIT,
 ) -> RefreshResult:
     """One daily run: ingest, then build, each tried again if it raises.
 
@@ -81,7 +88,7 @@ def scheduled_run(
                 time.sleep(retry_delay.total_seconds())
         return task()
 
-    loaded = retrying(lambda: ingest_task(warehouse, source, start, run_at))
+    loaded = retrying(lambda: ingest_task(warehouse, source, start, run_at, loss_limit))
     return RefreshResult(loaded, retrying(lambda: build_task(warehouse, run_at)))
 
 

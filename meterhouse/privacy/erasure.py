@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from meterhouse.functions.dates import distinct_dates, is_one_of
 from meterhouse.operators.bloom import probe_filters
 from meterhouse.operators.joins import KeySet
+from meterhouse.plans.build import update_erased_dates
+from meterhouse.plans.coverage import has_superseded_rows
 from meterhouse.plans.raw import (
     Footprint,
     footprint,
@@ -19,10 +21,11 @@ from meterhouse.plans.raw import (
     replace_partitions,
     require_no_copies,
 )
+from meterhouse.privacy.retention import may_name_users
 from meterhouse.session import local_table, together
 from meterhouse.storage import Scratch
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
-from meterhouse.warehouse.tables import ERASED_USERS, USER_INDEX
+from meterhouse.warehouse.tables import ERASED_USERS, SUPERSEDED, USER_INDEX
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +44,21 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> Footprint:
     marts are marked as stale for the dates concerned; ``update_erased_dates`` or a build recomputes
     them.
 
+    Anonymized partitions are not even opened. Their rows belong to nobody, so a request for the
+    id that they carry erases only a real user of that id, in the newer partitions.
+
     Raises:
         CopiesRemain: After erasing, if a killed run has left rows that this job cannot reach.
     """
     with Scratch(warehouse.spark, "requests") as scratch, warehouse.change() as change:
         users = KeySet(scratch.keep(requests.select("user_id").dropna().distinct()))
         searched = warehouse.read(RAW, _partitions_to_search(warehouse, users.keys))
-        removed, _ = together(
+        searched = searched.where(may_name_users(change.state))
+        removed, *_ = together(
             change.spark,
             lambda: footprint(users.matching(searched), count_users=True),
             lambda: _remember(change, users.keys),
+            lambda: _erase_superseded(change, users),
         )
         if removed.partitions:
             change.state.erased_dates |= removed.operation_dates
@@ -67,6 +75,14 @@ def erase(warehouse: Warehouse, requests: DataFrame) -> Footprint:
     return removed
 
 
+def erase_and_correct(warehouse: Warehouse, requests: DataFrame) -> Footprint:
+    """Erase, and then correct the published marts, even if the erasure fails for a copy."""
+    try:
+        return erase(warehouse, requests)
+    finally:
+        update_erased_dates(warehouse)
+
+
 def erasure_account(warehouse: Warehouse) -> DataFrame:
     """For each partition that has or had rows: what erasures removed, and what is left."""
     left = warehouse.read(RAW).groupBy("partition_date").agg(F.count("*").alias("rows_left"))
@@ -94,6 +110,19 @@ def _partitions_to_search(warehouse: Warehouse, users: DataFrame) -> set[date] |
     return distinct_dates(candidate_partitions(warehouse, users), "partition_date")
 
 
+def _erase_superseded(change: Change, users: KeySet) -> None:
+    """Erase the users' rows that loads have replaced, but that the published marts still count."""
+    if not has_superseded_rows(change.warehouse):
+        return
+    stored = change.warehouse.read(SUPERSEDED).where(may_name_users(change.state))
+    removed = footprint(users.matching(stored))
+    if removed.partitions:
+        change.state.erased_dates |= removed.operation_dates
+        affected = stored.where(is_one_of("partition_date", removed.partitions))
+        others = users.not_matching(affected, cluster_by="partition_date")
+        change.replace(SUPERSEDED, others, removed.partitions)
+
+
 def _remember(change: Change, users: DataFrame) -> None:
     known = change.warehouse.read(ERASED_USERS)
     new = users.join(known, "user_id", "left_anti")

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, distinct_dates
+from meterhouse.plans.coverage import has_superseded_rows
 from meterhouse.plans.raw import footprint, note_removal, replace_partitions, require_no_copies
 from meterhouse.privacy.classes import IDENTIFIERS
-from meterhouse.warehouse import RAW, Warehouse
-from meterhouse.warehouse.folders import no_rows
+from meterhouse.warehouse import RAW, Change, Warehouse
 from meterhouse.warehouse.state import State
+from meterhouse.warehouse.tables import SUPERSEDED
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +51,9 @@ def delete_before(warehouse: Warehouse, cutoff: date, protect_marts: bool = Fals
                 if protect_marts:
                     raise MartsLagBehind(f"the marts are not current before {cutoff}")
                 log.warning("The marts are frozen before %s although they are not current", cutoff)
-            replace_partitions(change, no_rows(change.spark, RAW.columns), removed.partitions)
+            replace_partitions(change, None, removed.partitions)
             note_removal(change, removed)
+        _age_superseded_rows(change, _before(cutoff))
     require_no_copies(warehouse)
     return removed.partitions
 
@@ -67,22 +69,25 @@ def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
         identified = warehouse.read(RAW).where(_before(cutoff) & has_identifier())
         days = distinct_dates(identified, "partition_date")
         if days:
-            replace_partitions(change, _anonymized(warehouse.read(RAW, days), cutoff), days)
+            replace_partitions(change, anonymized(warehouse.read(RAW, days), change.state), days)
+        _age_superseded_rows(change, _before(cutoff) & has_identifier())
     require_no_copies(warehouse)
     return days
 
 
-def apply_cutoffs(rows: DataFrame, state: State) -> DataFrame:
-    """Raw rows as the warehouse's retention allows them to be stored."""
-    if state.deleted_before:
-        rows = rows.where(~_before(state.deleted_before))
-    if state.anonymized_before:
-        rows = _anonymized(rows, state.anonymized_before)
-    return rows
+def is_expired(state: State) -> Column:
+    """Whether a raw row is too old to be stored."""
+    return _before(state.deleted_before)
 
 
-def _before(cutoff: date) -> Column:
-    return F.col("partition_date") < date_literal(cutoff)
+def is_anonymous(state: State) -> Column:
+    """Whether a raw row's user stands for nobody. After the cutoff that id is like any other."""
+    return _before(state.anonymized_before) & F.col("user_id").eqNullSafe(ANONYMOUS_USER)
+
+
+def may_name_users(state: State) -> Column:
+    """Whether a raw row lies in a partition that has not been anonymized."""
+    return ~_before(state.anonymized_before)
 
 
 def has_identifier() -> Column:
@@ -94,10 +99,27 @@ def has_identifier() -> Column:
     return found
 
 
-def _anonymized(rows: DataFrame, cutoff: date) -> DataFrame:
+def anonymized(rows: DataFrame, state: State, only: Column | bool = True) -> DataFrame:
+    """Raw rows, of which those before the cutoff, or only some of them, lose their identifiers."""
+    if not state.anonymized_before:
+        return rows
     blanks = {name: F.lit(None) for name in IDENTIFIERS}
     blanks["user_id"] = F.when(F.col("user_id").isNotNull(), ANONYMOUS_USER)
-    old = _before(cutoff)
+    old = _before(state.anonymized_before) & only
     return rows.withColumns(
         {name: F.when(old, blank).otherwise(F.col(name)) for name, blank in blanks.items()}
     )
+
+
+def _before(cutoff: date | None) -> Column:
+    return F.col("partition_date") < date_literal(cutoff) if cutoff else F.lit(False)
+
+
+def _age_superseded_rows(change: Change, is_due: Column) -> None:
+    """Apply the cutoffs to the rows that are kept only because the marts still count them."""
+    warehouse = change.warehouse
+    if not has_superseded_rows(warehouse):
+        return
+    if days := distinct_dates(warehouse.read(SUPERSEDED).where(is_due), "partition_date"):
+        left = warehouse.read(SUPERSEDED, days).where(~is_expired(change.state))
+        change.replace(SUPERSEDED, anonymized(left, change.state), days)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.amounts import credits
-from meterhouse.models.rules import RULED_RAW_COLUMNS, count_failures
+from meterhouse.models.rules import count_failures
+from meterhouse.models.views import RULED_RAW_COLUMNS
 from meterhouse.operators.joins import possible_repeats
 from meterhouse.schema import CURRENCIES, OPERATION_COLUMNS
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from meterhouse.models.marts import usage_totals
-from meterhouse.models.rules import breaks_a_rule, rule_breakers
-from meterhouse.plans.build import BuildResult, check_and_publish
+from meterhouse.models.rules import rule_breakers
+from meterhouse.models.views import breaks_a_rule
+from meterhouse.plans.build import BuildResult, check_and_publish, stage_totals
 from meterhouse.session import together
 from meterhouse.warehouse import RAW, Warehouse
 from meterhouse.warehouse.tables import QUARANTINE
@@ -20,10 +20,10 @@ def publish_without_bad_rows(warehouse: Warehouse) -> BuildResult:
         good = raw.where(~breaks_a_rule())
         totals, _ = together(
             change.spark,
-            lambda: change.hold(usage_totals(good)),
+            lambda: stage_totals(change, incremental=False),
             lambda: change.replace(QUARANTINE, rule_breakers(raw).hint("rebalance")),
         )
-        result = check_and_publish(change, lambda: good, totals)
+        result = check_and_publish(change, lambda: good, totals.where("NOT breaks_a_rule"))
         if result.marts_published:
             change.state.marts_skip_bad_rows = True
         # These marts leave rows out, so no later update can take any of their dates as current.

@@ -7,45 +7,33 @@ other. Large files are split among tasks in both the checking and the reading.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions import records
-from meterhouse.functions.dates import is_one_of
+from meterhouse.functions.records import STANDARD
 from meterhouse.schema import SOURCE_COLUMNS, ddl
 from meterhouse.session import in_parallel, listing_in_one_wave, local_table
-from meterhouse.sources import layout
-from meterhouse.sources.fetch import fetch, is_web_address
+from meterhouse.sources import dialects, layout
+from meterhouse.sources.fetch import fetch, is_web_address, probe
+from meterhouse.sources.scan import FileCheck, OpenFile, Scan
 from meterhouse.storage import FileSystem, join, work_folder
 
 _ABSENT = "no such file"
-_HEADER_COLUMNS = {"partition_date": "date", "line": "string"}
 
 
-@dataclass(frozen=True)
-class FileCheck:
-    """What was found for one day. The counts are None where there is no file to count."""
+class DailyFile(NamedTuple):
+    """A day's file before it is read: its bytes if the source tells, or why there is none."""
 
     day: date
-    data_lines: int | None = None
-    malformed_lines: int | None = None
+    size: int | None = 0
     problem: str | None = None
 
-    @property
-    def found(self) -> bool:
-        return self.data_lines is not None
-
-    @property
-    def readable(self) -> bool:
-        return self.problem is None
-
 
 def read_daily_files(
     spark: SparkSession, paths: str | Sequence[str], labels_from_path: bool = False
@@ -80,6 +68,8 @@ class Source:
             ``landing``; any other location is read in place.
         public_url: The address to record in the ledger, if it is not the location.
         landing: Shared storage for the copies. By default they last until the application ends.
+        any_dialect: Have loads and checks learn each file's separator, header and spellings from
+            its content (see ``dialects``), in place of demanding the standard format.
     """
 
     def __init__(
@@ -88,10 +78,12 @@ class Source:
         location: str,
         public_url: str | None = None,
         landing: str | None = None,
+        any_dialect: bool = False,
     ) -> None:
         self.spark = spark
         self.location = location
         self.public_url = public_url or location
+        self._any_dialect = any_dialect
         self._fetches = bool(landing) or is_web_address(location)
         self.folder = (landing or work_folder(spark, "landing")) if self._fetches else location
         self._files = FileSystem(spark, self.folder)
@@ -109,154 +101,79 @@ class Source:
         days = (layout.day_of("/".join(match.split("/")[-4:])) for match in matches)
         return sorted(filter(None, days))
 
+    def find(self, days: Iterable[date]) -> list[DailyFile]:
+        """Each day's file, in order, without reading or copying any."""
+        days = sorted(set(days))
+        if not (self._fetches and days):
+            return in_parallel(self.spark, self._find_in_place, days)
+        return sorted(
+            DailyFile(found.partition_date, found.byte_count)
+            if found.status == "found"
+            else DailyFile(found.partition_date, problem=_not_fetched(found.error))
+            for found in probe(self._manifest(days)).collect()
+        )
+
+    def scan(self, files: Sequence[DailyFile]) -> Scan:
+        """Open the files that were found, after copying them to the landing folder if need be."""
+        problems = {file.day: file.problem for file in files if file.problem}
+        days = [file.day for file in files if not file.problem]
+        if self._fetches and days:
+            outcomes = fetch(self._manifest(days), self.folder).where("status != 'fetched'")
+            problems |= {row.partition_date: _not_fetched(row.error) for row in outcomes.collect()}
+        heads, wanted = {}, dialects.SAMPLED_LINES if self._any_dialect else 1
+
+        def open_file(day: date) -> None:
+            try:
+                heads[day] = self._files.first_lines(self.path(day), wanted)
+            except Py4JJavaError as error:
+                problems[day] = _not_opened(error)
+
+        in_parallel(self.spark, open_file, [day for day in days if day not in problems])
+        detected = dialects.detect(self.spark, heads) if self._any_dialect else {}
+        opened = []
+        for day, head in sorted(heads.items()):
+            dialect = detected.get(day, STANDARD)
+            header = head[0] if head and dialect.has_header else ""
+            opened.append(OpenFile(day, self.path(day), dialect, header))
+        return Scan(self.spark, opened, problems)
+
     def check(self, days: Iterable[date]) -> list[FileCheck]:
         """What is found for each of the days, in order. A bad file is a finding, not an error."""
-        headers, problems = self._find(sorted(set(days)))
-        malformed = ~records.is_well_formed(F.col("line"))
-        lines = self._all_lines(headers).select("location", malformed.alias("malformed"))
-        return _checks(self._count_lines(headers, lines), problems)
-
-    @contextmanager
-    def scan(self, days: Iterable[date]) -> Iterator[tuple[list[FileCheck], DataFrame]]:
-        """What ``check`` finds and the readable days' rows, from one pass over the text.
-
-        Within the block the parsed lines lie on the executors' disks, so no row of a rejected file
-        reaches shared storage. The share of a lost executor is read again.
-        """
-        headers, problems = self._find(sorted(set(days)))
-        parsed = _parsed(self._all_lines(headers), "location").persist(StorageLevel.DISK_ONLY)
-        try:
-            counts = self._count_lines(headers, parsed)
-            checks = _checks(counts, problems)
-            readable = {check.day for check in checks if check.readable}
-            rows = parsed.where(~F.col("malformed")).select(*SOURCE_COLUMNS, _file_date())
-            # A header that could be a row has been parsed as one, and must go exactly once.
-            doubtful = readable & {count.partition_date for count in counts if count.header_parses}
-            wanted = rows.where(is_one_of("partition_date", readable - doubtful))
-            if doubtful:
-                firsts = [(day, headers[day]) for day in doubtful]
-                firsts = _parsed(local_table(self.spark, firsts, _HEADER_COLUMNS), "partition_date")
-                with_header = rows.where(is_one_of("partition_date", doubtful))
-                wanted = wanted.union(with_header.exceptAll(firsts.select(*rows.columns)))
-            yield checks, wanted
-        finally:
-            parsed.unpersist()
+        scan = self.scan(self.find(days))
+        return scan.checks(*scan.count_lines())
 
     def readable_days(self, days: Iterable[date]) -> list[date]:
         return [check.day for check in self.check(days) if check.readable]
 
     def read(self, days: Collection[date], labels_from_path: bool = False) -> DataFrame:
-        """The typed rows of days that were found readable."""
+        """The typed rows of days that were found readable in the standard format."""
         paths = [self.path(day) for day in sorted(days)]
         return read_daily_files(self.spark, paths, labels_from_path)
 
     def text(self, days: Iterable[date]) -> tuple[DataFrame, DataFrame]:
         """The ``header`` and the non-empty ``line`` rows after it of each day's file, if any."""
-        found, _ = self._find(sorted(set(days)))
-        headers = local_table(self.spark, found.items(), _HEADER_COLUMNS)
-        lines = self._all_lines(found).select(_file_date(), "line")
-        # A line can repeat the header, so the header goes once and not wherever its text occurs.
-        like_a_header = F.col("line").isin(*set(found.values())) if found else F.lit(False)
-        repeated_headers = lines.where(like_a_header).exceptAll(headers)
-        data = lines.where(~like_a_header).unionByName(repeated_headers)
-        return headers.withColumnRenamed("line", "header"), data
-
-    def _find(self, days: Sequence[date]) -> tuple[dict[date, str], dict[date, str]]:
-        """The header of each day whose file opens, and the problem of every other day."""
-        problems = self._fetch(days) if self._fetches else {}
-        headers = {}
-
-        def look_up(day: date) -> None:
-            try:
-                if self._files.is_file(self.path(day)):
-                    headers[day] = self._files.first_line(self.path(day))
-                else:
-                    problems[day] = _ABSENT
-            except Py4JJavaError as error:
-                problems[day] = f"cannot open the file: {error.java_exception.getMessage()}"
+        return self.scan(self.find(days)).text()
 
-        in_parallel(self.spark, look_up, [day for day in days if day not in problems])
-        return headers, problems
+    def _find_in_place(self, day: date) -> DailyFile:
+        try:
+            if self._files.is_file(self.path(day)):
+                return DailyFile(day, self._files.size(self.path(day)))
+        except Py4JJavaError as error:
+            return DailyFile(day, problem=_not_opened(error))
+        return DailyFile(day, problem=_ABSENT)
 
-    def _fetch(self, days: Sequence[date]) -> dict[date, str]:
-        """Copy the days' files to the landing folder, and tell why any did not come."""
+    def _manifest(self, days: Sequence[date]) -> DataFrame:
         base = self.location
         if not is_web_address(base):
             base = FileSystem(self.spark, base).url(base)
         wanted = [(day, layout.daily_path(day), join(base, layout.daily_path(day))) for day in days]
         columns = {"partition_date": "date", "path": "string", "url": "string"}
-        outcomes = fetch(local_table(self.spark, wanted, columns), self.folder).collect()
-        return {
-            row.partition_date: f"cannot fetch the file: {row.error}" if row.error else _ABSENT
-            for row in outcomes
-            if row.status != "fetched"
-        }
-
-    def _all_lines(self, days: Collection[date]) -> DataFrame:
-        """The ``location`` and text of the files' non-empty lines, headers included."""
-        if not days:
-            return local_table(self.spark, [], {"location": "string", "line": "string"})
-        with listing_in_one_wave(self.spark):
-            text = self.spark.read.text([self.path(day) for day in sorted(days)])
-        lines = text.selectExpr("_metadata.file_path AS location", "value AS line")
-        return lines.where(F.col("line") != "")
-
-    def _count_lines(self, headers: Mapping[date, str], lines: DataFrame) -> list[Row]:
-        """Per file, the counts of its data lines, and whether its header fits or even parses.
-
-        A task cannot tell a file's first line from the others, so all are counted and the
-        header's own share is taken off again.
-        """
-        if not headers:
-            return []
-        line = F.col("line")
-        malformed = ~records.is_well_formed(line)
-        with_header = (
-            lines.groupBy("location")
-            .agg(F.count("*").alias("data_lines"), F.count_if("malformed").alias("malformed_lines"))
-            .select(_file_date(), "data_lines", "malformed_lines")
-            .withColumns({"header_fits": F.lit(False), "header_parses": F.lit(False)})
-        )
-        less_header = local_table(self.spark, headers.items(), _HEADER_COLUMNS).select(
-            "partition_date",
-            (-(line != "").cast("bigint")).alias("data_lines"),
-            (-((line != "") & malformed).cast("bigint")).alias("malformed_lines"),
-            records.has_all_fields(line).alias("header_fits"),
-            (~malformed).alias("header_parses"),
-        )
-        return (
-            with_header.unionByName(less_header)
-            .groupBy("partition_date")
-            .agg(
-                F.sum("data_lines").alias("data_lines"),
-                F.sum("malformed_lines").alias("malformed_lines"),
-                F.bool_or("header_fits").alias("header_fits"),
-                F.bool_or("header_parses").alias("header_parses"),
-            )
-            .collect()
-        )
-
-
-def _file_date() -> Column:
-    return layout.path_date("location").alias("partition_date")
-
-
-def _parsed(lines: DataFrame, origin: str) -> DataFrame:
-    """Whether each line is ``malformed``, and if not its typed fields."""
-    line = F.col("line")
-    row = F.when(records.is_well_formed(line), records.parse(line)).alias("row")
-    return lines.select(origin, row).selectExpr(origin, "row IS NULL AS malformed", "row.*")
+        return local_table(self.spark, wanted, columns)
 
 
-def _checks(counts: Iterable[Row], problems: Mapping[date, str]) -> list[FileCheck]:
-    unopened = (FileCheck(day, problem=problem) for day, problem in problems.items())
-    return sorted([*unopened, *map(_file_check, counts)], key=lambda check: check.day)
+def _not_fetched(error: str | None) -> str:
+    return f"cannot fetch the file: {error}" if error else _ABSENT
 
 
-def _file_check(counts: Row) -> FileCheck:
-    problem = None
-    if not counts.header_fits:
-        problem = f"the header does not have {len(SOURCE_COLUMNS)} fields"
-    elif counts.malformed_lines:
-        problem = f"{counts.malformed_lines} of {counts.data_lines} lines are malformed"
-    return FileCheck(counts.partition_date, counts.data_lines, counts.malformed_lines, problem)
+def _not_opened(error: Py4JJavaError) -> str:
+    return f"cannot open the file: {error.java_exception.getMessage()}"

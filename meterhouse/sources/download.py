@@ -1,107 +1,239 @@
-"""Copying one file, as a task of the fetch job does.
+"""Copying a file, or a range of its bytes, as a task of the fetch job does.
 
-This module is sent to the executors by value, so it imports nothing from the library.
+Trouble with the source is tried again and then reported as a status; trouble with the target
+raises. This module is sent to the executors by value, so it imports nothing from the library.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
+import shutil
 import urllib.error
 import urllib.request
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow import fs
 
 _CHUNK_BYTES = 8 << 20
 _TIMEOUT_SECONDS = 60
 _ATTEMPTS = 3
-
-
-def download_batches(batches):
-    """Add the outcome of copying each ``url`` to its ``target`` to batches of Arrow rows."""
-    outcome = pa.schema(
-        [
-            ("status", pa.string()),
-            ("byte_count", pa.int64()),
-            ("line_count", pa.int64()),
-            ("error", pa.string()),
-        ]
-    )
-    for batch in batches:
-        rows = [{**row, **download(row["url"], row["target"])} for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(rows, pa.unify_schemas([batch.schema, outcome]))
+_CHANGED = "the file changed while it was being copied"
 
 
 class SourceError(Exception):
     """The source did not deliver a file that it may well have."""
 
 
-def download(url: str, target: str) -> dict:
-    """Copy a file. Trouble with the source is a status; trouble with the target raises."""
+class NoSuchFile(Exception):
+    """The source says that it has no such file."""
+
+
+def probe(url: str) -> dict:
+    """Whether a file is ``found``, and its size if the source tells, without reading it."""
+
+    def look() -> dict:
+        source, size, _ = _open(url)
+        source.close()
+        return {"status": "found", "byte_count": size}
+
+    return _attempted(look)
+
+
+def download(url: str, target: str, max_bytes: float = float("inf")) -> dict:
+    """Copy a file whole, unless it is ``large`` and the source can deliver it in ranges."""
+
+    def copy() -> dict:
+        source, size, version = _open(url)
+        with source:
+            if version and size > max_bytes:
+                return {"status": "large", "byte_count": size, "version": version}
+            with _appearing_whole(target) as sink:
+                tally = _Tally(sink)
+                tally.copy(source, size)
+        return {"status": "fetched", "byte_count": tally.byte_count, "line_count": tally.lines(True)}
+
+    return _attempted(copy)
+
+
+def copy_range(
+    url: str,
+    version: str | None,
+    start: int,
+    length: int,
+    is_last: bool,
+    target: str,
+    offset: int | None,
+    receipt: str,
+) -> dict:
+    """Copy some bytes of one version of a file. A broken read goes on from its last byte.
+
+    Args:
+        offset: Their place in a target that other tasks write to as well; None if it is their own.
+        receipt: The start of the name of an empty file to leave once the bytes are safe. The number
+            of lines that end in them completes it.
+    """
+
+    def copy_the_rest() -> dict:
+        source, _, found = _open(url, range(start + tally.byte_count, start + length))
+        with source:
+            if version not in (None, found):
+                raise SourceError(_CHANGED)
+            tally.copy(source, length)
+        # Unlike a web server's answer, an open file can be rewritten while it is read.
+        if not _is_web(url) and version not in (None, _stored_version(url)):
+            raise SourceError(_CHANGED)
+        return {"status": "fetched"}
+
+    with _appearing_whole(target) if offset is None else _written_at(target, offset) as sink:
+        tally = _Tally(sink)
+        outcome = _attempted(copy_the_rest)
+    if outcome["status"] == "fetched":
+        files, path = _locate(f"{receipt}{tally.lines(is_last)}")
+        files.open_output_stream(path).close()
+    return outcome
+
+
+def join_parts(parts: list[str], target: str) -> dict:
+    """Give a whole file its final name, or append several to each other under it."""
+    files, path = _locate(target)
+    if len(parts) == 1:
+        files.move(_locate(parts[0])[1], path)
+    else:
+        with _appearing_whole(target) as sink:
+            for part in parts:
+                with files.open_input_stream(_locate(part)[1], compression=None) as source:
+                    shutil.copyfileobj(source, sink, _CHUNK_BYTES)
+    return {"status": "fetched"}
+
+
+class _Tally:
+    """Writes bytes to a sink, and counts them and their lines."""
+
+    def __init__(self, sink: BinaryIO) -> None:
+        self._sink = sink
+        self.byte_count = self._line_feeds = 0
+        self._ends_a_line = True
+
+    def copy(self, source: BinaryIO, total: int | None) -> None:
+        """Copy until so many bytes are written in all, or else to the source's end."""
+        while total is None or self.byte_count < total:
+            wanted = _CHUNK_BYTES if total is None else min(_CHUNK_BYTES, total - self.byte_count)
+            with _from_the_source():
+                chunk = source.read(wanted)
+            if not chunk:
+                break
+            self._sink.write(chunk)
+            self.byte_count += len(chunk)
+            self._line_feeds += chunk.count(b"\n")
+            self._ends_a_line = chunk.endswith(b"\n")
+        if total not in (None, self.byte_count):
+            raise SourceError(f"got {self.byte_count} of {total} bytes")
+
+    def lines(self, at_end_of_file: bool) -> int:
+        return self._line_feeds + (at_end_of_file and not self._ends_a_line)
+
+
+def _attempted(step: Callable[[], dict]) -> dict:
     for _ in range(_ATTEMPTS):
         try:
-            return _copy(url, target)
+            return step()
+        except NoSuchFile:
+            return {"status": "missing"}
         except SourceError as error:
             problem = str(error)
     return {"status": "failed", "error": problem}
 
 
-def _copy(url: str, target: str) -> dict:
+@contextmanager
+def _from_the_source() -> Iterator[None]:
+    """Tell the source's errors from the target's."""
     try:
-        source, expected_bytes = _open(url)
-    except FileNotFoundError:
-        return {"status": "missing"}
+        yield
+    except FileNotFoundError as error:
+        raise NoSuchFile from error
+    except urllib.error.HTTPError as error:
+        if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
+            raise NoSuchFile from error
+        raise SourceError(error) from error
     except (OSError, HTTPException) as error:
         raise SourceError(error) from error
 
-    files, path = fs.FileSystem.from_uri(target)
-    folder, name = posixpath.split(path)
-    partial = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.partial")
-    with source:
-        files.create_dir(folder)
-        sink = files.open_output_stream(partial, compression=None)
-        try:
-            with sink:
-                byte_count, line_count = _stream(source, sink)
-            if expected_bytes not in (None, byte_count):
-                raise SourceError(f"got {byte_count} of {expected_bytes} bytes")
-        except BaseException:
-            files.delete_file(partial)
-            raise
-    files.move(partial, path)
-    return {"status": "fetched", "byte_count": byte_count, "line_count": line_count}
+
+def _open(url: str, part: range | None = None) -> tuple[BinaryIO, int | None, str | None]:
+    """A stream of a file or a part of it, with the file's size and version if the source tells.
+
+    There is a version only if the source can deliver ranges.
+    """
+    with _from_the_source():
+        if _is_web(url):
+            return _open_web(url, part)
+        files, path = _locate(url)
+        source = files.open_input_file(path)
+        source.seek(part.start if part else 0)
+        return source, source.size(), _stored_version(url)
+
+
+def _open_web(url: str, part: range | None) -> tuple[BinaryIO, int | None, str | None]:
+    wanted = part and f"{part[0]}-{part[-1]}"
+    request = urllib.request.Request(url, headers={"Range": f"bytes={wanted}"} if part else {})
+    response = urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS)
+    headers = response.headers
+    if part:
+        delivered, _, size = headers.get("Content-Range", "").partition("/")
+        if delivered != f"bytes {wanted}" or not size.isdigit():
+            response.close()
+            raise SourceError(f"the source did not deliver the bytes {wanted}")
+    else:
+        size = headers.get("Content-Length")
+    stamp = headers.get("ETag") or headers.get("Last-Modified")
+    has_ranges = size and stamp and (part or headers.get("Accept-Ranges") == "bytes")
+    return response, size and int(size), f"{size} {stamp}" if has_ranges else None
 
 
-def _open(url: str):
-    """A stream of the file and the length that it should have, if the source tells."""
-    if not url.startswith(("http://", "https://")):
-        files, path = fs.FileSystem.from_uri(url)
-        return files.open_input_stream(path, compression=None), None
+def _stored_version(url: str) -> str:
+    files, path = _locate(url)
+    with _from_the_source():
+        facts = files.get_file_info(path)
+    return f"{facts.size} {facts.mtime_ns}"
+
+
+def _is_web(url: str) -> bool:
+    return url.startswith(("http://", "https://"))
+
+
+def _locate(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URL. Arrow calls Hadoop's s3a scheme s3."""
+    return fs.FileSystem.from_uri(f"s3:{url[4:]}" if url.startswith("s3a:") else url)
+
+
+@contextmanager
+def _appearing_whole(target: str) -> Iterator[BinaryIO]:
+    """A sink under a hidden name, which becomes the target's unless the block raises."""
+    files, path = _locate(target)
+    folder, name = posixpath.split(path)
+    partial = posixpath.join(folder, f".{name}.{uuid.uuid4().hex}.partial")
+    files.create_dir(folder)
+    sink = files.open_output_stream(partial, compression=None)
     try:
-        response = urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS)
-    except urllib.error.HTTPError as error:
-        if error.code in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
-            raise FileNotFoundError(url) from error
+        with sink:
+            yield sink
+    except BaseException:
+        files.delete_file(partial)
         raise
-    length = response.headers.get("Content-Length")
-    return response, None if length is None else int(length)
+    files.move(partial, path)
 
 
-def _stream(source, sink) -> tuple[int, int]:
-    """Copy all bytes, and count them and their lines."""
-    byte_count = line_feeds = 0
-    ends_a_line = True
-    while True:
-        try:
-            chunk = source.read(_CHUNK_BYTES)
-        except (OSError, HTTPException) as error:
-            raise SourceError(error) from error
-        if not chunk:
-            return byte_count, line_feeds + (not ends_a_line)
-        sink.write(chunk)
-        byte_count += len(chunk)
-        line_feeds += chunk.count(b"\n")
-        ends_a_line = chunk.endswith(b"\n")
+@contextmanager
+def _written_at(target: str, offset: int) -> Iterator[BinaryIO]:
+    """A sink at some place of a file on a mounted disk, whose other bytes stay as they are."""
+    with open(os.open(_locate(target)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as sink:
+        sink.seek(offset)
+        yield sink
+        sink.flush()
+        os.fsync(sink.fileno())

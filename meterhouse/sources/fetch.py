@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterhouse.session import local_table, parallelism
+from meterhouse.session import local_table
 from meterhouse.sources import download
-from meterhouse.storage import FileSystem
+from meterhouse.sources.assembly import Assembled, Range, assemble, on_executors
+from meterhouse.storage import FileSystem, join
 
-cloudpickle.register_pickle_by_value(download)
+RANGE_BYTES = 128 << 20
 
 FETCH_COLUMNS = {
     "partition_date": "date",
@@ -24,31 +25,53 @@ FETCH_COLUMNS = {
 }
 
 
-def fetch(manifest: DataFrame, landing: str) -> DataFrame:
+def probe(manifest: DataFrame) -> DataFrame:
+    """Like ``fetch``, but a file is only ``found``, with its size if the source tells."""
+    work = manifest.select("partition_date", "path", "url")
+    outcomes = on_executors(work, download.probe, ["url"], FETCH_COLUMNS)
+    return local_table(manifest.sparkSession, map(_report, outcomes), FETCH_COLUMNS)
+
+
+def fetch(manifest: DataFrame, landing: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Copy each file of a manifest, byte for byte, to its path below the landing folder.
 
     The executors do the copying, to a hidden name that is changed once the file is whole, so a
     lost or repeated task does no harm. The copies are complete when this returns.
 
+    Args:
+        range_bytes: A larger file is shared among tasks in ranges of this size, if the source can
+            deliver ranges. Should some fail, the next fetch asks only for those, unless the file
+            has changed; see ``assembly``.
+
     Returns:
         One row per file. Its ``status`` is ``fetched``, ``missing`` if the source has no such
         file, or ``failed``, with an ``error``, if the source would not deliver it.
     """
     spark = manifest.sparkSession
     target = F.concat(F.lit(FileSystem(spark, landing).url(landing) + "/"), "path")
-    # Arrow calls Hadoop's s3a scheme s3.
-    locations = {
-        "url": F.regexp_replace("url", "^s3a:", "s3:"),
-        "target": F.regexp_replace(target, "^s3a:", "s3:"),
-    }
-    work = manifest.select("partition_date", "path", "url").withColumns(locations)
-    outcomes = work.repartition(parallelism(spark)).mapInArrow(
-        download.download_batches,
-        "partition_date date, path string, url string, target string, "
-        "status string, byte_count bigint, line_count bigint, error string",
+    outcomes = on_executors(
+        manifest.select("partition_date", "path", "url", target.alias("target")),
+        partial(download.download, max_bytes=range_bytes),
+        ["url", "target"],
+        {**FETCH_COLUMNS, "version": "string"},
     )
-    return local_table(spark, outcomes.select(*FETCH_COLUMNS).collect(), FETCH_COLUMNS)
+    large = {join(landing, r.path): _ranges(r, range_bytes) for r in outcomes if r.status == "large"}
+    assembled = assemble(spark, large)
+    reports = (_report(file, assembled.get(join(landing, file.path))) for file in outcomes)
+    return local_table(spark, reports, FETCH_COLUMNS)
 
 
 def is_web_address(location: str) -> bool:
     return bool(re.match("https?://", location))
+
+
+def _ranges(file: Row, step: int) -> list[Range]:
+    size = file.byte_count
+    return [Range(file.url, at, min(step, size - at), file.version) for at in range(0, size, step)]
+
+
+def _report(file: Row, assembled: Assembled | None = None) -> tuple:
+    if assembled is None:
+        return tuple(file[name] for name in FETCH_COLUMNS)
+    status, size = ("failed", None) if assembled.error else ("fetched", file.byte_count)
+    return file.partition_date, file.path, status, size, *assembled

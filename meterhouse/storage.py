@@ -9,6 +9,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,7 +34,7 @@ class FileSystem:
     """The few file operations that Spark's readers and writers lack, by Hadoop's file API."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = self._java("org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(configuration)
@@ -55,6 +56,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """The names of what a folder holds; none if there is no such folder."""
         if not self.exists(folder):
@@ -101,15 +106,26 @@ class FileSystem:
             for name in self.names(source):
                 self.move_into_place(join(source, name), join(target, name))
 
-    def first_line(self, path: str) -> str:
-        """A text file's first line, as Spark's readers see it; empty for an empty file."""
-        line = self._java("org.apache.hadoop.io.Text")()
+    def concatenate(self, parts: Sequence[str], target: str) -> bool:
+        """Have the store join files into a new one, if it can do so without copying their bytes."""
+        if not self._fs.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            return False
+        paths = self._gateway.new_array(self._path, len(parts))
+        paths[:] = [self._path(part) for part in parts]
+        self.write_bytes(target, b"")
+        self._fs.concat(self._path(target), paths)
+        return True
+
+    def first_lines(self, path: str, count: int) -> list[str]:
+        """Up to so many lines from the start of a text file, as Spark's readers see them."""
+        line, lines = self._java("org.apache.hadoop.io.Text")(), []
         reader = self._java("org.apache.hadoop.util.LineReader")(self._fs.open(self._path(path)))
         try:
-            reader.readLine(line)
+            while len(lines) < count and reader.readLine(line):
+                lines.append(line.toString().removeprefix("" if lines else "\N{BYTE ORDER MARK}"))
         finally:
             reader.close()
-        return line.toString().removeprefix("\N{BYTE ORDER MARK}")
+        return lines
 
     def write_line(self, path: str, line: str) -> None:
         """Write a file of one line, replacing any that is there."""
@@ -125,12 +141,12 @@ class FileSystem:
     def remove_at_exit(self, path: str) -> None:
         self._fs.deleteOnExit(self._path(path))
 
-    def remove(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    def remove(self, path: str, with_contents: bool = True) -> None:
+        self._fs.delete(self._path(path), with_contents)
 
 
 class WorkFolder:
-    """A new, uniquely named folder. These are the only folders that the library ever removes."""
+    """A new, uniquely named folder. No other folder is ever removed with its contents."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self._files = FileSystem(spark, parent)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions import records
 from meterhouse.models.marts import REGION_MART, Mart
-from meterhouse.models.rules import breaks_a_rule
+from meterhouse.models.views import breaks_a_rule
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import CURRENCIES
 from meterhouse.streaming import runner

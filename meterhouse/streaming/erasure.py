@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.privacy.erasure import erase
+from meterhouse.privacy.erasure import erase_and_correct
 from meterhouse.streaming import runner
 from meterhouse.warehouse import Warehouse
 
@@ -13,9 +15,9 @@ from meterhouse.warehouse import Warehouse
 def apply_requests(
     warehouse: Warehouse, requests: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Erase the users of each batch of requests.
+    """Erase the users of each batch of requests, and take their rows out of the published marts.
 
     The rows and their entry in the erasure log go in one change, so a replayed batch finds
-    nothing to remove and counts nothing twice.
+    nothing to remove and counts nothing twice. Anonymized partitions are left alone.
     """
-    return runner.start(requests, lambda batch: erase(warehouse, batch), checkpoint, every)
+    return runner.start(requests, partial(erase_and_correct, warehouse), checkpoint, every)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.plans.build import update_marts
-from meterhouse.plans.load import log_attempts, recorded_days, stage_days
+from meterhouse.plans.load import LOSS_LIMIT, recorded_days, reload
 from meterhouse.sources import layout
 from meterhouse.sources.daily_files import Source
 from meterhouse.storage import FileSystem, join
@@ -17,7 +15,11 @@ from meterhouse.warehouse import Warehouse
 
 
 def ingest_files(
-    warehouse: Warehouse, source: Source, checkpoint: str, every: str | None = None
+    warehouse: Warehouse,
+    source: Source,
+    checkpoint: str,
+    every: str | None = None,
+    batch_bytes: int = LOSS_LIMIT,
 ) -> StreamingQuery:
     """Take each readable daily file once, in whatever order the files come.
 
@@ -25,6 +27,11 @@ def ingest_files(
     judges and reads them in parallel. Labels remove no rows here, since the result would then
     depend on the order of arrival. An unreadable file is reported in ``load_attempts``; once it is
     fixed, ``load`` picks it up.
+
+    Args:
+        batch_bytes: The most bytes of files that one batch admits, unless one file alone is larger.
+            A backlog is worked off in several batches, oldest arrivals first, and the marts are
+            current after each.
     """
     spark = warehouse.spark
     files = FileSystem(spark, source.folder)
@@ -33,17 +40,15 @@ def ingest_files(
 
     def load_batch(batch: DataFrame) -> None:
         days = {layout.day_of(row.path.removeprefix(prefix)) for row in batch.collect()} - {None}
-        now = datetime.now()
-        with warehouse.change() as change:
-            # A replayed batch finds its days recorded, and only finishes the marts.
-            unrecorded = days - recorded_days(warehouse)
-            log_attempts(change, stage_days(change, source, unrecorded, now, by_label=False), now)
+        # A replayed batch finds its days recorded, and only finishes the marts.
+        unrecorded = days - recorded_days(warehouse)
+        reload(warehouse, source, unrecorded, by_label=False, loss_limit=batch_bytes, keep_log=True)
         update_marts(warehouse)
 
     arrivals = (
         runner.file_stream(spark)
         .format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(source.folder, pathGlobFilter=layout.FILE_NAME)
+        .load(source.folder, pathGlobFilter=layout.FILE_NAME, maxBytesPerTrigger=max(batch_bytes, 1))
     )
     return runner.start(arrivals.select("path"), load_batch, checkpoint, every)

@@ -6,6 +6,7 @@ their place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -21,10 +22,14 @@ from meterhouse.session import in_parallel, listing_in_one_wave, local_table, pa
 from meterhouse.storage import FileSystem, join, writer
 from meterhouse.warehouse.tables import Table
 
+# Parquet's summary file, from which Spark takes the schema even of a folder without rows. A stored
+# table has it only while its folder is whole.
+SCHEMA_FILE = "_common_metadata"
+
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Parquet's summary file, from which Spark takes the schema even of a folder without rows.
-_SCHEMA_FILE = "_common_metadata"
+_SCHEMA_ASIDE = "_changing"
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[^/]*$)")
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -76,35 +81,69 @@ class TableFolder:
             writer(rows).parquet(self.path)
 
     def empty(self, dates: Collection[date | None] | None) -> None:
-        """Overwrite some partitions, or the whole table, with no rows."""
-        nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
-
-        def write_no_rows(path: str) -> None:
+        """Overwrite some partitions, or the whole table, with no rows, in one job."""
+        if dates is None or self._entries() <= set(map(self._partition_name, dates)):
             # A partitioned write leaves not even an empty file.
-            writer(nothing).option(_SUCCESS_MARKER, False).partitionBy("part").parquet(path)
+            nothing = self._spark.sql("SELECT 0 AS value, 0 AS part WHERE false")
+            writer(nothing).option(_SUCCESS_MARKER, False).partitionBy("part").parquet(self.path)
+        elif stored := self.dates_with_folders(dates):
+            self._empty_partitions(stored)
 
-        # Erasing active users touches every partition, and then one overwrite does for them all.
-        whole = dates is None or self._entries() <= set(map(self._partition_name, dates))
-        paths = [self.path] if whole else self._partition_paths(dates)
-        in_parallel(self._spark, write_no_rows, paths)
-
-    def take_files(self, other: TableFolder) -> None:
-        """Move in the files of another folder with the same layout."""
+    def take_files(self, other: TableFolder, dates: Collection[date] | None = None) -> None:
+        """Move in the files of another folder with the same layout, or those of some dates."""
 
         def move(name: str) -> None:
             self._files.move_into_place(join(other.path, name), join(self.path, name))
 
+        names = other._entries()
+        if dates is not None:
+            names &= set(map(self._partition_name, dates))
         self._files.make_folder(self.path)
-        in_parallel(self._spark, move, other._entries())
+        in_parallel(self._spark, move, names)
 
-    def keep_schema(self) -> None:
+    def write_ids(self) -> tuple[str, ...]:
+        """The random ids of the writes that made the files, which Spark puts into their names."""
+        files = join(self.path, "*/part-*" if self._table.partitioned else "part-*")
+        return tuple(sorted({_WRITE_ID.search(path)[0] for path in self._files.glob(files)}))
+
+    def write_schema(self, name: str = SCHEMA_FILE) -> None:
         """Store the schema beside the rows, for readers that are not told it."""
-        path = join(self.path, _SCHEMA_FILE)
-        if not self._files.exists(path):
-            content = pa.BufferOutputStream()
-            schema = to_arrow_schema(StructType.fromDDL(ddl(self._table.columns)))
-            pq.write_metadata(schema, content)
-            self._files.write_bytes(path, content.getvalue().to_pybytes())
+        content = pa.BufferOutputStream()
+        pq.write_metadata(to_arrow_schema(StructType.fromDDL(ddl(self._table.columns))), content)
+        self._files.write_bytes(join(self.path, name), content.getvalue().to_pybytes())
+
+    def keep_schema(self) -> None:
+        """Let the schema appear in one step, unless it is there."""
+        if not self._files.exists(join(self.path, SCHEMA_FILE)):
+            self.write_schema(_SCHEMA_ASIDE)
+            self._files.rename(join(self.path, _SCHEMA_ASIDE), join(self.path, SCHEMA_FILE))
+
+    def withdraw_schema(self) -> None:
+        """Tell those readers that the folder is not whole, until ``keep_schema`` is called."""
+        if self._files.exists(join(self.path, SCHEMA_FILE)):
+            self._files.rename(join(self.path, SCHEMA_FILE), join(self.path, _SCHEMA_ASIDE))
+
+    def _empty_partitions(self, dates: Collection[date | None]) -> None:
+        """A dynamic overwrite replaces only the partitions that it writes to, so each gets a blank.
+
+        In CSV a lone null takes no bytes, and Spark's readers skip files without any. These files
+        and their folders, which the overwrite has just made, are then taken away again.
+        """
+        column = self._table.date_column
+        blanks = local_table(self._spark, [(day,) for day in dates], {column: "date"})
+        (
+            writer(blanks.selectExpr(column, "CAST(NULL AS string) AS blank"))
+            .options(partitionOverwriteMode="dynamic", **{_SUCCESS_MARKER: False})
+            .partitionBy(column)
+            .csv(self.path, compression="none")
+        )
+
+        def take_away(partition: str) -> None:
+            for blank in self._files.glob(join(partition, "part-*.csv")):
+                self._files.remove(blank)
+            self._files.remove(partition, with_contents=False)
+
+        in_parallel(self._spark, take_away, self._partition_paths(dates))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Share the many small files of a summary table among the cores."""

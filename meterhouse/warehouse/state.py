@@ -38,7 +38,10 @@ class State:
         broken_rules: The rules that failed the last build; None before the first.
         erased_dates: Operation dates at which the marts still count rows that were erased.
         marts_skip_bad_rows: Whether the marts were last published without the quarantined rows.
+        unpublished_partitions: Raw partitions loaded since the marts were last published, whose
+            rows the marts do not count; None before the first time.
         extensions: The team's own columns, marts and rules; see ``models.extensions``.
+        databases: Where in the catalog the tables' names are registered.
     """
 
     partitioned: list[str] = field(default_factory=list)
@@ -51,10 +54,12 @@ class State:
     broken_rules: list[str] | None = None
     erased_dates: Days = field(default_factory=set)
     marts_skip_bad_rows: bool = False
+    unpublished_partitions: Days | None = None
     extensions: dict[str, object] = field(default_factory=dict)
+    databases: list[str] = field(default_factory=list)
 
     _DAYS = ("deleted_before", "anonymized_before", "built_through")
-    _DAY_SETS = ("stale_partitions", "stale_dates", "erased_dates")
+    _DAY_SETS = ("stale_partitions", "stale_dates", "erased_dates", "unpublished_partitions")
 
     def mark_stale(self, partitions: Collection[date], dates: Collection[date | None]) -> None:
         """Note that raw rows with these operation dates entered or left these partitions."""

@@ -5,8 +5,9 @@ the old files and moving in the new. So a change goes in three steps:
 
 1. *Stage.* The new rows are written to a folder under ``_staging``. The tables are untouched.
 2. *Commit.* One file, moved into that folder, says which tables and dates the rows replace.
-3. *Publish.* What they replace is emptied, and the staged files are moved into place, so rows are
-   written once and no copy of them stays. The ledger comes last, and the staging folder is removed.
+3. *Publish.* The tables' SQL names are switched to the new rows (see ``names``). Then what these
+   replace is emptied, and the staged files are moved into place, so rows are written once and no
+   copy of them stays. The ledger comes last, and the staging folder is removed.
 
 A stop before the commit changes nothing. After it, readers see the staged rows in place of the
 old ones, and the next change begins by publishing them again. There must be one writer at a time.
@@ -20,7 +21,7 @@ import json
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,60 +32,25 @@ from meterhouse.operators.joins import join_null_safe
 from meterhouse.schema import conform
 from meterhouse.session import in_parallel, temporary_settings
 from meterhouse.storage import FileSystem, WorkFolder, join, writer
-from meterhouse.warehouse.folders import TableFolder, read_folder
-from meterhouse.warehouse.state import Days, State, decode_days, encode_days
+from meterhouse.warehouse.folders import TableFolder, no_rows, read_folder
+from meterhouse.warehouse.journal import (
+    ABANDONED,
+    COMMITTED,
+    DRAFT,
+    PUBLISHED,
+    STAGING,
+    Journal,
+    Replacement,
+)
+from meterhouse.warehouse.names import Names, select_from
+from meterhouse.warehouse.state import State
 from meterhouse.warehouse.tables import LEDGER, RAW, Table
 
 log = logging.getLogger(__name__)
 
 _STATE = "_state.json"
-_STAGING = "_staging"
 # Where Spark prepares a dynamic overwrite, inside the table's folder.
 _UNFINISHED_OVERWRITES = ".spark-staging-*"
-# The name of a staging folder's journal tells how far its change has come.
-_DRAFT, _COMMITTED, _PUBLISHED = "draft.json", "committed.json", "published.json"
-_ABANDONED = "abandoned.json"
-
-
-@dataclass(frozen=True)
-class Replacement:
-    """What the staged rows of a table take the place of.
-
-    Attributes:
-        dates: The stored dates that go, or None for the whole table. Staged rows of other dates
-            have nothing in their way, and are simply added.
-    """
-
-    table: Table
-    dates: Days | None
-
-    def emptied_marker(self, staging: str) -> str:
-        """A file that, once it exists, says that the dates have gone and must not go again."""
-        return join(staging, f"{self.table.name}.emptied")
-
-
-@dataclass
-class Journal:
-    """A staging folder, what its rows replace, and the state that holds afterwards."""
-
-    folder: str
-    state: State
-    replacements: dict[str, Replacement] = field(default_factory=dict)
-
-    def to_json(self) -> dict:
-        tables = [
-            {**asdict(item), "dates": encode_days(item.dates)}
-            for item in self.replacements.values()
-        ]
-        return {"state": self.state.to_json(), "tables": tables}
-
-    @classmethod
-    def from_json(cls, folder: str, values: dict) -> Journal:
-        items = [
-            Replacement(Table(**item["table"]), decode_days(item["dates"]))
-            for item in values["tables"]
-        ]
-        return cls(folder, State.from_json(values["state"]), {i.table.name: i for i in items})
 
 
 class Warehouse:
@@ -94,7 +60,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        self._fixed_views: dict[str, Table] = {}
 
     def exists(self) -> bool:
         return self._files.exists(join(self.root, _STATE))
@@ -113,8 +78,8 @@ class Warehouse:
             state = State([table.name for table in partitioned], dict(external or {}))
             for table in (RAW, LEDGER):
                 self.folder(table).keep_schema()
-            self._write_json(join(self.root, f"_{_DRAFT}"), state.to_json())
-            self._files.rename(join(self.root, f"_{_DRAFT}"), join(self.root, _STATE))
+            self._write_json(join(self.root, f"_{DRAFT}"), state.to_json())
+            self._files.rename(join(self.root, f"_{DRAFT}"), join(self.root, _STATE))
         return self
 
     def restore(
@@ -162,45 +127,56 @@ class Warehouse:
         staged = [
             folder
             for folder in self._staging_folders()
-            if not self._files.exists(join(folder, _COMMITTED))
+            if not self._files.exists(join(folder, COMMITTED))
         ]
         unfinished = self._files.glob(join(self.root, "*", _UNFINISHED_OVERWRITES))
         return list(filter(self._files.holds_parquet, staged + unfinished))
 
-    def select_all(self, table: Table) -> str:
-        """SQL for a table's rows that lists its files anew whenever it is used, in any session."""
-        path = self.state().external.get(table.name)
-        location = self._files.qualified(path or self.folder(table).path).replace("`", "``")
-        columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-        return f"SELECT {', '.join(columns)} FROM parquet.`{location}`"
+    def names(self, database: str | None = None) -> Names:
+        """The tables' views in a database of the catalog, or those of this application."""
+        return Names(self.spark, self._files.qualified(self.root), database)
+
+    def publish_name(self, table: Table, names: Names) -> None:
+        """Give a table a view among some names, which shows its last committed rows."""
+        journal = self._current()
+        if table.name in journal.state.external:
+            names.define(table.name, self._select_external(table, journal.state))
+        elif table.name in journal.replacements:
+            names.reserve(table)
+            names.switch_to(journal)
+        elif self._files.exists(self.folder(table).path):
+            names.show_folder(table)
+        else:
+            names.reserve(table)
 
     def expose(self, table: Table) -> None:
-        """Show a table as a view of its name, which follows the changes of every session.
+        """Show a table as a temporary view of its name, which follows every session's changes.
 
-        A table that a stopped run has half published is shown as that run committed it, until it
-        is exposed again or this session finishes the change.
+        It reads the table's registered name if the catalog has one, else the application's.
         """
-        if table.name in self._current().replacements or not self.has(table):
-            self.read(table).createOrReplaceTempView(table.name)
-            self._fixed_views[table.name] = table
+        state = self.state()
+        if table.name in state.external:
+            rows = self._select_external(table, state)
         else:
-            view = f"CREATE OR REPLACE TEMPORARY VIEW {table.name}"
-            self.spark.sql(f"{view} AS {self.select_all(table)}")
-            self._fixed_views.pop(table.name, None)
+            names = next((each for each in self._registered(state) if each.has(table.name)), None)
+            if names is None:
+                self.publish_name(table, names := self.names())
+            rows = f"SELECT * FROM {names.of(table.name)}"
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table.name} AS {rows}")
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """A block whose writes all take effect when it ends, or none of them if it raises."""
         self.create()
         self._recover()
-        staging = WorkFolder(self.spark, join(self.root, _STAGING), "change")
+        staging = WorkFolder(self.spark, join(self.root, STAGING), "change")
         journal = Journal(staging.path, self.state())
         state_before = journal.state.to_json()
         try:
-            self._write_json(join(staging.path, _DRAFT), {})
+            self._write_json(join(staging.path, DRAFT), {})
             change = Change(self, journal)
             yield change
-            change.release()
+            change.complete()
         except BaseException:
             staging.remove()
             raise
@@ -212,6 +188,7 @@ class Warehouse:
     def publish_table(self, replacement: Replacement, staging: str) -> None:
         """Put one table's staged rows in place. Doing so again gives the same table."""
         stored = self.folder(replacement.table)
+        stored.withdraw_schema()
         if replacement.dates != set():
             stored.empty(replacement.dates)
             self._files.write_line(replacement.emptied_marker(staging), "")
@@ -223,42 +200,52 @@ class Warehouse:
         return TableFolder(self.spark, self._files, parent or self.root, table)
 
     def _commit(self, journal: Journal) -> None:
-        draft = join(journal.folder, _DRAFT)
+        draft = join(journal.folder, DRAFT)
         if not self._files.exists(draft):
             raise RuntimeError(f"another writer has started to change {self.root}")
         self._write_json(draft, journal.to_json())
-        self._files.rename(draft, join(journal.folder, _COMMITTED))
+        self._files.rename(draft, join(journal.folder, COMMITTED))
 
     def _publish(self, journal: Journal) -> None:
+        all_names = [*self._registered(journal.state), self.names()]
+        for names in all_names:
+            names.switch_to(journal)
         items = dict(journal.replacements)
         ledger = items.pop(LEDGER.name, None)
         in_parallel(self.spark, lambda i: self.publish_table(i, journal.folder), items.values())
         if ledger:
             self.publish_table(ledger, journal.folder)
         self._write_state(journal.state)
-        self._files.rename(join(journal.folder, _COMMITTED), join(journal.folder, _PUBLISHED))
-        for name in journal.replacements.keys() & self._fixed_views.keys():
-            self.expose(self._fixed_views[name])
+        for names in all_names:
+            names.settle(journal)
+        self._files.rename(join(journal.folder, COMMITTED), join(journal.folder, PUBLISHED))
+
+    def _registered(self, state: State) -> list[Names]:
+        """The names in those databases that this session's catalog has for this warehouse."""
+        return [names for names in map(self.names, state.databases) if names.are_claimed()]
+
+    def _select_external(self, table: Table, state: State) -> str:
+        return select_from(table, self._files.qualified(state.external[table.name]))
 
     def _recover(self) -> None:
         """Finish a change that was committed, and keep any other from ever committing."""
         for folder in self._staging_folders():
-            if self._files.exists(join(folder, _DRAFT)):
-                self._files.rename(join(folder, _DRAFT), join(folder, _ABANDONED))
+            if self._files.exists(join(folder, DRAFT)):
+                self._files.rename(join(folder, DRAFT), join(folder, ABANDONED))
         journal = self._current()
         if journal.folder:
             log.warning("Publishing the change that stopped in %s", journal.folder)
             self._publish(journal)
 
     def _staging_folders(self) -> list[str]:
-        staging = join(self.root, _STAGING)
+        staging = join(self.root, STAGING)
         return [join(staging, n) for n in self._files.names(staging) if n.startswith("change-")]
 
     def _current(self) -> Journal:
         """The committed change that is not yet published, or else one that replaces nothing."""
         for folder in self._staging_folders():
-            if self._files.exists(join(folder, _COMMITTED)):
-                journal = Journal.from_json(folder, self._read_json(join(folder, _COMMITTED)))
+            if self._files.exists(join(folder, COMMITTED)):
+                journal = Journal.from_json(folder, self._read_json(join(folder, COMMITTED)))
                 for name, item in journal.replacements.items():
                     if self._files.exists(item.emptied_marker(folder)):
                         journal.replacements[name] = replace(item, dates=set())
@@ -287,7 +274,7 @@ class Warehouse:
         self._write_json(join(self.root, _STATE), state.to_json())
 
     def _read_json(self, path: str) -> dict:
-        return json.loads(self._files.first_line(path))
+        return json.loads(*self._files.first_lines(path, 1))
 
     def _write_json(self, path: str, values: dict) -> None:
         self._files.write_line(path, json.dumps(values))
@@ -307,45 +294,54 @@ class Change:
         self._journal = journal
         self._held: list[WorkFolder] = []
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once, for use until the change ends."""
+    def work_folder(self) -> str:
+        """A new folder that lasts until the change ends, from which files can move into it."""
         folder = WorkFolder(self.spark, self._journal.folder, "held")
         self._held.append(folder)
-        writer(rows).parquet(folder.path)
-        return self.spark.read.schema(rows.schema).parquet(folder.path)
+        return folder.path
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use until the change ends."""
+        path = self.work_folder()
+        writer(rows).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def staged(self, table: Table) -> TableFolder:
+        """The folder of a table's staged rows."""
+        return self.warehouse.folder(_laid_out(table, self.state), self._journal.folder)
 
-    def release(self) -> None:
-        """Remove the held rows before the commit, so that a stop after it leaves none behind."""
+    def complete(self) -> None:
+        """Make the staged folders fit to be read by name, and leave no other rows beside them."""
         while self._held:
             self._held.pop().remove()
+        for name, item in self._journal.replacements.items():
+            staged = self.staged(item.table)
+            staged.write_schema()
+            self._journal.replacements[name] = replace(item, write_ids=staged.write_ids())
 
     def replace(
-        self, table: Table, rows: DataFrame, dates: Collection[date | None] | None = None
+        self, table: Table, rows: DataFrame | None, dates: Collection[date | None] | None = None
     ) -> TableFolder:
-        """Stage rows to replace a table, or only some of its dates, and return their folder.
+        """Stage rows, or none, to replace a table or some of its dates, and return their folder.
 
         All rows must have one of the dates. A date without rows is emptied. For a table that is
         not partitioned, the folder also gets the rows of the other dates.
         """
-        if table.name in self.state.external:
-            raise PermissionError(f"{table.name} is an external table and cannot be changed")
-        if table.name in self._journal.replacements:
-            raise ValueError(f"{table.name} is already replaced in this change")
         table = _laid_out(table, self.state)
-        rows, stored = conform(rows, table.columns), self.warehouse.folder(table)
+        stored = self.warehouse.folder(table)
         if stored.is_empty():
-            replacement = Replacement(table, set())
-        elif dates is not None and table.partitioned:
-            replacement = Replacement(table, stored.dates_with_folders(dates))
-        else:
-            replacement = Replacement(table, None)
-            if dates is not None:
-                others = stored.read().where(~is_one_of(table.date_column, dates))
-                rows = others.unionByName(rows).hint("rebalance")
-        staged = self.warehouse.folder(table, self._journal.folder)
-        staged.write(rows)
-        self._journal.replacements[table.name] = replacement
-        return staged
+            return self._stage(Replacement(table, set()), rows)
+        if dates is None:
+            return self._stage(Replacement(table, None), rows)
+        if table.partitioned:
+            return self._stage(Replacement(table, stored.dates_with_folders(dates)), rows)
+        rows = no_rows(self.spark, table.columns) if rows is None else conform(rows, table.columns)
+        others = stored.read().where(~is_one_of(table.date_column, dates))
+        return self._stage(Replacement(table, None), others.unionByName(rows).hint("rebalance"))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Stage rows to be added to a table."""
+        self._stage(Replacement(_laid_out(table, self.state), set()), rows)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Stage rows to replace the stored rows that have their keys, null matching null."""
@@ -354,3 +350,15 @@ class Change:
             dates = distinct_dates(rows, table.date_column)
         kept = join_null_safe(self.warehouse.read(table, dates), rows, keys, "left_anti")
         self.replace(table, kept.unionByName(conform(rows, table.columns)).hint("rebalance"), dates)
+
+    def _stage(self, replacement: Replacement, rows: DataFrame | None) -> TableFolder:
+        table = replacement.table
+        if table.name in self.state.external:
+            raise PermissionError(f"{table.name} is an external table and cannot be changed")
+        if table.name in self._journal.replacements:
+            raise ValueError(f"{table.name} is already replaced in this change")
+        staged = self.staged(table)
+        if rows is not None:
+            staged.write(conform(rows, table.columns))
+        self._journal.replacements[table.name] = replacement
+        return staged

@@ -42,6 +42,10 @@ QUARANTINE = Table(
     "quarantined_billing", {**RAW_COLUMNS, "null_columns": "array<string>"}, "partition_date"
 )
 
+# Rows that loads have taken from the raw table but the published marts still count, kept until the
+# marts are next published. Erasure and retention reach them too; see ``plans.coverage``.
+SUPERSEDED = Table("superseded_billing", RAW_COLUMNS, "partition_date", partitioned=True, bulk=True)
+
 # A Bloom filter of each raw partition's users. Once it exists, it follows every change of them.
 USER_INDEX = Table(
     "user_index",

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.schema import RAW_COLUMNS
+from meterhouse.schema import ERASURE_REQUEST_COLUMNS, RAW_COLUMNS
 from meterhouse.session import local_table
 from meterhouse.sources.layout import daily_path
 from meterhouse.warehouse import LEDGER, Table, Warehouse
@@ -62,6 +62,11 @@ def raw_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return local_table(spark, rows, RAW_COLUMNS)
 
 
+def requests(spark: SparkSession, *users: int | None) -> DataFrame:
+    rows = [(number, user, datetime(2024, 7, 1)) for number, user in enumerate(users)]
+    return local_table(spark, rows, ERASURE_REQUEST_COLUMNS)
+
+
 class DailyFolder:
     """A source folder for a test to fill."""
 
@@ -90,6 +95,12 @@ def files_of(warehouse: Warehouse, table: Table, day: date | None = None) -> set
     return set(folder.rglob("*.parquet"))
 
 
+def spoil(warehouse: Warehouse, table: Table, day: date) -> None:
+    """Put made-up bytes in place of a partition's files, so that any job that opens it fails."""
+    for path in files_of(warehouse, table, day):
+        path.write_bytes(b"not Parquet")
+
+
 def stored_values(warehouse: Warehouse, column: str) -> set:
     """A column's values in any file under the warehouse's root, hidden folders included."""
     tables = (pq.ParquetFile(path).read() for path in Path(warehouse.root).rglob("*.parquet"))

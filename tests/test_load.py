@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,6 +11,7 @@ from meterhouse.plans.build import update_marts
 from meterhouse.plans.load import load, reload, unload
 from meterhouse.plans.refresh import refresh
 from meterhouse.sources.daily_files import Source
+from meterhouse.sources.scan import Scan
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from tests.compare import assert_rows, rows_of
 from tests.days import JAN1, JAN2, JAN3, JAN4, files_of, ledger_counts, line, raw_frame, row
@@ -157,8 +157,8 @@ def test_loads_equal_loading_one_day_after_another(warehouse, folder, source, se
 def test_failed_write_stops_the_run_and_changes_nothing(loaded, folder, source, monkeypatch):
     before = rows_of(loaded.read(RAW))
     folder.write(JAN1, [line(JAN1)])
-    failing = source.read([JAN1]).where("raise_error('made-up disk error') IS NULL")
-    monkeypatch.setattr(source, "scan", lambda days: nullcontext((source.check(days), failing)))
+    lines, failure = Scan.lines, "raise_error('made-up disk error') IS NULL"
+    monkeypatch.setattr(Scan, "lines", lambda scan: lines(scan).where(failure))
 
     with pytest.raises(Exception, match="disk"):
         reload(loaded, source, [JAN1])

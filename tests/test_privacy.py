@@ -19,8 +19,6 @@ from meterhouse.privacy import erasure, exposure, queries, retention, schedule,
 from meterhouse.privacy.classes import Privacy
 from meterhouse.quality.audits import audit_loads
 from meterhouse.quality.quarantine import publish_without_bad_rows
-from meterhouse.schema import ERASURE_REQUEST_COLUMNS
-from meterhouse.session import local_table
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 from meterhouse.warehouse.tables import QUARANTINE
 from tests.compare import assert_rows, rows_of, run_sql
@@ -34,6 +32,7 @@ from tests.days import (
     ledger_counts,
     line,
     raw_frame,
+    requests,
     row,
     stored_values,
 )
@@ -49,11 +48,6 @@ def built(warehouse, folder, source) -> Warehouse:
     return warehouse
 
 
-def requests(spark, *users):
-    rows = [(number, user, datetime(2024, 7, 1)) for number, user in enumerate(users)]
-    return local_table(spark, rows, ERASURE_REQUEST_COLUMNS)
-
-
 def test_erasure_rewrites_only_partitions_with_such_rows_and_only_once(spark, built):
     untouched = files_of(built, RAW, JAN1)
     removed = erasure.erase(built, requests(spark, 4, 4, None, 77))

@@ -8,7 +8,8 @@ import pytest
 
 from meterhouse.models import catalog, documentation
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART, usage_totals
-from meterhouse.models.rules import RULED_RAW_COLUMNS, check
+from meterhouse.models.rules import check
+from meterhouse.models.views import RULED_RAW_COLUMNS
 from meterhouse.plans.build import BuildFailed, build, draft_mart, replace_mart, update_marts
 from meterhouse.plans.load import load, reload
 from meterhouse.plans.refresh import attempt_history, refresh, scheduled_run

@@ -17,9 +17,10 @@ from meterhouse.functions import records
 from meterhouse.schema import SOURCE_COLUMNS
 from meterhouse.session import local_table, temporary_settings
 from meterhouse.sources import diagnosis, download, layout
-from meterhouse.sources.daily_files import FileCheck, read_daily_files
+from meterhouse.sources.daily_files import read_daily_files
 from meterhouse.sources.exploration import compare_path_with_labels, explore
 from meterhouse.sources.fetch import fetch
+from meterhouse.sources.scan import FileCheck
 from tests.compare import assert_rows, rows_of
 from tests.days import JAN1, JAN2, JAN3, line, row
 from tests.exports import HEADER, MALFORMED_LINES, ODD_BUT_WELL_FORMED_LINES, to_line

@@ -25,6 +25,7 @@ from tests.days import (
     JAN1,
     JAN2,
     JAN3,
+    JAN4,
     REGION_ROWS,
     SECOND_DAY,
     TIER_ROWS,
@@ -75,6 +76,21 @@ def test_files_are_taken_once_in_any_order(warehouse, folder, source, tmp_path):
     assert_rows(causes, [(JAN3, "1 of 1 lines are malformed")])
 
 
+def test_backlog_is_taken_whole_in_batches_of_bounded_bytes(warehouse, folder, source, tmp_path):
+    files = {JAN1: FIRST_DAY, JAN2: SECOND_DAY, JAN3: ["broken"] * 1000, JAN4: []}
+    sizes = {day: folder.write(day, lines).stat().st_size for day, lines in files.items()}
+    limit, checkpoint = sizes[JAN2] + sizes[JAN4], tmp_path / "checkpoint"
+    ingest_files(warehouse, source, str(checkpoint), batch_bytes=limit).awaitTermination()
+
+    tried = warehouse.read(LOAD_ATTEMPTS).groupBy("run_at").agg({"partition_date": "collect_list"})
+    batches = [days for _, days in tried.collect()]
+    assert sorted(day for days in batches for day in days) == list(files)
+    assert all(len(days) == 1 or sum(map(sizes.get, days)) <= limit for days in batches)
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == len(batches) >= 3
+    assert_rows(warehouse.read(REGION_MART.table), REGION_ROWS)
+    assert_rows(warehouse.read(TIER_MART.table), TIER_ROWS)
+
+
 def test_mart_revises_old_days_for_late_rows(spark, warehouse, tmp_path):
     first = [row(JAN1), row(JAN2, timestamp=None, credit_usage=None)]
     second = [row(JAN3, timestamp=datetime(2024, 1, 1), success=False)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -151,6 +151,24 @@ def test_rows_are_written_once(spark, filled, dates):
     assert {path.name for path in files_of(filled, RAW, JAN1)} == names
 
 
+def test_any_number_of_partitions_is_emptied_by_one_job(spark, warehouse):
+    days = [JAN1 + timedelta(days=n) for n in range(12)]
+    warehouse.restore(raw_frame(spark, map(row, days)))
+    untouched, context = files_of(warehouse, RAW, days[-1]), spark.sparkContext
+    for emptied in (days[:1], days[1:-1]):
+        with warehouse.change() as change:
+            change.replace(RAW, None, emptied)
+            context.setJobGroup(group := f"emptying {len(emptied)} days", "")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+    left = Path(warehouse.root, RAW.name).glob("partition_date=*")
+    assert {path for folder in left for path in (folder, *folder.iterdir())} == {
+        path for file in untouched for path in (file, file.parent)
+    }
+    assert_rows(warehouse.read(RAW), [row(days[-1])])
+
+
 def test_half_moved_folder_is_completed(spark, tmp_path):
     for name in ("staged/a", "staged/b", "table/c"):
         (tmp_path / name).parent.mkdir(exist_ok=True)
