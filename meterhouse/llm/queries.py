@@ -19,6 +19,7 @@ from meterhouse.llm import (
     language,
     packing,
     quality,
+    repetition,
     substrings,
     token_counts,
     urls,
@@ -83,6 +84,11 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def rule_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether the rules keep it."""
+    return repetition.apply_rules(_texts(spark, corpus)).drop("text")
+
+
 def unigram_token_counts(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's number of tokens in the best segmentation into 32,000 scored pieces."""
     vocabulary = token_counts.sentencepiece_vocabulary(read_tokenizer(COUNTING_TOKENIZER))
