@@ -5,9 +5,10 @@ Unless one says otherwise, a null text counts as empty, every input row gives on
 the results are added as columns. Other columns pass through, but for those named like a result.
 
 * Reading and writing: ``warc``.
-* Filtering: ``urls``, ``language``, ``quality``, ``decontamination``.
+* Filtering: ``urls``, ``language``, ``quality``, ``repetition``, ``decontamination``.
 * Deduplication: ``jaccard``, ``fingerprints``, ``substrings``.
 * Tokens: ``token_counts``, ``packing``.
+* Mining: ``negatives``, ``spelling``.
 
 Nothing else in the library depends on this package.
 """
