@@ -218,13 +218,29 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._folder = WorkFolder(spark, shared_folder(spark), purpose)
         self._names = map(str, itertools.count())
+        self._spark = spark
+        self._catalog_names: list[str] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
+        for name in self._catalog_names:
+            self._spark.sql(f"DROP TABLE {name}")
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, but the result can only be read within the block."""
         return write_table(rows, join(self._folder.path, next(self._names)))
+
+    def keep_in_buckets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``keep``, for rows that are joined on the keys again and again without a shuffle.
+
+        Only the catalog can tell Spark about buckets, so it has a name for them within the block.
+        """
+        count = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        name, path = f"scratch_{uuid.uuid4().hex}", join(self._folder.path, next(self._names))
+        bucketed = rows.repartition(count, *keys).write.bucketBy(count, *keys)
+        bucketed.saveAsTable(name, "parquet", path=FileSystem(self._spark, path).qualified(path))
+        self._catalog_names.append(name)
+        return self._spark.table(name)

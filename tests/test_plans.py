@@ -103,6 +103,15 @@ def test_index_of_one_large_date_is_split_among_tasks(spark):
         assert len(storage.materialize(index_users(users), "index").inputFiles()) > 1
 
 
+def test_rows_kept_in_buckets_are_joined_where_they_lie(spark, plan_of):
+    tables = spark.sql("SHOW TABLES").count()
+    with storage.Scratch(spark, "test") as scratch:
+        kept = scratch.keep_in_buckets(spark.range(100), ["id"])
+        joined = kept.join(spark.range(50, 200, numPartitions=2).hint("merge"), "id")
+        assert plan_of(joined).count("Exchange") == 1 and joined.count() == 50
+    assert spark.sql("SHOW TABLES").count() == tables
+
+
 def test_work_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in storage.materialize(spark.range(3), "test").inputFiles())
