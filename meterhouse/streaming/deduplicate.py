@@ -49,7 +49,8 @@ def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
         # For a small batch, not even the stored digests need to be shuffled.
         wanted = F.broadcast(batch.select(F.xxhash64("digest").alias("wanted")))
         seen = seen.join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
-    return batch.distinct().join(seen, "digest", "left_anti")
+    # Both steps go by the digest, so they share one shuffle.
+    return batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti")
 
 
 def read_operations(spark: SparkSession, path: str) -> DataFrame:
