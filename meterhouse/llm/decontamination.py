@@ -11,46 +11,19 @@ case, which finds copies whose case has changed. Everything here is plain Spark
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import identified_texts, look_up, row_keys, sized
+from meterhouse.llm.templates import NAME, NUMBER, UNIT, placeholder, tokens
 from meterhouse.storage import Scratch, materialize
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# A number with its separators, a word, or a sign that is a unit. Other punctuation is dropped.
-_TOKEN = r"[0-9]++(?:[.,][0-9]++)*+|[\p{L}\p{M}]++|[\p{Sc}%°]"
-
-# English words for numbers.
-_NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
-
-# Units of length, mass, volume, time and money, which also count with a plural s.
-_UNIT_WORDS = """
-    millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile acre
-    milligram gram kilogram tonne ton ounce pound milliliter liter millilitre litre pint gallon
-    second minute hour day week month year cent dollar euro degree
-""".split()
-
-# Signs, abbreviations and irregular forms of units.
-_UNIT_SIGNS = """
-    $ € £ ¥ % ° percent mm cm km inch inches foot feet ft mg kg lb lbs oz ml sec min hr hrs mph kph
-    yen usd eur gbp
-""".split()
-
-# English words that often start a sentence and are not names.
-_SENTENCE_STARTERS = """
-    a after all an and are as at before but by calculate can compute did do does each every find for
-    from given he her his how i if in is it its let of on or she so solve suppose that the their
-    then there these they this to was we were what when where which who why will with you
-""".split()
-
-_UNITS = [*_UNIT_WORDS, *(f"{unit}s" for unit in _UNIT_WORDS), *_UNIT_SIGNS]
-_MATCH = ["doc_id", "version", "item_id", "item_length"]
+# No stock phrase is this long, so a passage that several questions are about still counts.
+_PASSAGE_TOKENS = 50
+_ITEM = ["item_id", "item_length"]
+_MATCH = ["doc_id", "version", *_ITEM]
 
 
 def find_contamination(
@@ -59,13 +32,15 @@ def find_contamination(
     window: int = 8,
     min_tokens: int = 13,
     min_consistency: float = 0.75,
+    stock_items: int = 3,
 ) -> DataFrame:
     """Add to each document whether it is ``contaminated``, and by which ``item_ids``.
 
     A document holds an item if consistent matches cover ``min_tokens`` of the item's tokens, or
-    all of a shorter item. An item with fewer tokens than a window is too short to tell from
-    ordinary text and matches nothing, nor does a null text or an item without an id. A row without
-    a ``doc_id`` is clean. Repeated rows get the same answer.
+    all of a shorter item. One of under half a window, such as "Yes", is part of any ordinary text,
+    so it counts only where it is the whole document. A null or empty text matches nothing, nor
+    does an item without an id. A row without a ``doc_id`` is clean. A very long text is searched
+    whole, repeated rows get the same answer, and an empty table stays empty.
 
     Slots alone would fit any table. So matches with changed values count if, lined up, they hold
     half a window of literal words, or are the whole item and hold at least one.
@@ -74,12 +49,14 @@ def find_contamination(
         items: The benchmark, with ``item_id`` and ``text``.
         min_consistency: 1 asks that the slots' values map one to one. The default forgives some
             chance, as when two equal numbers of the item become different ones.
+        stock_items: A window that so many items with different templates share is a stock phrase,
+            such as "which of the following", and its tokens do not count towards ``min_tokens``.
 
     Returns:
         The rows with those two columns, and with the largest share of an item that is covered as
         ``item_coverage``.
     """
-    leaks = find_leaks(docs, items, window, min_tokens, min_consistency)
+    leaks = find_leaks(docs, items, window, min_tokens, min_consistency, stock_items)
     by_row = leaks.groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("coverage").alias("share")
     )
@@ -99,6 +76,7 @@ def find_leaks(
     window: int = 8,
     min_tokens: int = 13,
     min_consistency: float = 0.75,
+    stock_items: int = 3,
 ) -> DataFrame:
     """One row per document and item that it holds, with the item's ``coverage``.
 
@@ -106,83 +84,107 @@ def find_leaks(
     """
     with Scratch(docs.sparkSession, "benchmark") as scratch:
         index = scratch.keep(_item_windows(items, window))
-        matches = _matches(identified_texts(docs), index, window, scratch)
+        matches = _matches(identified_texts(docs), index.drop("family"), window, scratch)
         alignments = _alignments(matches, window)
         consistent = alignments.where(F.col("consistency") >= min_consistency)
-        covered = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
         # A list in a verbatim copy also fits itself when shifted, but only in part.
         longest_changed = F.max_by("changed", F.struct(F.size("places"), "changed"))
         changed = F.bool_or(F.col("changed") & F.col("firm_only")) | longest_changed
+        held = consistent.groupBy(*_MATCH).agg(
+            _union("places").alias("places"), changed.alias("changed")
+        )
+        stock = sized(scratch.keep(_stock_places(index, stock_items)))
+        coverage = F.size("places") / F.col("item_length")
         leaks = (
-            consistent.groupBy(*_MATCH)
-            .agg(covered.alias("covered"), changed.alias("reparameterised"))
-            .where(F.col("covered") >= F.least(F.lit(min_tokens), "item_length"))
-            .withColumn("coverage", F.col("covered") / F.col("item_length"))
+            held.join(stock, _ITEM, "left")
+            .where(_covers_enough(min_tokens))
+            .groupBy("doc_id", "version", "item_id")
+            .agg(F.bool_or("changed").alias("reparameterised"), F.max(coverage).alias("coverage"))
         )
-        return materialize(leaks.drop("covered", "item_length"), "leaks")
+        return materialize(leaks, "leaks")
 
 
-def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+def _union(lists: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
-def placeholder(token: Column, lowered: Column) -> Column:
-    """A token's typed slot, or else the token in lower case."""
-    # Digits sort before ":" and "a". Most tokens are plain words, which one test settles.
-    plain = (token == lowered) & (token >= "a") & ~lowered.isin([*_NUMBER_WORDS, *_UNITS])
-    return (
-        F.when(plain, lowered)
-        .when(((token >= "0") & (token < ":")) | lowered.isin(_NUMBER_WORDS), NUMBER)
-        .when(lowered.isin(_UNITS), UNIT)
-        .when((token != lowered) & ~lowered.isin(_SENTENCE_STARTERS), NAME)
-        .otherwise(lowered)
+def _item_places() -> Column:
+    return F.sequence("item_place", F.col("item_place") + F.size("slots") - 1)
+
+
+def _stock_places(index: DataFrame, stock_items: int) -> DataFrame:
+    """For each item that has stock phrases, the places of their tokens as ``stock``."""
+    uses = index.where("firm").groupBy("key").agg(F.count_distinct("family").alias("families"))
+    shared = index.join(uses.where(F.col("families") >= stock_items), "key", "semi")
+    return shared.groupBy(*_ITEM).agg(_union(_item_places()).alias("stock"))
+
+
+def _covers_enough(min_tokens: int) -> Column:
+    """Whether the matched ``places`` of an item make a leak, given its ``stock`` places."""
+    length, stock = F.col("item_length"), F.coalesce("stock", F.array())
+    own, own_length = F.size(F.array_except("places", stock)), length - F.size(stock)
+
+    def at_least(count: Column, wanted: int, available: Column) -> Column:
+        return (count > 0) & (count >= F.least(F.lit(wanted), available))
+
+    return at_least(F.size("places"), min_tokens, length) & (
+        at_least(own, min_tokens, own_length) | at_least(F.size("places"), _PASSAGE_TOKENS, length)
     )
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """Two rows per window: with the hash of its template as ``key``, and with that of its words."""
-    place = F.col("place")
+def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Two rows per window: with the hash of its template as ``key``, and with that of its words.
+
+    There are windows of each of the lengths. A text that is shorter is one window.
+    """
+    place, length = F.col("place"), F.col("length")
 
     def key(column: str) -> Column:
-        return F.xxhash64(F.slice(column, place + 1, window))
+        return F.xxhash64(F.slice(column, place + 1, length))
 
-    starts = F.size("words") - window
+    fitting = F.array_distinct(F.array(*(F.least(F.lit(n), F.size("words")) for n in lengths)))
     # Exploding a list of one keeps the optimizer from tokenizing again wherever a list is used.
     return (
         texts.withColumn("tokens", F.explode(F.array(tokens(F.col("text")))))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", placeholder))
-        .withColumn("place", F.explode(F.when(starts >= 0, F.sequence(F.lit(0), starts))))
+        .withColumn("length", F.explode(F.array_remove(fitting, 0)))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
         .withColumn("key", F.explode(F.array(key("template"), key("words"))))
-        .withColumn("values", F.slice("words", place + 1, window))
+        .withColumn("values", F.slice("words", place + 1, length))
         .drop("text", "tokens")
     )
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The items' windows by key.
+    """The items' windows by key, each with the hash of its item's whole template as ``family``.
 
     A ``firm`` one is word for word or at most half slots, and a ``bare`` one is nothing but slots.
     """
     texts = items.select("item_id", "text").dropna().distinct()
-    shape = F.slice("template", F.col("place") + 1, window)
+    family = F.xxhash64(F.transform(tokens(F.col("text")), lambda t: placeholder(t, F.lower(t))))
+    # Case decides which words make up one name, so copies in other cases have other tokens.
+    cases = F.array_distinct(F.array("text", F.lower("text"), F.initcap("text")))
+    cased = texts.withColumn("family", family).select(
+        "item_id", "family", F.posexplode(cases).alias("recased", "text")
+    )
+    shape = F.slice("template", F.col("place") + 1, F.col("length"))
     slots = F.transform(shape, lambda token: token.isin(NUMBER, NAME, UNIT))
     literal = F.col("key") == F.xxhash64("values")
     n_slots = F.size(F.array_remove("slots", False))
     return (
-        _windows(texts, window)
-        .withColumn("slots", slots)
-        .select(
-            "key",
-            "item_id",
-            F.size("words").alias("item_length"),
-            F.col("place").alias("item_place"),
-            F.col("values").alias("item_values"),
-            "slots",
-            (literal | (n_slots <= window // 2)).alias("firm"),
-            (~literal & (n_slots == window)).alias("bare"),
+        _windows(cased, [window])
+        .where((F.col("recased") == 0) | literal)
+        .withColumn("item_length", F.size("words"))
+        .groupBy("key", *_ITEM, "family", "place", "values")
+        .agg(F.min_by(slots, "recased").alias("slots"))
+        .withColumns(
+            {
+                "firm": literal | (2 * n_slots <= F.size("slots")),
+                "bare": ~literal & (n_slots == F.size("slots")),
+            }
         )
-        .distinct()
+        .withColumnsRenamed({"place": "item_place", "values": "item_values"})
     )
 
 
@@ -194,7 +196,10 @@ def _matches(texts: DataFrame, index: DataFrame, window: int, scratch: Scratch)
     """
     shift = (F.col("place") - F.col("item_place")).alias("shift")
     columns = [*_MATCH, shift, "item_place", "item_values", "values", "slots", "firm"]
-    found = _windows(texts, window).join(sized(index.where(~F.col("bare"))), "key").select(columns)
+    # Each length of a short item costs the documents a further key per token.
+    lengths = {window, *(row[0] for row in index.select(F.size("slots")).distinct().collect())}
+    lengths = sorted(length for length in lengths if 2 * length >= window)
+    found = _windows(texts, lengths).join(sized(index.where(~F.col("bare"))), "key").select(columns)
     bare = index.where("bare")
     if bare.isEmpty():
         return found
@@ -202,13 +207,13 @@ def _matches(texts: DataFrame, index: DataFrame, window: int, scratch: Scratch)
     found = scratch.keep(found)
     shifts = found.where(F.array_contains("slots", False)).select(*_MATCH, "shift").distinct()
     wanted = scratch.keep(
-        shifts.join(sized(bare), ["item_id", "item_length"])
+        shifts.join(sized(bare), _ITEM)
         .withColumn("place", F.col("shift") + F.col("item_place"))
         .drop("shift")
     )
     row = list(row_keys())
     candidates = texts.join(sized(scratch.keep(wanted.select(row).distinct())), row, "semi")
-    more = _windows(candidates, window).join(sized(wanted), [*row, "place", "key"])
+    more = _windows(candidates, lengths).join(sized(wanted), [*row, "place", "key"])
     return found.unionByName(more.select(columns))
 
 
@@ -219,7 +224,7 @@ def _alignments(matches: DataFrame, window: int) -> DataFrame:
     on the firm ones alone, so that a quotation still counts when unrelated values follow it.
     """
     filled = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda slot: slot["slots"])
-    places = F.sequence("item_place", F.col("item_place") + window - 1)
+    places = _item_places()
     worded = F.filter(places, lambda _, at: ~F.col("slots")[at])
     firm_only = F.explode(F.array_distinct(F.array(F.lit(False), "firm")))
     pairs, literals = F.col("pairs"), F.col("literals")
@@ -233,9 +238,9 @@ def _alignments(matches: DataFrame, window: int) -> DataFrame:
         matches.withColumn("firm_only", firm_only)
         .groupBy(*_MATCH, "shift", "firm_only")
         .agg(
-            F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"),
-            F.size(F.array_distinct(F.flatten(F.collect_set(worded)))).alias("literals"),
+            _union(places).alias("places"),
+            _union(filled).alias("pairs"),
+            F.size(_union(worded)).alias("literals"),
         )
         .where(F.col("firm_only") | (literals >= window / 2) | (whole & (literals > 0)))
         .withColumn("consistency", F.coalesce(one_to_one, F.lit(1.0)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from meterhouse.llm import queries, tables
+from meterhouse.llm import decontamination, queries, tables
 from meterhouse.llm.decontamination import find_contamination, find_leaks
 from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes
 
@@ -30,15 +32,15 @@ def test_copies_and_consistent_variants_are_caught(spark, monkeypatch, broadcast
         (6, MUDDLED),
         (7, " ".join(ORIGINAL.split()[10:20])),
         (8, " ".join(map(str, range(100, 200)))),
-        (9, "too short to tell"),
+        (9, "shorter than a window"),
     ]
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, " ".join(map(str, range(20)))), (3, rows[8][1])]
     items += [(4, None), (None, rows[5][1])]
     leaks = find_leaks(frame(spark, rows), frame(spark, items, ITEMS)).collect()
 
-    assert {r.item_id for r in leaks} == {1}
+    assert {r.item_id for r in leaks} == {1, 3}
     changed = {r.doc_id: r.reparameterised for r in leaks}
-    assert changed == {1: False, 2: True, 3: False, 4: False, 5: True}
+    assert changed == {1: False, 2: True, 3: False, 4: False, 5: True, 9: False}
     assert [r.doc_id for r in leaks if r.coverage < 1] == [4]
 
 
@@ -79,6 +81,57 @@ def test_questions_dense_in_slots_are_caught_and_tables_are_not(spark, monkeypat
     }
 
 
+def leaks_of(spark, texts, items) -> set[tuple[int, int]]:
+    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_short_unspaced_and_recased_items_are_caught(spark):
+    story = "On the way home Mary Jane met John Smith and asked him about the price of tea."
+    items = ["What is the capital of Burkina Faso?", "小明有3个苹果，又买了5个，他现在有几个苹果？", "Yes", story]
+    held = {
+        f"{prose(1, 20)}. What is the capital of Burkina Faso? {prose(2, 20)}": 0,
+        "what is the capital of burkina faso": 0,
+        "What is the capital gain on a sale?": None,
+        "练习：小明有12个苹果，又买了7个，他现在有几个苹果？答案见下页。": 1,
+        "yes!": 2,
+        "Yes, that is so.": None,
+        **dict.fromkeys([story.lower(), story.upper(), story.title()], 3),
+    }
+    expected = {(n, item) for n, item in enumerate(held.values()) if item is not None}
+    assert leaks_of(spark, held, items) == expected
+
+
+def test_stock_phrases_do_not_count_but_shared_passages_and_templates_do(spark):
+    phrase = "Which of the following is the best description of the main idea of"
+    items = [f"{phrase} {prose(n, 6)}?" for n in range(3)]
+    items += [f"{prose(9, 60)} {prose(10 + n, 15)}?" for n in range(3)]
+    items += [ORIGINAL.replace("12", str(n)) for n in range(20, 23)]
+    texts = [f"{phrase} this poem?", items[0], prose(9, 60), " ".join(ORIGINAL.split()[10:25])]
+    assert leaks_of(spark, texts, items) == {(1, 0), (2, 3), (2, 4), (2, 5), (3, 6), (3, 7), (3, 8)}
+
+
+def test_generated_variants_leak_just_if_their_values_map_one_to_one(spark):
+    # Every window has several slots, and all must fit, so only whole questions can match.
+    question = "{} pays {} to {} and later {} gives {} back to {} after all"
+    names = ["Tom", "Mary Jane", "John Smith", "Anne-Marie"]
+    amounts = {"$20": (20, "$"), "$5": (5, "$"), "30 dollars": (30, "d"), "8 dollars": (8, "d")}
+    amounts |= {"twenty-five euros": (25, "e"), "two hundred euros": (200, "e")}
+    amounts["£3 million"] = (3e6, "£")
+    rng = random.Random(0)
+    kinds = [names, list(amounts), names, names, list(amounts), names]
+    fills = [[rng.choice(kind) for kind in kinds] for _ in range(300)]
+
+    def one_to_one(a: list[str], b: list[str]) -> bool:
+        ours, theirs = ([v for value in each for v in amounts.get(value, [value])] for each in (a, b))
+        return len(set(zip(ours, theirs))) == len(set(ours)) == len(set(theirs))
+
+    texts = [(n, question.format(*fill)) for n, fill in enumerate(fills)]
+    found = find_leaks(frame(spark, texts), frame(spark, texts[:8], ITEMS), 16, 16, 1).collect()
+    expected = {(n, m) for n in range(300) for m in range(8) if one_to_one(fills[n], fills[m])}
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 50
+
+
 def test_odd_rows(spark):
     rows = [(1, ORIGINAL), (1, ORIGINAL), (1, "another text"), (None, ORIGINAL)]
     rows += enumerate(ODD_TEXTS, start=10)
@@ -94,7 +147,16 @@ def test_empty_tables(spark, docs, items):
     assert [r.contaminated for r in found] == [False] * len(docs)
 
 
-def test_query_flags_the_documents_that_quote_an_item_and_runs_no_python(spark, corpus):
+def test_query_flags_the_documents_that_quote_an_item_and_runs_no_python(
+    spark, corpus, monkeypatch
+):
+    plans, materialize = [], decontamination.materialize
+
+    def note_plan(rows, purpose):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(decontamination, "materialize", note_plan)
     items = [item["text"].split() for item in table(corpus, "benchmark")]
     runs = {" ".join(words[at : at + 13]) for words in items for at in range(len(words) - 12)}
     texts = {doc["doc_id"]: " ".join(doc["text"].split()) for doc in table(corpus, "documents")}
@@ -102,4 +164,6 @@ def test_query_flags_the_documents_that_quote_an_item_and_runs_no_python(spark,
     found = queries.benchmark_contamination(spark, corpus)
 
     assert {r.doc_id for r in found.collect() if r.contaminated} == expected != set()
-    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert "BroadcastHashJoin [key" in plans[0]
+    assert not any("Python" in plan or "Arrow" in plan for plan in plans)
