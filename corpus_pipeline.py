@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``. Each result is
 written as Parquet and read again, so that a lost executor never costs more than one stage.
+
+Every stage takes very long texts whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from meterhouse.llm import decontamination, jaccard, language, linking, packing,
 from meterhouse.llm.token_ids import read_tokenizer
 from meterhouse.storage import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 # No language makes up half of a text below this score, or its few words could be of any.
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -21,20 +27,30 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a clear main language, null and letterless texts among them.
 
-    The model learns from the ``lang`` column of these documents. If that is all null, no text has
-    a known language and none is kept.
+    The model learns from the ``lang`` column of these documents. If that is all null, nothing can be
+    told of any language: the stage warns, and drops only the texts without a letter.
     """
-    identified = language.identify(_boxed(docs), language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        log.warning("No document has a language to learn from, so none is rejected for its own")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify(_boxed(docs), model)
     return _unboxed(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, once."""
+    """Keep the smallest id of each group of copies and near copies, once.
+
+    Null and empty texts are copies of each other.
+    """
     return _unboxed(linking.representatives(jaccard.jaccard_join(_boxed(docs))))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document has, and drop documents that lose all."""
+    """Cut passages of 50 words that an earlier document has, and drop documents that lose all.
+
+    Null and empty texts lose nothing, and stay as they are.
+    """
     cut = substrings.remove_repeats(_boxed(docs))
     changed = F.col("n_removed") > 0
     kept = cut.where(~changed | (F.col("n_removed") < F.col("n_words")))
@@ -43,14 +59,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the corpus's benchmark."""
+    """Drop the documents that hold an item of the corpus's benchmark. Null and empty texts stay."""
     items = queries.read(spark, sf_dir, "benchmark")
     checked = decontamination.find_contamination(_boxed(docs), items)
     return _unboxed(checked.where(~F.col("contaminated")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ``ids``, each with its sequence and offset."""
+    """The documents' pieces with their token ``ids``, each with its sequence and offset.
+
+    A null or empty text gives one piece, of just the end token.
+    """
     tokenizer, capacity = read_tokenizer(queries.PACKING_TOKENIZER), queries.SEQUENCE_TOKENS
     pieces = packing.cut_pieces(docs, tokenizer, capacity, queries.END_OF_DOCUMENT)
     return packing.pack(pieces, capacity)

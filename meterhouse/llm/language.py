@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,13 @@ from meterhouse.llm.words import Words, bounds_of, flat_bytes, run_hashes
 UNDETERMINED = "und"
 
 _ORDERS = (1, 2, 3, 4)
-_BUCKETS = 1 << 16
+_MIN_BUCKETS, _MAX_BUCKETS = 1 << 8, 1 << 16
+# The entries of a model, 64 MB. Over 256 languages share them by hashing into fewer buckets each.
+_MODEL_ENTRIES = 1 << 24
 _SMOOTHING = 0.01
 _SPAN_WORDS = 8
-_EM_STEPS = 12
-# A model takes 256 KB per language, so this bounds what is collected and broadcast.
-_MAX_LANGUAGES = 500
+# A text's proportions have converged once a step gains fewer nats than this.
+_EM_TOLERANCE = 0.01
 _LIKELIHOODS_AT_ONCE = 1 << 22
 
 
@@ -46,24 +48,26 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text`` by its ``lang``. Rows with either null are passed over.
 
-    Raises:
-        ValueError: If there are over 500 languages, which suggests that ``lang`` is something else.
+    A repeated row counts each time, a very long text counts whole, and an empty table gives a model
+    without languages. There may be any number of languages: the model stays within 64 MB up to
+    65,536 of them, and takes 1 KB for each beyond.
     """
     labelled = docs.select("lang", "text").dropna()
-    if labelled.select("lang").distinct().count() > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    room = _MODEL_ENTRIES // max(labelled.select("lang").distinct().count(), 1)
+    buckets = min(max(room, _MIN_BUCKETS), _MAX_BUCKETS)
+    count_grams = partial(_count_grams, buckets)
     counted = (
-        map_partitions(labelled, _count_grams, "lang string, bucket int, count bigint")
+        map_partitions(labelled, count_grams, "lang string, bucket int, count bigint")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
     languages = sorted(counted["lang"].unique().to_pylist())
     rows = pc.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts = np.zeros((len(languages), _BUCKETS))
+    counts = np.zeros((len(languages), buckets))
     counts[rows, counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     # Smoothing by a share of each total keeps a language with little text from claiming rare grams.
-    shares = counts / counts.sum(axis=1, keepdims=True) + _SMOOTHING / _BUCKETS
+    shares = counts / counts.sum(axis=1, keepdims=True) + _SMOOTHING / buckets
     return LanguageModel(tuple(languages), np.log(shares).astype(np.float32))
 
 
@@ -75,7 +79,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> Dat
     The score is the main language's proportion, times the probability of that language if the
     text has only one, so it is low for mixed texts and for a few ambiguous words. Ties go to the
     first language by name. A null text, one without a letter, and any text under a model that has
-    learned nothing, is ``und`` with no languages and a score of 0.
+    learned nothing, is ``und`` with no languages and a score of 0. A very long text is judged whole,
+    repeated rows get the same result, and an empty table stays empty.
 
     Args:
         penalty: By how many nats a further language must raise the log-likelihood. Half the
@@ -96,7 +101,7 @@ def _letters(words: Words) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", "")
 
 
-def _grams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(spellings: pa.Array, bucket_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order, the word and the bucket of each n-gram of UTF-8 bytes, word ends included."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(" ", spellings, " ", ""))
     sizes = np.diff(bounds)
@@ -105,18 +110,18 @@ def _grams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     symbols = data.astype(np.uint64)
     for order in _ORDERS:
         fits = room >= order
-        buckets = run_hashes(symbols + np.uint64(order << 8), order) % np.uint64(_BUCKETS)
+        buckets = run_hashes(symbols + np.uint64(order << 8), order) % np.uint64(bucket_count)
         yield word[fits], buckets[fits].astype(np.int32)
 
 
-def _count_grams(batches: Batches) -> Batches:
-    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS))
+def _count_grams(bucket_count: int, batches: Batches) -> Batches:
+    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(bucket_count))
     for batch in batches:
         for language in batch["lang"].unique():
             words = Words(batch["text"].filter(pc.equal(batch["lang"], language)))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            for word, buckets in _grams(_letters(words)):
-                totals[language.as_py()] += np.bincount(buckets, uses[word], _BUCKETS)
+            for word, buckets in _grams(_letters(words), bucket_count):
+                totals[language.as_py()] += np.bincount(buckets, uses[word], bucket_count)
     for language, counts in totals.items():
         buckets = np.flatnonzero(counts)
         yield pa.record_batch(
@@ -158,20 +163,26 @@ def _span_likelihoods(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray
     """The log-likelihood of each span (columns) per language (rows), and each text's span count."""
     words = Words(texts)
     spellings = _letters(words)
-    by_word = np.zeros((len(model.languages), len(spellings)))
-    for word, buckets in _grams(spellings):
-        for total, log_probabilities in zip(by_word, model.log_probabilities):
-            total += np.bincount(word, log_probabilities[buckets], len(spellings))
-    # Each letter is counted once per order, and the orders are far from independent.
-    by_word /= len(_ORDERS)
-
     has_letter = pc.match_substring_regex(spellings, r"\pL").to_numpy(zero_copy_only=False)
     counted = has_letter[words.codes]
     codes, owners = words.codes[counted], words.owners[counted]
     counts = np.bincount(owners, minlength=len(texts))
     starts = np.flatnonzero((np.arange(len(codes)) - bounds_of(counts)[owners]) % _SPAN_WORDS == 0)
-    by_span = [np.add.reduceat(row[codes], starts) for row in by_word]
-    return np.reshape(by_span, (len(by_word), len(starts))), -(-counts // _SPAN_WORDS)
+    by_span = [np.add.reduceat(row[codes], starts) for row in _word_likelihoods(spellings, model)]
+    return np.reshape(by_span, (len(by_span), len(starts))), -(-counts // _SPAN_WORDS)
+
+
+def _word_likelihoods(spellings: pa.Array, model: LanguageModel) -> Iterator[np.ndarray]:
+    """For each language, the words' log-likelihoods. A shard of languages is held at a time."""
+    shard_size = max(_LIKELIHOODS_AT_ONCE // max(len(spellings), 1), 1)
+    for first in range(0, len(model.languages), shard_size):
+        shard = model.log_probabilities[first : first + shard_size]
+        by_word = np.zeros((len(shard), len(spellings)))
+        for word, buckets in _grams(spellings, shard.shape[1]):
+            for total, log_probabilities in zip(by_word, shard):
+                total += np.bincount(word, log_probabilities[buckets], len(spellings))
+        # Each letter is counted once per order, and the orders are far from independent.
+        yield from by_word / len(_ORDERS)
 
 
 def infer_mixtures(
@@ -217,11 +228,19 @@ def infer_mixtures(
 def _maximise(
     likelihoods: np.ndarray, span_counts: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation for all texts at once: their proportions and log-likelihoods."""
-    starts = bounds_of(span_counts)[:-1]
-    proportions = allowed / allowed.sum(axis=0)
-    for _ in range(_EM_STEPS):
-        joint = likelihoods * np.repeat(proportions, span_counts, axis=1)
+    """Expectation-maximisation for all texts at once: their proportions and log-likelihoods.
+
+    Each text goes on until it has converged, which it must, as its likelihood rises and is bounded.
+    """
+    proportions, reached = allowed / allowed.sum(axis=0), np.full(len(span_counts), -np.inf)
+    moving = np.arange(len(span_counts))
+    while len(moving):
+        counts = span_counts[moving]
+        starts = bounds_of(counts)[:-1]
+        joint = likelihoods * np.repeat(proportions[:, moving], counts, axis=1)
         evidence = joint.sum(axis=0)
-        proportions = np.add.reduceat(joint / evidence, starts, axis=1) / span_counts
-    return proportions, np.add.reduceat(np.log(evidence), starts)
+        proportions[:, moving] = np.add.reduceat(joint / evidence, starts, axis=1) / counts
+        before, reached[moving] = reached[moving], np.add.reduceat(np.log(evidence), starts)
+        gains = reached[moving] - before >= _EM_TOLERANCE
+        moving, likelihoods = moving[gains], likelihoods.compress(np.repeat(gains, counts), axis=1)
+    return proportions, reached

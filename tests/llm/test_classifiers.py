@@ -55,6 +55,25 @@ def test_a_further_language_must_earn_its_penalty():
     assert proportions(5) == pytest.approx([0.75, 0.25], abs=0.01)
 
 
+def test_proportions_are_the_likeliest_of_a_grid_even_for_similar_languages():
+    rng = np.random.default_rng(0)
+    leaning = rng.normal(size=20_000) + np.repeat([0.5, -0.5], [16_000, 4000])
+    spans, grid = np.stack([leaning, -leaning]) / 2, np.linspace(0, 1, 201)
+    likelihoods = np.log(np.stack([grid, 1 - grid], axis=1) @ np.exp(spans)).sum(axis=1)
+    found, _ = language.infer_mixtures(spans, np.array([20_000]), penalty=8)
+    assert found[0, 0] == pytest.approx(grid[likelihoods.argmax()], abs=0.01)
+
+
+def test_two_thousand_languages_fit_a_model_of_bounded_size(spark):
+    # Each made-up language has a vocabulary of its own.
+    rows = [(f"l{number}", prose(number, 12)) for number in range(2000)]
+    model = language.train(frame(spark, rows, "lang string, text string"))
+    texts = [(lang, " ".join(text.split()[:3:-1])) for lang, text in rows[::100]]
+    found = language.identify(frame(spark, texts, "lang string, text string"), model).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+    assert len(model.languages) == 2000 and model.log_probabilities.nbytes <= 64 << 20
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [

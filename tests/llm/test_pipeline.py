@@ -48,6 +48,24 @@ def test_stages_bear_an_empty_table(spark, corpus, stage):
     assert stage(spark, frame(spark, [], DOCUMENTS), corpus).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3]),
+        ("jaccard_join", [1, 3]),
+        ("substring_dedup", [1, 2, 3]),
+        ("decontamination", [1, 2, 3]),
+        ("packing", [1, 2, 3]),
+    ],
+)
+def test_stages_bear_null_and_empty_texts_without_labels(spark, corpus, name, kept):
+    texts = {1: None, 2: "", 3: prose(3, 30)}
+    docs = frame(spark, [(n, text, None, None, None) for n, text in texts.items()], DOCUMENTS)
+    rows = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus).collect()
+    assert sorted(r.doc_id for r in rows) == kept
+    assert name == "packing" or all(r.text == texts[r.doc_id] for r in rows)
+
+
 def test_most_of_a_corpus_reaches_the_sequences(spark, corpus):
     pieces = corpus_pipeline.run(spark, corpus).drop("ids").collect()
     texts = {doc["doc_id"]: doc["text"] for doc in table(corpus, "documents")}
