@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable
-from functools import reduce
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import look_up, sized
-from meterhouse.operators.skew import for_skewed_join
 from meterhouse.session import local_table
 from meterhouse.storage import Scratch, materialize
 
@@ -26,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The host of an anchor's target, if that is absolute or lacks only the scheme.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# The most arcs of one host that stay together, so that a hub is shared among tasks.
+_SLICE_ARCS = 100_000
+_ARC_KEYS = ["kind", "host", "slice"]
 # The longest name that DNS allows.
 _MAX_HOST_LENGTH = 253
 
@@ -41,13 +43,15 @@ def judge_urls(
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits, and a ``verdict``.
 
     A rule fits its host and all subdomains if the path starts with its own. The longest rule wins,
-    and on a tie one that blocks. Without a rule, a URL is blocked if its host's ``distrust``
-    reaches the threshold and exceeds its ``trust``; both are added too. A host's own seed weight is
-    the share of its pages that rules allow or block, so a wholly blocked host starts with a
-    distrust of 1, and its only linker gets the damping factor.
+    and on a tie one that blocks. Without a rule, a URL is blocked if its host's ``suspicion``
+    reaches the threshold and exceeds its ``trust``; these and its ``distrust`` are added too. A
+    host's own seed weight is the share of its pages that rules allow or block, so a wholly blocked
+    host starts with a distrust of 1, which its linkers share. Their number must not excuse them, so
+    the suspicion is at least the damped mean distrust, up to 1 each, of the hosts that one links to.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null ``html`` has
-    no links. Repeated rows get the same verdict.
+    no links, and very long html is searched whole. Repeated rows get the same verdict, and an empty
+    table stays empty.
 
     Args:
         rules: A ``rule``, which is a host and then a path, with its ``verdict``.
@@ -61,19 +65,23 @@ def judge_urls(
             (F.count_if(verdict == ALLOW) / F.count("*")).alias("trust"),
             (F.count_if(verdict == BLOCK) / F.count("*")).alias("distrust"),
         )
-        scores = propagate(host_edges(located), seeds, damping)
+        edges = scratch.keep(host_edges(located))
+        scores = _with_suspicion(propagate(edges, seeds, damping), edges, damping)
         hosts = materialize(scores.join(by_host, "host", "full"), "hosts")
 
     rows, found = look_up(located, hosts, {"host": F.col("host")})
     rule = _winning_rule(F.col(found)["rules"])
-    trust, distrust = (F.coalesce(F.col(found)[name], F.lit(0.0)) for name in ("trust", "distrust"))
-    by_links = F.when((distrust >= threshold) & (distrust > trust), BLOCK).otherwise(ALLOW)
+    trust, distrust, suspicion = (
+        F.coalesce(F.col(found)[name], F.lit(0.0)) for name in ("trust", "distrust", "suspicion")
+    )
+    by_links = F.when((suspicion >= threshold) & (suspicion > trust), BLOCK).otherwise(ALLOW)
     return rows.withColumns(
         {
             "rule": rule["rule"],
             "verdict": F.coalesce(rule["verdict"], by_links),
             "trust": trust,
             "distrust": distrust,
+            "suspicion": suspicion,
         }
     ).drop(found)
 
@@ -108,32 +116,65 @@ def propagate(
     on a crawl of any size. Each step passes on what the last one brought, both kinds at once,
     until all that is still to come of a kind, over all hosts, is within the tolerance. Small gains
     of many hosts can meet at one, so only their sum tells when to stop.
+
+    The arcs are stored in buckets once, so a step shuffles only a value or two per host, and only
+    the last two steps are kept.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("need 0 <= damping < 1 and a tolerance above 0")
-    with Scratch(edges.sparkSession, "pagerank") as scratch:
+    spark = edges.sparkSession
+    with Scratch(spark, "pagerank") as scratch, ExitStack() as last_step:
         arcs = edges.selectExpr(
             "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, to)"
         )
-        arcs = scratch.keep(arcs)
         degrees = scratch.keep(arcs.groupBy("kind", "host").agg(F.count("*").alias("degree")))
-        gains = seeds.unpivot("host", ["trust", "distrust"], "kind", "gain")
-        steps = [scratch.keep(gains.where(F.col("gain") > 0))]
-        while _still_to_come(steps[-1], damping) > tolerance:
-            share = (damping * F.col("gain") / F.col("degree")).alias("share")
-            shares = steps[-1].join(degrees, ["kind", "host"]).select("kind", "host", share)
-            received = (
-                arcs.join(for_skewed_join(shares), ["kind", "host"])
-                .groupBy("kind", F.col("to").alias("host"))
-                .agg(F.sum("share").alias("gain"))
-            )
-            steps.append(scratch.keep(received))
+        sliced = arcs.join(degrees, ["kind", "host"]).select(
+            "kind", "host", F.pmod(F.xxhash64("to"), _slices()).alias("slice"), "to"
+        )
+        arcs = scratch.keep_in_buckets(sliced, _ARC_KEYS)
+        gains = seeds.unpivot("host", ["trust", "distrust"], "kind", "gain").where("gain > 0")
+        ranks = scratch.keep(gains.withColumn("total", F.col("gain")))
+        while _still_to_come(ranks, damping) > tolerance:
+            with last_step.pop_all():
+                step = last_step.enter_context(Scratch(spark, "step"))
+                ranks = step.keep(_step(ranks, arcs, degrees, damping))
         totals = (
-            F.sum(F.when(F.col("kind") == kind, F.col("gain")).otherwise(0.0)).alias(kind)
+            F.sum(F.when(F.col("kind") == kind, F.col("total")).otherwise(0.0)).alias(kind)
             for kind in ("trust", "distrust")
         )
-        ranks = reduce(DataFrame.unionByName, steps).groupBy("host").agg(*totals)
-        return materialize(ranks, "ranks")
+        return materialize(ranks.groupBy("host").agg(*totals), "ranks")
+
+
+def _slices() -> Column:
+    return F.ceil(F.col("degree") / _SLICE_ARCS)
+
+
+def _step(ranks: DataFrame, arcs: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """Each host's next ``gain``, and its ``total`` with that."""
+    shares = (
+        ranks.where("gain > 0")
+        .join(degrees, ["kind", "host"])
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
+        .select(*_ARC_KEYS, (damping * F.col("gain") / F.col("degree")).alias("gain"))
+    )
+    received = arcs.join(shares, _ARC_KEYS).selectExpr("kind", "to AS host", "gain", "gain AS total")
+    return (
+        received.unionByName(ranks.withColumn("gain", F.lit(0.0)))
+        .groupBy("kind", "host")
+        .agg(F.sum("gain").alias("gain"), F.sum("total").alias("total"))
+    )
+
+
+def _with_suspicion(scores: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Add each host's distrust as corrected for the in-degrees of the hosts that it links to."""
+    targets = scores.selectExpr("host AS target", "least(distrust, 1D) AS distrust")
+    exposures = (
+        edges.join(targets, "target", "left")
+        .groupBy(F.col("source").alias("host"))
+        .agg((damping * F.sum("distrust") / F.count("*")).alias("exposure"))
+    )
+    suspicion = F.greatest("distrust", "exposure")
+    return scores.join(exposures, "host", "full").withColumn("suspicion", suspicion).drop("exposure")
 
 
 def _still_to_come(gains: DataFrame, damping: float) -> float:

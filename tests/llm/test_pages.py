@@ -7,6 +7,7 @@ import hashlib
 import io
 from collections import Counter
 from functools import partial
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -129,15 +130,19 @@ def test_trust_and_distrust_equal_the_solved_equations(spark):
     assert blocked == {"spam", "scam", "farm", "feeder", "careless"}
 
 
-def test_distrust_that_fans_out_over_a_link_farm_meets_again_at_its_hub(spark):
+def test_distrust_that_fans_out_over_a_link_farm_meets_again_at_its_hub(spark, monkeypatch):
+    monkeypatch.setattr(urls, "_SLICE_ARCS", 64)
     anchor = '<a href="//{}.test/">'.format
     farm = [f"farm{n}" for n in range(1000)]
     html = {"spam": "", "hub": "".join(map(anchor, farm)), **dict.fromkeys(farm, anchor("spam"))}
+    html["news"] = "<p>" * 500_000 + "".join(map(anchor, ["a", "b", "c", "spam"]))
     pages = frame(spark, [(0, f"http://{host}.test/", html[host]) for host in html], PAGES)
     found = urls.judge_urls(pages, urls.rule_table(spark, [("block", "spam.test/")])).collect()
 
     blocked = {r.host: r.distrust for r in found if r.verdict == "block"}
-    assert blocked == pytest.approx({"spam.test": 1, "hub.test": 0.85**2})
+    linkers = {f"{host}.test": 0.85 / 1001 for host in farm}
+    assert blocked == pytest.approx({"spam.test": 1, "hub.test": 0.85**2 / 1.001, **linkers})
+    assert [r.suspicion for r in found if r.host == "news.test"] == pytest.approx([0.85 / 4])
 
 
 def test_propagation_follows_a_long_chain_to_its_end(spark):
@@ -151,7 +156,12 @@ def test_propagation_follows_a_long_chain_to_its_end(spark):
 
 def test_url_query_applies_the_longest_rule_to_every_page(spark, corpus):
     found = queries.url_verdicts(spark, corpus).collect()
-    assert len(found) == len(table(corpus, "pages"))
+    addresses = {page["page_id"]: urlsplit(page["url"]) for page in table(corpus, "pages")}
+    located = [(page_id, url.netloc.lower(), url.path) for page_id, url in addresses.items()]
+    assert sorted((r.page_id, r.host, r.path) for r in found) == sorted(located)
+    # No page links to another host, so a host is judged by the rules on its other pages.
+    pages = Counter(r.host for r in found)
+    ruled = Counter((r.host, r.verdict) for r in found if r.rule)
     for r in found:
         fitting = [
             (len(rule), rule, verdict)
@@ -159,4 +169,6 @@ def test_url_query_applies_the_longest_rule_to_every_page(spark, corpus):
             for domain, _, path in [rule.partition("/")]
             if f".{r.host}".endswith(f".{domain}") and r.path.startswith(f"/{path}")
         ]
-        assert (r.rule, r.verdict) == max(fitting, default=(0, None, r.verdict))[1:]
+        blocked, allowed = ruled[r.host, "block"], ruled[r.host, "allow"]
+        by_host = "block" if 2 * blocked >= pages[r.host] and blocked > allowed else "allow"
+        assert (r.rule, r.verdict) == max(fitting, default=(0, None, by_host))[1:]
