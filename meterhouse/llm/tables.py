@@ -12,16 +12,17 @@ BROADCAST_BYTES = 24 << 20
 
 
 def sized(table: DataFrame) -> DataFrame:
-    """A stored table as the build side of a join: broadcast if it measures small, else shuffled.
+    """A stored table as one side of a join: broadcast if it measures small, else shuffled.
 
-    Both give the same rows. In the shuffle, adaptive execution splits the other side's hot keys.
+    Both give the same rows. The shuffle join sorts, so it can spill where a hash table could not,
+    and adaptive execution splits the other side's hot keys.
     """
     as_text = F.to_json(F.struct(*table.columns))
     small = (
         table.count() <= BROADCAST_ROWS
         and (table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0) <= BROADCAST_BYTES
     )
-    return table.hint("broadcast" if small else "shuffle_hash")
+    return table.hint("broadcast" if small else "merge")
 
 
 def spare_name(rows: DataFrame) -> str:
