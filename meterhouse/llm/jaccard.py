@@ -23,6 +23,7 @@ from meterhouse.llm.words import Words, bounds_of, distinct, random_bits, run_ha
 _VALUES = 256
 _VALUES_PER_LOOK = 32
 _SHINGLES_AT_ONCE = 512
+_ROUNDING = 1e-12
 # Spreads a minimum, whose leading bits are zero, over the byte that is kept of it.
 _TO_BYTE = np.uint32(0x9E3779B1)
 
@@ -40,11 +41,13 @@ def jaccard_join(
     than a shingle is one shingle, so it links only to the same words; null and empty texts link to
     each other. Repeated rows are copies like any others. No link is false, and a link right at the
     threshold is missed with a probability of a few times the tolerance; closer pairs far less.
+    A very long text is compared whole, and an empty table stays empty.
 
     Returns:
         The rows with ``class_id`` and ``n_links``, as described for ``link_similar``.
     """
-    return link_similar(docs, Jaccard(threshold, shingle_words, tolerance), block_nodes)
+    measure = Jaccard(threshold, shingle_words, tolerance)
+    return link_similar(docs, measure, block_nodes, metric=measure)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -135,3 +138,17 @@ class Jaccard:
             return shared / (sizes[one] + sizes[others] - shared) >= self.threshold
 
         return similar
+
+    def centre(self, texts: pa.Array) -> bytes:
+        """The shingles that over half of the texts have."""
+        all_uses = np.concatenate(shingle_sets(texts, self.shingle_words))
+        shingles, uses = np.unique(all_uses, return_counts=True)
+        return shingles[2 * uses > len(texts)].tobytes()
+
+    def is_central(self, texts: pa.Array, centres: list[bytes]) -> np.ndarray:
+        def distance(shingles: np.ndarray, centre: bytes) -> float:
+            both = np.concatenate([shingles, np.frombuffer(centre, np.uint64)])
+            return 2 - len(both) / len(distinct(both))
+
+        distances = map(distance, shingle_sets(texts, self.shingle_words), centres)
+        return 2 * np.fromiter(distances, float) < 1 - self.threshold - _ROUNDING

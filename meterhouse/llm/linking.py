@@ -5,6 +5,9 @@ large bucket is split into blocks, and each pair of blocks is a *tile* of bounde
 group of near copies spreads over many tasks. A tile first prunes its pairs by their signatures;
 only then are texts fetched, once per tile, to verify the rest. What leaves a tile is one row per
 node, with its number of links and the smallest node that it reaches there, never a row per pair.
+
+Where the measure is a metric, the close copies in a crowded bucket are first made a clique (see
+``cliques``). No tile is then formed for the pairs within it.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.llm.cliques import Metric, clique_links, find_cliques
 from meterhouse.llm.tables import identified_texts, look_up, row_keys, sized
 from meterhouse.llm.tasks import Batches, map_batches
 from meterhouse.llm.words import flat_bytes
@@ -29,6 +33,8 @@ BLOCK_NODES = 1024
 
 _BLOCK_TEXT_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 15
+# A bucket is crowded, and worth a search for cliques, from this share of a block on.
+_CROWDED_SHARE = 0.25
 
 
 class Measure(Protocol):
@@ -49,14 +55,16 @@ class Measure(Protocol):
         """A function that tells exactly which of some others one of the texts is similar to."""
 
 
-def link_similar(docs: DataFrame, measure: Measure, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def link_similar(
+    docs: DataFrame, measure: Measure, block_nodes: int = BLOCK_NODES, metric: Metric | None = None
+) -> DataFrame:
     """Add ``class_id`` and ``n_links`` to each row.
 
     ``n_links`` counts the other rows that it is similar to, its copies included, and ``class_id``
     is the smallest id that a chain of such links reaches. A row without an id takes no part: it
     has no links and a null class.
     """
-    rows, found = look_up(docs, _linked_rows(docs, measure, block_nodes), row_keys())
+    rows, found = look_up(docs, _linked_rows(docs, measure, block_nodes, metric), row_keys())
     return rows.withColumns(
         {
             "class_id": F.coalesce(F.col(found)["class_id"], F.col("doc_id").cast("bigint")),
@@ -72,7 +80,9 @@ def representatives(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("n_links") == 0).union(firsts)
 
 
-def _linked_rows(docs: DataFrame, measure: Measure, block_nodes: int) -> DataFrame:
+def _linked_rows(
+    docs: DataFrame, measure: Measure, block_nodes: int, metric: Metric | None
+) -> DataFrame:
     """The ``class_id`` and ``n_links`` of the rows that have any link."""
     texts = identified_texts(docs)
     with Scratch(docs.sparkSession, "linking") as scratch:
@@ -80,7 +90,12 @@ def _linked_rows(docs: DataFrame, measure: Measure, block_nodes: int) -> DataFra
         nodes = scratch.keep(_nodes(sketches))
         members = _bucket_members(nodes, measure)
         buckets = scratch.keep(_shared_buckets(members, block_nodes))
-        tiles = _tiles(members.join(sized(buckets), "bucket"), nodes)
+        members = members.join(sized(buckets), "bucket")
+        is_crowded, cliques = F.col("nodes") > _CROWDED_SHARE * block_nodes, None
+        if metric and not buckets.where(is_crowded).isEmpty():
+            members = scratch.keep(members)
+            cliques = find_cliques(members.where(is_crowded), nodes, texts, metric, scratch)
+        tiles = _tiles(_around_cliques(members, cliques, block_nodes), nodes)
         candidates = scratch.keep(
             map_batches(
                 tiles, partial(_prune, measure), "tile bigint, node bigint, partners array<bigint>"
@@ -97,6 +112,8 @@ def _linked_rows(docs: DataFrame, measure: Measure, block_nodes: int) -> DataFra
                 "node bigint, root bigint, links bigint",
             )
         )
+        if cliques is not None:
+            links = links.union(scratch.keep(clique_links(cliques, nodes)))
         classes = _classes(nodes, links)
         linked = sketches.select("doc_id", "version", "digest").distinct()
         return materialize(linked.join(for_skewed_join(classes), "digest").drop("digest"), "links")
@@ -147,18 +164,51 @@ def _shared_buckets(members: DataFrame, block_nodes: int) -> DataFrame:
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("nodes"), F.sum("text_bytes").alias("text_bytes")
     )
-    blocks = F.greatest(F.col("nodes") / block_nodes, F.col("text_bytes") / _BLOCK_TEXT_BYTES)
-    return sizes.where(F.col("nodes") > 1).select("bucket", F.ceil(blocks).alias("blocks"))
+    blocks = _blocks(F.col("nodes"), F.col("text_bytes"), block_nodes)
+    return sizes.where(F.col("nodes") > 1).select("bucket", "nodes", blocks.alias("blocks"))
+
+
+def _blocks(nodes: Column, text_bytes: Column, block_nodes: int) -> Column:
+    return F.ceil(F.greatest(nodes / block_nodes, text_bytes / _BLOCK_TEXT_BYTES))
+
+
+def _around_cliques(members: DataFrame, cliques: DataFrame | None, block_nodes: int) -> DataFrame:
+    """Give each member its ``clique``, its ``block``, and how many ``blocks`` it has to meet.
+
+    A bucket's largest clique takes the last blocks, and meets only those before them. A node that
+    is in no clique is one by itself.
+    """
+    spread = F.xxhash64("node")
+    if cliques is None:
+        return members.withColumns({"clique": F.col("node"), "block": F.pmod(spread, "blocks")})
+    members = members.join(cliques, "node", "left")
+    parts = members.groupBy("bucket", "clique").agg(
+        F.count("*").alias("nodes"), F.sum("text_bytes").alias("text_bytes")
+    )
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("nodes", "text_bytes", "clique")))
+    inside = {name: F.coalesce(largest[name], F.lit(0)) for name in ("nodes", "text_bytes")}
+    layouts = parts.groupBy("bucket").agg(
+        largest["clique"].alias("largest"),
+        _blocks(*inside.values(), block_nodes).alias("inner"),
+        _blocks(*(F.sum(name) - part for name, part in inside.items()), block_nodes).alias("outer"),
+    )
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("clique") == F.col("largest")
+    return members.join(for_skewed_join(layouts.where(outer > 0)), "bucket").withColumns(
+        {
+            "clique": F.coalesce("clique", "node"),
+            "block": F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)),
+            "blocks": F.when(is_inner, outer).otherwise(outer + inner),
+        }
+    )
 
 
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One row per pair of a bucket's blocks, a block with itself included."""
+    """One row per pair of a bucket's blocks that have to meet, a block with itself included."""
     block, other = F.col("block"), F.col("other")
     tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
-    member = F.struct("node", "size", "signature", (block > other).alias("second"))
+    member = F.struct("node", "clique", "size", "signature", (block > other).alias("second"))
     return (
         members.join(nodes.select("node", "size", "signature"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy(tile.alias("tile"), "band", (block == other).alias("within"))
         .agg(F.collect_list(member).alias("members"))
@@ -179,8 +229,9 @@ def _prune(measure: Measure, batch: pa.RecordBatch) -> Batches:
     """For each node in a promising pair, the ``partners`` that it is to be compared with."""
     members = batch["members"].flatten()
     bounds = batch["members"].offsets.to_numpy() - batch["members"].offsets[0].as_py()
-    nodes, sizes, second = (
-        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "size", "second")
+    nodes, cliques, sizes, second = (
+        members.field(name).to_numpy(zero_copy_only=False)
+        for name in ("node", "clique", "size", "second")
     )
     signatures = flat_bytes(members.field("signature"))[0].reshape(len(members), -1)
     padded = np.zeros((len(members), measure.bands, 8), np.uint8)
@@ -192,7 +243,8 @@ def _prune(measure: Measure, batch: pa.RecordBatch) -> Batches:
     for (tile, band, within), start, end in zip(tiles, bounds, bounds[1:]):
         found = []
         for left, right in _pairs(second[start:end], within):
-            left, right = left + start, right + start
+            unsettled = cliques[left + start] != cliques[right + start]
+            left, right = left[unsettled] + start, right[unsettled] + start
             # A pair that shares several bands belongs to the first of them.
             own = ~(band_keys[left, :band] == band_keys[right, :band]).any(axis=1)
             if own.any():

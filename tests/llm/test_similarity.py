@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterhouse.llm import fingerprints, queries, tables
+from meterhouse.llm import fingerprints, linking, queries, tables
 from meterhouse.llm.jaccard import Jaccard, fewest_matches, jaccard_join
 from meterhouse.llm.linking import representatives
 from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes, words_of
@@ -77,6 +77,23 @@ def test_a_hot_group_is_split_into_tiles_and_loses_no_link(spark, monkeypatch):
     assert outcome(jaccard_join(frame(spark, rows), block_nodes=16)) == brute_force(rows)
 
 
+def test_close_copies_are_linked_without_forming_their_pairs(spark, monkeypatch):
+    words, count, tiled, tiles = prose(1, 200).split(), 6000, [], linking._tiles
+
+    def variant(number: int) -> str:
+        changed = (number % 200, number // 200)
+        return " ".join(f"v{number}" if at in changed else word for at, word in enumerate(words))
+
+    def counted(*arguments):
+        tiled.append((rows := tiles(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(linking, "_tiles", counted)
+    found = jaccard_join(frame(spark, [(n, variant(n % count)) for n in range(count + 5)]))
+    assert outcome(found) == Counter((n, 0, count + 4) for n in range(count + 5))
+    assert tiled == [0]
+
+
 def test_empty_table(spark):
     assert jaccard_join(frame(spark, [])).collect() == []
     assert fingerprints.fingerprint(frame(spark, [])).collect() == []
