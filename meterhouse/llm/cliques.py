@@ -67,7 +67,9 @@ def find_cliques(
 def clique_links(cliques: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each ``node`` of a clique, the smallest as ``root``, and its ``links`` to the others."""
     members = cliques.join(nodes.select("node", "copies"), "node")
-    sizes = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    sizes = members.groupBy("clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows")
+    )
     return members.join(for_skewed_join(sizes), "clique").selectExpr(
         "node", "root", "rows - copies AS links"
     )

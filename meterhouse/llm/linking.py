@@ -90,12 +90,12 @@ def _linked_rows(
         nodes = scratch.keep(_nodes(sketches))
         members = _bucket_members(nodes, measure)
         buckets = scratch.keep(_shared_buckets(members, block_nodes))
-        members = members.join(sized(buckets), "bucket")
-        is_crowded, cliques = F.col("nodes") > _CROWDED_SHARE * block_nodes, None
-        if metric and not buckets.where(is_crowded).isEmpty():
+        members, cliques = members.join(sized(buckets), "bucket"), None
+        if metric and not buckets.where("is_crowded").isEmpty():
             members = scratch.keep(members)
-            cliques = find_cliques(members.where(is_crowded), nodes, texts, metric, scratch)
-        tiles = _tiles(_around_cliques(members, cliques, block_nodes), nodes)
+            cliques = find_cliques(members.where("is_crowded"), nodes, texts, metric, scratch)
+        placed = _in_blocks(members, cliques, block_nodes, scratch)
+        tiles = _tiles(placed, _labelled(nodes, cliques))
         candidates = scratch.keep(
             map_batches(
                 tiles, partial(_prune, measure), "tile bigint, node bigint, partners array<bigint>"
@@ -165,23 +165,38 @@ def _shared_buckets(members: DataFrame, block_nodes: int) -> DataFrame:
         F.count("*").alias("nodes"), F.sum("text_bytes").alias("text_bytes")
     )
     blocks = _blocks(F.col("nodes"), F.col("text_bytes"), block_nodes)
-    return sizes.where(F.col("nodes") > 1).select("bucket", "nodes", blocks.alias("blocks"))
+    is_crowded = F.col("nodes") > _CROWDED_SHARE * block_nodes
+    shared = sizes.where(F.col("nodes") > 1)
+    return shared.select("bucket", "nodes", blocks.alias("blocks"), is_crowded.alias("is_crowded"))
 
 
 def _blocks(nodes: Column, text_bytes: Column, block_nodes: int) -> Column:
     return F.ceil(F.greatest(nodes / block_nodes, text_bytes / _BLOCK_TEXT_BYTES))
 
 
-def _around_cliques(members: DataFrame, cliques: DataFrame | None, block_nodes: int) -> DataFrame:
-    """Give each member its ``clique``, its ``block``, and how many ``blocks`` it has to meet.
+def _labelled(nodes: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """The nodes with their ``clique``. One that is in none is a clique by itself."""
+    if cliques is None:
+        return nodes.withColumn("clique", F.col("node"))
+    return nodes.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
 
-    A bucket's largest clique takes the last blocks, and meets only those before them. A node that
-    is in no clique is one by itself.
-    """
-    spread = F.xxhash64("node")
+
+def _in_blocks(
+    members: DataFrame, cliques: DataFrame | None, block_nodes: int, scratch: Scratch
+) -> DataFrame:
+    """Give each member its ``block``, and the number of ``blocks`` that it has to meet."""
+    columns = ["node", "band", "bucket", "block", "blocks"]
+    spread = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     if cliques is None:
-        return members.withColumns({"clique": F.col("node"), "block": F.pmod(spread, "blocks")})
-    members = members.join(cliques, "node", "left")
+        return spread.select(columns)
+    crowded = scratch.keep(members.where("is_crowded").join(cliques, "node", "left"))
+    around = _around_cliques(crowded, block_nodes).select(columns)
+    return spread.where(~F.col("is_crowded")).select(columns).union(around)
+
+
+def _around_cliques(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Blocks in which a bucket's largest clique comes last, and meets only the blocks before it."""
+    spread = F.xxhash64("node")
     parts = members.groupBy("bucket", "clique").agg(
         F.count("*").alias("nodes"), F.sum("text_bytes").alias("text_bytes")
     )
@@ -193,13 +208,10 @@ def _around_cliques(members: DataFrame, cliques: DataFrame | None, block_nodes:
         _blocks(*(F.sum(name) - part for name, part in inside.items()), block_nodes).alias("outer"),
     )
     inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("clique") == F.col("largest")
-    return members.join(for_skewed_join(layouts.where(outer > 0)), "bucket").withColumns(
-        {
-            "clique": F.coalesce("clique", "node"),
-            "block": F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)),
-            "blocks": F.when(is_inner, outer).otherwise(outer + inner),
-        }
-    )
+    block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    blocks = F.when(is_inner, outer).otherwise(outer + inner)
+    laid_out = members.join(for_skewed_join(layouts.where(outer > 0)), "bucket")
+    return laid_out.withColumns({"block": block, "blocks": blocks})
 
 
 def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -208,10 +220,11 @@ def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
     tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
     member = F.struct("node", "clique", "size", "signature", (block > other).alias("second"))
     return (
-        members.join(nodes.select("node", "size", "signature"), "node")
+        members.join(nodes.select("node", "clique", "size", "signature"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy(tile.alias("tile"), "band", (block == other).alias("within"))
         .agg(F.collect_list(member).alias("members"))
+        .where(F.array_min("members.clique") != F.array_max("members.clique"))
     )
 
 
