@@ -132,6 +132,11 @@ def _covers_enough(min_tokens: int) -> Column:
     )
 
 
+def _hashed(column: str) -> Column:
+    """Each token's hash, which is then all that its many windows read of it."""
+    return F.transform(column, lambda token: F.xxhash64(token))
+
+
 def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Two rows per window: with the hash of its template as ``key``, and with that of its words.
 
@@ -140,7 +145,7 @@ def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
     place, length = F.col("place"), F.col("length")
 
     def key(column: str) -> Column:
-        return F.xxhash64(F.slice(column, place + 1, length))
+        return F.xxhash64(F.slice(f"hashed_{column}", place + 1, length))
 
     fitting = F.array_distinct(F.array(*(F.least(F.lit(n), F.size("words")) for n in lengths)))
     # Exploding a list of one keeps the optimizer from tokenizing again wherever a list is used.
@@ -148,6 +153,7 @@ def _windows(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
         texts.withColumn("tokens", F.explode(F.array(tokens(F.col("text")))))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", placeholder))
+        .withColumns({f"hashed_{name}": _hashed(name) for name in ("template", "words")})
         .withColumn("length", F.explode(F.array_remove(fitting, 0)))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
         .withColumn("key", F.explode(F.array(key("template"), key("words"))))
@@ -170,7 +176,7 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     )
     shape = F.slice("template", F.col("place") + 1, F.col("length"))
     slots = F.transform(shape, lambda token: token.isin(NUMBER, NAME, UNIT))
-    literal = F.col("key") == F.xxhash64("values")
+    literal = F.col("key") == F.xxhash64(_hashed("values"))
     n_slots = F.size(F.array_remove("slots", False))
     return (
         _windows(cased, [window])

@@ -44,19 +44,26 @@ _UNITS = [*_UNIT_WORDS, *(f"{unit}s" for unit in _UNIT_WORDS), *_UNIT_SIGNS]
 # Scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana and Han.
 _UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{323AF}"
 
-_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
-_NUMBER_WORD = f"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+_LETTER = rf"[\p{{LC}}[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]"
+_ANY_NUMBER_WORD = f"(?i:{'|'.join(_NUMBER_WORDS)})"
+_NUMBER_WORD = f"{_ANY_NUMBER_WORD}(?!{_LETTER})"
 _FIGURE = rf"[0-9]++(?:[.,][0-9]++)*+(?: {_NUMBER_WORD})*+"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
-_NO_NAME = f"(?!(?i:{'|'.join([*_SENTENCE_STARTERS, *_NUMBER_WORDS])})(?!{_LETTER}))"
+_NO_NAME = f"(?i:{'|'.join([*_SENTENCE_STARTERS, *_NUMBER_WORDS])})(?!{_LETTER})"
+_NAME_WORD = f"(?!{_NO_NAME}){_CAPITALISED}"
+# A spelled number goes on after a ten or before a multiplier. That is tested first, so that the
+# list of numbers is not tried on every word.
+_REST_OF_NUMBER = (
+    "(?i:(?<=ty)|(?= (?:hundred|thousand|[mb]illion|dozen)))"
+    rf"(?<=\b{_ANY_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})++"
+)
 
 # The first of these that fits is the next token. Other punctuation is dropped.
 _TOKEN = "|".join(
     [
+        rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME_WORD}(?:[ -]{_NAME_WORD})*+",
+        f"{_LETTER}++(?:{_REST_OF_NUMBER})?+",
         _FIGURE,
-        f"{_NUMBER_WORD}(?:[ -]{_NUMBER_WORD})++",
-        rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NO_NAME}{_CAPITALISED}(?:[ -]{_NO_NAME}{_CAPITALISED})*+",
-        f"(?:[a-z]++|{_LETTER})++",
         rf"[\p{{Sc}}%°{_UNSPACED}]",
     ]
 )
