@@ -27,8 +27,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a clear main language, null and letterless texts among them.
 
-    The model learns from the ``lang`` column of these documents. If that is all null, nothing can be
-    told of any language: the stage warns, and drops only the texts without a letter.
+    The model learns from the ``lang`` column of these documents. If that is all null, nothing can
+    be told of any language: the stage warns, and drops only the texts without a letter.
     """
     model = language.train(docs)
     if not model.languages:

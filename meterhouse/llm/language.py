@@ -79,8 +79,8 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 8.0) -> Dat
     The score is the main language's proportion, times the probability of that language if the
     text has only one, so it is low for mixed texts and for a few ambiguous words. Ties go to the
     first language by name. A null text, one without a letter, and any text under a model that has
-    learned nothing, is ``und`` with no languages and a score of 0. A very long text is judged whole,
-    repeated rows get the same result, and an empty table stays empty.
+    learned nothing, is ``und`` with no languages and a score of 0. A very long text is judged
+    whole, repeated rows get the same result, and an empty table stays empty.
 
     Args:
         penalty: By how many nats a further language must raise the log-likelihood. Half the

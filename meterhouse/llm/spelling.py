@@ -41,7 +41,8 @@ def letter_runs(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTE
     lowered = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(
         F.translate(run, string.ascii_uppercase, string.ascii_lowercase)
     )
-    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", lowered.alias("word"))
+    found = docs.select("doc_id", F.explode(runs).alias("run"))
+    return found.select("doc_id", lowered.alias("word"))
 
 
 def group_variants(
@@ -85,7 +86,7 @@ def group_variants(
 
 
 def _neighbours(words: DataFrame, bucket_words: int, scratch: Scratch) -> DataFrame:
-    """For each word that is near any: ``n_near``, and the ``best`` of them with its negated count."""
+    """For each word that is near any: ``n_near``, and the ``best`` one with its negated count."""
     members = _bounded_buckets(words, bucket_words, scratch)
     # Within a bucket the best word comes first, so the first near word is also the best.
     in_order = members.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, F.desc("n"), "word")

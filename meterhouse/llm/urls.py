@@ -47,7 +47,7 @@ def judge_urls(
     reaches the threshold and exceeds its ``trust``; these and its ``distrust`` are added too. A
     host's own seed weight is the share of its pages that rules allow or block, so a wholly blocked
     host starts with a distrust of 1, which its linkers share. Their number must not excuse them, so
-    the suspicion is at least the damped mean distrust, up to 1 each, of the hosts that one links to.
+    a host's suspicion is at least the damped mean distrust, up to 1 each, of the hosts it links to.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null ``html`` has
     no links, and very long html is searched whole. Repeated rows get the same verdict, and an empty
@@ -157,9 +157,10 @@ def _step(ranks: DataFrame, arcs: DataFrame, degrees: DataFrame, damping: float)
         .withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
         .select(*_ARC_KEYS, (damping * F.col("gain") / F.col("degree")).alias("gain"))
     )
-    received = arcs.join(shares, _ARC_KEYS).selectExpr("kind", "to AS host", "gain", "gain AS total")
     return (
-        received.unionByName(ranks.withColumn("gain", F.lit(0.0)))
+        arcs.join(shares, _ARC_KEYS)
+        .selectExpr("kind", "to AS host", "gain", "gain AS total")
+        .unionByName(ranks.withColumn("gain", F.lit(0.0)))
         .groupBy("kind", "host")
         .agg(F.sum("gain").alias("gain"), F.sum("total").alias("total"))
     )
@@ -173,8 +174,8 @@ def _with_suspicion(scores: DataFrame, edges: DataFrame, damping: float) -> Data
         .groupBy(F.col("source").alias("host"))
         .agg((damping * F.sum("distrust") / F.count("*")).alias("exposure"))
     )
-    suspicion = F.greatest("distrust", "exposure")
-    return scores.join(exposures, "host", "full").withColumn("suspicion", suspicion).drop("exposure")
+    suspicion = F.greatest("distrust", "exposure").alias("suspicion")
+    return scores.join(exposures, "host", "full").select(*scores.columns, suspicion)
 
 
 def _still_to_come(gains: DataFrame, damping: float) -> float:

@@ -123,7 +123,7 @@ def test_generated_variants_leak_just_if_their_values_map_one_to_one(spark):
     fills = [[rng.choice(kind) for kind in kinds] for _ in range(300)]
 
     def one_to_one(a: list[str], b: list[str]) -> bool:
-        ours, theirs = ([v for value in each for v in amounts.get(value, [value])] for each in (a, b))
+        ours, theirs = ([v for text in fill for v in amounts.get(text, [text])] for fill in (a, b))
         return len(set(zip(ours, theirs))) == len(set(ours)) == len(set(theirs))
 
     texts = [(n, question.format(*fill)) for n, fill in enumerate(fills)]

@@ -34,7 +34,8 @@ def test_every_inner_product_lies_in_its_interval(dimension):
 def test_intervals_rule_out_other_clusters_when_the_best_rows_are_close():
     rng = np.random.default_rng(0)
     vectors = np.repeat(rng.normal(size=(50, 256)), 20, axis=0) + 0.3 * rng.normal(size=(1000, 256))
-    _, most = bit_codes.Estimator(bit_codes.encode(vectors)).intervals(*bit_codes.probes(vectors[:1]))
+    estimator = bit_codes.Estimator(bit_codes.encode(vectors))
+    _, most = estimator.intervals(*bit_codes.probes(vectors[:1]))
     assert (most >= np.sort(vectors @ vectors[0])[-10]).sum() < 40
 
 

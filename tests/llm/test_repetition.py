@@ -47,9 +47,11 @@ def test_suffix_array_gives_the_maximal_repeats_and_their_spans(body, end, min_l
     }
 
     symbols = np.array(text)
-    assert list(suffixes.suffix_array(symbols)) == sorted(range(len(text)), key=lambda at: text[at:])
+    in_order = sorted(range(len(text)), key=lambda at: text[at:])
+    assert list(suffixes.suffix_array(symbols)) == in_order
     found = suffixes.maximal_repeats(symbols, min_length)
-    assert sorted(text[at : at + n] for at, n in zip(found.starts, found.lengths)) == sorted(maximal)
+    runs = [text[at : at + length] for at, length in zip(found.starts, found.lengths)]
+    assert sorted(runs) == sorted(maximal)
     spans = {at + n for run, starts in maximal.items() for at in starts for n in range(len(run))}
     assert set(np.flatnonzero(found.covered)) == spans
 
@@ -81,9 +83,10 @@ def test_odd_rows_and_very_long_texts(spark):
     rows = [(None if number % 2 else 1, text) for number, text in enumerate(texts)]
     judged = apply_rules(with_clashes(frame(spark, rows)).coalesce(1))
 
-    assert [tuple(row) for row in judged.select(BASE).collect()] == list(map(counted_plainly, texts))
+    assert judged.select(BASE).collect() == list(map(counted_plainly, texts))
     last = judged.select("n_repeats", "longest_repeat", "kept", "_found").tail(3)
-    assert last == [(0, 0, True, "extra"), (49_992, 49_999, False, "extra"), (1, 20_000, False, "extra")]
+    expected = [(0, 0, True), (49_992, 49_999, False), (1, 20_000, False)]
+    assert last == [(*values, "extra") for values in expected]
 
 
 def test_empty_table_and_senseless_limit(spark):
