@@ -30,7 +30,8 @@ class Claims:
         searched = self._partitions(days)
         if not self._warehouse.folder(RAW).has_any(searched):
             return None
-        stored, of_these_days = self._warehouse.read(RAW, searched), is_one_of("partition_date", days)
+        stored = self._warehouse.read(RAW, searched)
+        of_these_days = is_one_of("partition_date", days)
         # Two filters, because only apart do they prune partitions and skip row groups.
         labelled = stored.where(~of_these_days & labels_name_one_of(days))
         return stored.where(of_these_days).unionByName(labelled)

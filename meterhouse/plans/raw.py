@@ -67,7 +67,9 @@ def footprint(rows: DataFrame, count_users: bool = False) -> Footprint:
     )
 
 
-def replace_partitions(change: Change, rows: DataFrame | None, partitions: Collection[date]) -> None:
+def replace_partitions(
+    change: Change, rows: DataFrame | None, partitions: Collection[date]
+) -> None:
     """Stage the new contents of raw partitions, and of the tables that hold traces of them."""
     replace_traces(change, change.replace(RAW, rows, partitions), partitions)
 

@@ -56,7 +56,8 @@ def download(url: str, target: str, max_bytes: float = float("inf")) -> dict:
             with _appearing_whole(target) as sink:
                 tally = _Tally(sink)
                 tally.copy(source, size)
-        return {"status": "fetched", "byte_count": tally.byte_count, "line_count": tally.lines(True)}
+        lines = tally.lines(at_end_of_file=True)
+        return {"status": "fetched", "byte_count": tally.byte_count, "line_count": lines}
 
     return _attempted(copy)
 

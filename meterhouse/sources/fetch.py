@@ -55,8 +55,8 @@ def fetch(manifest: DataFrame, landing: str, range_bytes: int = RANGE_BYTES) ->
         ["url", "target"],
         {**FETCH_COLUMNS, "version": "string"},
     )
-    large = {join(landing, r.path): _ranges(r, range_bytes) for r in outcomes if r.status == "large"}
-    assembled = assemble(spark, large)
+    large = [file for file in outcomes if file.status == "large"]
+    assembled = assemble(spark, {join(landing, f.path): _ranges(f, range_bytes) for f in large})
     reports = (_report(file, assembled.get(join(landing, file.path))) for file in outcomes)
     return local_table(spark, reports, FETCH_COLUMNS)
 

@@ -124,7 +124,7 @@ class Scan:
         return found
 
     def _by_dialect(self) -> list[tuple[Dialect, list[OpenFile]]]:
-        """The files whose lines are read alike, so that there is a scan per dialect, not per day."""
+        """The files whose lines are read alike, so that there is one scan per dialect."""
         groups: dict[Dialect, list[OpenFile]] = {}
         for file in self.files:
             groups.setdefault(file.dialect, []).append(file)

@@ -49,6 +49,7 @@ def ingest_files(
         runner.file_stream(spark)
         .format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(source.folder, pathGlobFilter=layout.FILE_NAME, maxBytesPerTrigger=max(batch_bytes, 1))
+        .option("maxBytesPerTrigger", max(batch_bytes, 1))
+        .load(source.folder, pathGlobFilter=layout.FILE_NAME)
     )
     return runner.start(arrivals.select("path"), load_batch, checkpoint, every)

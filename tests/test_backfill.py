@@ -24,7 +24,7 @@ def test_group_holds_at_most_the_limit_or_one_file_and_is_not_cut_short(sizes, l
         found = [file.size for file in group if not file.problem]
         return len(found) < 2 or (None not in found and sum(size or 1 for size in found) <= limit)
 
-    files = [DailyFile(n, size, "absent" if size == ABSENT else None) for n, size in enumerate(sizes)]
+    files = [DailyFile(day, n, "absent" if n == ABSENT else None) for day, n in enumerate(sizes)]
     groups = in_groups(files, limit)
     assert [file for group in groups for file in group] == files
     assert all(map(fits, groups))

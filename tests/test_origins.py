@@ -67,7 +67,8 @@ def test_mart_that_is_grouped_by_a_derived_identifier_is_refused(warehouse, sql)
 
 
 def test_identifying_measures_are_reported_and_never_stored(spark, warehouse):
-    measures = {"users": "count(DISTINCT user_id)", "top": "max(account)", "bill": "max(invoice_id)"}
+    measures = {"top": "max(account)", "bill": "max(invoice_id)"}
+    measures["users"] = "count(DISTINCT user_id)"
     marts = [
         OwnMart("mart_some", ["operation_date"], measures),
         OwnMart("mart_none", ["operation_date"], {"top": "max(user_id)"}),
