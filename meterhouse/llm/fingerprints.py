@@ -6,16 +6,18 @@ an edit has thrown out of step drift until they meet, and agree from there on (C
 Goldenberg and Koucký, "Streaming Algorithms for Embedding and Computing Edit Distance in the Low
 Distance Regime", 2016). A fingerprint samples the outputs of several walks over the whole text.
 
-The join takes bands of those samples as bucket keys, and verifies what they propose by the exact
-edit distance (Zhang and Zhang, "EmbedJoin", 2017).
+The join takes bands of sampled outputs as bucket keys, and verifies what they propose by the exact
+edit distance (Zhang and Zhang, "EmbedJoin", 2017). One walk can stretch k edits to k² differences,
+which would hide the near copies of long texts. So the join's walks are many and short, and each
+starts at a *landmark*: the place whose next few characters have the smallest hash in the whole
+text. How often two texts agree then depends on their share of edits, and not on their length.
 """
 
 from __future__ import annotations
 
 import functools
-import os
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from meterhouse.llm.linking import link_similar
+from meterhouse.llm.edits import EditBounds, consensus
+from meterhouse.llm.linking import BLOCK_NODES, link_similar
 from meterhouse.llm.tasks import Batches, batch_function, map_partitions, merged
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
 
@@ -42,9 +45,22 @@ _SAMPLED_AT_ONCE = 1 << 17
 # Each step of the longest text costs a call, so it pays to walk many texts together.
 _TEXT_BYTES_AT_ONCE = 16 << 20
 
+# A band of the join has two bytes from each of these walks, which sample a quarter of their steps.
+_WALKS_PER_BAND = 4
+_STEPS_PER_SAMPLE = 4
+# A walk covers as many characters as hold this many edits at the threshold, within bounds.
+_EDITS_PER_WALK = 0.48
+_LONGEST_WALK = 48
+_LANDMARK_CHARACTERS = 8
+_MAX_EDIT_SHARE = 0.1
+_HASHES_AT_ONCE = 1 << 17
+
 
 def fingerprint(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of each whole text, 256 bytes. A null text counts as empty."""
+    """Add the ``fingerprint`` of each whole text: 256 bytes, however long the text is.
+
+    A null text counts as empty, equal texts get equal fingerprints, and an empty table stays empty.
+    """
     of_texts = batch_function(docs.sparkSession, lambda t: _as_binary(embed(t)[1]), "binary")
     return docs.withColumn("fingerprint", of_texts("text"))
 
@@ -96,73 +112,106 @@ def likeness(spark: SparkSession, one: Column, other: Column) -> Column:
     return batch_function(spark, agreement, "double")(one, other)
 
 
-def edit_distance_join(docs: DataFrame, max_edit_share: float = 0.02) -> DataFrame:
+def edit_distance_join(
+    docs: DataFrame,
+    max_edit_share: float = 0.02,
+    tolerance: float = 0.05,
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
     """Link documents that differ by at most this share of the longer one's characters.
 
-    No link is false. Copies are always found, null counting as empty. Other pairs are found by
-    chance: nearly always with up to ten edits, and ever less often beyond, because the embedding
-    can stretch k edits to k² differences. For heavier edits use ``jaccard.jaccard_join``.
+    No link is false. Copies are always found: null counts as empty, and repeated rows are copies
+    like any others. A very long text is compared whole, and an empty table stays empty.
+
+    Args:
+        max_edit_share: Up to 0.1. The bands grow with it, from 37 at 0.02 to 88 at 0.05 and about
+            900 at 0.1, so heavy edits are found more cheaply by ``jaccard.jaccard_join``.
+        tolerance: The share of the links right at the threshold that may be missed. Closer pairs
+            are missed far less, and those of texts that mostly repeat themselves more.
 
     Returns:
         The rows with ``class_id`` and ``n_links``, as described for ``link_similar``.
     """
-    return link_similar(docs, EditDistance(max_edit_share))
+    measure = EditDistance(max_edit_share, tolerance)
+    return link_similar(docs, measure, block_nodes, metric=measure)
 
 
-@dataclass(frozen=True)
 class EditDistance:
-    """The measure for ``link_similar``."""
-
-    max_edit_share: float
-    min_likeness: float = 0.15
-    bands: int = SAMPLES // 8
-    band_bytes: int = 8
+    """The measure. The lengths of its walks and the number of bands follow from the threshold."""
+
+    band_bytes = 2 * _WALKS_PER_BAND
+
+    def __init__(self, max_edit_share: float, tolerance: float) -> None:
+        if not (0 < max_edit_share <= _MAX_EDIT_SHARE and 0 < tolerance < 1):
+            raise ValueError(f"need 0 < max_edit_share <= {_MAX_EDIT_SHARE} and 0 < tolerance < 1")
+        self.max_edit_share = max_edit_share
+        covered = round(_EDITS_PER_WALK / max_edit_share)
+        covered = min(max(covered, _LANDMARK_CHARACTERS), _LONGEST_WALK)
+        # Two walks agree at least if no edit falls on them, and none has made a smaller hash.
+        agreement = (1 - max_edit_share) ** covered / (1 + max_edit_share * _LANDMARK_CHARACTERS)
+        self.bands = math.ceil(math.log(tolerance) / math.log1p(-(agreement**_WALKS_PER_BAND)))
+        walks, steps = self.bands * _WALKS_PER_BAND, 2 * covered
+        self._fewest_agreeing = walks * agreement / 2
+        self._letter_weights = random_bits(_LANDMARK_CHARACTERS, seed=20)
+        self._orders = random_bits(walks, seed=21).astype(np.uint32)[:, None] | np.uint32(1)
+        weights = random_bits(steps * walks, seed=22).reshape(steps, walks)
+        sampled = mix(weights).argsort(axis=0) % _STEPS_PER_SAMPLE == 0
+        self._step_weights = weights * sampled
 
     def sketch(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        return list(map(xxhash.xxh3_128_digest, as_bytes(texts))), *embed(texts)
+        strings, (steps, walks) = texts.fill_null("").to_pylist(), self._step_weights.shape
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        # The padding keeps every walk out of the next text.
+        padded = ("\0" * steps).join([*strings, ""])
+        characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+        starts = bounds_of(lengths + steps)[:-1]
+        ends = starts + np.maximum(lengths, len(self._letter_weights))
+        places = np.stack([a + self._landmarks(characters[a:b]) for a, b in zip(starts, ends)])
+
+        moves, samples = coins().ravel(), np.zeros(places.shape, np.uint64)
+        tosses = np.arange(steps * walks).reshape(walks, steps).T * _SYMBOLS % len(moves)
+        for weights, toss in zip(self._step_weights, tosses):
+            output = characters[places]
+            samples += output * weights
+            places += moves[toss + output.astype(np.uint8)]
+        signatures = (mix(samples) >> np.uint64(48)).astype("<u2").view(np.uint8)
+        return list(map(xxhash.xxh3_128_digest, as_bytes(texts))), lengths, signatures
+
+    def _landmarks(self, characters: np.ndarray) -> np.ndarray:
+        """Where in a text each walk starts."""
+        hashes = mix(np.correlate(characters, self._letter_weights)).astype(np.uint32)
+        step = max(_HASHES_AT_ONCE // len(hashes), 1)
+        orders = (self._orders[first : first + step] for first in range(0, len(self._orders), step))
+        return np.concatenate([(some * hashes).argmin(axis=1) for some in orders])
 
     def promising(
         self, signatures: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> np.ndarray:
-        a, b = sizes[left], sizes[right]
-        alike = (signatures[left] == signatures[right]).mean(axis=1) >= self.min_likeness
-        return np.flatnonzero(alike & (abs(a - b) <= self.max_edit_share * np.maximum(a, b)))
+        a, b, walks = sizes[left], sizes[right], signatures.view("<u2")
+        alive = np.flatnonzero(abs(a - b) <= self._allowed(np.maximum(a, b)))
+        agreeing = (walks[left[alive]] == walks[right[alive]]).sum(axis=1)
+        return alive[agreeing >= self._fewest_agreeing]
 
     def verifier(self, texts: pa.Array) -> Callable[[int, list[int]], np.ndarray]:
-        strings = texts.fill_null("").to_pylist()
-
-        def close(a: str, b: str) -> bool:
-            return within_edits(a, b, int(self.max_edit_share * max(len(a), len(b))))
+        bounds = EditBounds(texts.fill_null("").to_pylist())
 
-        return lambda one, others: np.array([close(strings[one], strings[i]) for i in others])
+        def similar(one: int, others: list[int]) -> np.ndarray:
+            limits = self._allowed(np.maximum(bounds.lengths[one], bounds.lengths[others]))
+            return bounds.within(np.full(len(others), one), np.array(others), limits)
 
+        return similar
 
-def within_edits(a: str, b: str, limit: int) -> bool:
-    """Whether the edit distance is at most a limit, by the furthest reach of each diagonal.
+    def centre(self, texts: pa.Array) -> bytes:
+        return consensus(texts.to_pylist()).encode()
 
-    The time depends on the distance squared, and little on the length (Ukkonen, 1985).
-    """
+    def is_central(self, texts: pa.Array, centres: list[bytes]) -> np.ndarray:
+        known = pa.array(centres, pa.string()).dictionary_encode()
+        bounds = EditBounds([*texts.fill_null("").to_pylist(), *known.dictionary.to_pylist()])
+        own, theirs = np.arange(len(texts)), len(texts) + known.indices.to_numpy()
+        return bounds.within(own, theirs, self._allowed(bounds.lengths[own]) // 2)
 
-    def slide(row: int, diagonal: int) -> int:
-        while True:
-            ahead = a[row : row + 64], b[row + diagonal : row + diagonal + 64]
-            if ahead[0] != ahead[1] or not ahead[0]:
-                return row + len(os.path.commonprefix(ahead))
-            row += len(ahead[0])
-
-    reach = {0: slide(0, 0)}
-    for edits in range(1, limit + 1):
-        if reach.get(len(b) - len(a)) == len(a):
-            break
-        previous, reach = reach, {}
-        for diagonal in range(max(-edits, -len(a)), min(edits, len(b)) + 1):
-            row = max(
-                previous.get(diagonal, -2) + 1,
-                previous.get(diagonal - 1, -1),
-                previous.get(diagonal + 1, -2) + 1,
-            )
-            reach[diagonal] = slide(min(row, len(a), len(b) - diagonal), diagonal)
-    return reach.get(len(b) - len(a)) == len(a)
+    def _allowed(self, lengths: np.ndarray) -> np.ndarray:
+        return (self.max_edit_share * lengths).astype(np.int64)
 
 
 @functools.cache

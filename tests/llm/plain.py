@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import combinations
+
+import numpy as np
 
 
 def hard_negatives(
@@ -57,3 +60,32 @@ def spelling_variants(uses: Iterable[str], min_length: int = 7, ratio: int = 10)
         (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
         for word, n in counts.items()
     )
+
+
+def similarity_classes(rows: Sequence[tuple], is_similar: Callable[..., bool]) -> Counter:
+    """Each row's id, class and number of links, for rows of id and content, from all pairs."""
+    known = [row for row in rows if row[0] is not None]
+    classes, links = [{place} for place in range(len(known))], Counter()
+    for a, b in combinations(range(len(known)), 2):
+        if is_similar(known[a][1], known[b][1]):
+            links.update((a, b))
+            merged = classes[a] | classes[b]
+            for place in merged:
+                classes[place] = merged
+    results = [
+        (doc_id, min(known[other][0] for other in classes[place]), links[place])
+        for place, (doc_id, _) in enumerate(known)
+    ]
+    return Counter(results + [(None, None, 0)] * (len(rows) - len(known)))
+
+
+def edit_distance(a: str, b: str, limit: float = math.inf) -> int:
+    """The distance by the full table, row by row. Beyond a limit, some number that is too."""
+    columns, letters = np.arange(len(b) + 1), np.array([*map(ord, b)])
+    row = columns
+    for number, letter in enumerate(a, start=1):
+        row = np.append(number, np.minimum(row[:-1] + (letters != ord(letter)), row[1:] + 1))
+        row = np.minimum.accumulate(row - columns) + columns
+        if row.min() > limit:
+            break
+    return int(row[-1])

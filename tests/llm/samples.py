@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +23,13 @@ def prose(seed: int, words: int) -> str:
     return " ".join(map("".join, spellings))
 
 
+def edited(text: str, edits: int, rng: random.Random) -> str:
+    for _ in range(edits):
+        at = rng.randrange(len(text))
+        text = text[:at] + rng.choice(["", "z", "z" + text[at]]) + text[at + 1 :]
+    return text
+
+
 def frame(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     names = [column.split()[0] for column in schema.split(", ")]
     rows = list(rows)
@@ -39,3 +47,7 @@ def table(corpus: str, name: str) -> list[dict]:
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
+
+
+def outcome(found: DataFrame) -> Counter:
+    return Counter(map(tuple, found.select("doc_id", "class_id", "n_links").collect()))

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterhouse.llm import fingerprints, linking, queries, tables
 from meterhouse.llm.jaccard import Jaccard, fewest_matches, jaccard_join
 from meterhouse.llm.linking import representatives
-from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes, words_of
+from tests.llm.plain import similarity_classes
+from tests.llm.samples import (
+    ODD_TEXTS,
+    edited,
+    frame,
+    outcome,
+    prose,
+    table,
+    with_clashes,
+    words_of,
+)
 
 
 def shingles(text: str | None) -> set:
@@ -29,30 +36,7 @@ def is_similar(a: set, b: set) -> bool:
 
 
 def brute_force(rows) -> Counter:
-    known = [(doc_id, shingles(text)) for doc_id, text in rows if doc_id is not None]
-    classes, links = [{place} for place in range(len(known))], Counter()
-    for a, b in combinations(range(len(known)), 2):
-        if is_similar(known[a][1], known[b][1]):
-            links.update((a, b))
-            merged = classes[a] | classes[b]
-            for place in merged:
-                classes[place] = merged
-    results = [
-        (doc_id, min(known[other][0] for other in classes[place]), links[place])
-        for place, (doc_id, _) in enumerate(known)
-    ]
-    return Counter(results + [(None, None, 0)] * (len(rows) - len(known)))
-
-
-def outcome(found) -> Counter:
-    return Counter(map(tuple, found.select("doc_id", "class_id", "n_links").collect()))
-
-
-def edited(text: str, edits: int, rng: random.Random) -> str:
-    for _ in range(edits):
-        at = rng.randrange(len(text))
-        text = text[:at] + rng.choice(["", "z", "z" + text[at]]) + text[at + 1 :]
-    return text
+    return similarity_classes([(doc_id, shingles(text)) for doc_id, text in rows], is_similar)
 
 
 def test_odd_rows_chains_and_the_threshold_itself(spark):
@@ -163,18 +147,6 @@ def test_comparing_columns_equals_comparing_stored_fingerprints(spark):
     assert all(r.near_old == r.again for r in found) and found[1].near_old == 1
 
 
-@settings(deadline=None, database=None, max_examples=300)
-@given(st.text("abé", max_size=12), st.text("abé", max_size=12))
-def test_edit_bound_equals_the_full_table(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, start=1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j] + (x != y), above[j + 1] + 1, row[j] + 1))
-    assert fingerprints.within_edits(a, b, row[-1])
-    assert row[-1] == 0 or not fingerprints.within_edits(a, b, row[-1] - 1)
-
-
 def test_edit_distance_join_finds_lightly_edited_texts_and_nothing_else(spark):
     rng = random.Random(0)
     rows = [(n, prose(n, 400)) for n in range(100)]
