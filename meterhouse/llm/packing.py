@@ -47,7 +47,8 @@ def cut_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) ->
     """Each document's ids and then ``end_id``, cut only if longer than the capacity.
 
     A null or empty text is one piece with just the end id. Repeated rows, and rows without an id,
-    are documents like any other. Other columns are dropped.
+    are documents like any other. A very long text is encoded whole, and an empty table gives no
+    pieces. Other columns are dropped.
 
     Args:
         tokenizer: The content of a ``tokenizers`` file.
@@ -87,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Other columns pass through, and travel in one shuffle. Sequences are numbered from 0 and filled
     without gaps. Ties in length go by ``doc_id`` and ``piece`` within a slice of their hash, so the
-    result does not depend on the partitioning.
+    result does not depend on the partitioning. An empty table stays empty.
 
     Raises:
         ValueError: If a length is null or not between 1 and the capacity.

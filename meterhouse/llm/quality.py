@@ -12,6 +12,7 @@ one for each twentieth of its words that are such repeats.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from meterhouse.llm.tasks import Batches, batch_function, map_batches, map_parti
 from meterhouse.llm.words import Words, bounds_of, distinct, hash_strings, mix, run_hashes
 from meterhouse.storage import Scratch
 
+log = logging.getLogger(__name__)
+
 _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 _SHAPES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
@@ -51,7 +54,9 @@ def train(
     """Learn from the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
     A document with conflicting labels takes the more frequent one, and none on a tie. Null ids and
-    other values are passed over. Without any label the model scores every text 0.5.
+    other values are passed over. Without any label, as with an empty table, the model scores every
+    text 0.5. A very long text counts whole. A repeated row counts each time in the ratios, but once
+    in the fit. A fit that has not converged after 30 passes is kept, with a warning.
 
     Args:
         max_fit_rows: The ratios are counted over all labelled rows, but the hinge-loss model is
@@ -81,7 +86,8 @@ def train(
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1, higher for better texts, and ``predicted``: 1 from 0.5 up.
 
-    Only the text counts. A null or empty one has no n-grams and is scored by the bias.
+    Only the text counts. A null or empty one has no n-grams and is scored by the bias. A very long
+    one is scored whole, repeated rows get the same score, and an empty table stays empty.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -208,6 +214,8 @@ def dual_coordinate_descent(
                 worst = max(worst, abs(step) * curvatures[row])
         if worst < _GRADIENT_TOLERANCE:
             break
+    else:
+        log.warning("The quality model has not converged: a gradient of %.3f is left", worst)
     return weights, bias
 
 

@@ -37,6 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, first_length: int = 13) ->
     Words are separated by ASCII white space and compared as they are. Windows are judged on the
     input, so the first holder of a passage always keeps it. Repeats within one document, or among
     rows that share an id, stay. A row without an id is left alone and takes nothing from others.
+    A very long text is searched whole, and an empty table stays empty.
 
     Args:
         window: The words of a window.

@@ -54,7 +54,10 @@ def sentencepiece_vocabulary(model: bytes) -> Vocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens`` for each whole text; 0 if it is null or empty. Nothing is shuffled."""
+    """Add ``n_tokens`` for each whole text, however long; 0 if it is null or empty.
+
+    Repeated rows get the same count, and an empty table stays empty. Nothing is shuffled.
+    """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
 

@@ -75,7 +75,8 @@ def write_archive(
     ``min_revisit_bytes``, the smallest ``page_id`` is a response and the others revisit it. Rows
     that tie for the smallest id are all responses, and a null id comes after all others. A repeated
     row is written again under the same record id. Spaces and control characters in a URL are
-    escaped. Other columns are ignored.
+    escaped. Very long html is written whole, and an empty table gives an archive without records.
+    Other columns are ignored.
 
     Raises:
         FileExistsError: If the folder holds an archive already.

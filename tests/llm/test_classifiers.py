@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from meterhouse.llm import language, quality, queries
-from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes
+from meterhouse.llm.words import mix, run_hashes
+from tests.llm.samples import ODD_TEXTS, frame, prose, table, with_clashes, words_of
 
 LABELS = "doc_id bigint, quality int"
 
@@ -97,6 +101,62 @@ def test_quality_of_held_out_documents(spark, corpus):
         assert len(held_out) > 10 and held_out.count(label) >= 0.85 * len(held_out)
 
 
+def indicators(text: str | None) -> set[int]:
+    """A text's features, from its n-grams one by one."""
+    words = [word.decode() for word in words_of(text)]
+    phrases = [tuple(words[at : at + 4]) for at in range(len(words))]
+    repeated = [len(phrase) == 4 and phrase in phrases[:at] for at, phrase in enumerate(phrases)]
+    shapes = words
+    for pattern, mark in ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0")):
+        shapes = [regex.sub(pattern, mark, shape) for shape in shapes]
+
+    def hashed(tokens) -> np.ndarray:
+        return np.array([xxhash.xxh3_64_intdigest(token.encode()) for token in tokens], np.uint64)
+
+    spellings = hashed(map(str.lower, words))
+    shapes = mix(hashed(shapes) + np.array(repeated, np.uint64))
+    return {level for level in range(20) if sum(repeated) / max(len(words), 1) * 20 > level} | {
+        int(run_hashes(tokens[at : at + order], order)[0]) >> 46
+        for tokens, longest in ((spellings, 2), (shapes, 3))
+        for order in range(1, longest + 1)
+        for at in range(len(words) - order + 1)
+    }
+
+
+def test_ratios_and_scores_equal_plain_counting(spark, corpus):
+    texts = [doc["text"] for doc in table(corpus, "documents") if doc["n_chars"] < 1500][:40]
+    rows = list(enumerate([*texts, *ODD_TEXTS]))
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in rows[10:]]
+    model = quality.train(frame(spark, rows), frame(spark, labels, LABELS))
+
+    held = [indicators(text) for _, text in rows]
+    bad, good = (Counter(f for n, q in labels if q == label for f in held[n]) for label in (0, 1))
+    totals = bad.total() + 1, good.total() + 1
+
+    def ratio(feature: int) -> float:
+        in_bad, in_good = (c[feature] / t + 2 / sum(totals) for c, t in zip((bad, good), totals))
+        return math.log(in_good / in_bad)
+
+    def expected(features: set[int]) -> float:
+        length = math.hypot(1, *map(ratio, features))
+        margin = model.bias + sum(model.weights[f] * ratio(f) for f in features) / length
+        return 1 / (1 + math.exp(-3 * margin))
+
+    used = sorted(set().union(*held))
+    assert model.ratios[used] == pytest.approx(list(map(ratio, used)))
+    found = sorted(quality.score(frame(spark, rows), model).collect())
+    assert [r.score for r in found] == pytest.approx(list(map(expected, held)))
+
+
+def test_descent_that_is_cut_short_says_so(monkeypatch, caplog):
+    vectors = [(np.arange(1), np.array([value])) for value in (1.0, -1.0)]
+    quality.dual_coordinate_descent(vectors, [1, -1], 1, cost=1)
+    assert not caplog.records
+    monkeypatch.setattr(quality, "_MAX_EPOCHS", 1)
+    quality.dual_coordinate_descent(vectors, [1, -1], 1, cost=1)
+    assert "has not converged" in caplog.text
+
+
 def test_descent_reaches_the_minimum_of_the_hinge_objective():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(60, 2))
