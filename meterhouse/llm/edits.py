@@ -11,7 +11,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from meterhouse.llm.words import bounds_of
 
 _BEYOND_UNICODE = 0x110000
-_CELLS_AT_ONCE = 1 << 18
+_CELLS_AT_ONCE = 1 << 15
+_COMPARED_AT_ONCE = 1 << 18
 _SHORTEST_LOOK, _LONGEST_LOOK = 16, 4096
 _UNREACHED = -(1 << 40)
 _VOTED_CHARACTERS = 8
@@ -37,10 +38,10 @@ class EditBounds:
 
     def within(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For pairs of two different places among the texts, whether each is within its limit."""
-        close = np.zeros(len(left), bool)
-        step = max(_CELLS_AT_ONCE // (2 * int(limits.max(initial=0)) + 1), 1)
-        for start in range(0, len(left), step):
-            some = slice(start, start + step)
+        close, waiting = np.zeros(len(left), bool), np.argsort(-limits, kind="stable")
+        while len(waiting):
+            count = _CELLS_AT_ONCE // max(2 * limits[waiting[0]], 1) + 1
+            some, waiting = waiting[:count], waiting[count:]
             close[some] = self._search(left[some], right[some], limits[some])
         return close
 
@@ -77,7 +78,7 @@ class EditBounds:
         going = np.flatnonzero(self._characters[here] == self._characters[there])
         look = 1
         while len(going):
-            look = min(look * _SHORTEST_LOOK, _LONGEST_LOOK, _CELLS_AT_ONCE // len(going) + 1)
+            look = min(look * _SHORTEST_LOOK, _LONGEST_LOOK, _COMPARED_AT_ONCE // len(going) + 1)
             done = agreed[going]
             ours, theirs = (self._ahead[start[going] + done, :look] for start in (here, there))
             differs = ours != theirs

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from meterhouse.llm.edits import EditBounds, consensus
-from meterhouse.llm.linking import BLOCK_NODES, link_similar
+from meterhouse.llm.linking import BLOCK_NODES, Comparisons, link_similar
 from meterhouse.llm.tasks import Batches, batch_function, map_partitions, merged
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
 
@@ -192,14 +192,17 @@ class EditDistance:
         agreeing = (walks[left[alive]] == walks[right[alive]]).sum(axis=1)
         return alive[agreeing >= self._fewest_agreeing]
 
-    def verifier(self, texts: pa.Array) -> Callable[[int, list[int]], np.ndarray]:
-        bounds = EditBounds(texts.fill_null("").to_pylist())
-
-        def similar(one: int, others: list[int]) -> np.ndarray:
-            limits = self._allowed(np.maximum(bounds.lengths[one], bounds.lengths[others]))
-            return bounds.within(np.full(len(others), one), np.array(others), limits)
-
-        return similar
+    def verify(self, tiles: Sequence[Comparisons]) -> Iterator[np.ndarray]:
+        # Most tiles hold a single pair, so the pairs of all of them are searched together.
+        bounds = EditBounds([text or "" for tile in tiles for text in tile.texts.to_pylist()])
+        ones, others = [], []
+        for first, tile in zip(bounds_of([len(tile.texts) for tile in tiles]), tiles):
+            ones += [first + one for one, _ in tile.partners]
+            others += [first + some for _, some in tile.partners]
+        counts = list(map(len, others))
+        left, right = np.repeat(ones, counts), np.concatenate(others)
+        limits = self._allowed(np.maximum(bounds.lengths[left], bounds.lengths[right]))
+        return iter(np.split(bounds.within(left, right, limits), bounds_of(counts)[1:-1]))
 
     def centre(self, texts: pa.Array) -> bytes:
         return consensus(texts.to_pylist()).encode()

@@ -9,7 +9,7 @@ a tolerance. The remaining pairs are verified on their shingle sets (Satuluri an
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from meterhouse.llm.linking import BLOCK_NODES, link_similar
+from meterhouse.llm.linking import BLOCK_NODES, Comparisons, link_similar
 from meterhouse.llm.words import Words, bounds_of, distinct, random_bits, run_hashes
 
 _VALUES = 256
@@ -123,7 +123,12 @@ class Jaccard:
             alive, matches = alive[likely], matches[likely]
         return alive
 
-    def verifier(self, texts: pa.Array) -> Callable[[int, list[int]], np.ndarray]:
+    def verify(self, tiles: Sequence[Comparisons]) -> Iterator[np.ndarray]:
+        for texts, partners in tiles:
+            similar = self._verifier(texts)
+            yield from (similar(one, others.tolist()) for one, others in partners)
+
+    def _verifier(self, texts: pa.Array) -> Callable[[int, list[int]], np.ndarray]:
         sets = shingle_sets(texts, self.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         known, numbers = np.unique(np.concatenate(sets), return_inverse=True)

@@ -12,9 +12,9 @@ Where the measure is a metric, the close copies in a crowded bucket are first ma
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,13 @@ _PAIRS_AT_ONCE = 1 << 15
 _CROWDED_SHARE = 0.25
 
 
+class Comparisons(NamedTuple):
+    """A tile's texts, and places among them, each with those of the texts to compare it with."""
+
+    texts: pa.Array
+    partners: list[tuple[int, np.ndarray]]
+
+
 class Measure(Protocol):
     """A notion of similarity. Its methods run on the executors."""
 
@@ -51,8 +58,8 @@ class Measure(Protocol):
     ) -> np.ndarray:
         """The places of those pairs of rows that are worth verifying."""
 
-    def verifier(self, texts: pa.Array) -> Callable[[int, list[int]], np.ndarray]:
-        """A function that tells exactly which of some others one of the texts is similar to."""
+    def verify(self, tiles: Sequence[Comparisons]) -> Iterator[np.ndarray]:
+        """For each list of partners of each tile in turn, exactly which of them are similar."""
 
 
 def link_similar(
@@ -278,16 +285,14 @@ def _prune(measure: Measure, batch: pa.RecordBatch) -> Batches:
 
 def _verify(measure: Measure, batch: pa.RecordBatch) -> Batches:
     """Per tile and node: how many rows it links to, and the smallest node that it reaches."""
-    results = []
-    for tile in batch["members"]:
-        members = tile.values
+    tiles = [tile.values for tile in batch["members"]]
+    comparisons = list(map(_comparisons, tiles))
+    verdicts, results = measure.verify(comparisons), []
+    for members, (_, partners) in zip(tiles, comparisons):
         nodes, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        place_of = {node: place for place, node in enumerate(nodes.tolist())}
-        similar = measure.verifier(members.field("text"))
         roots, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-        for place, partners in enumerate(members.field("partners")):
-            others = [place_of[node] for node in partners.values.to_numpy().tolist()]
-            if others and len(linked := np.array(others)[similar(place, others)]):
+        for place, others in partners:
+            if len(linked := others[next(verdicts)]):
                 links[place] += copies[linked].sum()
                 links[linked] += copies[place]
                 merged = np.append(roots[linked], roots[place])
@@ -296,6 +301,16 @@ def _verify(measure: Measure, batch: pa.RecordBatch) -> Batches:
     yield pa.record_batch(list(np.concatenate(results, axis=1)), ["node", "root", "links"])
 
 
+def _comparisons(members: pa.StructArray) -> Comparisons:
+    place_of = {node: place for place, node in enumerate(members.field("node").to_pylist())}
+    partners = [
+        (place, np.array([place_of[node] for node in nodes.values.to_numpy().tolist()]))
+        for place, nodes in enumerate(members.field("partners"))
+        if len(nodes)
+    ]
+    return Comparisons(members.field("text"), partners)
+
+
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``class_id`` and ``n_links`` of each digest whose rows have links."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
