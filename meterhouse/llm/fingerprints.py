@@ -31,6 +31,7 @@ from meterhouse.llm.edits import EditBounds, consensus
 from meterhouse.llm.linking import BLOCK_NODES, Comparisons, link_similar
 from meterhouse.llm.tasks import Batches, batch_function, map_partitions, merged
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
+from meterhouse.session import temporary_settings
 
 # One byte per walk makes a 64-bit word per character.
 WALKS = 8
@@ -54,6 +55,8 @@ _LONGEST_WALK = 48
 _LANDMARK_CHARACTERS = 8
 _MAX_EDIT_SHARE = 0.1
 _HASHES_AT_ONCE = 1 << 17
+# Each step of the join stores its result, so its shuffle files need not wait for garbage collection.
+_EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -133,7 +136,8 @@ def edit_distance_join(
         The rows with ``class_id`` and ``n_links``, as described for ``link_similar``.
     """
     measure = EditDistance(max_edit_share, tolerance)
-    return link_similar(docs, measure, block_nodes, metric=measure)
+    with temporary_settings(docs.sparkSession, _EARLY_CLEANUP):
+        return link_similar(docs, measure, block_nodes, metric=measure)
 
 
 class EditDistance:
