@@ -55,7 +55,7 @@ _LONGEST_WALK = 48
 _LANDMARK_CHARACTERS = 8
 _MAX_EDIT_SHARE = 0.1
 _HASHES_AT_ONCE = 1 << 17
-# Each step of the join stores its result, so its shuffle files need not wait for garbage collection.
+# Each step of the join stores its result, so its shuffle files can go as soon as it ends.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
