@@ -2,12 +2,13 @@
 
 A user's normal is learned per currency from their own active days, by medians, so the odd days do
 not move it. A user with only a few days has no normal yet, and is compared with the days of all
-users in that currency. Each day is scored on four signs, in standard deviations above the normal:
+users in that currency. Each day is scored on five signs, in standard deviations above the normal:
 
 * ``volume``: far more operations, as with a runaway job or stolen credentials.
 * ``price``: far more credits than such operations usually cost the user, as with a wrong tariff.
 * ``failures``: far more of its operations failed.
 * ``refunds``: far more was refunded than a usual day costs.
+* ``takeover``: far more operations were on new resources in a region that the user seldom uses.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from meterhouse.operators.ranking import numbered
 from meterhouse.storage import materialize
 
 _USER = ("user_id", "currency")
+_USER_DAY = [*_USER, "operation_date"]
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 # A user's own spread counts only where it is wider than these, since a few similar days prove
@@ -33,6 +35,10 @@ _MIN_PRICE_SPREAD = 0.5
 _REFUND_SPREAD = 1.0
 # A user's failure rate starts from this many operations, a tenth of them failed.
 _PRIOR_OUTCOMES, _PRIOR_FAILURES = 20, 2
+# Likewise their rate of foreign operations, which starts from one in a hundred.
+_PRIOR_FOREIGN = 0.2
+# A region is seldom used if it is on at most this share of the user's other active days.
+_SELDOM_SHARE = 0.1
 
 
 def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
@@ -47,7 +53,8 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
         "volume": 2 * F.sqrt(operations),
         "price": F.log(F.try_divide("charged_credits", "typical_credits")),
     }
-    days = materialize(_user_days(raw).withColumns(measures), "days")
+    days = _user_days(raw).join(_foreign_counts(raw, min_days), _USER_DAY)
+    days = materialize(days.withColumns(measures), "days")
     has_history, everyone = F.col("baseline") == "user", F.col("everyone")
 
     def usual(name: str) -> Column:
@@ -77,12 +84,17 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
         total = F.when(has_history, F.sum(name).over(user)).otherwise(everyone[name])
         return total - F.col(name)
 
+    def excess(hits: str, trials: str, prior_hits: float) -> Column:
+        rate = (on_other_days(hits) + prior_hits) / (on_other_days(trials) + _PRIOR_OUTCOMES)
+        return _binomial_deviations(F.col(hits), F.col(trials), rate)
+
     refund_ratio = F.try_divide("refunded_credits", "usual_credits")
     signs = {
         "volume": deviations("volume", _MIN_VOLUME_SPREAD),
         "price": deviations("price", _MIN_PRICE_SPREAD),
-        "failures": _failure_deviations(on_other_days("failure_count"), on_other_days("outcomes")),
+        "failures": excess("failure_count", "outcomes", _PRIOR_FAILURES),
         "refunds": F.log1p(refund_ratio) / _REFUND_SPREAD,
+        "takeover": excess("foreign_count", "located_count", _PRIOR_FOREIGN),
     }
     strongest = F.greatest(
         *(
@@ -102,6 +114,7 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
         "usual_credits",
         "failure_count",
         "refunded_credits",
+        "foreign_count",
     )
 
 
@@ -133,6 +146,8 @@ def _population(days: DataFrame) -> DataFrame:
         F.stddev_pop("price").alias("price_spread"),
         F.sum("failure_count").alias("failure_count"),
         F.sum("outcomes").alias("outcomes"),
+        F.sum("foreign_count").alias("foreign_count"),
+        F.sum("located_count").alias("located_count"),
     )
     return days.groupBy("currency").agg(normal.alias("everyone"))
 
@@ -160,20 +175,48 @@ def _user_days(raw: DataFrame) -> DataFrame:
     )
 
 
+def _foreign_counts(raw: DataFrame, min_days: int) -> DataFrame:
+    """Per user-day, the operations with a resource and a region, and the *foreign* ones of them.
+
+    Those are on a resource's first day with the user, in a region that the user seldom uses in any
+    currency. Case and outer spaces of a region don't count, and a user with few days has none.
+    The first window sees the days of one resource, and the others those of a user's regions.
+    """
+    day, uses = F.col("operation_date"), F.col("count")
+    region = F.lower(F.trim("region")).alias("region")
+    is_located = F.col("resource_id").isNotNull() & F.col("region").isNotNull()
+    first_day = F.min(day).over(Window.partitionBy("user_id", "resource_id"))
+
+    def other_days(*keys: str) -> Column:
+        return F.size(F.collect_set(day).over(Window.partitionBy("user_id", *keys))) - 1
+
+    is_seldom = (other_days() >= min_days) & (other_days("region") <= _SELDOM_SHARE * other_days())
+    return (
+        raw.dropna(subset=[*_USER, "timestamp"])
+        .groupBy(*_USER, operation_date().alias("operation_date"), region, "resource_id")
+        .count()
+        .withColumn("is_new", is_located & (day == first_day))
+        .groupBy(*_USER_DAY, "region")
+        .agg(
+            F.sum(uses * is_located.cast("int")).alias("located"),
+            F.sum(uses * F.col("is_new").cast("int")).alias("new"),
+        )
+        .withColumn("foreign", F.col("new") * is_seldom.cast("int"))
+        .groupBy(_USER_DAY)
+        .agg(F.sum("located").alias("located_count"), F.sum("foreign").alias("foreign_count"))
+    )
+
+
 def _or_zero(sign: Column) -> Column:
     """A sign that cannot be worked out, as with a day without charges, counts as normal."""
     return F.nanvl(F.coalesce(sign, F.lit(0.0)), F.lit(0.0))
 
 
-def _failure_deviations(other_failures: Column, other_outcomes: Column) -> Column:
-    """The root of the binomial deviance against the rate on all other days."""
-    outcomes, failures = F.col("outcomes"), F.col("failure_count")
-    rate = (other_failures + _PRIOR_FAILURES) / (other_outcomes + _PRIOR_OUTCOMES)
+def _binomial_deviations(hits: Column, trials: Column, rate: Column) -> Column:
+    """The root of the binomial deviance, if there are more hits than the rate gives."""
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
 
-    deviance = surprise(failures, outcomes * rate) + surprise(
-        outcomes - failures, outcomes * (1 - rate)
-    )
-    return F.when(failures > outcomes * rate, F.sqrt(2 * deviance))
+    deviance = surprise(hits, trials * rate) + surprise(trials - hits, trials * (1 - rate))
+    return F.when(hits > trials * rate, F.sqrt(2 * deviance))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal
-from meterhouse.learning import forecast, oddities, operations, segments
-from meterhouse.sources.export import read_raw
+from meterhouse.learning import drills, forecast, oddities, operations, segments
+from meterhouse.sources.export import DRILL, read_raw, read_table
 from meterhouse.storage import join, work_folder, write_table
 
 FIRST_TEST_DAY = date(2024, 6, 1)
@@ -56,6 +56,11 @@ def unusual_billing_detection(
     return oddities.review_queue(oddities.score_user_days(read_raw(spark, export)), min_score)
 
 
+def detection_drill(spark: SparkSession, export: str) -> DataFrame:
+    """For each threshold, the review queue's size and how many planted incidents it catches."""
+    return drills.run_drill(read_raw(spark, export), read_table(spark, export, DRILL))
+
+
 def _split(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("timestamp") < date_literal(day).cast("timestamp_ntz")
     return raw.where(is_earlier), raw.where(~is_earlier)

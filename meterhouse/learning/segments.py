@@ -11,6 +11,8 @@ Their centres, an array of runs by segments by types, are all that is collected.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from meterhouse.operators.skew import for_skewed_join
 from meterhouse.session import local_table
 from meterhouse.storage import materialize
 
+log = logging.getLogger(__name__)
+
 _RUNS = 5
 _MAX_STEPS = 20
 # A step that lowers the squared distances by less than this share is the last.
@@ -47,6 +51,8 @@ def segment_users(raw: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame
         means[moving], costs[moving] = next_means[moving], next_costs[moving]
         if not gained.any():
             break
+    else:
+        log.warning("The segments have not converged in %d steps", _MAX_STEPS)
 
     # Users go to the nearest of the centres; the means are those of the segments that this makes.
     best = [costs.argmin()]

@@ -4,6 +4,7 @@
 * ``billing_files.parquet``: the ``path``, ``header`` and ``published_at`` of each source file.
 * ``billing_lines.parquet``: the ``line_id``, ``path`` and ``line`` of the lines after a header.
 * ``erasure_requests.parquet``: the users who asked to be erased.
+* ``drill_billing.parquet``: the operations of made-up incidents, which only a drill reads.
 
 Reports run on an export directly. Jobs that change data run on a working copy of it.
 """
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.schema import ERASURE_REQUEST_COLUMNS
+from meterhouse.schema import ERASURE_REQUEST_COLUMNS, RAW_COLUMNS
 from meterhouse.sources.layout import day_of_column
 from meterhouse.storage import join, work_folder
 from meterhouse.warehouse import LEDGER, RAW, Table, Warehouse
@@ -26,6 +27,7 @@ FILES = Table(
 )
 LINES = Table("billing_lines", {"line_id": "bigint", "path": "string", "line": "string"})
 ERASURE_REQUESTS = Table("erasure_requests", ERASURE_REQUEST_COLUMNS)
+DRILL = Table("drill_billing", RAW_COLUMNS)
 
 
 def _path(export: str, table: Table) -> str:

@@ -31,6 +31,7 @@ _TABLES = {
     "billing_files": FILES.columns,
     "billing_lines": LINES.columns,
     "erasure_requests": ERASURE_REQUEST_COLUMNS,
+    "drill_billing": RAW_COLUMNS,
 }
 
 # Both changes of the European clocks, the retention cutoff, and ends of months are among these.
