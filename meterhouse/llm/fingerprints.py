@@ -18,7 +18,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +33,17 @@ from meterhouse.llm.tasks import Batches, batch_function, map_partitions, merged
 from meterhouse.llm.words import as_bytes, bounds_of, flat_bytes, mix, random_bits
 from meterhouse.session import temporary_settings
 
-# One byte per walk makes a 64-bit word per character.
+# Progress is noted once per block of characters: a byte per walk, which makes a 64-bit word.
 WALKS = 8
+BLOCK = 8
 SAMPLES_PER_WALK = 32
 SAMPLES = WALKS * SAMPLES_PER_WALK
 
 # The coins repeat after this many steps, and a character picks its coin by its lowest byte.
 _PERIOD = 512
 _SYMBOLS = 256
-_CHARACTERS_AT_ONCE = 1 << 15
-_SAMPLED_AT_ONCE = 1 << 17
+_BLOCKS_AT_ONCE = 1 << 10
+_SAMPLED_AT_ONCE = 1 << 16
 # Each step of the longest text costs a call, so it pays to walk many texts together.
 _TEXT_BYTES_AT_ONCE = 16 << 20
 
@@ -234,13 +235,13 @@ def coins() -> np.ndarray:
 def _transitions() -> np.ndarray:
     """The state after a whole character, so that a walk costs one lookup per character.
 
-    A state is the place in this table of a walk's step, to which the symbol is added.
+    A state is a walk and its step within the period. The states of one symbol lie together, so
+    those of a script's few common symbols stay in the processor's cache.
     """
-    steps = np.arange(_PERIOD, dtype=np.int32)[:, None]
-    moves_at = np.where(coins(), steps, _PERIOD)
+    moves_at = np.where(coins(), np.arange(_PERIOD)[:, None], _PERIOD)
     following = np.minimum.accumulate(moves_at[:, ::-1], axis=1)[:, ::-1] + 1
-    walks = np.arange(WALKS, dtype=np.int32)[:, None, None]
-    return ((walks * _PERIOD + following % _PERIOD) * _SYMBOLS).ravel()
+    states = np.arange(WALKS)[:, None, None] * _PERIOD + following % _PERIOD
+    return states.astype(np.uint16).transpose(2, 0, 1).ravel()
 
 
 @functools.cache
@@ -257,65 +258,111 @@ def _sample_places() -> np.ndarray:
     return places.astype(np.int64)
 
 
+@functools.cache
+def _reservoirs(number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places at which any sample of a walk moves, and where all of them are from then on."""
+    jumps = _sample_places().reshape(WALKS, SAMPLES_PER_WALK, -1)[number]
+    moves = np.unique(jumps)
+    return moves, np.stack([row[row.searchsorted(moves, "right") - 1] for row in jumps], axis=1)
+
+
 def embed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The length in characters and the fingerprint of each text. Equal texts are walked once."""
     different = texts.fill_null("").dictionary_encode()
     strings = different.dictionary.to_numpy(zero_copy_only=False)
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
     filled = np.flatnonzero(lengths)
-    bounds = bounds_of(lengths[filled])
-    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    copies = walk(characters.astype(np.uint8), bounds)
-
-    signatures = np.zeros((len(strings), SAMPLES), np.uint8)
-    # Groups of texts that fit the processor's cache are sampled several times as fast.
-    groups = np.unique(bounds[:-1] // _SAMPLED_AT_ONCE, return_index=True)[1]
-    for first, last in pairwise([*groups, len(filled)]):
-        part = slice(bounds[first], bounds[last])
-        within = bounds[first : last + 1] - bounds[first]
-        signatures[filled[first:last]] = _sample(characters[part], copies[part], within)
+    block_counts = -(-lengths[filled] // BLOCK)
+    bounds = bounds_of(block_counts)
+    padded = "".join(text + "\0" * (-len(text) % BLOCK) for text in strings)
+    blocks = _code_points(padded).reshape(-1, BLOCK)
+    taken = walk(blocks, bounds)
+
+    signatures = np.zeros((len(strings), WALKS, SAMPLES_PER_WALK), np.uint8)
+    for group in _groups(block_counts + SAMPLES_PER_WALK, _SAMPLED_AT_ONCE):
+        part, some = slice(bounds[group.start], bounds[group.stop]), filled[group]
+        for number in range(WALKS):
+            steps = bounds_of(taken[part, number])
+            signatures[some, number] = _sample(number, blocks[part], steps, lengths[some])
     numbers = different.indices.to_numpy()
-    return lengths[numbers], signatures[numbers]
+    return lengths[numbers], signatures.reshape(-1, SAMPLES)[numbers]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _sample(characters: np.ndarray, copies: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text and sample, a byte that stands for a place in a walk and its character."""
-    samples = []
-    for number, jumps in enumerate(_sample_places().reshape(WALKS, SAMPLES_PER_WALK, -1)):
-        steps = bounds_of(copies[:, number])
-        starts, sizes = steps[bounds[:-1]], np.diff(steps[bounds])
-        places = np.stack([row[row.searchsorted(sizes) - 1] for row in jumps], axis=1)
-        seen = characters[steps.searchsorted(starts[:, None] + places, "right") - 1]
-        salts = random_bits(SAMPLES_PER_WALK, seed=4 + number)
-        samples.append(mix(mix(places.astype(np.uint64) + salts) + seen) >> np.uint64(56))
-    return np.hstack(samples)
+def _groups(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Runs of texts of about a total size. Work that fits the cache is several times as fast."""
+    firsts = np.unique(bounds_of(sizes)[:-1] // total, return_index=True)[1]
+    return starmap(slice, pairwise([*firsts, len(sizes)]))
 
 
-def walk(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often each walk (columns) outputs each character (rows) of some texts.
+def _sample(number: int, blocks: np.ndarray, steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each text and sample of a walk, a byte that stands for a place and its character.
+
+    Only the sampled blocks, and each text's last, are walked again character by character.
+
+    Args:
+        steps: How many the walk has taken before each block, counted on from text to text.
+    """
+    bounds = bounds_of(-(-lengths // BLOCK))
+    starts, last = steps[bounds[:-1]], bounds[1:] - 1
+
+    def steps_within(some: np.ndarray, before: np.ndarray) -> np.ndarray:
+        first = number * _PERIOD + before % _PERIOD
+        states = _advance(first, _table_rows(blocks.take(some, axis=0).T))
+        return (states[1:] - states[0]) & (_PERIOD - 1)
+
+    before = steps[last] - starts
+    sizes = before + steps_within(last, before)[(lengths - 1) % BLOCK, np.arange(len(last))]
+    moves, reservoirs = _reservoirs(number)
+    places = reservoirs[moves.searchsorted(sizes) - 1]
+    wanted = (starts[:, None] + places).ravel()
+    hit = steps.searchsorted(wanted, "right") - 1
+    inside = (wanted - steps[hit]).astype(np.uint16)
+    passed = (steps_within(hit, places.ravel() - inside) <= inside).sum(axis=0, dtype=np.uint8)
+    seen = blocks.take(hit * BLOCK + passed).reshape(places.shape)
+    salts = random_bits(SAMPLES_PER_WALK, seed=4 + number)
+    return mix(mix(places.astype(np.uint64) + salts) + seen) >> np.uint64(56)
+
+
+def walk(blocks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many steps each walk (columns) takes on each block of code points (rows) of some texts.
 
     The walks of all texts advance together, the longest texts first, so that those which have
     ended drop off the end.
     """
     order = np.argsort(-np.diff(bounds), kind="stable")
     starts, lengths = bounds[order], np.diff(bounds)[order]
-    table = _transitions()
-    copies = np.empty((len(symbols) + 1, WALKS), np.uint8)
-    by_character = copies.view(np.uint64).ravel()
-    state = np.tile(np.arange(WALKS, dtype=np.int32) * _PERIOD * _SYMBOLS, len(starts))
-    done = 0
-    while active := np.count_nonzero(lengths > done):
-        count = min(max(_CHARACTERS_AT_ONCE // active, 8), 1024, lengths[0] - done)
+    taken = np.empty((len(blocks) + 1, WALKS), np.uint8)
+    state = np.repeat(np.arange(WALKS)[:, None] * _PERIOD, len(starts), axis=1)
+    active, done = len(starts), 0
+    while active := np.count_nonzero(lengths[:active] > done):
+        count = min(max(_BLOCKS_AT_ONCE // active, 1), lengths[0] - done)
         ahead = np.arange(done, done + count)[:, None]
-        # Reads past a text's end go to a spare last row.
-        places = np.where(ahead < lengths[:active], starts[:active] + ahead, len(symbols))
-        lookups = np.repeat(symbols.take(places, mode="clip"), WALKS, axis=1).astype(np.int32)
-        states = np.empty((count + 1, active * WALKS), np.int32)
-        states[0] = state = state[: active * WALKS]
-        for lookup, after in zip(lookups, states[1:]):
-            lookup += state
-            state = table.take(lookup, out=after, mode="clip")
-        taken = (np.diff(states, axis=0) >> 8).astype(np.uint8)
-        by_character[places] = taken.view(np.uint64)
-        done += count
-    return copies[:-1]
+        # Steps past a text's end go to a spare last row.
+        places = np.where(ahead < lengths[:active], starts[:active] + ahead, len(blocks))
+        rows = _table_rows(blocks.take(places, axis=0, mode="clip").mT).reshape(-1, active)
+        states = _advance(state[:, :active].ravel(), np.tile(rows, WALKS))[::BLOCK]
+        states = states.reshape(-1, WALKS, active)
+        # A byte holds a block's steps, and the cast to it undoes the wrap at a period's end.
+        steps = np.diff(states, axis=0).mT.astype(np.uint8, order="C")
+        taken.view(np.uint64).put(places, steps.view(np.uint64))
+        state, done = states[-1], done + count
+    return taken[:-1]
+
+
+def _table_rows(characters: np.ndarray) -> np.ndarray:
+    """Where the transitions of each character's symbol start."""
+    return characters.astype(np.uint8, order="C") * np.intp(WALKS * _PERIOD)
+
+
+def _advance(state: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The states of some walks (columns) at first and after each character. Uses up ``rows``."""
+    states, take = np.empty((len(rows) + 1, len(state)), np.uint16), _transitions().take
+    states[0] = state
+    for row, after in zip(rows, states[1:]):
+        row += state
+        state = take(row, None, after, "clip")
+    return states

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from meterhouse.llm import fingerprints, linking, queries, tables
@@ -109,9 +110,12 @@ def test_pruning_drops_distant_pairs_and_keeps_those_at_the_threshold():
 
 
 def test_walks_equal_the_step_by_step_definition():
+    block = fingerprints.BLOCK
     texts = [prose(n, size).encode() for n, size in enumerate((1, 700, 3, 40, 40))]
+    texts = [text + b" " * (-len(text) % block) for text in texts]
     bounds = np.cumsum([0, *map(len, texts)])
-    found = fingerprints.walk(np.frombuffer(b"".join(texts), np.uint8), bounds)
+    blocks = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, block)
+    found = fingerprints.walk(blocks, bounds // block)
     for walk, coins in enumerate(fingerprints.coins()):
         expected = np.zeros(bounds[-1], int)
         for start, text in zip(bounds, texts):
@@ -119,7 +123,12 @@ def test_walks_equal_the_step_by_step_definition():
             while at < len(text):
                 expected[start + at] += 1
                 at, step = at + coins[step % len(coins), text[at]], step + 1
-        assert found[:, walk].tolist() == expected.tolist()
+        assert found[:, walk].tolist() == expected.reshape(-1, block).sum(axis=1).tolist()
+
+
+def test_no_block_of_characters_takes_more_steps_than_a_byte_holds():
+    tosses = sliding_window_view(fingerprints.coins(), 255 // fingerprints.BLOCK, axis=1)
+    assert tosses.any(axis=-1).all()
 
 
 def test_likeness_follows_edits_anywhere_in_a_long_text():
