@@ -10,7 +10,8 @@ The join takes bands of sampled outputs as bucket keys, and verifies what they p
 edit distance (Zhang and Zhang, "EmbedJoin", 2017). One walk can stretch k edits to k² differences,
 which would hide the near copies of long texts. So the join's walks are many and short, and each
 starts at a *landmark*: the place whose next few characters have the smallest hash in the whole
-text. How often two texts agree then depends on their share of edits, and not on their length.
+text, among the hashes dealt to that walk. How often two texts agree then depends on their share of
+edits, and not on their length.
 """
 
 from __future__ import annotations
@@ -53,9 +54,12 @@ _STEPS_PER_SAMPLE = 4
 # A walk covers as many characters as hold this many edits at the threshold, within bounds.
 _EDITS_PER_WALK = 0.48
 _LONGEST_WALK = 48
+# Their symbols make one 64-bit word.
 _LANDMARK_CHARACTERS = 8
 _MAX_EDIT_SHARE = 0.1
-_HASHES_AT_ONCE = 1 << 17
+_HASHES_AT_ONCE = 1 << 15
+_SKETCHED_AT_ONCE = 1 << 18
+_NO_HASH = np.uint64(2**64 - 1)
 # Each step of the join stores its result, so its shuffle files can go as soon as it ends.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -157,37 +161,64 @@ class EditDistance:
         self.bands = math.ceil(math.log(tolerance) / math.log1p(-(agreement**_WALKS_PER_BAND)))
         walks, steps = self.bands * _WALKS_PER_BAND, 2 * covered
         self._fewest_agreeing = walks * agreement / 2
-        self._letter_weights = random_bits(_LANDMARK_CHARACTERS, seed=20)
         self._orders = random_bits(walks, seed=21).astype(np.uint32)[:, None] | np.uint32(1)
         weights = random_bits(steps * walks, seed=22).reshape(steps, walks)
         sampled = mix(weights).argsort(axis=0) % _STEPS_PER_SAMPLE == 0
-        self._step_weights = weights * sampled
+        self._step_weights = weights.astype(np.uint32) * sampled
 
     def sketch(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        strings, (steps, walks) = texts.fill_null("").to_pylist(), self._step_weights.shape
+        strings = texts.fill_null("").to_numpy(zero_copy_only=False)
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-        # The padding keeps every walk out of the next text.
-        padded = ("\0" * steps).join([*strings, ""])
-        characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        starts = bounds_of(lengths + steps)[:-1]
-        ends = starts + np.maximum(lengths, len(self._letter_weights))
-        places = np.stack([a + self._landmarks(characters[a:b]) for a, b in zip(starts, ends)])
+        groups = _groups(lengths + len(self._orders), _SKETCHED_AT_ONCE)
+        signatures = np.concatenate([self._signatures(strings[g], lengths[g]) for g in groups])
+        return list(map(xxhash.xxh3_128_digest, as_bytes(texts))), lengths, signatures
 
-        moves, samples = coins().ravel(), np.zeros(places.shape, np.uint64)
+    def _signatures(self, strings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each text, two bytes from the sampled outputs of each short walk."""
+        steps, walks = self._step_weights.shape
+        # The padding keeps every walk out of the next text.
+        characters = _code_points(("\0" * steps).join([*strings, ""]))
+        bounds = bounds_of(lengths + steps)
+        choices = np.maximum(lengths - _LANDMARK_CHARACTERS + 1, 1)
+        places = np.empty((len(strings), walks), np.int64)
+        for group in _groups(lengths + steps, _HASHES_AT_ONCE):
+            first, end = bounds[group.start], bounds[group.stop]
+            starts = bounds[group] - first
+            places[group] = first + self._landmarks(characters[first:end], starts, choices[group])
+
+        moves, samples = coins().ravel(), np.zeros(places.shape, np.uint32)
         tosses = np.arange(steps * walks).reshape(walks, steps).T * _SYMBOLS % len(moves)
-        for weights, toss in zip(self._step_weights, tosses):
-            output = characters[places]
+        for weights, toss in zip(self._step_weights, np.ascontiguousarray(tosses, np.uint32)):
+            output = characters.take(places)
             samples += output * weights
-            places += moves[toss + output.astype(np.uint8)]
-        signatures = (mix(samples) >> np.uint64(48)).astype("<u2").view(np.uint8)
-        return list(map(xxhash.xxh3_128_digest, as_bytes(texts))), lengths, signatures
+            places += moves.take(toss + (output & (_SYMBOLS - 1)))
+        return (mix(samples.astype(np.uint64)) >> np.uint64(48)).astype("<u2").view(np.uint8)
 
-    def _landmarks(self, characters: np.ndarray) -> np.ndarray:
-        """Where in a text each walk starts."""
-        hashes = mix(np.correlate(characters, self._letter_weights)).astype(np.uint32)
-        step = max(_HASHES_AT_ONCE // len(hashes), 1)
-        orders = (self._orders[first : first + step] for first in range(0, len(self._orders), step))
-        return np.concatenate([(some * hashes).argmin(axis=1) for some in orders])
+    def _landmarks(
+        self, characters: np.ndarray, starts: np.ndarray, choices: np.ndarray
+    ) -> np.ndarray:
+        """Where each walk (columns) starts, among so many places from the start of each text.
+
+        Each hash is dealt to one walk, so one pass finds the smallest of all of them (Li, Owen and
+        Zhang, "One Permutation Hashing", 2012). A walk that a text deals none takes the smallest
+        of all its hashes in an order of its own.
+        """
+        walks, count = len(self._orders), len(characters) - _LANDMARK_CHARACTERS + 1
+        hashes = mix(np.ndarray(count, "<u8", characters.astype(np.uint8), strides=1).copy())
+        cells = ((hashes >> 32) * walks >> 32).view(np.int64)
+        # The places after a text's choices get a row of their own, which is dropped.
+        spans = np.diff(np.stack([starts, starts + choices], axis=1).ravel(), append=count)
+        cells += np.repeat(np.arange(len(spans)) * walks, spans)
+        smallest = np.full((len(spans), walks), _NO_HASH)
+        np.minimum.at(smallest.ravel(), cells, hashes << 32 | np.arange(count, dtype=np.uint64))
+        places, missing = smallest[::2].astype(np.uint32), smallest[::2] == _NO_HASH
+        for text in np.flatnonzero(missing.any(axis=1)):
+            own = hashes[starts[text] :][: choices[text]].astype(np.uint32)
+            waiting, step = np.flatnonzero(missing[text]), max(_HASHES_AT_ONCE // len(own), 1)
+            for first in range(0, len(waiting), step):
+                some = waiting[first : first + step]
+                places[text, some] = starts[text] + (self._orders[some] * own).argmin(axis=1)
+        return places
 
     def promising(
         self, signatures: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
