@@ -45,6 +45,7 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat, "help": "the last day (default: today)"},
     "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to keep"},
     "--force": {"nargs": "+", "default": [], "type": date.fromisoformat, "help": "days to reload"},
+    "--reissued": {"action": "store_true", "help": "also reload days whose file has changed"},
     "--ignore-labels": {"action": "store_true", "help": "remove no rows of other days' files"},
     "--any-dialect": {"action": "store_true", "help": "learn each file's format from its content"},
     "--loss-limit": {
@@ -126,31 +127,32 @@ def _restore(spark, args):
     Warehouse(spark, args.warehouse).restore(raw, ledger, MART_TABLES if args.marts_by_date else ())
 
 
-@_command(*_LOADING, "--landing", "--start", "--end", "--incremental")
+@_command(*_LOADING, "--landing", "--start", "--end", "--incremental", "--reissued")
 def _refresh(spark, args):
     """Load the days that are not loaded yet, then build and check the models."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
     result = refresh.refresh(
-        warehouse, source, args.start, args.end, args.incremental, args.loss_limit
+        warehouse, source, args.start, args.end, args.incremental, args.loss_limit, args.reissued
     )
     result.build.raise_if_failed()
 
 
-@_command(*_LOADING, "--landing", "--start", "--at")
+@_command(*_LOADING, "--landing", "--start", "--at", "--reissued")
 def _daily(spark, args):
     """One scheduled run: like refresh, with retries and a log of every day tried."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
     run_at = args.at or datetime.now()
-    run = refresh.scheduled_run(warehouse, source, args.start, run_at, loss_limit=args.loss_limit)
-    run.build.raise_if_failed()
+    options = {"loss_limit": args.loss_limit, "reissued": args.reissued}
+    refresh.scheduled_run(warehouse, source, args.start, run_at, **options).build.raise_if_failed()
 
 
-@_command(*_LOADING, "--landing", "--start", "--end", "--force", "--ignore-labels")
+@_command(*_LOADING, "--landing", "--start", "--end", "--force", "--ignore-labels", "--reissued")
 def _load(spark, args):
     """Load the days that are not loaded yet, and any that are forced."""
     warehouse, source = Warehouse(spark, args.warehouse), _source(spark, args)
-    options = {"by_label": not args.ignore_labels, "loss_limit": args.loss_limit}
-    load.load(warehouse, source, args.start, args.end or date.today(), args.force, **options)
+    end, by_label = args.end or date.today(), not args.ignore_labels
+    options = {"by_label": by_label, "loss_limit": args.loss_limit, "reissued": args.reissued}
+    load.load(warehouse, source, args.start, end, args.force, **options)
 
 
 @_command("--warehouse", "days")

@@ -7,14 +7,15 @@ and committed as one change, so neither the work that a stop loses nor the space
 with the backlog.
 
 A missing or unreadable file changes nothing and stays unrecorded, so the next run tries it again.
-Erased users and the retention cutoffs apply to whatever is loaded.
+A rejected file is read again only once it has changed (see ``versions``). Erased users and the
+retention cutoffs apply to whatever is loaded.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import days_from, distinct_dates, is_one_of, labels_name_one_of
 from meterhouse.operators.clustering import clustered
-from meterhouse.plans import coverage
+from meterhouse.plans import coverage, versions
 from meterhouse.plans.claims import Claims
 from meterhouse.plans.intake import Intake
 from meterhouse.plans.raw import Footprint, footprint, replace_partitions, replace_traces
@@ -66,6 +67,7 @@ class LoadReport:
         candidate_count: The days of the range, for a load of a range.
         processed_count: The days in the ledger before the load, in the range or not.
         pending_count: The days of the range that the ledger lacked.
+        unread: The rejected days whose file had not changed, and kept its verdict unread.
     """
 
     checks: list[FileCheck]
@@ -73,6 +75,7 @@ class LoadReport:
     candidate_count: int | None = None
     processed_count: int | None = None
     pending_count: int | None = None
+    unread: frozenset[date] = frozenset()
 
     @property
     def loaded(self) -> list[date]:
@@ -106,11 +109,15 @@ def load(
     by_label: bool = True,
     loss_limit: int = LOSS_LIMIT,
     keep_log: bool = False,
+    reissued: bool = False,
 ) -> LoadReport:
     """Load the days from start to end that the ledger lacks. The options are those of ``reload``.
 
     Args:
-        force: Days to load as well, even if they are recorded or outside the range.
+        force: Days to load as well, even if they are recorded or outside the range, and to read
+            even if their file was rejected as it is.
+        reissued: Also reload the recorded days of the range whose file has changed since it was
+            loaded. No other recorded day's file is read.
     """
     candidates, recorded = days_from(start, end), recorded_days(warehouse)
     pending = set(candidates) - recorded
@@ -120,8 +127,16 @@ def load(
         "pending_count": len(pending),
     }
     log.info("%d candidate days, %d processed, %d pending", *counts.values())
-    days = pending.union(force)
-    return replace(reload(warehouse, source, days, clock, by_label, loss_limit, keep_log), **counts)
+    forced = set(force)
+    wanted = pending | forced
+    files = source.find(wanted.union(candidates) if reissued else wanted)
+    if watched := [file for file in files if file.day not in wanted]:
+        wanted |= versions.reissued_days(warehouse, watched)
+        files = [file for file in files if file.day in wanted]
+    unforced = [file for file in files if file.day not in forced]
+    known = versions.known_rejections(warehouse.state(), source, unforced)
+    report = _load_files(warehouse, source, files, known, clock, by_label, loss_limit, keep_log)
+    return replace(report, unread=frozenset(known), **counts)
 
 
 def reload(
@@ -143,11 +158,29 @@ def reload(
             is larger. With 0, every day is committed by itself. The result is the same for any.
         keep_log: Store what became of each day in ``load_attempts``, together with its rows.
     """
+    files = source.find(days)
+    return _load_files(warehouse, source, files, {}, clock, by_label, loss_limit, keep_log)
+
+
+def _load_files(
+    warehouse: Warehouse,
+    source: Source,
+    files: Sequence[DailyFile],
+    known: Mapping[date, FileCheck],
+    clock: datetime | None,
+    by_label: bool,
+    loss_limit: int,
+    keep_log: bool,
+) -> LoadReport:
+    """Load files group by group. Those whose rejection is ``known`` are reported, not read."""
     clock, claims = clock or datetime.now(), Claims(warehouse) if by_label else None
-    files, total = source.find(days), LoadReport([])
+    files = [f._replace(problem=known[f.day].problem) if f.day in known else f for f in files]
+    total = LoadReport([])
     for group in in_groups(files, loss_limit):
         with warehouse.change() as change:
             report = _stage_files(change, source, group, clock, claims)
+            versions.note_verdicts(change.state, source, group, report.checks)
+            report = replace(report, checks=[known.get(c.day, c) for c in report.checks])
             if keep_log:
                 _log_attempts(change, report, clock)
         _announce(report)

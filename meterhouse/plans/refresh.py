@@ -35,15 +35,16 @@ def refresh(
     end: date | None = None,
     incremental: bool = False,
     loss_limit: int = LOSS_LIMIT,
+    reissued: bool = False,
 ) -> RefreshResult:
     """Load the unrecorded days from start to end (by default today), then build and check.
 
     The warehouse is created if need be. Loaded days stay when the build fails, and running again
     is always safe: a backfill that was stopped has lost at most ``loss_limit`` bytes of files, or
-    one file, and goes on from there.
+    one file, and goes on from there. With ``reissued``, days whose file has changed are reloaded.
     """
     end = end or date.today()
-    loaded = load(warehouse, source, start, end, loss_limit=loss_limit)
+    loaded = load(warehouse, source, start, end, loss_limit=loss_limit, reissued=reissued)
     return RefreshResult(loaded, build(warehouse, through=end, incremental=incremental))
 
 
@@ -53,10 +54,11 @@ def ingest_task(
     start: date,
     run_at: datetime,
     loss_limit: int = LOSS_LIMIT,
+    reissued: bool = False,
 ) -> LoadReport:
     """Try every unrecorded day up to the run's own, and log what became of each."""
-    end = run_at.date()
-    return load(warehouse, source, start, end, clock=run_at, loss_limit=loss_limit, keep_log=True)
+    options = {"loss_limit": loss_limit, "reissued": reissued}
+    return load(warehouse, source, start, run_at.date(), clock=run_at, keep_log=True, **options)
 
 
 def build_task(warehouse: Warehouse, run_at: datetime) -> BuildResult:
@@ -72,6 +74,7 @@ def scheduled_run(
     retries: int = 2,
     retry_delay: timedelta = timedelta(minutes=5),
     loss_limit: int = LOSS_LIMIT,
+    reissued: bool = False,
 ) -> RefreshResult:
     """One daily run: ingest, then build, each tried again if it raises.
 
@@ -88,7 +91,7 @@ def scheduled_run(
                 time.sleep(retry_delay.total_seconds())
         return task()
 
-    loaded = retrying(lambda: ingest_task(warehouse, source, start, run_at, loss_limit))
+    loaded = retrying(lambda: ingest_task(warehouse, source, start, run_at, loss_limit, reissued))
     return RefreshResult(loaded, retrying(lambda: build_task(warehouse, run_at)))
 
 

@@ -28,11 +28,12 @@ _ABSENT = "no such file"
 
 
 class DailyFile(NamedTuple):
-    """A day's file before it is read: its bytes if the source tells, or why there is none."""
+    """A day's file before it is read: any bytes and version it has, or why there is none."""
 
     day: date
     size: int | None = 0
     problem: str | None = None
+    version: str | None = None
 
 
 def read_daily_files(
@@ -83,7 +84,7 @@ class Source:
         self.spark = spark
         self.location = location
         self.public_url = public_url or location
-        self._any_dialect = any_dialect
+        self.any_dialect = any_dialect
         self._fetches = bool(landing) or is_web_address(location)
         self.folder = (landing or work_folder(spark, "landing")) if self._fetches else location
         self._files = FileSystem(spark, self.folder)
@@ -107,7 +108,7 @@ class Source:
         if not (self._fetches and days):
             return in_parallel(self.spark, self._find_in_place, days)
         return sorted(
-            DailyFile(found.partition_date, found.byte_count)
+            DailyFile(found.partition_date, found.byte_count, version=found.version)
             if found.status == "found"
             else DailyFile(found.partition_date, problem=_not_fetched(found.error))
             for found in probe(self._manifest(days)).collect()
@@ -120,7 +121,7 @@ class Source:
         if self._fetches and days:
             outcomes = fetch(self._manifest(days), self.folder).where("status != 'fetched'")
             problems |= {row.partition_date: _not_fetched(row.error) for row in outcomes.collect()}
-        heads, wanted = {}, dialects.SAMPLED_LINES if self._any_dialect else 1
+        heads, wanted = {}, dialects.SAMPLED_LINES if self.any_dialect else 1
 
         def open_file(day: date) -> None:
             try:
@@ -129,7 +130,7 @@ class Source:
                 problems[day] = _not_opened(error)
 
         in_parallel(self.spark, open_file, [day for day in days if day not in problems])
-        detected = dialects.detect(self.spark, heads) if self._any_dialect else {}
+        detected = dialects.detect(self.spark, heads) if self.any_dialect else {}
         opened = []
         for day, head in sorted(heads.items()):
             dialect = detected.get(day, STANDARD)
@@ -157,7 +158,8 @@ class Source:
     def _find_in_place(self, day: date) -> DailyFile:
         try:
             if self._files.is_file(self.path(day)):
-                return DailyFile(day, self._files.size(self.path(day)))
+                size, written_at = self._files.size_and_time(self.path(day))
+                return DailyFile(day, size, version=f"{size} {written_at}" if written_at else None)
         except Py4JJavaError as error:
             return DailyFile(day, problem=_not_opened(error))
         return DailyFile(day, problem=_ABSENT)

@@ -35,12 +35,12 @@ class NoSuchFile(Exception):
 
 
 def probe(url: str) -> dict:
-    """Whether a file is ``found``, and its size if the source tells, without reading it."""
+    """Whether a file is ``found``, with any size and version it has, without reading it."""
 
     def look() -> dict:
-        source, size, _ = _open(url)
+        source, size, version = _open(url)
         source.close()
-        return {"status": "found", "byte_count": size}
+        return {"status": "found", "byte_count": size, "version": version}
 
     return _attempted(look)
 

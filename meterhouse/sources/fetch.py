@@ -23,13 +23,15 @@ FETCH_COLUMNS = {
     "line_count": "bigint",
     "error": "string",
 }
+_WITH_VERSION = {**FETCH_COLUMNS, "version": "string"}
 
 
 def probe(manifest: DataFrame) -> DataFrame:
-    """Like ``fetch``, but a file is only ``found``, with its size if the source tells."""
+    """Like ``fetch``, but a file is only ``found``, with any size and ``version`` that it has."""
     work = manifest.select("partition_date", "path", "url")
-    outcomes = on_executors(work, download.probe, ["url"], FETCH_COLUMNS)
-    return local_table(manifest.sparkSession, map(_report, outcomes), FETCH_COLUMNS)
+    outcomes = on_executors(work, download.probe, ["url"], _WITH_VERSION)
+    reports = ((*_report(file), file.version) for file in outcomes)
+    return local_table(manifest.sparkSession, reports, _WITH_VERSION)
 
 
 def fetch(manifest: DataFrame, landing: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -53,7 +55,7 @@ def fetch(manifest: DataFrame, landing: str, range_bytes: int = RANGE_BYTES) ->
         manifest.select("partition_date", "path", "url", target.alias("target")),
         partial(download.download, max_bytes=range_bytes),
         ["url", "target"],
-        {**FETCH_COLUMNS, "version": "string"},
+        _WITH_VERSION,
     )
     large = [file for file in outcomes if file.status == "large"]
     assembled = assemble(spark, {join(landing, f.path): _ranges(f, range_bytes) for f in large})

@@ -60,6 +60,11 @@ class FileSystem:
         """A file's length in bytes."""
         return self._fs.getFileStatus(self._path(path)).getLen()
 
+    def size_and_time(self, path: str) -> tuple[int, int]:
+        """A file's length, and when it was last written, in milliseconds."""
+        status = self._fs.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The names of what a folder holds; none if there is no such folder."""
         if not self.exists(folder):

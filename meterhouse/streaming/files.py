@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.plans.build import update_marts
 from meterhouse.plans.load import LOSS_LIMIT, recorded_days, reload
+from meterhouse.plans.versions import mended_days
 from meterhouse.sources import layout
 from meterhouse.sources.daily_files import Source
 from meterhouse.storage import FileSystem, join
@@ -25,8 +26,8 @@ def ingest_files(
 
     Only the files' names travel through the stream. Each batch hands them to the loader, which
     judges and reads them in parallel. Labels remove no rows here, since the result would then
-    depend on the order of arrival. An unreadable file is reported in ``load_attempts``; once it is
-    fixed, ``load`` picks it up.
+    depend on the order of arrival. An unreadable file is reported in ``load_attempts``. Spark
+    announces no file twice, so one that is fixed in place is taken along with the next batch.
 
     Args:
         batch_bytes: The most bytes of files that one batch admits, unless one file alone is larger.
@@ -40,6 +41,7 @@ def ingest_files(
 
     def load_batch(batch: DataFrame) -> None:
         days = {layout.day_of(row.path.removeprefix(prefix)) for row in batch.collect()} - {None}
+        days |= mended_days(warehouse.state(), source)
         # A replayed batch finds its days recorded, and only finishes the marts.
         unrecorded = days - recorded_days(warehouse)
         reload(warehouse, source, unrecorded, by_label=False, loss_limit=batch_bytes, keep_log=True)

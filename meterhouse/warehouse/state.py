@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 Days = set[date | None]
 
@@ -22,6 +23,16 @@ def _decode_day(text: str | None) -> date | None:
     return date.fromisoformat(text) if text else None
 
 
+class Rejection(NamedTuple):
+    """Why one version of a file did not load, with or without its dialect being learnt."""
+
+    version: str
+    any_dialect: bool
+    data_lines: int
+    malformed_lines: int
+    problem: str
+
+
 @dataclass
 class State:
     """Settings and progress. It holds a few values per calendar day and no personal data.
@@ -42,6 +53,8 @@ class State:
             rows the marts do not count; None before the first time.
         extensions: The team's own columns, marts and rules; see ``models.extensions``.
         databases: Where in the catalog the tables' names are registered.
+        loaded_versions: The version of the file that each day was last loaded from, if it had one.
+        rejections: For days whose file was rejected when it was last read, the verdict on it.
     """
 
     partitioned: list[str] = field(default_factory=list)
@@ -57,6 +70,8 @@ class State:
     unpublished_partitions: Days | None = None
     extensions: dict[str, object] = field(default_factory=dict)
     databases: list[str] = field(default_factory=list)
+    loaded_versions: dict[date, str | None] = field(default_factory=dict)
+    rejections: dict[date, Rejection] = field(default_factory=dict)
 
     _DAYS = ("deleted_before", "anonymized_before", "built_through")
     _DAY_SETS = ("stale_partitions", "stale_dates", "erased_dates", "unpublished_partitions")
@@ -76,10 +91,17 @@ class State:
         values = dict(vars(self))
         values.update({name: values[name] and values[name].isoformat() for name in self._DAYS})
         values.update({name: encode_days(values[name]) for name in self._DAY_SETS})
+        for name in ("loaded_versions", "rejections"):
+            values[name] = {day.isoformat(): value for day, value in values[name].items()}
         return values
 
     @classmethod
     def from_json(cls, values: dict) -> State:
         days = {name: _decode_day(values[name]) for name in cls._DAYS}
         day_sets = {name: decode_days(values[name]) for name in cls._DAY_SETS if name in values}
-        return cls(**{**values, **days, **day_sets})
+        versions, rejections = values.get("loaded_versions", {}), values.get("rejections", {})
+        files = {
+            "loaded_versions": {_decode_day(day): version for day, version in versions.items()},
+            "rejections": {_decode_day(day): Rejection(*why) for day, why in rejections.items()},
+        }
+        return cls(**{**values, **days, **day_sets, **files})
