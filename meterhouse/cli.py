@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import io
 import logging
 import os
 import tomllib
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,7 @@ from meterhouse.storage import write_table
 from meterhouse.streaming.files import ingest_files
 from meterhouse.warehouse import RAW, Warehouse
 from meterhouse.warehouse.folders import read_folder
+from meterhouse.warehouse.reading import KeptChanging, read_whole
 
 QUERY_PACKAGES = ("sources", "plans", "quality", "privacy", "analytics", "learning")
 SECRET_VARIABLE = "METERHOUSE_TOKEN_SECRET"
@@ -114,6 +118,17 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _answer(warehouse: Warehouse, ask: Callable[[Warehouse], DataFrame], output: str | None) -> None:
+    """Deliver rows from one whole state of the warehouse, although a job may be changing it."""
+
+    def attempt() -> str:
+        with redirect_stdout(io.StringIO()) as shown:
+            _deliver(ask(warehouse), output)
+        return shown.getvalue()
+
+    print(read_whole(warehouse, attempt), end="")
+
+
 @_command("--warehouse", "--marts-by-date")
 def _init(spark, args):
     """Create an empty warehouse. The commands that load do so too, in the default layout."""
@@ -226,8 +241,8 @@ def _privacy(spark, args):
 @_command("--warehouse", "--output")
 def _pseudonymize(spark, args):
     """Give the operations with tokens for identifiers, keyed by $METERHOUSE_TOKEN_SECRET."""
-    raw = _existing(spark, args).read(RAW)
-    _deliver(sharing.pseudonymize(raw, os.environ.get(SECRET_VARIABLE, "")), args.output)
+    warehouse, secret = _existing(spark, args), os.environ.get(SECRET_VARIABLE, "")
+    _answer(warehouse, lambda store: sharing.pseudonymize(store.read(RAW), secret), args.output)
 
 
 @_command("--warehouse", "file")
@@ -246,13 +261,14 @@ def _register(spark, args):
 @_command("--warehouse", "--output", "--recorded-only", "statement")
 def _sql(spark, args):
     """Run SQL over the raw table, the ledger, both views and both marts."""
-    _deliver(catalog.query(_existing(spark, args), args.statement, args.recorded_only), args.output)
+    ask = partial(catalog.query, sql=args.statement, recorded_only=args.recorded_only)
+    _answer(_existing(spark, args), ask, args.output)
 
 
 @_command("--warehouse", "--output")
 def _catalog(spark, args):
     """Describe every column of the tables and models, with its lineage."""
-    _deliver(documentation.describe(_existing(spark, args)), args.output)
+    _answer(_existing(spark, args), documentation.describe, args.output)
 
 
 @_command("--warehouse", "--output")
@@ -260,7 +276,7 @@ def _lineage(spark, args):
     """Show the SQL of each model, and trace every row of both marts to its source files."""
     warehouse = _existing(spark, args)
     _deliver(documentation.describe_models(warehouse).drop("columns"), None)
-    _deliver(lineage.trace_figures(warehouse), args.output)
+    _answer(warehouse, lineage.trace_figures, args.output)
 
 
 @_command("--export", "--output", "name")
@@ -289,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run a command, and return 1 if a build failed its rules or a removal is not safe or whole."""
+    """Run a command, and return 1 if a rule failed, or a removal or a read is not safe or whole."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
@@ -297,7 +313,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         args.run(spark or build_session(), args)
     except build.BuildFailed:
         return 1
-    except (CopiesRemain, retention.MartsLagBehind) as error:
+    except (CopiesRemain, KeptChanging, retention.MartsLagBehind) as error:
         logging.getLogger(__name__).error("%s", error)
         return 1
     return 0

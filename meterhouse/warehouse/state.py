@@ -53,6 +53,7 @@ class State:
             rows the marts do not count; None before the first time.
         extensions: The team's own columns, marts and rules; see ``models.extensions``.
         databases: Where in the catalog the tables' names are registered.
+        changes: How many changes of rows have been committed.
         loaded_versions: The version of the file that each day was last loaded from, if it had one.
         rejections: For days whose file was rejected when it was last read, the verdict on it.
     """
@@ -70,6 +71,7 @@ class State:
     unpublished_partitions: Days | None = None
     extensions: dict[str, object] = field(default_factory=dict)
     databases: list[str] = field(default_factory=list)
+    changes: int = 0
     loaded_versions: dict[date, str | None] = field(default_factory=dict)
     rejections: dict[date, Rejection] = field(default_factory=dict)
 

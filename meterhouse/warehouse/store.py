@@ -23,6 +23,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,13 @@ _STATE = "_state.json"
 _UNFINISHED_OVERWRITES = ".spark-staging-*"
 
 
+class Progress(NamedTuple):
+    """How many changes were committed, and the paths still staged while the last is published."""
+
+    changes: int
+    staged: list[str]
+
+
 class Warehouse:
     """The tables under one root folder."""
 
@@ -104,6 +112,12 @@ class Warehouse:
     def state(self) -> State:
         return self._current().state
 
+    def progress(self) -> Progress:
+        """What stays the same for as long as ``read`` finds the same rows in the same files."""
+        journal = self._current()
+        staged = self._files.glob(join(journal.folder, "{*,*/*,*/*/*}")) if journal.folder else []
+        return Progress(journal.state.changes, staged)
+
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
         journal = self._current()
@@ -203,6 +217,7 @@ class Warehouse:
         draft = join(journal.folder, DRAFT)
         if not self._files.exists(draft):
             raise RuntimeError(f"another writer has started to change {self.root}")
+        journal.state.changes += bool(journal.replacements)
         self._write_json(draft, journal.to_json())
         self._files.rename(draft, join(journal.folder, COMMITTED))
 
