@@ -118,7 +118,9 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _answer(warehouse: Warehouse, ask: Callable[[Warehouse], DataFrame], output: str | None) -> None:
+def _answer(
+    warehouse: Warehouse, ask: Callable[[Warehouse], DataFrame], output: str | None
+) -> None:
     """Deliver rows from one whole state of the warehouse, although a job may be changing it."""
 
     def attempt() -> str:

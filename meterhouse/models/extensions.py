@@ -145,10 +145,12 @@ class Extensions:
         operations = self.views[1].select(staged)
         return model.select(operations) if isinstance(model, OwnMart) else operations
 
-    def origins(self, spark: SparkSession, model: Model) -> dict[str, frozenset[str]]:
+    def origins(
+        self, spark: SparkSession, model: Model, through_counts: bool = False
+    ) -> dict[str, frozenset[str]]:
         """The raw columns behind each column of a model, through all models on the way."""
         raw = stand_in(spark, RAW.columns)
-        return origins(self.rows(model, raw), raw)
+        return origins(self.rows(model, raw), raw, through_counts)
 
     def table(self, spark: SparkSession, mart: Mart | OwnMart) -> Table:
         """Where a mart is stored. The types of a team's own follow from its SQL."""

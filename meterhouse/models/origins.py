@@ -8,7 +8,7 @@ any role, and no row is read.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +30,21 @@ def stand_in(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(no_rows_sql(columns))
 
 
-def origins(rows: DataFrame, source: DataFrame) -> dict[str, frozenset[str]]:
+def origins(
+    rows: DataFrame, source: DataFrame, through_counts: bool = False
+) -> dict[str, frozenset[str]]:
     """For each column, the source's columns that it derives from other than by counting.
 
     Whatever decides a value counts, so conditions, filters and orderings do too.
 
     Args:
         source: The ``stand_in`` on which the rows are defined.
+        through_counts: Also name the columns that are only counted.
     """
+    opaque = () if through_counts else _COUNTS
     inputs: dict[int, set[_Input]] = {}
     for operator in json.loads(_analyzed(rows).toJSON()):
-        used = {name: _read_field(value, inputs) for name, value in operator.items()}
+        used = {name: _read_field(value, inputs, opaque) for name, value in operator.items()}
         # A generator, such as explode, is the one way to define columns without an alias.
         for output in used.get("generatorOutput", ()):
             inputs[output] = used["generator"]
@@ -64,24 +68,33 @@ def _column_ids(rows: DataFrame) -> dict[str, int]:
     return {name: output.apply(place).exprId().id() for place, name in enumerate(rows.columns)}
 
 
-def _read_field(value: object, inputs: dict[int, set[_Input]]) -> set[_Input]:
-    """What the expressions in an operator's field use. Those that they define go to ``inputs``."""
+def _read_field(
+    value: object, inputs: dict[int, set[_Input]], opaque: Collection[str]
+) -> set[_Input]:
+    """What the expressions in an operator's field use. Those that they define go to ``inputs``.
+
+    Args:
+        opaque: The kinds of expressions that pass on nothing of their arguments.
+    """
     if not isinstance(value, list) or not value:
         return set()
     if isinstance(value[0], dict) and "num-children" in value[0]:
-        return _read_expression(iter(value), inputs)
-    return set().union(*(_read_field(item, inputs) for item in value))
+        return _read_expression(iter(value), inputs, opaque)
+    return set().union(*(_read_field(item, inputs, opaque) for item in value))
 
 
-def _read_expression(nodes: Iterator[dict], inputs: dict[int, set[_Input]]) -> set[_Input]:
+def _read_expression(
+    nodes: Iterator[dict], inputs: dict[int, set[_Input]], opaque: Collection[str]
+) -> set[_Input]:
     """The same for one expression, whose nodes are listed each before its children."""
     node = next(nodes)
     kind = node["class"].rsplit(".", 1)[-1]
-    used = set().union(*(_read_expression(nodes, inputs) for _ in range(node["num-children"])))
+    children = (_read_expression(nodes, inputs, opaque) for _ in range(node["num-children"]))
+    used = set().union(*children)
     if kind == "AttributeReference":
         return {node["exprId"]["id"]}
     if kind == "Alias":
         inputs.setdefault(node["exprId"]["id"], set()).update(used)
     if "plan" in node:
         used.add(ELSEWHERE)
-    return set() if kind in _COUNTS else used
+    return set() if kind in opaque else used

@@ -19,7 +19,7 @@ from meterhouse.models import rules
 from meterhouse.models.extensions import Extensions, OwnMart, check_rules
 from meterhouse.models.marts import MARTS, USAGE_TOTALS, Mart, partition_usage_totals
 from meterhouse.models.rules import RuleResult
-from meterhouse.plans import coverage
+from meterhouse.plans import coverage, headcounts
 from meterhouse.session import in_parallel, local_table
 from meterhouse.warehouse import RAW, Change, Table, Warehouse
 from meterhouse.warehouse.state import Days
@@ -204,6 +204,7 @@ def _stage_marts(change: Change, raw: RawRows, totals: DataFrame, incremental: b
     coverage.note_publication(change)
     if dates is None or dates:
         _replace_marts(change, [*MARTS, *Extensions.of(change.state).marts], raw, totals, dates)
+        headcounts.note_definitions(change.state)
     return dates
 
 
@@ -221,6 +222,7 @@ def _replace_marts(
             rows = mart.from_totals(totals)
         else:
             rows = own.rows(mart, _in_partitions_with(raw(), totals, dates))
+            rows = headcounts.with_history(change, mart, rows)
         _replace_dates(change, own.table(change.spark, mart), rows, dates)
 
     in_parallel(change.spark, replace, marts)

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import date_literal, is_one_of
 from meterhouse.models import catalog, documentation, examples, lineage
-from meterhouse.models.extensions import Extensions, Rule, define
+from meterhouse.models.extensions import Extensions, OwnMart, Rule, define
 from meterhouse.models.marts import MART_TABLES, REGION_MART, TIER_MART
 from meterhouse.models.views import INTERMEDIATE, STAGING
 from meterhouse.plans import pending
 from meterhouse.plans.build import build, replace_mart, update_marts
 from meterhouse.plans.load import receive, take_over
 from meterhouse.privacy.erasure import erase
-from meterhouse.privacy.retention import delete_before
+from meterhouse.privacy.retention import anonymize_before, delete_before
 from meterhouse.quality.quarantine import publish_without_bad_rows
 from meterhouse.session import local_table
-from meterhouse.sources.export import attach, new_warehouse, read_ledger, read_raw, read_requests
+from meterhouse.sources.export import (
+    attach,
+    new_warehouse,
+    read_ledger,
+    read_raw,
+    read_requests,
+    working_copy,
+)
 from meterhouse.storage import join, work_folder, write_table
 from meterhouse.warehouse import LEDGER, RAW, Warehouse
 
@@ -176,6 +183,27 @@ def custom_rules_gate(
     return local_table(spark, outcomes, _GATE_COLUMNS)
 
 
+def headcounts_after_anonymization(
+    spark: SparkSession, export: str, cutoff: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Rebuild a team's mart of daily users and invoices after the old rows were anonymized."""
+    warehouse = working_copy(spark, export, with_ledger=False)
+    measures = {
+        "active_users": "count(DISTINCT user_id)",
+        "invoiced_operations": "count(invoice_id)",
+        "operation_count": "count(*)",
+    }
+    mart = OwnMart("mart_daily_users", ["operation_date", "currency"], measures)
+    own = Extensions(marts=[mart])
+    define(warehouse, own)
+    update_marts(warehouse)
+    anonymize_before(warehouse, cutoff)
+    # Defining the marts anew has all their dates rebuilt.
+    define(warehouse, own)
+    update_marts(warehouse)
+    return warehouse.read(own.table(spark, mart))
+
+
 def mart_figure_lineage(spark: SparkSession, export: str) -> DataFrame:
     """Each row of both marts with the files that fed it. ``model_definitions`` tells the way."""
     warehouse = attach(spark, export, (RAW, LEDGER))

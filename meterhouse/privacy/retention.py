@@ -61,7 +61,8 @@ def delete_before(warehouse: Warehouse, cutoff: date, protect_marts: bool = Fals
 def anonymize_before(warehouse: Warehouse, cutoff: date) -> set[date]:
     """Strip the identifiers from the raw partitions before a day, and return those that had any.
 
-    Every row stays, so the marts come out as before.
+    Every row stays, so the marts come out as before. A team's counts of identifiers keep their
+    published values; see ``plans.headcounts``.
     """
     with warehouse.change() as change:
         cutoff = max(cutoff, change.state.anonymized_before or cutoff)

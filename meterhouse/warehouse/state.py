@@ -52,6 +52,7 @@ class State:
         unpublished_partitions: Raw partitions loaded since the marts were last published, whose
             rows the marts do not count; None before the first time.
         extensions: The team's own columns, marts and rules; see ``models.extensions``.
+        published_measures: For each of its marts, the SQL behind each measure as last published.
         databases: Where in the catalog the tables' names are registered.
         changes: How many changes of rows have been committed.
         loaded_versions: The version of the file that each day was last loaded from, if it had one.
@@ -71,6 +72,7 @@ class State:
     unpublished_partitions: Days | None = None
     extensions: dict[str, object] = field(default_factory=dict)
     databases: list[str] = field(default_factory=list)
+    published_measures: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     changes: int = 0
     loaded_versions: dict[date, str | None] = field(default_factory=dict)
     rejections: dict[date, Rejection] = field(default_factory=dict)
