@@ -149,7 +149,7 @@ def _repeated(anchors: DataFrame, only_later: bool) -> DataFrame:
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
     shared = holders.where(F.col("first") != F.col("last")).drop("last")
-    hits = anchors.join(for_skewed_join(shared).hint("shuffle_hash"), ["key", "check"])
+    hits = anchors.join(for_skewed_join(shared), ["key", "check"])
     if only_later:
         hits = hits.where(F.col("doc_id") > F.col("first"))
     return hits.groupBy(*_PASSAGE_KEY).agg(F.collect_set("offset").alias("offsets"))
