@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.session import parallelism
+from meterhouse.session import parallelism, small_tasks
 
 # Rows count as clustered if writing them as they lie gives at most this many times the fewest
 # files that their tasks and values allow.
 _EXTRA_FILES = 4
+# A partitioned write sorts each task's rows, and this many billing rows take about 300 MB.
+_MAX_TASK_ROWS = 1_000_000
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Scanned rows, spread over the cores so that each task has few values of a column.
 
     An export of a partitioned table usually lies like that already, which one look at the column
-    shows. Other rows are shuffled, and adaptive execution splits a value that has too many.
+    shows. Other rows are shuffled, and adaptive execution splits a value that has too many. So are
+    rows that even ``small_tasks``, in which they should be written, cannot cut small enough, as
+    with large row groups.
     """
     cores = parallelism(rows.sparkSession)
-    if rows.rdd.getNumPartitions() >= cores:
-        files, tasks, values = (
-            rows.select(F.spark_partition_id().alias("task"), column)
-            .distinct()
-            .agg(F.count("*"), F.count_distinct("task"), F.count_distinct(column))
-            .first()
-        )
-        if tasks >= cores / 2 and files <= _EXTRA_FILES * max(tasks, values):
-            return rows
+    with small_tasks(rows.sparkSession):
+        if rows.rdd.getNumPartitions() >= cores:
+            files, tasks, values, most_rows = (
+                rows.groupBy(F.spark_partition_id().alias("task"), column)
+                .agg(F.count("*").alias("rows"))
+                .withColumn("task_rows", F.sum("rows").over(Window.partitionBy("task")))
+                .agg(
+                    F.count("*"),
+                    F.count_distinct("task"),
+                    F.count_distinct(column),
+                    F.max("task_rows"),
+                )
+                .first()
+            )
+            is_spread = tasks >= cores / 2 and most_rows <= _MAX_TASK_ROWS
+            if is_spread and files <= _EXTRA_FILES * max(tasks, values):
+                return rows
     return rows.hint("rebalance", column)

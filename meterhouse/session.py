@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +22,15 @@ Result = TypeVar("Result")
 _MAX_THREADS = 16
 _listing_lock = threading.Lock()
 
+# Billing rows take over ten times their Parquet bytes in memory, and five times their shuffled.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+_small_tasks_lock = threading.Lock()
+_small_task_blocks: Counter[SparkSession] = Counter()
+_small_task_settings: dict[SparkSession, ExitStack] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,6 +79,35 @@ def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give more input more tasks, not larger ones, for jobs whose tasks hold all their rows.
+
+    Sizes that the session has set lower stay. The blocks of several threads may overlap, and the
+    last to end puts the settings back.
+    """
+    with _small_tasks_lock:
+        if spark not in _small_task_settings:
+            sizes = {key: min(size, _bytes(spark, key)) for key, size in _SMALL_TASK_BYTES.items()}
+            settings = ExitStack()
+            settings.enter_context(temporary_settings(spark, sizes))
+            _small_task_settings[spark] = settings
+        _small_task_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _small_tasks_lock:
+            _small_task_blocks[spark] -= 1
+            if not _small_task_blocks[spark]:
+                del _small_task_blocks[spark]
+                _small_task_settings.pop(spark).close()
+
+
+def _bytes(spark: SparkSession, setting: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from meterhouse.functions.dates import is_one_of
 from meterhouse.schema import Columns, conform, ddl
-from meterhouse.session import in_parallel, listing_in_one_wave, local_table, parallelism
+from meterhouse.session import (
+    in_parallel,
+    listing_in_one_wave,
+    local_table,
+    parallelism,
+    small_tasks,
+)
 from meterhouse.storage import FileSystem, join, writer
 from meterhouse.warehouse.tables import Table
 
@@ -76,7 +82,9 @@ class TableFolder:
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         if self._table.partitioned:
-            writer(self._spread(rows)).partitionBy(self._table.date_column).parquet(self.path)
+            # Each task sorts all its rows by date before it writes any.
+            with small_tasks(rows.sparkSession):
+                writer(self._spread(rows)).partitionBy(self._table.date_column).parquet(self.path)
         else:
             writer(rows).parquet(self.path)
 
