@@ -29,7 +29,7 @@ from meterhouse.plans.claims import Claims
 from meterhouse.plans.intake import Intake
 from meterhouse.plans.raw import Footprint, footprint, replace_partitions, replace_traces
 from meterhouse.schema import conform
-from meterhouse.session import local_table
+from meterhouse.session import local_table, small_tasks
 from meterhouse.sources.daily_files import DailyFile, Source
 from meterhouse.sources.layout import daily_path
 from meterhouse.sources.scan import FileCheck
@@ -280,7 +280,8 @@ def _stage_files(
 
 def _store_typed(change: Change, rows: DataFrame, days: Collection[date]) -> Footprint:
     rows = clustered(conform(rows, RAW.columns), "partition_date")
-    intake = Intake(change, rows.withColumn("malformed", F.lit(False)), days, by_label=False)
+    with small_tasks(rows.sparkSession):
+        intake = Intake(change, rows.withColumn("malformed", F.lit(False)), days, by_label=False)
     return _store(change, intake, days, claims=None)
 
 

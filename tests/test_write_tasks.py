@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from meterhouse.operators.clustering import clustered
+from meterhouse.plans.load import receive
 from meterhouse.session import parallelism, small_tasks, temporary_settings
 from meterhouse.sources.export import read_raw
 from meterhouse.warehouse import LEDGER, RAW
@@ -63,3 +64,9 @@ def test_rows_in_order_are_shuffled_if_a_task_has_too_many(spark):
     cores = parallelism(spark)
     rows = spark.range(cores * 1_100_000, numPartitions=cores).selectExpr("id div 100000 AS day")
     assert clustered(rows, "day") is not rows
+
+
+def test_more_typed_rows_are_received_by_more_tasks(spark, warehouse, export, days):
+    receive(warehouse, read_raw(spark, export), "https://store.example/billing")
+    assert most_files_of_a_task(warehouse.read(RAW)) <= FILES_PER_TASK
+    assert_rows(warehouse.read(RAW), map(row, days))
