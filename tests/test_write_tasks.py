@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from meterhouse.operators.clustering import clustered
 from meterhouse.plans.load import receive
+from meterhouse.privacy import queries as privacy
 from meterhouse.session import parallelism, small_tasks, temporary_settings
 from meterhouse.sources.export import read_raw
 from meterhouse.warehouse import LEDGER, RAW
 from meterhouse.warehouse.folders import no_rows
 from tests.compare import assert_rows
-from tests.days import JAN1, raw_frame, row
+from tests.days import JAN1, JAN2, raw_frame, row
 
 # Spark counts even a tiny file as 4 MB, so these stand for as much as one task should take.
 FILES_PER_TASK = 4
@@ -70,3 +71,10 @@ def test_more_typed_rows_are_received_by_more_tasks(spark, warehouse, export, da
     receive(warehouse, read_raw(spark, export), "https://store.example/billing")
     assert most_files_of_a_task(warehouse.read(RAW)) <= FILES_PER_TASK
     assert_rows(warehouse.read(RAW), map(row, days))
+
+
+def test_anonymizing_a_working_copy_keeps_every_row_in_small_tasks(spark, export, days):
+    stored = privacy.retention_anonymize(spark, export, JAN2)
+    assert most_files_of_a_task(stored) <= FILES_PER_TASK
+    anonymous = row(JAN1, user_id=-1, resource_id=None, invoice_id=None)
+    assert_rows(stored, [anonymous, *map(row, days[1:])])
