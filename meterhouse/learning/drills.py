@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.dates import operation_date
 from meterhouse.learning.oddities import score_user_days
+from meterhouse.session import small_tasks
+from meterhouse.storage import materialize
 
 THRESHOLDS = (2.0, 3.0, 4.0, 5.0, 6.0, 8.0)
 
@@ -62,4 +64,5 @@ def catch_rates(scores: DataFrame, incidents: DataFrame, thresholds: Sequence[fl
         "precision": F.try_divide("caught_days", "queued_days"),
     }
     rates = days.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return rates.where(F.col("incident_days") > 0).withColumns(shares)
+    with small_tasks(scores.sparkSession):
+        return materialize(rates.where(F.col("incident_days") > 0).withColumns(shares), "drill")

@@ -13,6 +13,8 @@ users in that currency. Each day is scored on five signs, in standard deviations
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from meterhouse.functions.dates import operation_date
 from meterhouse.learning.operations import COST_FEATURES
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.operators.ranking import numbered
+from meterhouse.session import parallelism, small_tasks
 from meterhouse.storage import materialize
 
 _USER = ("user_id", "currency")
@@ -41,20 +44,23 @@ _PRIOR_FOREIGN = 0.2
 _SELDOM_SHARE = 0.1
 
 
-def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
+def score_user_days(raw: DataFrame, min_days: int = 5, task_rows: int = 400_000) -> DataFrame:
     """Every active day of every user, with its ``score`` and ``reason``.
 
     The ``baseline`` is the ``user`` from ``min_days`` active days on, and else the ``population``.
-    The windows see one row per day of a user, however many operations the user has.
+    The windows see one row per day of a user, however many operations the user has. They
+    get a task for every ``task_rows`` raw rows, since a task sorts all that it is given.
     """
+    tasks = max(parallelism(raw.sparkSession), math.ceil(raw.count() / task_rows))
     user = Window.partitionBy(*_USER)
     operations = F.col("operation_count")
     measures = {
         "volume": 2 * F.sqrt(operations),
         "price": F.log(F.try_divide("charged_credits", "typical_credits")),
     }
-    days = _user_days(raw).join(_foreign_counts(raw, min_days), _USER_DAY)
-    days = materialize(days.withColumns(measures), "days")
+    with small_tasks(raw.sparkSession):
+        days = _user_days(raw).join(_foreign_counts(raw, min_days, tasks), _USER_DAY)
+        days = materialize(days.withColumns(measures), "days")
     has_history, everyone = F.col("baseline") == "user", F.col("everyone")
 
     def usual(name: str) -> Column:
@@ -62,6 +68,7 @@ def score_user_days(raw: DataFrame, min_days: int = 5) -> DataFrame:
 
     days = (
         days.join(materialize(_population(days), "population"), "currency")
+        .repartition(tasks, *_USER)
         .withColumn(
             "baseline", F.when(F.count("*").over(user) >= min_days, "user").otherwise("population")
         )
@@ -175,7 +182,7 @@ def _user_days(raw: DataFrame) -> DataFrame:
     )
 
 
-def _foreign_counts(raw: DataFrame, min_days: int) -> DataFrame:
+def _foreign_counts(raw: DataFrame, min_days: int, tasks: int) -> DataFrame:
     """Per user-day, the operations with a resource and a region, and the *foreign* ones of them.
 
     Those are on a resource's first day with the user, in a region that the user seldom uses in any
@@ -190,17 +197,25 @@ def _foreign_counts(raw: DataFrame, min_days: int) -> DataFrame:
     def other_days(*keys: str) -> Column:
         return F.size(F.collect_set(day).over(Window.partitionBy("user_id", *keys))) - 1
 
-    is_seldom = (other_days() >= min_days) & (other_days("region") <= _SELDOM_SHARE * other_days())
+    user_days, region_days = F.col("user_days"), F.col("region_days")
+    is_seldom = (user_days >= min_days) & (region_days <= _SELDOM_SHARE * user_days)
     return (
         raw.dropna(subset=[*_USER, "timestamp"])
         .groupBy(*_USER, operation_date().alias("operation_date"), region, "resource_id")
         .count()
+        .repartition(tasks, "user_id", "resource_id")
         .withColumn("is_new", is_located & (day == first_day))
         .groupBy(*_USER_DAY, "region")
         .agg(
             F.sum(uses * is_located.cast("int")).alias("located"),
             F.sum(uses * F.col("is_new").cast("int")).alias("new"),
         )
+        .repartition(tasks, "user_id")
+        # One sort serves both windows. Each set of days becomes its size before the next window,
+        # which would otherwise hold a copy of the set with every row.
+        .sortWithinPartitions("user_id", "region")
+        .withColumn("user_days", other_days())
+        .withColumn("region_days", other_days("region"))
         .withColumn("foreign", F.col("new") * is_seldom.cast("int"))
         .groupBy(_USER_DAY)
         .agg(F.sum("located").alias("located_count"), F.sum("foreign").alias("foreign_count"))
