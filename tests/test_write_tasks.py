@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from meterhouse.operators.clustering import clustered
 from meterhouse.plans.load import receive
 from meterhouse.privacy import queries as privacy
+from meterhouse.privacy.retention import anonymize_before
 from meterhouse.session import parallelism, small_tasks, temporary_settings
 from meterhouse.sources.export import read_raw
 from meterhouse.warehouse import LEDGER, RAW
@@ -67,6 +68,12 @@ def test_rows_in_order_are_shuffled_if_a_task_has_too_many(spark):
     assert clustered(rows, "day") is not rows
 
 
+def test_more_old_partitions_are_rewritten_by_more_tasks(spark, warehouse, export, days):
+    warehouse.restore(read_raw(spark, export))
+    assert anonymize_before(warehouse, days[-1] + timedelta(1)) == set(days)
+    assert most_files_of_a_task(warehouse.read(RAW)) <= FILES_PER_TASK
+
+
 def test_more_typed_rows_are_received_by_more_tasks(spark, warehouse, export, days):
     receive(warehouse, read_raw(spark, export), "https://store.example/billing")
     assert most_files_of_a_task(warehouse.read(RAW)) <= FILES_PER_TASK
