@@ -85,3 +85,9 @@ def test_anonymizing_a_working_copy_keeps_every_row_in_small_tasks(spark, export
     assert most_files_of_a_task(stored) <= FILES_PER_TASK
     anonymous = row(JAN1, user_id=-1, resource_id=None, invoice_id=None)
     assert_rows(stored, [anonymous, *map(row, days[1:])])
+
+
+def test_deleting_from_a_working_copy_keeps_the_newer_rows_in_small_tasks(spark, export, days):
+    stored = privacy.retention_delete(spark, export, JAN2)
+    assert most_files_of_a_task(stored) <= FILES_PER_TASK
+    assert_rows(stored, map(row, days[1:]))
