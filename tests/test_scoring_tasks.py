@@ -16,3 +16,13 @@ def test_the_tasks_that_score_days_grow_in_number_with_the_rows(spark):
     scores = oddities.score_user_days(raw_frame(spark, rows), task_rows=10)
     assert scores.rdd.getNumPartitions() == users
     assert_rows(scores, rows_of(oddities.score_user_days(raw_frame(spark, rows))))
+
+
+def test_the_review_queue_is_the_same_however_many_tasks_score_it(spark):
+    day = JAN1 + timedelta(9)
+    rows = [row(JAN1 + timedelta(n), user_id=user) for n in range(10) for user in range(6)]
+    rows += [row(day, user_id=1)] * 60
+    rows += [row(day, user_id=2, region="east", resource_id="res-new")] * 4
+    scores = oddities.score_user_days(raw_frame(spark, rows), task_rows=5)
+    queue = oddities.review_queue(scores).select("position", "user_id", "operation_date", "reason")
+    assert_rows(queue, [(1, 1, day, "volume"), (2, 2, day, "takeover")])
