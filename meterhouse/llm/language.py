@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ _SPAN_WORDS = 8
 # A text's proportions have converged once a step gains fewer nats than this.
 _EM_TOLERANCE = 0.01
 _LIKELIHOODS_AT_ONCE = 1 << 22
+# Hashing the n-grams of words takes about sixty times their bytes in memory.
+_GRAM_BYTES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -101,6 +104,13 @@ def _letters(words: Words) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", "")
 
 
+def _portions(spellings: pa.Array) -> list[slice]:
+    """Runs of whole words whose n-grams can be held at once."""
+    starts = flat_bytes(spellings)[1][:-1] + 2 * np.arange(len(spellings))
+    firsts = np.flatnonzero(np.diff(starts // _GRAM_BYTES_AT_ONCE, prepend=-1))
+    return [slice(*edges) for edges in pairwise([*firsts.tolist(), len(spellings)])]
+
+
 def _grams(spellings: pa.Array, bucket_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per order, the word and the bucket of each n-gram of UTF-8 bytes, word ends included."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(" ", spellings, " ", ""))
@@ -120,8 +130,10 @@ def _count_grams(bucket_count: int, batches: Batches) -> Batches:
         for language in batch["lang"].unique():
             words = Words(batch["text"].filter(pc.equal(batch["lang"], language)))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            for word, buckets in _grams(_letters(words), bucket_count):
-                totals[language.as_py()] += np.bincount(buckets, uses[word], bucket_count)
+            spellings, total = _letters(words), totals[language.as_py()]
+            for some in _portions(spellings):
+                for word, buckets in _grams(spellings[some], bucket_count):
+                    total += np.bincount(buckets, uses[some][word], bucket_count)
     for language, counts in totals.items():
         buckets = np.flatnonzero(counts)
         yield pa.record_batch(
@@ -178,11 +190,13 @@ def _word_likelihoods(spellings: pa.Array, model: LanguageModel) -> Iterator[np.
     for first in range(0, len(model.languages), shard_size):
         shard = model.log_probabilities[first : first + shard_size]
         by_word = np.zeros((len(shard), len(spellings)))
-        for word, buckets in _grams(spellings, shard.shape[1]):
-            for total, log_probabilities in zip(by_word, shard):
-                total += np.bincount(word, log_probabilities[buckets], len(spellings))
+        for some in _portions(spellings):
+            for word, buckets in _grams(spellings[some], shard.shape[1]):
+                for total, log_probabilities in zip(by_word[:, some], shard):
+                    total += np.bincount(word, log_probabilities[buckets], len(total))
         # Each letter is counted once per order, and the orders are far from independent.
-        yield from by_word / len(_ORDERS)
+        by_word /= len(_ORDERS)
+        yield from by_word
 
 
 def infer_mixtures(
