@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import look_up, sized
-from meterhouse.llm.tasks import Batches, map_batches
-from meterhouse.llm.token_ids import as_binary, encoder_for
+from meterhouse.llm.tasks import Batches, map_partitions
+from meterhouse.llm.token_ids import Encoder, as_binary
 from meterhouse.session import local_table
 from meterhouse.storage import materialize
 
@@ -61,8 +61,14 @@ def cut_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) ->
         raise ValueError("the capacity must be positive")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def pieces_of(batch: pa.RecordBatch) -> Batches:
-        ids, bounds = encoder_for(definition.value).encode(batch["text"])
+    def pieces_of_task(batches: Batches) -> Batches:
+        # The encoder and its words go with the task, or they would weigh on every later job.
+        encoder = Encoder(definition.value)
+        for batch in batches:
+            yield from pieces_of(batch, encoder)
+
+    def pieces_of(batch: pa.RecordBatch, encoder: Encoder) -> Batches:
+        ids, bounds = encoder.encode(batch["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         counts = -(-np.diff(bounds) // capacity)
         owners = np.repeat(np.arange(len(batch)), counts)
@@ -80,7 +86,7 @@ def cut_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, end_id: int) ->
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_batches(texts, pieces_of, schema)
+    return map_partitions(texts, pieces_of_task, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

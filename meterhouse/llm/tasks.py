@@ -58,9 +58,17 @@ def map_batches(
 
 
 def _then_release(results: Iterator) -> Iterator:
-    """Hand freed memory back when a task ends, for its process lives on beside later stages."""
-    yield from results
-    pa.default_memory_pool().release_unused()
+    """Hand freed memory back when a task ends, for its process lives on beside later stages.
+
+    Within the task Arrow allocates as NumPy does, so that each can reuse what the other has freed.
+    """
+    pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(pool)
+    pool.release_unused()
     pa.system_memory_pool().release_unused()
 
 

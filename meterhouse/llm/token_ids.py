@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import string
 from pathlib import Path
@@ -36,12 +35,6 @@ def as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-@functools.lru_cache(maxsize=1)
-def encoder_for(definition: bytes) -> Encoder:
-    """The encoder of this process, which keeps its words from task to task."""
-    return Encoder(definition)
-
-
 class Encoder:
     """Encodes without special tokens. Their names in a text are ordinary text."""
 
