@@ -6,7 +6,8 @@ made distinct, and what the table lacks is appended. A replayed batch, or one th
 appended, therefore adds just what is missing.
 
 The table has a folder per operation date and a 128-bit digest of each operation. Copies share
-their timestamp, so a batch reads just that one column of just its own dates.
+their timestamp, so a batch reads just that one column of just its own dates, and looks up only
+its rows of dates that the table has.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.dates import operation_date
+from meterhouse.functions.dates import is_one_of, operation_date
 from meterhouse.operators.joins import BROADCAST_KEYS
 from meterhouse.schema import OPERATION_COLUMNS
 from meterhouse.storage import FileSystem, writer
@@ -43,11 +44,14 @@ def deduplicate(
 def unseen(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
     """Those operations of a batch that the table does not hold yet, each once."""
     batch = batch.withColumns({"digest": _digest(), "operation_date": operation_date()})
-    sizes = dict(batch.groupBy("operation_date").count().collect())
-    seen = _folder(spark, path).read(sizes).select("digest")
+    stored = _folder(spark, path)
+    # Every pass over a stream's batch reads all its columns, and an empty table is not worth one.
+    sizes = {} if stored.is_empty() else dict(batch.groupBy("operation_date").count().collect())
+    seen = stored.read(sizes).select("digest")
     if sum(sizes.values()) <= BROADCAST_KEYS:
         # For a small batch, not even the stored digests need to be shuffled.
-        wanted = F.broadcast(batch.select(F.xxhash64("digest").alias("wanted")))
+        may_repeat = batch.where(is_one_of("operation_date", stored.dates_with_folders(sizes)))
+        wanted = F.broadcast(may_repeat.select(F.xxhash64("digest").alias("wanted")))
         seen = seen.join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
     # Both steps go by the digest, so they share one shuffle.
     return batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse.models.marts import REGION_MART, TIER_MART
 from meterhouse.plans.load import LOAD_ATTEMPTS
 from meterhouse.privacy.erasure import erasure_account
-from meterhouse.schema import ERASURE_REQUEST_COLUMNS, RAW_COLUMNS
+from meterhouse.schema import ERASURE_REQUEST_COLUMNS, OPERATION_COLUMNS, RAW_COLUMNS
 from meterhouse.session import local_table
 from meterhouse.streaming import aggregates
-from meterhouse.streaming.deduplicate import deduplicate, read_operations
+from meterhouse.streaming.deduplicate import deduplicate, read_operations, unseen
 from meterhouse.streaming.erasure import apply_requests
 from meterhouse.streaming.files import ingest_files
 from meterhouse.streaming.runner import read_feed
@@ -135,6 +137,30 @@ def test_each_operation_is_passed_on_once(spark, tmp_path, monkeypatch, broadcas
     assert_rows(read_operations(spark, path), [r[:11] for r in (zero, undated, row(JAN1))])
 
 
+def test_first_delivery_is_read_once(spark, tmp_path):
+    inbox, path, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    distinct = [row(JAN1), row(JAN1, user_id=None, region=""), (None,) * len(RAW_COLUMNS)]
+    for rows in ([], distinct * 2):
+        raw_frame(spark, rows).write.mode("append").parquet(inbox)
+        stream = deduplicate(read_feed(spark, inbox, RAW_COLUMNS), path, checkpoint)
+        stream.awaitTermination()
+        assert sum(batch.numInputRows for batch in stream.recentProgress) == len(rows)
+    assert_rows(read_operations(spark, path), [r[:11] for r in distinct])
+
+
+def test_only_rows_of_stored_dates_are_looked_up(spark, tmp_path, monkeypatch):
+    inbox, path, checkpoint = (str(tmp_path / name) for name in ("inbox", "table", "checkpoint"))
+    stored = [row(JAN1), row(JAN1, timestamp=None)]
+    raw_frame(spark, stored).write.parquet(inbox)
+    deduplicate(read_feed(spark, inbox, RAW_COLUMNS), path, checkpoint).awaitTermination()
+
+    late, fresh = [row(JAN1, user_id=None)], [row(JAN2, user_id=user) for user in range(5)]
+    monkeypatch.setattr(F, "broadcast", broadcast := Mock(wraps=F.broadcast))
+    found = unseen(spark, raw_frame(spark, stored + late + fresh * 2), path)
+    assert_rows(found.select(*OPERATION_COLUMNS), [r[:11] for r in late + fresh])
+    assert broadcast.call_args.args[0].count() == len(stored + late)
+
+
 def test_erasures_are_counted_once(spark, warehouse, tmp_path):
     users = {JAN1: [1, 1, 2, None], JAN2: [2], JAN3: [3]}
     rows = [row(day, user_id=user) for day, ids in users.items() for user in ids]
