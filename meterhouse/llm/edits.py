Verify edit distances with less CPU in op6_fingerprints

Symptom: Checking candidate pairs by their exact edit distance was one of the two costliest Python stages.
Evidence: On 0.10 GB that stage took 33.5 task seconds, and a profile showed the search rebuilding the bounds, masks and indexes of all diagonals after every edit.
Fix: Lay out the diagonals that each pair can use once, in flat arrays, and follow only those whose next characters match.
Effect: at 0.6 GB of input CPU 782 -> 659 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9546 -> 6020 s, shuffle 34.59 -> 34.59 GB, spill 0.00 -> 0.00 GB, read 29.50 -> 29.50 GB, longest task 253 -> 103 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 3535 -> 2120 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 257 -> 133 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -15,16 +16,33 @@ _CELLS_AT_ONCE = 1 << 15
 _COMPARED_AT_ONCE = 1 << 18
 _SHORTEST_LOOK, _LONGEST_LOOK = 16, 4096
 _UNREACHED = -(1 << 40)
+_WIDE_LIMIT, _NARROWING = 256, 8
 _VOTED_CHARACTERS = 8
 _DRIFT = 32
 
 
+class _Diagonals(NamedTuple):
+    """Diagonals of distance tables, pair after pair. One that is never reached ends each pair.
+
+    Attributes:
+        reach: The place in the left text up to which it has come.
+        shift: What leads from there to its place in the right text.
+        end: The place in the left text at which it leaves the table.
+        is_goal: Whether it ends in the table's last cell.
+    """
+
+    reach: np.ndarray
+    shift: np.ndarray
+    end: np.ndarray
+    is_goal: np.ndarray
+
+
 class EditBounds:
     """Tells which pairs of some texts are within a number of edits of single code points.
 
     After each edit it knows how far every diagonal of the distance table reaches, so the time goes
-    with the distance squared and hardly with the length (Ukkonen, 1985). The diagonals of many
-    pairs advance together.
+    with the distance squared and hardly with the length (Ukkonen, 1985). The diagonals that many
+    pairs can use are laid out once, end to end, and advance together.
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
@@ -38,7 +56,12 @@ class EditBounds:
 
     def within(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """For pairs of two different places among the texts, whether each is within its limit."""
-        close, waiting = np.zeros(len(left), bool), np.argsort(-limits, kind="stable")
+        close = np.zeros(len(left), bool)
+        # A search is as wide as its limit, so close copies of long texts get a narrower one first.
+        if len(wide := np.flatnonzero(limits > _WIDE_LIMIT)):
+            close[wide] = self.within(left[wide], right[wide], limits[wide] // _NARROWING)
+        waiting = np.flatnonzero(~close & (abs(self.lengths[left] - self.lengths[right]) <= limits))
+        waiting = waiting[np.argsort(-limits[waiting], kind="stable")]
         while len(waiting):
             count = _CELLS_AT_ONCE // max(2 * limits[waiting[0]], 1) + 1
             some, waiting = waiting[:count], waiting[count:]
@@ -47,30 +70,54 @@ class EditBounds:
 
     def _search(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
         close, pairs = np.zeros(len(left), bool), np.arange(len(left))
-        reach, diagonals, edits = np.zeros((len(left), 1), np.int64), np.arange(1), 0
-        while True:
-            one, other = left[pairs], right[pairs]
-            height, width = self.lengths[one, None], self.lengths[other, None]
-            reach = np.minimum(reach, np.minimum(height, width - diagonals))
-            # Each diagonal between this one and that of the last cell takes a further edit.
-            detour = abs(width - height - diagonals)
-            useful = (reach >= np.maximum(-diagonals, 0)) & (detour <= limits[pairs, None] - edits)
-            pair, column = np.nonzero(useful)
-            rows = reach[pair, column]
-            here, there = self._starts[one][pair] + rows, self._starts[other][pair] + rows
-            rows += self._agreement(here, there + diagonals[column])
-            reached = np.full((len(pairs), len(diagonals) + 4), _UNREACHED)
-            reached[pair, column + 2] = rows
-
-            arrived = ((reached[:, 2:-2] == height) & (detour == 0)).any(axis=1)
-            close[pairs[arrived]] = True
-            going = useful.any(axis=1) & ~arrived
+        counts, diagonals = self._diagonals(left, right, limits)
+        for edits in range(limits.max() + 1):
+            reach, shift, end, is_goal = diagonals
+            self._slide(reach, shift)
+            goals = np.flatnonzero(is_goal)
+            close[pairs] = reach[goals] == end[goals]
+            # One more edit replaces a character, drops one of the left text, or one of the right.
+            further = reach + 1
+            further[:-1] = np.maximum(further[:-1], further[1:])
+            np.maximum(further[1:], reach[:-1], out=further[1:])
+            np.minimum(further, end, out=reach)
+
+            going = ~close[pairs] & (edits < limits[pairs])
             if not going.any():
-                return close
-            first, last = column.min(), column.max()
-            pairs, reached = pairs[going], reached[going, first : last + 5]
-            reach = np.maximum(np.maximum(reached[:, 1:-1], reached[:, 2:]) + 1, reached[:, :-2])
-            diagonals, edits = np.arange(diagonals[first] - 1, diagonals[last] + 2), edits + 1
+                break
+            if not going.all():
+                kept = np.repeat(going, counts[pairs])
+                pairs, diagonals = pairs[going], _Diagonals(*(each[kept] for each in diagonals))
+        return close
+
+    def _diagonals(
+        self, left: np.ndarray, right: np.ndarray, limits: np.ndarray
+    ) -> tuple[np.ndarray, _Diagonals]:
+        """How many diagonals each pair has, and all of them before any edit."""
+        height, width = self.lengths[left], self.lengths[right]
+        goal = width - height
+        # Each diagonal beyond those of the first and last cell takes an edit there and one back.
+        detour = (limits - abs(goal)) // 2
+        lowest = np.maximum(np.minimum(goal, 0) - detour, -height)
+        fence = np.minimum(np.maximum(goal, 0) + detour, width) + 1
+        counts = fence - lowest + 1
+        pair = np.repeat(np.arange(len(left)), counts)
+        diagonal = np.arange(len(pair)) - bounds_of(counts)[pair] + lowest[pair]
+        start = self._starts[left][pair]
+        end = start + np.minimum(height[pair], width[pair] - diagonal)
+        return counts, _Diagonals(
+            reach=np.where(diagonal == 0, start, _UNREACHED),
+            shift=self._starts[right][pair] - start + diagonal,
+            end=np.where(diagonal == fence[pair], _UNREACHED, end),
+            is_goal=diagonal == goal[pair],
+        )
+
+    def _slide(self, reach: np.ndarray, shift: np.ndarray) -> None:
+        """Move each reached diagonal on over equal characters. Most stop at the very first."""
+        ours, theirs = (self._characters.take(at, mode="clip") for at in (reach, reach + shift))
+        moving = np.flatnonzero((ours == theirs) & (reach >= 0))
+        here = reach[moving] + 1
+        reach[moving] = here + self._agreement(here, here + shift[moving])
 
     def _agreement(self, here: np.ndarray, there: np.ndarray) -> np.ndarray:
         """How many characters are equal from each two places on, found in ever longer looks."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,32 @@ def test_edit_bounds_equal_the_full_table(texts):
     assert not bounds.within(left, right, distances - 1).any()
 
 
+def test_pairs_with_unlike_limits_do_not_disturb_each_other():
+    text, rng = prose(1, 100), random.Random(0)
+    texts = ["", "", "a" * 90, "ab" * 50, text, text[40:], prose(2, 100)]
+    texts += [edited(text, edits, rng) for edits in (1, 30, 60)]
+    pairs = zip(*np.nonzero(~np.eye(len(texts), dtype=bool)))
+    measured = [(a, b, edit_distance(texts[a], texts[b])) for a, b in pairs]
+    cases = [(a, b, d, limit) for a, b, d in measured for limit in (0, d - 1, d, 300, 5000)]
+    left, right, distances, limits = np.array(cases).T
+    assert (EditBounds(texts).within(left, right, limits) == (distances <= limits)).all()
+
+
+def test_only_diagonals_that_can_move_are_followed(monkeypatch):
+    bounds, limit = EditBounds(["a" * 1000, "b" * 1000]), np.array([100])
+    monkeypatch.setattr(bounds, "_agreement", agreement := Mock(wraps=bounds._agreement))
+    assert not bounds.within(np.array([0]), np.array([1]), limit).any()
+    assert sum(len(call.args[0]) for call in agreement.call_args_list) == 0
+
+
+def test_close_copies_of_a_long_text_need_few_diagonals(monkeypatch):
+    text = prose(1, 30_000)
+    bounds, limit = EditBounds([text, edited(text, 5, random.Random(0))]), np.array([10_000])
+    monkeypatch.setattr(bounds, "_slide", slide := Mock(wraps=bounds._slide))
+    assert bounds.within(np.array([0]), np.array([1]), limit).all()
+    assert max(len(call.args[0]) for call in slide.call_args_list) < 300
+
+
 def test_consensus_restores_the_text_that_copies_stem_from():
     text, rng = prose(1, 300), random.Random(0)
     assert consensus([edited(text, 12, rng) for _ in range(31)]) == text
